@@ -1,0 +1 @@
+SELECT * FROM {{common_cutoff}}

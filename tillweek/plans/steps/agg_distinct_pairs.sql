@@ -1,0 +1 @@
+SELECT * FROM {{account_names}}

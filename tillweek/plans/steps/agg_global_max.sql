@@ -1,0 +1 @@
+SELECT max(COLUMNS('^fisc_yr')) FROM {{reported_postings}} WHERE ytd_ytg_cd = 'YTD'

@@ -1,0 +1 @@
+SELECT * FROM {{closing_date}}

@@ -1,0 +1 @@
+SELECT * FROM {{ledger_timeframes}} WHERE tmfrm_cd = 'QTD'

@@ -1,0 +1 @@
+SELECT * EXCLUDE (window_cd) FROM {{pos_weekly_windows}} WHERE window_cd = 'CUR'

@@ -1,0 +1,5 @@
+SELECT
+    * EXCLUDE (loaded),
+    loaded AS audit_dprct_ts, loaded AS audit_upld_ts,
+    loaded AS audit_cre_ts, loaded AS audit_updt_ts
+FROM (SELECT *, (SELECT max(load_ts) FROM pos) AS loaded FROM {{section_sales_performance}})

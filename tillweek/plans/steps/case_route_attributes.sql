@@ -1,0 +1 @@
+SELECT * FROM {{credited_stores}}

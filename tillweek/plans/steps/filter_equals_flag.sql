@@ -1,0 +1 @@
+SELECT * FROM ledger WHERE ytd_ytg_cd = 'YTD'

@@ -1,0 +1 @@
+SELECT * FROM pos WHERE regexp_matches(src_nm, 'feed_[ab]')

@@ -1,0 +1 @@
+SELECT * FROM accounts WHERE regexp_matches(tdlinx_nbr, '[^ ]')

@@ -1,0 +1,2 @@
+SELECT weeks.*, fisc_wk_end_dt
+FROM {{agg_weekly_current}} AS weeks LEFT JOIN calendar ON fisc_yr_wk = fisc_yr || fisc_wk

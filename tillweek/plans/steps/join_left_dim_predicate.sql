@@ -1,0 +1 @@
+SELECT * FROM {{agg_weekly_current}} LEFT JOIN {{finished_products}} USING (gtin)

@@ -1,0 +1,2 @@
+SELECT weeks.*, sold_to_nm, plan_to_nbr, plan_to_nm
+FROM {{agg_weekly_current}} AS weeks JOIN {{eligible_accounts}} USING (sold_to_nbr)

@@ -1,0 +1,2 @@
+SELECT *, (SELECT count(*) FROM pos WHERE fisc_yr_wk = calendar.fisc_yr_wk) AS row_count
+FROM calendar

@@ -1,0 +1 @@
+SELECT * FROM {{section_sales_value}}

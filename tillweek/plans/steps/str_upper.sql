@@ -1,0 +1 @@
+SELECT sold_to_nbr, upper(COLUMNS('_nm$')) FROM accounts

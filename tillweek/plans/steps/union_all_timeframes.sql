@@ -1,0 +1 @@
+SELECT * FROM {{agg_quarter_to_date}} UNION ALL SELECT * FROM {{agg_year_to_date}}

@@ -1,0 +1 @@
+SELECT * FROM {{stacked_sections}}
