@@ -1,9 +1,10 @@
 """What an account's trade spend brings in.
 
 Trade spend is accrued on sales, so the two rise together even if it achieves nothing. The model
-therefore looks at the trade rate, spend over gross sales. Within each account, category and
-currency it explains net sales, relative to usual gross sales, by this period's rate, the previous
-period's rate (carry-over), the season that the category shows at other accounts, and shelf price.
+therefore looks at the trade rate, spend over gross sales. It explains net sales, relative to usual
+gross sales, by this period's rate, the previous period's rate (carry-over) and shelf price. All of
+them are taken as deviations from their own series and from the category's period, which removes
+the size of the account and the season.
 
 The return is the net sales gained per unit of spend at usual volume. At 0 the spend pays for
 itself in net sales, and at -1 it is simply given away. It is an association, not an experiment.
@@ -11,13 +12,12 @@ itself in net sales, and at -1 it is simply given away. It is an association, no
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillweek.config import NOT_APPLICABLE
-from tillweek.functions.amounts import amount_total, ratio
+from tillweek.functions.amounts import amount_total, ratio, total
 from tillweek.functions.columns import not_null, or_else, positive
 from tillweek.functions.fiscal import PERIODS_PER_YEAR, key_number, key_year
 from tillweek.operators.joins import lookup
@@ -28,9 +28,10 @@ from tillweek.sources.inputs import read_tables
 from tillweek.sources.scratch import stage
 
 MIN_PERIODS = 6
-FACTORS = ("rate", "previous_rate", "season", "price")
+FACTORS = ("rate", "previous_rate", "price")
 
 _CELL = ("plan_to_nbr", "category", "fisc_yr_pd")
+_VARIABLES = (*FACTORS, "sales")
 _NO_VARIATION = 1e-12
 
 
@@ -50,13 +51,12 @@ def shelf_prices(
 
 
 def observe_periods(ledger: DataFrame, prices: DataFrame) -> DataFrame:
-    """Periods with plausible postings; sales, rates and price as deviations from their series."""
+    """Plausible periods of each account, category and currency, as deviations from its means."""
     postings = elapsed_postings(ledger).where(not_null("plan_to_nbr", "fisc_yr_pd"))
     postings = postings.withColumn("category", or_else(F.upper("catg_nm"), NOT_APPLICABLE))
     period_nbr = key_year("fisc_yr_pd") * PERIODS_PER_YEAR + key_number("fisc_yr_pd")
     in_order = Window.partitionBy("plan_to_nbr", "category", "val_curr_cd").orderBy("period_nbr")
     series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    centred = ("sales", "rate", "previous_rate", "price")
     return (
         sum_measures(postings, *_CELL, "val_curr_cd")
         .withColumns({"rate": ratio("trade_spend", "gross_sales"), "period_nbr": period_nbr})
@@ -74,26 +74,26 @@ def observe_periods(ledger: DataFrame, prices: DataFrame) -> DataFrame:
             *_CELL,
             "trade_spend",
             "net_sales",
-            *(or_else(F.col(n) - F.avg(n).over(series), 0.0).alias(n) for n in centred),
+            *(or_else(F.col(n) - F.avg(n).over(series), 0.0).alias(n) for n in _VARIABLES),
         )
     )
 
 
-def _with_season(periods: DataFrame) -> DataFrame:
-    """Add ``season``: the mean deviation of all other series of the category in that period."""
-    market = periods.groupBy("category", "fisc_yr_pd").agg(
-        F.sum("sales").alias("market_sales"), F.count("*").alias("market_series")
-    )
-    others = ratio(F.col("market_sales") - F.col("sales"), F.col("market_series") - 1)
-    rows = lookup(periods, market, ["category", "fisc_yr_pd"], "inner")
-    return rows.withColumn("season", or_else(others, 0.0))
+def _remove_season(periods: DataFrame) -> DataFrame:
+    """Subtract what all series of a category have in common in each period."""
+    season = ["category", "fisc_yr_pd"]
+    means = periods.groupBy(*season).agg(*(F.avg(n).alias(f"mean_{n}") for n in _VARIABLES))
+    rows = lookup(periods, means, season, "inner")
+    return rows.withColumns({name: F.col(name) - F.col(f"mean_{name}") for name in _VARIABLES})
 
 
 def _fit_market(periods: DataFrame) -> dict[str, float]:
-    """The effect of each factor over all accounts. A touch of ridge keeps the fit solvable."""
-    training = periods.select(array_to_vector(F.array(*FACTORS)).alias("features"), "sales")
-    model = LinearRegression(labelCol="sales", regParam=1e-9, solver="normal").fit(training)
-    return dict(zip(FACTORS, map(float, model.coefficients), strict=True))
+    """Least-squares effects over all accounts, from one row of sums, of the factors that vary."""
+    sums = periods.agg(*(total(F.col(a) * F.col(b)) for a in FACTORS for b in _VARIABLES)).first()
+    moments = np.reshape(sums, (len(FACTORS), len(_VARIABLES)))
+    varied = np.flatnonzero(moments.diagonal() > _NO_VARIATION)
+    effects, *_ = np.linalg.lstsq(moments[np.ix_(varied, varied)], moments[varied, -1], rcond=1e-10)
+    return {FACTORS[index]: float(effect) for index, effect in zip(varied, effects, strict=True)}
 
 
 def estimate_trade_returns(
@@ -104,11 +104,12 @@ def estimate_trade_returns(
     ``market_return`` comes from one regression over all accounts, and includes ``carry_over``. An
     account's own slope on what that leaves unexplained is added with ``own_weight``, the part of
     the spread between accounts that noise does not explain. So a thin history stays near the
-    market. Currencies are separate series, but are added unconverted in the two totals.
+    market. Returns are null if no trade rate ever varied. Currencies are separate series, but are
+    added unconverted in the two totals.
     """
     observed = stage(observe_periods(ledger, shelf_prices(pos, accounts, products, calendar)))
-    periods = _with_season(observed)
-    effects = dict.fromkeys(FACTORS, 0.0) if observed.isEmpty() else _fit_market(periods)
+    periods = _remove_season(observed)
+    effects = _fit_market(periods)
     residual = F.col("sales") - sum(F.col(name) * effect for name, effect in effects.items())
 
     variation, covariation = F.sum(F.col("rate") ** 2), F.sum(F.col("rate") * residual)
@@ -126,7 +127,8 @@ def estimate_trade_returns(
     )
     spread = _spread_between_accounts(slopes)
     own_weight = or_else(spread / (spread + F.col("noise")), 0.0)
-    market_return = F.lit(effects["rate"] + effects["previous_rate"])
+    carry_over = F.lit(effects.get("previous_rate", 0.0))
+    market_return = F.lit(effects.get("rate")).cast("double") + carry_over
     return slopes.select(
         "plan_to_nbr",
         "observations",
@@ -135,7 +137,7 @@ def estimate_trade_returns(
         (market_return + own_weight * or_else("slope", 0.0)).alias("spend_return"),
         own_weight.alias("own_weight"),
         market_return.alias("market_return"),
-        F.lit(effects["previous_rate"]).alias("carry_over"),
+        carry_over.alias("carry_over"),
     )
 
 
