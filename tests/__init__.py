@@ -1 +1,5 @@
 """Tests of the tillweek library."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -5,9 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.builders import add_files
 from tests.support import settings
 from tillweek.session import build_session
 
+# Hundreds of tiny jobs never run long enough to pay back the JVM's optimising compiler.
+SHORT_JOB_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms3g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +24,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": SHORT_JOB_JVM_OPTIONS,
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -34,6 +43,12 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A data folder with the made-up rows of ``tests.awkward``."""
+    return add_files(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def large_plans(spark):
     """Plan as for large data: nothing passes the broadcast check, and shuffles stay split."""

@@ -155,17 +155,23 @@ class ReportingRules:
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> ReportingRules:
         """Build rules from parsed JSON; settings that are left out keep their defaults."""
-        values = {}
+        defaults, values = vars(cls()), {}
         for name, value in settings.items():
-            if name == "category_rules":
+            if name not in defaults:
+                raise ValueError(f"Unknown rule {name!r}; expected one of {', '.join(defaults)}")
+            if isinstance(defaults[name], WeekWindow):
+                values[name] = WeekWindow(**value)
+            elif isinstance(defaults[name], str):
+                values[name] = value
+            elif not isinstance(value, list):
+                raise ValueError(f"The rule {name!r} must be a list")
+            elif name == "category_rules":
                 values[name] = tuple(
                     CategoryRule(rule["label"], tuple(rule["units"]), tuple(rule["categories"]))
                     for rule in value
                 )
-            elif name in ("current_window", "year_ago_window"):
-                values[name] = WeekWindow(**value)
             else:
-                values[name] = tuple(value) if isinstance(value, list) else value
+                values[name] = tuple(value)
         return cls(**values)
 
 

@@ -11,10 +11,9 @@ from pyspark.sql.types import DecimalType
 from tillweek.config import POUNDS_PER_KILOGRAM
 from tillweek.functions.columns import ColumnOrName, as_column, fail_if_unreadable, or_else
 
-# One amount, a sum of amounts, and a sum of such sums.
+# One amount, and a sum of amounts.
 AMOUNT = DecimalType(18, 2)
 TOTAL = DecimalType(28, 2)
-GRAND_TOTAL = DecimalType(38, 2)
 
 # Spark's casts also take 'NaN', '1d' and tabs, so text is matched against this first.
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"

@@ -17,15 +17,11 @@ def conform(
 
     A column that ``rows`` lack takes its constant from ``defaults``, and is an error without one.
     """
-    absent = set(defaults or ()) - {name.lower() for name in rows.columns}
-    return rows.select(
-        [
-            (F.lit(defaults[field.name]) if field.name in absent else F.col(field.name))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    present = {name.lower() for name in rows.columns}
+    absent = [name for name in schema.names if name.lower() not in present]
+    if missing := [name for name in absent if name not in (defaults or {})]:
+        raise ValueError(f"Missing columns: {', '.join(missing)}")
+    return with_constants(rows, **{name: defaults[name] for name in absent}).to(schema)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

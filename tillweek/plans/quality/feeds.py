@@ -94,7 +94,7 @@ def find_feed_overlap(pos: DataFrame) -> DataFrame:
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each feed and retailer delivers, to judge when a week's sales are complete."""
+    """How late each feed and retailer delivers, to tell when a week's sales are complete."""
     return measure_lateness(read_table(spark, data_dir, "pos"))
 
 

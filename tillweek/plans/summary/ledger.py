@@ -86,11 +86,11 @@ def widen_measures(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     Postings of other measures add 0, so a column is null only if every posting of the group is of
     its measure and has no amount. An amount is read only under a counted measure.
     """
-    sums = []
+    amounts, sums = [parse_number(name) for name in LEDGER_AMOUNTS], []
     for measure in LEDGER_MEASURES:
         applies = F.col("meas_nm") == measure.name
-        for amount, name in zip(LEDGER_AMOUNTS, (measure.actual, measure.year_ago), strict=True):
-            sums.append(F.sum(F.when(applies, parse_number(amount)).otherwise(0.0)).alias(name))
+        for amount, name in zip(amounts, (measure.actual, measure.year_ago), strict=True):
+            sums.append(F.sum(F.when(applies, amount).otherwise(0.0)).alias(name))
     return postings.groupBy(*keys).agg(*sums)
 
 
