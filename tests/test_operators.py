@@ -1,6 +1,7 @@
 """The general operators against brute force."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -44,6 +45,14 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(large)
 
 
+def test_the_salt_ignores_values_that_a_retry_may_compute_differently(spark, large_plans):
+    facts = skewed(spark, 100).withColumns({"inexact": F.sqrt("id"), "gathered": F.array("id")})
+    plan = physical_plan(lookup(facts, spark.range(9).toDF("key"), "key"))
+    (salt,) = re.findall(r"pmod\(xxhash64\(.*? AS _salt", plan)
+    assert "id#" in salt
+    assert not re.search("SQRT|inexact|array|gathered", salt)
+
+
 def test_a_lookup_refuses_joins_that_would_repeat_the_dimension(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")

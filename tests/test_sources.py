@@ -45,10 +45,13 @@ def test_a_catalog_ledger_may_hold_numbers_and_extra_columns(spark):
     assert values(opened, "actl_meas_val") == ["2.5"]
 
 
-def test_a_catalog_input_without_a_needed_column_is_refused(spark):
-    frame(spark, "ledger", []).drop("meas_nm").createOrReplaceTempView("short_ledger")
-    with pytest.raises(ValueError, match="meas_nm"):
-        read_input(spark, "ledger", "short_ledger")
+def test_an_input_without_a_needed_column_is_refused(spark, tmp_path):
+    short = frame(spark, "ledger", [posting()]).drop("meas_nm")
+    short.createOrReplaceTempView("short_ledger")
+    short.write.parquet(f"{tmp_path}/ledger")
+    for location in ("short_ledger", f"{tmp_path}/ledger"):
+        with pytest.raises(ValueError, match="meas_nm"):
+            read_input(spark, "ledger", location)
 
 
 def test_nothing_can_be_read_before_the_first_commit(table):

@@ -15,7 +15,7 @@ from tillweek.sources.inputs import input_path
 from tillweek.sources.published import PublishedTable
 from tillweek.streaming.records import SellingRuns
 from tillweek.streaming.source import read_stream
-from tillweek.streaming.tables import TotalsTable
+from tillweek.streaming.tables import STATE_ON_DISK, TotalsTable
 
 STREAMED = ("pos", "pos_restatements")
 
@@ -61,6 +61,12 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(feed, tmp_path, mon
     assert_matches_sql(result, sql_definition(name), tmp_path / "in")
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, tmp_path):
+    feed(streaming.stream_weekly_totals, pos=[sale()])
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
+    assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
+
+
 def test_a_held_day_is_released_without_new_rows_of_its_own(feed):
     def released(*rows):
         days = feed(streaming.stream_cutoff_release, pos=rows)

@@ -52,14 +52,14 @@ def test_inputs_and_target_can_be_catalog_tables(spark):
     inputs = example_inputs(spark)
     for name, rows in inputs._asdict().items():
         rows.drop("load_ts", "repl_gtin").write.saveAsTable(f"source_{name}")
-    tables = SummaryInputs.read(spark, **{name: f"source_{name}" for name in inputs._fields})
+    tables = SummaryInputs.locate(spark, **{name: f"source_{name}" for name in inputs._fields})
     refresh_summary(tables, "default.weekly")
     assert_same_rows(spark.table("weekly").drop(*AUDIT_COLUMNS), rebuilt(inputs))
 
 
 def test_all_five_inputs_must_be_located(spark):
     with pytest.raises(ValueError, match="Expected locations"):
-        SummaryInputs.read(spark, pos="somewhere")
+        SummaryInputs.locate(spark, pos="somewhere")
 
 
 @pytest.fixture
@@ -94,6 +94,21 @@ def test_a_load_counts_once_although_a_stop_has_it_offered_again(spark, new_job)
     assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(example_inputs(spark)))
 
 
+def test_a_stop_between_the_two_saved_tables_loses_nothing(spark, new_job):
+    new_job().update("monday", example_inputs(spark, pos=[CUTOFF_SALE, CURRENT_SALE]))
+    new_job().absorb("tuesday", frame(spark, "pos", POS[2:4]))
+    updated = new_job().update("wednesday", example_inputs(spark, pos=POS[4:]))
+    assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(example_inputs(spark)))
+
+
+def test_a_load_too_large_to_track_by_store_is_tracked_by_week(spark, new_job, large_plans):
+    later = [sale("2024-07-07", src_nm="pos_feed_b"), sale("2023-07-01"), sale(fisc_yr_wk=None)]
+    new_job().update("monday", example_inputs(spark, pos=[*POS, sale(fisc_yr_wk=None)]))
+    updated = new_job().update("tuesday", example_inputs(spark, pos=later))
+    everything = example_inputs(spark, pos=[*POS, sale(fisc_yr_wk=None), *later])
+    assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(everything))
+
+
 def test_state_saved_under_other_rules_is_refused(spark, new_job):
     new_job().absorb("monday", frame(spark, "pos", POS))
     with pytest.raises(ValueError, match="other rules"):

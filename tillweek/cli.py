@@ -19,6 +19,7 @@ from tillweek.plans.summary.keyed_totals import merge_totals, sum_by_hash_key
 from tillweek.plans.summary.refresh import SummaryInputs, refresh_summary
 from tillweek.reports import REPORTS, SUBJECTS
 from tillweek.session import build_session
+from tillweek.sources.inputs import input_path
 from tillweek.sources.targets import publish, read_target
 
 
@@ -83,8 +84,12 @@ def _headline(documented: object) -> str:
 
 
 def _inputs(options: Namespace) -> SummaryInputs:
-    given = {name: where for name in SummaryInputs._fields if (where := getattr(options, name))}
-    return SummaryInputs.read(build_session(), options.data_dir, **given)
+    locations = {name: getattr(options, name) for name in SummaryInputs._fields}
+    for name, given in locations.items():
+        if not given and not options.data_dir:
+            raise SystemExit(f"Give --{name} or --data-dir")
+        locations[name] = given or input_path(options.data_dir, name)
+    return SummaryInputs.locate(build_session(), **locations)
 
 
 def _read_rules(path: str) -> ReportingRules:

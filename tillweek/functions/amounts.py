@@ -21,11 +21,11 @@ _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 def is_unreadable(text: ColumnOrName) -> Column:
     """True for text that is neither null nor a decimal number (outer spaces, exponent allowed)."""
-    return as_column(text).isNotNull() & ~as_column(text).rlike(_NUMBER)
+    return F.isnotnull(text) & ~F.rlike(text, F.lit(_NUMBER))
 
 
 def _number_text(text: ColumnOrName) -> Column:
-    return F.when(~is_unreadable(text), F.trim(text))
+    return F.when(F.rlike(text, F.lit(_NUMBER)), F.trim(text))
 
 
 def try_number(text: ColumnOrName) -> Column:

@@ -18,18 +18,18 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined with AND."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """The conditions joined with AND; true if there are none."""
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined with OR."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """The conditions joined with OR; false if there are none."""
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def not_null(*values: ColumnOrName) -> Column:
     """True where none of the values is null."""
-    return all_of(as_column(value).isNotNull() for value in values)
+    return all_of(map(F.isnotnull, values))
 
 
 def positive(*values: ColumnOrName) -> Column:
@@ -44,10 +44,10 @@ def or_else(value: ColumnOrName, default: object) -> Column:
 
 def first_label(cases: Iterable[tuple[str, Column]], otherwise: object = None) -> Column:
     """The label of the first ``(label, condition)`` whose condition is true."""
-    chain = F.when(F.lit(False), F.lit(None).cast("string"))
+    chain = F.when(F.lit(False), "")
     for label, condition in cases:
         chain = chain.when(condition, label)
-    return chain.otherwise(otherwise)
+    return chain if otherwise is None else chain.otherwise(otherwise)
 
 
 def fail_if_unreadable(parsed: Column, text: ColumnOrName, expected: str) -> Column:
@@ -55,5 +55,5 @@ def fail_if_unreadable(parsed: Column, text: ColumnOrName, expected: str) -> Col
 
     Unlike a plain cast, this fails whether or not the session runs in ANSI mode.
     """
-    message = F.concat(F.lit(f"Expected {expected} but found '"), text, F.lit("'"))
-    return F.coalesce(parsed, F.when(as_column(text).isNotNull(), F.raise_error(message)))
+    message = F.format_string(f"Expected {expected} but found '%s'", text)
+    return F.coalesce(parsed, F.when(F.isnotnull(text), F.raise_error(message)))

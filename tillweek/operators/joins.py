@@ -6,17 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
-SALT_BUCKETS = 16
+# A salted dimension is copied until it is a quarter the size of the facts, within these limits.
+MIN_SALT_BUCKETS = 2
+MAX_SALT_BUCKETS = 32
 
 _SALT = "_salt"
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: measured for files, and generous for anything derived."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def lookup(
@@ -28,11 +36,10 @@ def lookup(
 ) -> DataFrame:
     """``facts.join(dimension, on, how)``, planned for a skewed key.
 
-    A dimension that passes the size check is broadcast and the facts are not shuffled. A larger
-    one is copied to ``SALT_BUCKETS`` buckets, over which the facts of each key are spread by a
-    hash of their columns, so a retried task sends every row to the same place. Salting also gives
-    both sides a shuffle of their own, which is what lets adaptive execution split a bucket that is
-    still too large. Select the needed columns of ``facts`` first: all of them are hashed.
+    A dimension that passes the size check is broadcast, and the facts are not shuffled. A larger
+    one is copied to several buckets, over which the facts of each key are spread by a hash of
+    their columns; so select only the needed ones first. The salt also gives both sides a shuffle
+    of their own, which is what lets adaptive execution split a bucket that is still too large.
 
     Spark greatly overestimates the result of a join. For a dimension that comes from one, pass a
     table known to be about as large as ``sized_like``, and that is checked instead.
@@ -42,12 +49,29 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension if sized_like is None else sized_like):
         return facts.join(F.broadcast(dimension), keys, how)
-    spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns), F.lit(SALT_BUCKETS)))
-    buckets = F.sequence(F.lit(0).cast("long"), F.lit(SALT_BUCKETS - 1))
-    copies = dimension.withColumn(_SALT, F.explode(buckets))
+    buckets = _salt_buckets(facts, dimension)
+    spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(*_repeatable_columns(facts)), buckets))
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1))
+    copies = dimension.withColumn(_SALT, F.explode(salts))
     return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def _salt_buckets(facts: DataFrame, dimension: DataFrame) -> int:
+    if facts.isStreaming:
+        return MAX_SALT_BUCKETS
+    affordable = estimated_bytes(facts) // 4 // max(estimated_bytes(dimension), 1)
+    return max(MIN_SALT_BUCKETS, min(affordable, MAX_SALT_BUCKETS))
+
+
+def _repeatable_columns(rows: DataFrame) -> list[str]:
+    """Columns that a recomputed task gives bit for bit, and that may so decide where a row goes.
+
+    Sums of doubles and collected arrays depend on the order in which their input arrived.
+    """
+    atomic = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return [field.name for field in atomic if field.dataType not in (DoubleType(), FloatType())]
+
+
 def flag_listed(facts: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``master`` has the row's key. Repeated master rows add no rows."""
     listed = master.select(key).distinct().withColumn(flag, F.lit(True))

@@ -3,7 +3,7 @@
 from tillweek.plans.ingest.archive import pos_conformed_archive
 from tillweek.plans.ingest.deliveries import pos_latest_delivery
 from tillweek.plans.ingest.ledger_amounts import ledger_typed_load
-from tillweek.plans.ingest.restatements import pos_restatement_merge
+from tillweek.plans.ingest.restatements import pos_restatement_merge, restatement_impact
 from tillweek.plans.ingest.validation import pos_validation
 
 __all__ = [
@@ -12,4 +12,5 @@ __all__ = [
     "pos_latest_delivery",
     "pos_restatement_merge",
     "pos_validation",
+    "restatement_impact",
 ]

@@ -23,16 +23,16 @@ READABLE = "ok"
 
 
 def type_ledger(ledger: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
-    """Every posting with its amounts as numbers beside the original text, and a ``load_status``.
+    """Every posting with its amounts as numbers and a ``load_status``.
 
     The status is 'ok', 'blocking' for an amount that would make a refresh of the summary fail, or
-    'unreadable' for one that the summary never looks at.
+    'unreadable' for one that the summary never looks at. Only those two keep the original text.
     """
     statuses = [
         (READABLE, ~has_unreadable_amount()),
         ("blocking", is_reported_unit(rules) & is_counted_measure()),
     ]
-    return ledger.withColumns(
+    typed = ledger.withColumns(
         {
             "plan_to_nbr": account_number("plan_to_nbr"),
             "actl_val": try_number("actl_meas_val"),
@@ -40,6 +40,8 @@ def type_ledger(ledger: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> Dat
             "load_status": first_label(statuses, otherwise="unreadable"),
         }
     )
+    needs_repair = F.col("load_status") != READABLE
+    return typed.withColumns({name: F.when(needs_repair, F.col(name)) for name in LEDGER_AMOUNTS})
 
 
 def ledger_typed_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillweek.operators.changes import ChangeLog, apply_changes
+from tillweek.functions.amounts import TOTAL, amount_total
+from tillweek.functions.columns import not_null
+from tillweek.operators.changes import UPSERT, ChangeLog, apply_changes, winning_changes
+from tillweek.operators.joins import lookup
+from tillweek.plans.dimensions import with_week_of_date
 from tillweek.sources.inputs import read_tables
 from tillweek.sources.schemas import SALE_COLUMNS, SALE_KEY
 from tillweek.sources.scratch import scratch_folder
@@ -18,6 +23,36 @@ def merge_restatements(pos: DataFrame, restatements: DataFrame, target: str) ->
     return publish(apply_changes(pos, restatements, RESTATEMENTS), target)
 
 
+def preview_restatements(pos: DataFrame, restatements: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What a merge would do to the records and the sales value of each feed and fiscal period."""
+    winners = winning_changes(restatements, RESTATEMENTS)
+    affected = (
+        lookup(pos.select(*SALE_KEY, "sale_val"), winners.select(*SALE_KEY), SALE_KEY, "left_semi")
+        .groupBy(*SALE_KEY)
+        .agg(amount_total("sale_val").alias("old_val"))
+    )
+    is_update, is_found = F.col("op_cd") == UPSERT, not_null("old_val")
+    return (
+        with_week_of_date(winners.join(affected, list(SALE_KEY), "left"), calendar, "left")
+        .groupBy("src_nm", "fisc_yr_pd")
+        .agg(
+            F.count_if(is_update & is_found).alias("replaced_records"),
+            F.count_if(is_update & ~is_found).alias("added_records"),
+            F.count_if(~is_update & is_found).alias("withdrawn_records"),
+            F.count_if(~is_update & ~is_found).alias("unmatched_withdrawals"),
+            amount_total("old_val").alias("old_sale_val"),
+            amount_total(F.when(is_update, F.col("sale_val"))).alias("new_sale_val"),
+        )
+        .withColumn("change_val", (F.col("new_sale_val") - F.col("old_sale_val")).cast(TOTAL))
+    )
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pending corrections would move each period's sales, to see before merging."""
+    tables = read_tables(spark, data_dir, "pos", "pos_restatements", "calendar")
+    return preview_restatements(*tables)
+
+
 def pos_restatement_merge(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

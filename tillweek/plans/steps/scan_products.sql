@@ -1 +1 @@
-SELECT * FROM products
+SELECT *, (SELECT count(*) FROM pos WHERE gtin = products.gtin) AS row_count FROM products

@@ -31,16 +31,19 @@ def scan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accounts")
 
 
+def _with_sales_rows(master: DataFrame, pos: DataFrame, key: str) -> DataFrame:
+    counts = pos.groupBy(key).agg(F.count("*").alias("row_count"))
+    return master.join(counts, key, "left").fillna({"row_count": 0})
+
+
 def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product master under its declared schema."""
-    return read_table(spark, data_dir, "products")
+    """The product master, each row with the number of sales rows that have its barcode."""
+    return _with_sales_rows(*read_tables(spark, data_dir, "products", "pos"), "gtin")
 
 
 def scan_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fiscal week of the calendar, with the number of sales rows that state it."""
-    pos, calendar = read_tables(spark, data_dir, "pos", "calendar")
-    stated = pos.groupBy("fisc_yr_wk").agg(F.count("*").alias("row_count"))
-    return calendar.join(stated, "fisc_yr_wk", "left").fillna({"row_count": 0})
+    """The fiscal calendar, each week with the number of sales rows that state it."""
+    return _with_sales_rows(*read_tables(spark, data_dir, "calendar", "pos"), "fisc_yr_wk")
 
 
 def sink_conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,13 @@
-"""Keeping the summary current from point-of-sale loads, without reading earlier loads again."""
+"""Keeping the summary current from point-of-sale loads, without reading earlier loads again.
+
+Two tables are saved. ``days`` has each load's daily totals, the coarsest form that still lets
+single days enter and leave the windows as the cut-off moves. ``weeks`` has the year-over-year rows,
+of which an update computes again only those that new or moving days touch. Each table notes its
+progress in the same commit as its rows, so a job can stop at any point.
+
+Every published row carries the cut-off, so the target itself is always written anew. That pass
+takes the ledger and master data as they stand, which makes the result equal to a full rebuild.
+"""
 
 from __future__ import annotations
 
@@ -9,27 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
-from tillweek.functions.columns import not_null
-from tillweek.functions.fiscal import date_literal, weeks_before
+from tillweek.functions.columns import any_of, not_null, or_else
+from tillweek.functions.fiscal import date_literal, in_week_window, week_number, weeks_before
+from tillweek.operators.joins import fits_broadcast, lookup
 from tillweek.plans.summary.cutoff import FeedDates, common_cutoff, find_feed_dates
 from tillweek.plans.summary.enrichment import is_credited_by_store
-from tillweek.plans.summary.refresh import SummaryInputs, build_summary
+from tillweek.plans.summary.refresh import SummaryInputs, assemble_summary
+from tillweek.plans.summary.sections import label_paired_weeks, reported_stores
+from tillweek.plans.summary.year_over_year import compare_years
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.schemas import SALE_LABELS, SALE_MEASURES
+from tillweek.sources.scratch import stage
 from tillweek.sources.targets import publish
 
 logger = logging.getLogger(__name__)
 
 
 class IncrementalSummary:
-    """A summary that is fed one load of point-of-sale rows at a time.
-
-    Each load is reduced to daily totals, the coarsest form that still lets single days enter and
-    leave the windows as the cut-off moves. They are saved in ``state_path`` under the load's name,
-    in one commit with the dates the feeds have reached. So a load counts exactly once, and after a
-    stop it is enough to offer the last load again. Master data and the ledger are taken as they
-    stand at each update, which makes the target equal to a full rebuild.
-    """
+    """A summary that is fed one named load at a time. After a stop, offer the last load again."""
 
     def __init__(
         self,
@@ -38,20 +44,22 @@ class IncrementalSummary:
         target: str,
         rules: ReportingRules = DEFAULT_RULES,
     ) -> None:
-        self._daily_totals = PublishedTable(spark, state_path)
+        self._days = PublishedTable(spark, f"{state_path}/days")
+        self._weeks = PublishedTable(spark, f"{state_path}/weeks")
         self._target = target
         self._rules = rules
 
     def update(self, load_name: str, inputs: SummaryInputs) -> DataFrame:
         """Take in ``inputs.pos`` as the load ``load_name``, publish, and return the target."""
         self.absorb(load_name, inputs.pos)
-        saved = inputs._replace(pos=self._daily_totals.read())
-        summary = build_summary(saved, common_cutoff(self.feed_dates()), self._rules)
-        return publish(summary, self._target)
+        cutoff, rules = common_cutoff(self.feed_dates()), self._rules
+        weeks, stores = self._refresh_weeks(cutoff), reported_stores(inputs.accounts, rules)
+        section = label_paired_weeks(weeks, stores, inputs.products, inputs.calendar, cutoff, rules)
+        return publish(assemble_summary(inputs, section, rules), self._target)
 
     def absorb(self, load_name: str, load: DataFrame) -> None:
         """Save the daily totals of a load, unless a load of that name was saved before."""
-        saved = self._daily_totals.latest()
+        saved = self._days.latest()
         if saved.notes.get("scope", self._scope()) != self._scope():
             raise ValueError("The saved totals were made under other rules; start a new state")
         if load_name in saved.folders:
@@ -68,33 +76,67 @@ class IncrementalSummary:
             .agg(*(F.sum(name).alias(name) for name in SALE_MEASURES))
         )
         progress = {feed: day.isoformat() for feed, day in reached.items() if day}
-        notes = {"feed_dates": progress, "scope": self._scope()}
-        self._daily_totals.put(daily, load_name, notes=notes)
+        self._days.put(daily, load_name, notes={"feed_dates": progress, "scope": self._scope()})
 
     def loads(self) -> list[str]:
         """The names of the loads taken in so far."""
-        return list(self._daily_totals.parts())
+        return list(self._days.parts())
 
     def feed_dates(self) -> FeedDates:
         """The latest sale date of each required feed that has been seen."""
-        saved = self._daily_totals.latest().notes.get("feed_dates", {})
+        saved = self._days.latest().notes.get("feed_dates", {})
         return {feed: date.fromisoformat(day) for feed, day in saved.items()}
 
-    def _scope(self) -> dict[str, object]:
-        """The rules that decide which rows are saved."""
-        return {
-            "required_feeds": sorted(self._rules.required_feeds),
-            "routed_retailers": sorted(self._rules.routed_retailers),
-            "history_weeks": self._rules.history_weeks,
-        }
+    def _scope(self) -> dict[str, list]:
+        """The rules that the saved tables depend on."""
+        names = ("required_feeds", "routed_retailers", "current_window", "year_ago_window")
+        return {name: sorted(getattr(self._rules, name)) for name in names}
 
     def _reportable(self, load: DataFrame, reached: FeedDates) -> DataFrame:
         """The rows that this or a later summary can show.
 
         The cut-off can move back until every required feed has been seen, but not afterwards.
         """
-        rows = load.where(not_null("fisc_dt") & is_credited_by_store(self._rules))
+        rows = load.where(not_null("fisc_dt", "sold_to_nbr") & is_credited_by_store(self._rules))
         if not all(reached.values()):
             return rows
         oldest = weeks_before(date_literal(common_cutoff(reached)), self._rules.history_weeks)
         return rows.where(F.col("fisc_dt") >= oldest)
+
+    def _refresh_weeks(self, cutoff: date | None) -> DataFrame:
+        """Bring the saved year-over-year rows up to all saved loads, and return them."""
+        done, loads = self._weeks.latest().notes, self.loads()
+        if new_loads := loads[done.get("loads", 0) :]:
+            if done.get("cutoff"):
+                weeks = self._patched_weeks(new_loads, date.fromisoformat(done["cutoff"]), cutoff)
+            else:
+                weeks = compare_years(self._days.read(), cutoff, self._rules)
+            progress = {"loads": len(loads), "cutoff": cutoff and cutoff.isoformat()}
+            self._weeks.replace(weeks, notes=progress)
+        return self._weeks.read()
+
+    def _patched_weeks(self, new_loads: list[str], old_cutoff: date, cutoff: date) -> DataFrame:
+        """The saved rows, with those of touched weeks computed again. Only they are shuffled."""
+        days = self._days.read()
+        enters_or_leaves = any_of(
+            in_week_window("fisc_dt", one, window) & ~in_week_window("fisc_dt", other, window)
+            for window in (self._rules.current_window, self._rules.year_ago_window)
+            for one, other in ((cutoff, old_cutoff), (old_cutoff, cutoff))
+        )
+        touched = _touched_weeks(self._days.read(*new_loads).union(days.where(enters_or_leaves)))
+        affected = lookup(_with_week_nbr(days, "fisc_yr_wk"), touched, touched.columns, "left_semi")
+        saved = _with_week_nbr(self._weeks.read(), "fisc_wk")
+        kept = lookup(saved, touched, touched.columns, "left_anti").drop("week_nbr")
+        return compare_years(affected, cutoff, self._rules).unionByName(kept)
+
+
+def _with_week_nbr(rows: DataFrame, week: str) -> DataFrame:
+    """Add the week's number without its year, which a row shares with its year-ago partner."""
+    return rows.withColumn("week_nbr", or_else(week_number(week), ""))
+
+
+def _touched_weeks(changed_days: DataFrame) -> DataFrame:
+    """The stores and week numbers of these days; just the weeks if that is much to broadcast."""
+    numbered = _with_week_nbr(changed_days, "fisc_yr_wk")
+    by_store = stage(numbered.select("sold_to_nbr", "week_nbr").distinct())
+    return by_store if fits_broadcast(by_store) else stage(by_store.select("week_nbr").distinct())

@@ -17,7 +17,7 @@ from tillweek.operators.layout import conform, stack
 from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.ledger import find_ledger_close
 from tillweek.plans.summary.sections import build_performance_section, build_value_section
-from tillweek.sources.inputs import input_path, read_input
+from tillweek.sources.inputs import read_input, read_tables
 from tillweek.sources.schemas import AUDIT_COLUMNS, PRODUCT_LABELS, SUMMARY_SCHEMA
 from tillweek.sources.scratch import scratch_folder
 from tillweek.sources.targets import publish
@@ -55,15 +55,16 @@ class SummaryInputs(NamedTuple):
     calendar: DataFrame
 
     @classmethod
-    def read(
-        cls, spark: SparkSession, data_dir: str | None = None, **locations: str
-    ) -> SummaryInputs:
-        """Open each input from its own table name or path, or else from ``data_dir``."""
-        usual = {name: input_path(data_dir, name) for name in cls._fields} if data_dir else {}
-        chosen = usual | locations
-        if set(chosen) != set(cls._fields):
-            raise ValueError(f"Expected locations for {cls._fields}, but got {tuple(chosen)}")
-        return cls(**{name: read_input(spark, name, where) for name, where in chosen.items()})
+    def read(cls, spark: SparkSession, data_dir: str) -> SummaryInputs:
+        """Open the inputs of a data folder."""
+        return cls(*read_tables(spark, data_dir, *cls._fields))
+
+    @classmethod
+    def locate(cls, spark: SparkSession, **locations: str) -> SummaryInputs:
+        """Open each input from its own table name or path, and check its columns."""
+        if set(locations) != set(cls._fields):
+            raise ValueError(f"Expected locations for {cls._fields}, but got {tuple(locations)}")
+        return cls(**{name: read_input(spark, name, where) for name, where in locations.items()})
 
 
 def stack_sections(*sections: DataFrame) -> DataFrame:
@@ -91,24 +92,31 @@ def with_audit_columns(rows: DataFrame, load_time: Column) -> DataFrame:
     return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, load_time))
 
 
-def build_summary(
-    inputs: SummaryInputs, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
+def assemble_summary(
+    inputs: SummaryInputs, value_section: DataFrame, rules: ReportingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The summary as of ``cutoff``, in the target's layout. Without one it has no sales rows.
+    """The ledger section and the given point-of-sale section, in the target's layout.
 
     Raises:
         UnreadableAmountError: If a counted ledger amount is not a number.
     """
-    ledger, pos, accounts, products, calendar = inputs
+    ledger, accounts, calendar = inputs.ledger, inputs.accounts, inputs.calendar
     close = find_ledger_close(ledger, rules)
-    logger.info("Summarising the ledger to period %s and sales to %s", close.period, cutoff)
-    rows = stack_sections(
-        build_performance_section(ledger, accounts, calendar, close, rules),
-        build_value_section(pos, accounts, products, calendar, cutoff, rules),
-    )
+    logger.info("The ledger is closed up to period %s", close.period)
+    performance_section = build_performance_section(ledger, accounts, calendar, close, rules)
+    rows = stack_sections(performance_section, value_section).where(has_account())
     # Hashing comes first: a row with a missing label shows 'NA' but has no hash.
-    labelled = label_unknown_products(with_hash_key(rows.where(has_account())))
-    return with_audit_columns(labelled, F.current_timestamp()).select(SUMMARY_SCHEMA.names)
+    labelled = label_unknown_products(with_hash_key(rows))
+    return conform(with_audit_columns(labelled, F.current_timestamp()), SUMMARY_SCHEMA)
+
+
+def build_summary(
+    inputs: SummaryInputs, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
+    """The whole summary as of ``cutoff``. Without one it has no point-of-sale rows."""
+    logger.info("Sales are reported up to %s", cutoff)
+    _, *sales_inputs = inputs
+    return assemble_summary(inputs, build_value_section(*sales_inputs, cutoff, rules), rules)
 
 
 def refresh_summary(

@@ -74,6 +74,29 @@ def build_performance_section(
     return _summary_columns(section.withColumn("latst_data_avail_dt", F.col("fisc_wk_end_dt")))
 
 
+def reported_stores(accounts: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
+    """The store master rows whose sales the summary shows."""
+    return accounts.where(is_eligible(rules) & is_active("plan_to_nm", "sold_to_nm", rules=rules))
+
+
+def label_paired_weeks(
+    weeks: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    calendar: DataFrame,
+    cutoff: date | None,
+    rules: ReportingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Turn year-over-year weeks of ordinary retailers into the section's rows for ``stores``.
+
+    Retailer, barcode and type are left out without adding rows up, so identical rows are right.
+    """
+    measured = zero_missing_sales(weeks.drop("retlr_nm", "gtin_type_cd", "avail"))
+    dated = attach_week_end(measured, calendar).drop("fisc_yr", "fisc_wk")
+    labelled = attach_products(attach_stores(dated, stores), products, rules)
+    return _summary_columns(tag_as_sales_value(labelled, cutoff))
+
+
 def build_value_section(
     pos: DataFrame,
     accounts: DataFrame,
@@ -84,16 +107,13 @@ def build_value_section(
 ) -> DataFrame:
     """Weekly sales of active stores beside their year-ago values, as of ``cutoff``.
 
-    Retailer, barcode and type are left out without adding rows up, so identical rows are right.
-    Routed retailers have no store name and never count as active. Their sales, and those of the
+    Routed retailers have no store name and so never count as active. Their sales, and those of the
     other stores that are left out, are dropped before anything is shuffled.
     """
-    stores = accounts.where(is_eligible(rules) & is_active("plan_to_nm", "sold_to_nm", rules=rules))
+    stores = reported_stores(accounts, rules)
     sales = prune_unlisted(pos.where(is_credited_by_store(rules)), stores, "sold_to_nbr")
-    weeks = compare_years(sales, cutoff, rules).drop("retlr_nm", "gtin_type_cd", "avail")
-    dated = attach_week_end(zero_missing_sales(weeks), calendar).drop("fisc_yr", "fisc_wk")
-    labelled = attach_products(attach_stores(dated, stores), products, rules)
-    return _summary_columns(tag_as_sales_value(labelled, cutoff))
+    weeks = compare_years(sales, cutoff, rules)
+    return label_paired_weeks(weeks, stores, products, calendar, cutoff, rules)
 
 
 def _summary_columns(rows: DataFrame) -> DataFrame:

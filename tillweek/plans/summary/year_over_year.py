@@ -22,7 +22,7 @@ BOTH_YEARS = "BOTH"
 YEAR_AGO_NAMES = {name: f"yr_ago_{name}" for name in SALE_MEASURES}
 PAIRED_MEASURES = tuple(name for pair in YEAR_AGO_NAMES.items() for name in pair)
 
-_MATCH_KEY = ("sold_to_nbr", "gtin", "report_yr", "fisc_wk", "src_nm", "retlr_nm")
+MATCH_KEY = ("sold_to_nbr", "gtin", "report_yr", "fisc_wk", "src_nm", "retlr_nm")
 
 
 def sum_weeks(pos: DataFrame, cutoff: date | None, window: WeekWindow) -> DataFrame:
@@ -44,9 +44,9 @@ def pair_years(current: DataFrame, year_ago: DataFrame) -> DataFrame:
     Product type is not matched, so a week with several types repeats the other side's amounts.
     A null in any matched column leaves its row unpaired. ``avail`` tells which sides a row has.
     """
-    now = _with_match_key(current, years_ahead=0).withColumn("has_current", F.lit(True))
+    now = with_match_key(current, years_ahead=0).withColumn("has_current", F.lit(True))
     then = (
-        _with_match_key(year_ago, years_ahead=1)
+        with_match_key(year_ago, years_ahead=1)
         .drop("fisc_yr")
         .withColumnsRenamed({**YEAR_AGO_NAMES, "gtin_type_cd": "yr_ago_type_cd"})
         .withColumn("has_year_ago", F.lit(True))
@@ -55,7 +55,7 @@ def pair_years(current: DataFrame, year_ago: DataFrame) -> DataFrame:
         (YEAR_AGO, F.col("has_current").isNull() | F.col("fisc_wk").isNull()),
         (CURRENT, F.col("has_year_ago").isNull()),
     ]
-    return now.join(then, ["match_hash", *_MATCH_KEY], "full").select(
+    return now.join(then, ["match_hash", *MATCH_KEY], "full").select(
         "src_nm",
         F.coalesce("fisc_yr", F.col("report_yr").cast("string")).alias("fisc_yr"),
         "fisc_wk",
@@ -69,14 +69,14 @@ def pair_years(current: DataFrame, year_ago: DataFrame) -> DataFrame:
     )
 
 
-def _with_match_key(weeks: DataFrame, years_ahead: int) -> DataFrame:
+def with_match_key(weeks: DataFrame, years_ahead: int) -> DataFrame:
     """Add the year under which the weeks are reported, and a hash of all matched columns.
 
     Store numbers and barcodes share long prefixes and are slow to sort. With the hash as the
     leading join key, nearly every comparison of the join's sort is settled by one number.
     """
     reported = weeks.withColumn("report_yr", parse_year("fisc_yr") + years_ahead)
-    return reported.withColumn("match_hash", F.xxhash64(*_MATCH_KEY))
+    return reported.withColumn("match_hash", F.xxhash64(*MATCH_KEY))
 
 
 def compare_years(

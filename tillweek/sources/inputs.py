@@ -18,12 +18,15 @@ def is_table_name(location: str) -> bool:
 
 
 def read_input(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Open the input ``name`` from a catalog table, or from a Parquet file or folder."""
-    schema = INPUT_SCHEMAS[name]
-    if is_table_name(location):
-        absent = dict.fromkeys(OPTIONAL_COLUMNS.get(name, ()))
-        return conform(spark.table(location), schema, defaults=absent)
-    return spark.read.schema(schema).parquet(location)
+    """Open the input ``name`` from a catalog table, or from a Parquet file or folder.
+
+    Columns are cast to their declared types where that is safe, and extra ones are dropped.
+
+    Raises:
+        ValueError: If a needed column is missing, which would otherwise be read as all null.
+    """
+    rows = spark.table(location) if is_table_name(location) else spark.read.parquet(location)
+    return conform(rows, INPUT_SCHEMAS[name], dict.fromkeys(OPTIONAL_COLUMNS.get(name, ())))
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -32,8 +35,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one input of a data folder."""
-    return read_input(spark, name, input_path(data_dir, name))
+    """Open one input of a data folder, whose files are taken to have the declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -82,13 +82,18 @@ class PublishedTable:
             return self._spark.createDataFrame([], schema)
         return self._reader().schema(schema).load(paths)
 
-    def replace(self, rows: DataFrame, part: str | Column = WHOLE_TABLE) -> Commit:
+    def replace(
+        self,
+        rows: DataFrame,
+        part: str | Column = WHOLE_TABLE,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Commit:
         """Publish ``rows`` in place of everything before, also when there are none.
 
         ``part`` is one name for all rows, or an expression that names each row's part.
         """
         previous = self.latest()
-        return self._commit(previous, self._write(rows, part), rows.schema, notes={})
+        return self._commit(previous, self._write(rows, part), rows.schema, dict(notes or {}))
 
     def put(
         self,

@@ -83,7 +83,7 @@ INPUT_SCHEMAS = {
     ),
 }
 
-# Columns that the summary does not use, and that a catalog table may therefore lack.
+# Columns that the summary does not use, and that its inputs may therefore lack.
 OPTIONAL_COLUMNS = {"pos": ("load_ts",), "products": ("repl_gtin",)}
 
 SUMMARY_SCHEMA = StructType(

@@ -37,11 +37,11 @@ class DistinctRecords(LiveTable):
             known = _on_dates_of(self._table.read(*earlier), batch)
             same = all_of(records[column].eqNullSafe(known[column]) for column in SALE_COLUMNS)
             records = records.join(known, same, "left_anti")
-        self._table.put(records, name)
+        self._table.put(records.sortWithinPartitions("fisc_dt"), name)
 
 
 def _on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored records of the batch's sale dates; Parquet statistics skip most of the rest."""
+    """The stored records of the batch's dates. Files are in date order, so the rest is skipped."""
     days = [row.fisc_dt for row in batch.select("fisc_dt").distinct().collect()]
     on_day = F.col("fisc_dt").isin([day for day in days if day])
     return stored.where((on_day | F.col("fisc_dt").isNull()) if None in days else on_day)

@@ -17,10 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillweek.operators.changes import latest_per_key
+from tillweek.session import default_settings
 from tillweek.sources.published import PublishedTable
 
 COMPACT_AFTER_BATCHES = 16
 
+# Keeps the state of an aggregation on the executors' disks instead of in their heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveTable(ABC):
     """A stream together with the table that it feeds."""
@@ -116,6 +125,11 @@ class TotalsTable(MergedTable):
         super().__init__(totals, folder, compact_after)
         self._key = key
 
+    def start(self, **trigger: Any) -> StreamingQuery:
+        """Start or resume the query, with its state on disk unless the session says otherwise."""
+        with default_settings(self._stream.sparkSession, STATE_ON_DISK):
+            return super().start(**trigger)
+
     def read(self) -> DataFrame:
         """The latest totals of every group."""
         return super().read().drop("batch_id")
