@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import add_files, day, fiscal_calendar, frames, money, posting, sale
-from tests.support import assert_matches_sql, assert_same_rows, values
+from tests.support import assert_matches_sql, assert_same_rows, settings, values
 from tillweek.definitions import sql_definition
 from tillweek.operators.changes import apply_changes
 from tillweek.plans.ingest import ledger_typed_load, pos_validation
@@ -114,6 +115,14 @@ def test_reloading_periods_leaves_the_other_folders(spark, tmp_path):
     assert sorted(archive.read(2024001, None).inputFiles()) == sorted(untouched)
 
 
+def test_a_period_too_large_for_one_task_is_written_by_several(spark, tmp_path):
+    copies = spark.range(80_000, numPartitions=8).withColumn("fisc_yr_pd", F.lit(2024001))
+    archive = PeriodArchive(spark, tmp_path)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        archive.load(copies)
+    assert len(archive.read(2024001).inputFiles()) == 8
+
+
 def test_hot_records_keep_the_same_deliveries(spark, awkward_dir, large_plans):
     latest = keep_latest_deliveries(read_table(spark, awkward_dir, "pos"), max_rows_per_key=3)
     assert_matches_sql(latest, sql_definition("pos_latest_delivery"), awkward_dir)

@@ -64,7 +64,7 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(feed, tmp_path, mon
 def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, tmp_path):
     feed(streaming.stream_weekly_totals, pos=[sale()])
     assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
-    assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
+    assert {spark.conf.get(name, None) for name in STATE_ON_DISK} == {None}
 
 
 def test_a_held_day_is_released_without_new_rows_of_its_own(feed):

@@ -1,9 +1,10 @@
 """Weekly unit forecasts per retailer and category.
 
 A forecast is a level times a season. The season is the shape of the whole category a year earlier,
-which is far steadier than one retailer's own history. The level is a recency-weighted mean of the
-series' last 13 weeks with that season taken out. How fast old weeks fade, and how far the season
-is trusted, is chosen by forecasting the last weeks of the training period with each candidate.
+which is far steadier than one retailer's own history. The level comes from the series' last 13
+weeks with that season taken out: halfway between their recency-weighted mean, which follows
+trends, and their median, which ignores promotion peaks. How fast old weeks fade, and how far the
+season is trusted, is chosen by forecasting the end of the training period with each candidate.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tillweek.functions.columns import or_else
 from tillweek.functions.fiscal import WEEKS_PER_YEAR, date_literal, weeks_after, weeks_between
 from tillweek.operators.joins import lookup
+from tillweek.operators.quantiles import lower_median
 from tillweek.plans.dimensions import with_category
 from tillweek.plans.selections import calendar_sales
 from tillweek.sources.inputs import read_tables
@@ -29,6 +31,7 @@ logger = logging.getLogger(__name__)
 LAST_TRAINING_WEEK = date(2024, 6, 29)
 HORIZON_WEEKS = 8
 LEVEL_WEEKS = 13
+BACKTESTS = 3
 
 # The season is averaged over this many weeks on either side, and kept within these bounds.
 SEASON_RADIUS = 3
@@ -44,7 +47,7 @@ class Smoothing(NamedTuple):
     trust: float
 
 
-# The first is the plain 13-week mean.
+# The first one, which assumes least, is used when there is nothing to test on.
 CANDIDATES = [Smoothing(decay, trust) for decay in (1.0, 0.9, 0.8) for trust in (0.0, 0.5, 1.0)]
 
 
@@ -62,7 +65,7 @@ def forecast_demand(
     if not 0 < horizon <= WEEKS_PER_YEAR - SEASON_RADIUS:
         raise ValueError("The horizon must be positive and within the reach of last year's season")
     week = weeks_between(date_literal(last_week), "fisc_wk_end_dt")
-    oldest = -(horizon + LEVEL_WEEKS + WEEKS_PER_YEAR + SEASON_RADIUS)
+    oldest = -(BACKTESTS * horizon + LEVEL_WEEKS + WEEKS_PER_YEAR + SEASON_RADIUS)
     needed = calendar.withColumn("week", week).where(F.col("week").between(oldest, horizon))
     sales = calendar_sales(pos, needed, known=["retlr_nm"], above_zero=["sale_qty"])
     weekly = stage(
@@ -72,7 +75,7 @@ def forecast_demand(
     )
     best = choose_smoothing(weekly, horizon)
     logger.info("Forecasting with %s", best)
-    return _forecast(weekly, horizon, [best]).select(
+    return _forecast(_seen_from(weekly, [0]), horizon, [best]).select(
         *_SERIES,
         weeks_after(date_literal(last_week), F.col("week")).alias("fisc_wk_end_dt"),
         F.col("qty").alias("actual_qty"),
@@ -82,10 +85,10 @@ def forecast_demand(
 
 
 def choose_smoothing(weekly: DataFrame, horizon: int) -> Smoothing:
-    """The candidate with the least absolute error on the ``horizon`` weeks up to week 0."""
-    earlier_start = weekly.withColumn("week", F.col("week") + horizon)
+    """The candidate with the least absolute error over the last horizons up to week 0."""
+    origins = [-horizon * number for number in range(1, BACKTESTS + 1)]
     errors = (
-        _forecast(earlier_start, horizon, CANDIDATES)
+        _forecast(_seen_from(weekly, origins), horizon, CANDIDATES)
         .groupBy("candidate")
         .agg(F.round(F.sum(F.abs(F.col("forecast_qty") - F.col("qty"))), 3).alias("error"))
     )
@@ -93,19 +96,25 @@ def choose_smoothing(weekly: DataFrame, horizon: int) -> Smoothing:
     return CANDIDATES[best.candidate if best else 0]
 
 
+def _seen_from(weekly: DataFrame, origins: list[int]) -> DataFrame:
+    """The weeks once per ``origin`` of a forecast, numbered so that it is week 0."""
+    copies = weekly.withColumn("origin", F.explode(F.lit(origins)))
+    return copies.withColumn("week", F.col("week") - F.col("origin"))
+
+
 def _seasons(weekly: DataFrame, horizon: int) -> DataFrame:
     """Each category's relative demand around week 0, as it was a year earlier."""
-    weeks = Window.partitionBy("category").orderBy("week")
+    weeks = Window.partitionBy("category", "origin").orderBy("week")
     nearby = F.avg("qty").over(weeks.rangeBetween(-SEASON_RADIUS, SEASON_RADIUS))
-    usual = F.avg("qty").over(Window.partitionBy("category"))
+    usual = F.avg("qty").over(Window.partitionBy("category", "origin"))
     lowest, highest = map(F.lit, SEASON_BOUNDS)
     season = F.greatest(lowest, F.least(highest, nearby / usual))
     return (
         weekly.withColumn("week", F.col("week") + WEEKS_PER_YEAR)
         .where(F.col("week").between(-LEVEL_WEEKS - SEASON_RADIUS, horizon + SEASON_RADIUS))
-        .groupBy("category", "week")
+        .groupBy("category", "origin", "week")
         .agg(F.sum("qty").alias("qty"))
-        .select("category", "week", season.alias("season"))
+        .select("category", "origin", "week", season.alias("season"))
     )
 
 
@@ -114,11 +123,11 @@ def _fill_weeks(weekly: DataFrame, horizon: int) -> DataFrame:
     week, first = F.col("week"), 1 - LEVEL_WEEKS
     return (
         weekly.where(week.between(first, horizon))
-        .groupBy(*_SERIES)
+        .groupBy(*_SERIES, "origin")
         .agg(F.map_from_entries(F.collect_list(F.struct(week, "qty"))).alias("sold"))
         .where(F.array_min(F.map_keys("sold")) <= 0)
         .withColumn("week", F.explode(F.sequence(F.lit(first), F.lit(horizon))))
-        .select(*_SERIES, week, or_else(F.try_element_at("sold", week), 0).alias("qty"))
+        .select(*_SERIES, "origin", week, or_else(F.try_element_at("sold", week), 0).alias("qty"))
     )
 
 
@@ -126,15 +135,18 @@ def _forecast(weekly: DataFrame, horizon: int, candidates: Sequence[Smoothing])
     """Forecasts for weeks 1 to ``horizon`` from the weeks up to 0, once per candidate."""
     week, decay, trust = F.col("week"), F.col("smoothing")[0], F.col("smoothing")[1]
     settings = F.posexplode(F.lit([list(candidate) for candidate in candidates]))
-    rows = lookup(_fill_weeks(weekly, horizon), _seasons(weekly, horizon), ["category", "week"])
+    seasons = _seasons(weekly, horizon)
+    rows = lookup(_fill_weeks(weekly, horizon), seasons, ["category", "origin", "week"])
     weight = F.when(week <= 0, F.pow(decay, -week))
     season = F.pow(or_else("season", 1.0), trust)
-    series = Window.partitionBy(*_SERIES, "candidate")
-    level = F.sum(weight * F.col("qty")).over(series) / F.sum(weight * season).over(series)
-    plain_mean = F.avg(F.when(week <= 0, F.col("qty"))).over(series)
+    series = Window.partitionBy(*_SERIES, "origin", "candidate")
+    past_qty = F.when(week <= 0, F.col("qty"))
+    recent = F.sum(weight * past_qty).over(series) / F.sum(weight * season).over(series)
+    level = (recent + lower_median(F.collect_list(past_qty / season).over(series))) / 2
     return (
-        rows.select("*", settings.alias("candidate", "smoothing"))
-        .withColumns({"mean_13_qty": plain_mean, "forecast_qty": level * season})
+        rows.repartition(*_SERIES)
+        .select("*", settings.alias("candidate", "smoothing"))
+        .withColumns({"mean_13_qty": F.avg(past_qty).over(series), "forecast_qty": level * season})
         .where(week > 0)
     )
 

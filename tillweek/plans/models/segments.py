@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +13,24 @@ from tillweek.functions.amounts import amount_total, ratio
 from tillweek.functions.columns import or_else, positive
 from tillweek.operators.joins import keep_listed
 from tillweek.plans.dimensions import with_category
+from tillweek.session import run_together
 from tillweek.sources.inputs import read_tables
 from tillweek.sources.scratch import stage
 
 SEGMENTS = 6
-SEED = 2024
 
+# K-means can settle on a poor split, so published segments are the best of this many starts.
+ATTEMPTS = 3
+
+STORES_PER_TASK = 50_000
 
-def cluster_stores(mix: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+
+def cluster_stores(mix: DataFrame, segments: int = SEGMENTS, attempts: int = 1) -> DataFrame:
     """Cluster stores by k-means, given a positive ``weight`` per store and ``category``.
 
     Returns one row per store with its ``weights`` by category, their ``weight_total``, its
-    ``profile`` of shares and its ``segment_nbr`` from 1. The model sees the stores in a fixed
-    order, so the same stores give the same segments however the input was laid out.
+    ``profile`` of shares and its ``segment_nbr`` from 1. A store has one weight per category of
+    the product master at most.
     """
     stores = stage(
         mix.groupBy("sold_to_nbr").agg(
@@ -42,13 +49,24 @@ def cluster_stores(mix: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return profiles.withColumn("segment_nbr", F.lit(1))
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    partitions = int(mix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = points.repartition(partitions, "sold_to_nbr").sortWithinPartitions("sold_to_nbr")
-    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-3).fit(in_order.select("features"))
+    model = _fit_centres(points, segments, attempts)
     assigned = model.transform(points).withColumn("segment_nbr", F.col("prediction") + 1)
     return assigned.drop("features", "prediction")
 
 
+def _fit_centres(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
+    """The tightest model. Stores come in a fixed order, so file layout cannot change it."""
+    spark, partitions = points.sparkSession, points.count() // STORES_PER_TASK + 1
+    in_order = points.repartition(partitions, "sold_to_nbr").sortWithinPartitions("sold_to_nbr")
+    features = in_order.select("features").persist()
+    try:
+        starts = (KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3) for seed in range(attempts))
+        models = run_together(spark, *(partial(start.fit, features) for start in starts))
+    finally:
+        features.unpersist()
+    return min(models, key=lambda model: round(model.summary.trainingCost, 6))
+
+
 def segment_stores(
     pos: DataFrame, accounts: DataFrame, products: DataFrame, segments: int = SEGMENTS
 ) -> DataFrame:
@@ -59,7 +77,7 @@ def segment_stores(
         .groupBy("sold_to_nbr", "category")
         .agg(F.sum("sale_val").alias("weight"))
     )
-    stores = cluster_stores(keep_listed(mix, accounts, "sold_to_nbr"), segments)
+    stores = cluster_stores(keep_listed(mix, accounts, "sold_to_nbr"), segments, ATTEMPTS)
     centres = (
         stores.select("segment_nbr", F.posexplode("profile").alias("axis", "share"))
         .groupBy("segment_nbr", "axis")

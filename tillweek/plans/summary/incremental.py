@@ -23,7 +23,7 @@ from tillweek.functions.fiscal import date_literal, in_week_window, week_number,
 from tillweek.operators.joins import fits_broadcast, lookup
 from tillweek.plans.summary.cutoff import FeedDates, common_cutoff, find_feed_dates
 from tillweek.plans.summary.enrichment import is_credited_by_store
-from tillweek.plans.summary.refresh import SummaryInputs, assemble_summary
+from tillweek.plans.summary.refresh import SummaryInputs, assemble_summary, ledger_section
 from tillweek.plans.summary.sections import label_paired_weeks, reported_stores
 from tillweek.plans.summary.year_over_year import compare_years
 from tillweek.sources.published import PublishedTable
@@ -55,7 +55,7 @@ class IncrementalSummary:
         cutoff, rules = common_cutoff(self.feed_dates()), self._rules
         weeks, stores = self._refresh_weeks(cutoff), reported_stores(inputs.accounts, rules)
         section = label_paired_weeks(weeks, stores, inputs.products, inputs.calendar, cutoff, rules)
-        return publish(assemble_summary(inputs, section, rules), self._target)
+        return publish(assemble_summary(ledger_section(inputs, rules), section), self._target)
 
     def absorb(self, load_name: str, load: DataFrame) -> None:
         """Save the daily totals of a load, unless a load of that name was saved before."""

@@ -92,19 +92,20 @@ def with_audit_columns(rows: DataFrame, load_time: Column) -> DataFrame:
     return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, load_time))
 
 
-def assemble_summary(
-    inputs: SummaryInputs, value_section: DataFrame, rules: ReportingRules = DEFAULT_RULES
-) -> DataFrame:
-    """The ledger section and the given point-of-sale section, in the target's layout.
+def ledger_section(inputs: SummaryInputs, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
+    """The ledger section as of the ledger's own close.
 
     Raises:
         UnreadableAmountError: If a counted ledger amount is not a number.
     """
-    ledger, accounts, calendar = inputs.ledger, inputs.accounts, inputs.calendar
-    close = find_ledger_close(ledger, rules)
+    close = find_ledger_close(inputs.ledger, rules)
     logger.info("The ledger is closed up to period %s", close.period)
-    performance_section = build_performance_section(ledger, accounts, calendar, close, rules)
-    rows = stack_sections(performance_section, value_section).where(has_account())
+    return build_performance_section(inputs.ledger, inputs.accounts, inputs.calendar, close, rules)
+
+
+def assemble_summary(*sections: DataFrame) -> DataFrame:
+    """The sections' rows that have an account, hashed and stamped, in the target's layout."""
+    rows = stack_sections(*sections).where(has_account())
     # Hashing comes first: a row with a missing label shows 'NA' but has no hash.
     labelled = label_unknown_products(with_hash_key(rows))
     return conform(with_audit_columns(labelled, F.current_timestamp()), SUMMARY_SCHEMA)
@@ -115,8 +116,9 @@ def build_summary(
 ) -> DataFrame:
     """The whole summary as of ``cutoff``. Without one it has no point-of-sale rows."""
     logger.info("Sales are reported up to %s", cutoff)
-    _, *sales_inputs = inputs
-    return assemble_summary(inputs, build_value_section(*sales_inputs, cutoff, rules), rules)
+    _, pos, *masters = inputs
+    value_section = build_value_section(pos, *masters, cutoff, rules)
+    return assemble_summary(ledger_section(inputs, rules), value_section)
 
 
 def refresh_summary(

@@ -9,7 +9,7 @@ says which folders now make up the table::
 
 Folders that no commit names are ignored, so a stopped job needs no clean-up. Earlier data is never
 removed, as readers may still be on it; ``superseded_folders`` lists what housekeeping can expire.
-A table takes one writer at a time.
+The commit files must stay. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -54,14 +54,19 @@ class PublishedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._root = StoragePath(spark, path)
-        self._commits = self._root / "_commits"
 
     def latest(self) -> Commit:
-        """The commit that readers see."""
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
-            return Commit()
-        return Commit(**json.loads((self._commits / names[-1]).read_text()))
+        """The commit that readers see.
+
+        Commits are numbered without gaps, so a few probes find the last one without a listing.
+        """
+        version, step = 0, 1
+        while step:
+            if self._commit_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return Commit(**json.loads(self._commit_file(version).read_text())) if version else Commit()
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been published."""
@@ -123,6 +128,9 @@ class PublishedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
+    def _commit_file(self, version: int) -> StoragePath:
+        return self._root / f"_commits/{version:08d}.json"
+
     def _paths(self, commit: Commit) -> dict[str, str]:
         return {part: f"{self._root}/{folder}" for part, folder in commit.folders.items()}
 
@@ -148,5 +156,5 @@ class PublishedTable:
         self, previous: Commit, folders: dict[str, str], schema: StructType, notes: dict[str, Any]
     ) -> Commit:
         commit = Commit(previous.version + 1, folders, schema.jsonValue(), notes)
-        (self._commits / f"{commit.version:08d}.json").create_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         return commit

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillweek.sources.storage import StoragePath
 
-_SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
+_SINGLE_MACHINE_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 
 
 def shared_folder(spark: SparkSession) -> str:

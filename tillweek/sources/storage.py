@@ -13,7 +13,7 @@ class StoragePath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

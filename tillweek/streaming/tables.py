@@ -9,7 +9,7 @@ Feeds deliver rows months late and every row must count, so no query here has a
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,6 +36,7 @@ class LiveTable(ABC):
     """A stream together with the table that it feeds."""
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self._stream = stream
@@ -42,9 +44,16 @@ class LiveTable(ABC):
         self._table = PublishedTable(stream.sparkSession, f"{folder}/table")
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        """Start or resume the query, for example with ``processingTime="5 minutes"``."""
+        """Start or resume the query, for example with ``processingTime="5 minutes"``.
+
+        The first start fixes the number of state partitions: ``spark.sql.shuffle.partitions`` if
+        the session sets it, and else one per core.
+        """
+        spark = self._stream.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         writer = self._stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.write_batch).start(checkpointLocation=self._checkpoint)
+        with default_settings(spark, {**partitions, **self.settings}):
+            return writer.foreachBatch(self.write_batch).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table."""
@@ -114,6 +123,7 @@ class TotalsTable(MergedTable):
     """The result of a streaming aggregation by ``key``, stored as the groups that changed."""
 
     output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(
         self,
@@ -125,11 +135,6 @@ class TotalsTable(MergedTable):
         super().__init__(totals, folder, compact_after)
         self._key = key
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start or resume the query, with its state on disk unless the session says otherwise."""
-        with default_settings(self._stream.sparkSession, STATE_ON_DISK):
-            return super().start(**trigger)
-
     def read(self) -> DataFrame:
         """The latest totals of every group."""
         return super().read().drop("batch_id")
