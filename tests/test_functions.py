@@ -106,6 +106,24 @@ def test_strict_parsing_also_fails_outside_ansi_mode(spark, evaluate):
             evaluate(amounts.parse_number("t"), t=["n/a"])
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_amount_sums_are_exact_at_any_size(spark, ansi):
+    chance, largest = random.Random(8), Decimal("9999999999999999.99")
+    groups = {
+        "around a million": ["999999.99", "1000000", "1000000.01", "-999999.99", "-1000000", None],
+        "beyond a machine integer": [largest] * 50,
+        "cancelling": [largest, -largest, "-0.01"],
+        "every size": [Decimal(chance.randint(-(10**n), 10**n)) / 100 for n in range(18)],
+        "only large": ["-2500000.50"],
+    }
+    rows = [(name, money(value)) for name, group in groups.items() for value in group]
+    table = spark.createDataFrame([*rows, ("nothing", None)], "name string, value decimal(18,2)")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        sums = dict(table.groupBy("name").agg(amounts.amount_sum("value")).collect())
+    assert sums.pop("nothing") is None
+    assert sums == {name: sum(map(money, filter(None, group))) for name, group in groups.items()}
+
+
 def test_a_ratio_needs_a_positive_divisor(evaluate):
     assert evaluate(amounts.ratio("n", "d"), n=[1] * 4, d=[4, 0, -4, None]) == [0.25] + [None] * 3
 

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, physical_plan, settings, values
 from tillweek.operators.graph import connected_components, follow_chains
 from tillweek.operators.hot_keys import find_hot_keys
 from tillweek.operators.joins import fits_broadcast, lookup
+from tillweek.operators.layout import tag_copies
 from tillweek.operators.quantiles import histogram, percentile_of
 from tillweek.operators.running import running_totals
 
@@ -88,6 +89,12 @@ def test_running_totals_equal_a_window_when_groups_span_slices(spark, large_plan
     assert_same_rows(running_totals(rows, ["key"], order, ["amount"]), expected)
 
 
+def test_a_row_is_copied_once_per_condition_that_it_meets(spark):
+    rows = spark.createDataFrame([(1,), (2,), (3,), (9,), (None,)], "n int")
+    copies = tag_copies(rows, "tag", {"low": F.col("n") <= 2, "middle": F.col("n").between(2, 3)})
+    assert values(copies) == [(1, "low"), (2, "low"), (2, "middle"), (3, "middle")]
+
+
 def test_hot_keys_are_found_and_even_keys_are_not(spark):
     rows = skewed(spark, 30_000)
     hot = values(rows.where(find_hot_keys(rows, ["key"], 1000)).select("key").distinct(), "key")

@@ -21,8 +21,21 @@ def test_sales_are_filtered_in_the_scan_and_masters_need_no_shuffle(spark, data_
         assert "GreaterThanOrEqual(fisc_dt" in scan and "LessThanOrEqual(fisc_dt" in scan
         assert "Not(In(retlr_nm" in scan
         assert "load_ts" not in scan
-    assert len(shuffles(plan)) == 4
-    assert all("sold_to_nbr" in keys and "gtin" in keys for keys in shuffles(plan))
+    assert len(shuffles(plan)) == 3
+    assert all("match#" in keys for keys in shuffles(plan))
+
+
+def test_only_sales_of_unusual_types_are_shuffled_twice(spark, data_root, large_plans):
+    plan = physical_plan(summary.pos_year_over_year(spark, data_root / "sf0.01"))
+    all_sales, unusual_sales = scans(plan, "pos")
+    assert len(shuffles(plan.partition(all_sales)[0])) == 1
+    assert "Not(EqualNullSafe(gtin_type_cd,EACH))" in unusual_sales
+
+
+def test_amounts_are_summed_as_integers_before_the_shuffle(spark, data_root):
+    plan = physical_plan(summary.pos_weekly_windows(spark, data_root / "sf0.01"))
+    assert "partial_sum(UnscaledValue(" in plan
+    assert "sum(sale_val" not in plan
 
 
 def test_large_masters_are_salted_and_only_the_calendar_is_broadcast(spark, data_root, large_plans):

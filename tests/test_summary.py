@@ -19,8 +19,9 @@ from tests.example import (
     YEAR_AGO_SALE,
     example_inputs,
 )
-from tests.support import assert_same_rows, values
+from tests.support import assert_matches_sql, assert_same_rows, values
 from tillweek.config import DEFAULT_RULES
+from tillweek.definitions import sql_definition
 from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.enrichment import enrich_sales
 from tillweek.plans.summary.ledger import (
@@ -41,7 +42,7 @@ WEEKLY_VALUES = ("fisc_wk_end_dt", "sale_val", "yr_ago_sale_val")
 def summarise(spark, cutoff=None, rules=DEFAULT_RULES, **changed):
     """The ledger section and the point-of-sale section of the changed example."""
     inputs = example_inputs(spark, **changed)
-    summary = build_summary(inputs, day(cutoff) or find_cutoff(inputs.pos, rules), rules)
+    summary = build_summary(inputs, day(cutoff), rules)
     rows = spark.createDataFrame(summary.toArrow())
     return rows.where("sectn_nm = 'SALES_PERFORMANCE'"), rows.where("sectn_nm = 'SALES_VALUE'")
 
@@ -232,8 +233,9 @@ def test_unreadable_amounts_that_are_not_counted_do_no_harm(spark):
     assert values(summarise(spark, ledger=LEDGER + uncounted)[0], "actl_nsv") == [55, 155]
 
 
-def test_a_week_without_a_year_fails_the_run(spark):
-    pos = frame(spark, "pos", [YEAR_AGO_SALE | {"fisc_yr_wk": "FY23026"}])
+@pytest.mark.parametrize("row", [CURRENT_SALE, YEAR_AGO_SALE, OLDEST_SALE])
+def test_a_week_without_a_year_fails_the_run(spark, row):
+    pos = frame(spark, "pos", [row | {"fisc_yr_wk": "FY23026"}])
     with pytest.raises(SparkRuntimeException, match="Expected a fiscal year but found 'FY23'"):
         compare_years(pos, CUTOFF).collect()
 
@@ -251,6 +253,14 @@ def test_with_one_product_type_pairing_keeps_both_totals(spark, awkward_dir):
     assert values(windows) == [("CUR", paired[0]), ("LY", paired[1])]
 
 
+@pytest.mark.parametrize("usual_type", ["CASE", "one that no sale has"])
+def test_the_usual_product_type_does_not_change_the_pairs(spark, awkward_dir, usual_type):
+    pos = SummaryInputs.read(spark, awkward_dir).pos
+    rules = replace(DEFAULT_RULES, usual_product_type=usual_type)
+    pairs = compare_years(pos, find_cutoff(pos), rules)
+    assert_matches_sql(pairs, sql_definition("pos_year_over_year"), awkward_dir)
+
+
 def test_input_order_and_partitioning_do_not_matter(spark, awkward_dir):
     inputs = SummaryInputs.read(spark, awkward_dir)
     shuffled = SummaryInputs(*(rows.orderBy(F.rand(1)).repartition(5) for rows in inputs))

@@ -11,7 +11,6 @@ from tests.example import CURRENT_SALE, CUTOFF_SALE, LEDGER, OLDEST_SALE, POS, e
 from tests.support import assert_same_rows, values
 from tillweek.config import DEFAULT_RULES
 from tillweek.plans.summary.backfill import backfill_snapshots
-from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.export import export_summary
 from tillweek.plans.summary.incremental import IncrementalSummary
 from tillweek.plans.summary.keyed_totals import merge_totals, sum_by_hash_key
@@ -27,7 +26,7 @@ BROKEN_SALE = sale("2024-06-23", fisc_yr_wk="FY24025")
 
 
 def rebuilt(inputs):
-    return build_summary(inputs, find_cutoff(inputs.pos)).drop(*AUDIT_COLUMNS)
+    return build_summary(inputs).drop(*AUDIT_COLUMNS)
 
 
 def test_a_second_refresh_changes_only_the_audit_columns(spark, tmp_path):

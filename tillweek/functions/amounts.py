@@ -11,9 +11,14 @@ from pyspark.sql.types import DecimalType
 from tillweek.config import POUNDS_PER_KILOGRAM
 from tillweek.functions.columns import ColumnOrName, as_column, fail_if_unreadable, or_else
 
-# One amount, and a sum of amounts.
+# One amount, a sum of amounts, and a sum of the summary's sums.
 AMOUNT = DecimalType(18, 2)
 TOTAL = DecimalType(28, 2)
+GRAND_TOTAL = DecimalType(38, 2)
+
+# The widest decimal that Spark sums in a machine integer, and the first value that is too large.
+_NARROW = DecimalType(8, 2)
+_MILLION = 1_000_000
 
 # Spark's casts also take 'NaN', '1d' and tabs, so text is matched against this first.
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
@@ -48,9 +53,40 @@ def total(value: ColumnOrName) -> Column:
     return or_else(F.sum(value), 0)
 
 
+def amount_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the exact sum of amounts as a ``TOTAL``; null with nothing to add.
+
+    Spark sums wide decimals as big numbers, which takes three times as long as narrow ones. So the
+    whole millions, which few amounts have, and the rest are summed apart and joined at the end.
+    That holds for any group of up to ten billion rows, and for any total below 10**16.
+    """
+    value = as_column(value)
+    is_wide = (value >= _MILLION) | (value <= -_MILLION)
+    millions = F.sum(F.when(is_wide, (value / _MILLION).cast("long")))
+    rest = F.sum(F.when(is_wide, value % _MILLION).otherwise(value).cast(_NARROW))
+    return F.coalesce(millions.cast(TOTAL) * _MILLION + rest, rest).cast(TOTAL)
+
+
 def amount_total(value: ColumnOrName) -> Column:
-    """Aggregate: ``total`` for amounts, keeping one type however often they are summed."""
-    return total(value).cast(TOTAL)
+    """Aggregate: ``amount_sum``, or 0 with nothing to add."""
+    return or_else(amount_sum(value), 0)
+
+
+def grand_totals(*names: str) -> list[Column]:
+    """Aggregates: each of the summary's amounts summed under its own name."""
+    return [amount_total(name).cast(GRAND_TOTAL).alias(name) for name in names]
+
+
+def measure_sums(*names: str, where: Column | None = None) -> list[Column]:
+    """Aggregates: each measure summed under its own name, over all rows or only some.
+
+    Names that end in ``_val`` are amounts, and the others are counts.
+    """
+    sums = []
+    for name in names:
+        value = F.col(name) if where is None else F.when(where, F.col(name))
+        sums.append((amount_sum(value) if name.endswith("_val") else F.sum(value)).alias(name))
+    return sums
 
 
 def ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:

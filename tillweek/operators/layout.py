@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillweek.functions.columns import any_of
+
 
 def conform(
     rows: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None
@@ -37,3 +39,13 @@ def stack_with_nulls(frames: Iterable[DataFrame]) -> DataFrame:
 def with_constants(rows: DataFrame, **values: object) -> DataFrame:
     """Add a constant column for each keyword."""
     return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+def tag_copies(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once per condition that it meets, with that condition's label in column ``name``.
+
+    This stacks overlapping selections from a single scan, which still gets their joint filter.
+    """
+    applies = any_of((F.col(name) == label) & condition for label, condition in conditions.items())
+    candidates = rows.where(any_of(conditions.values()))
+    return candidates.withColumn(name, F.explode(F.lit(list(conditions)))).where(applies)

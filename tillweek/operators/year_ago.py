@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillweek.functions.columns import ColumnOrName, as_column
@@ -33,10 +33,12 @@ def in_both_years(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame
     the result by ``key`` acts as a full outer join of the two years, in a single shuffle.
     """
     is_current = F.col("is_current")
-    return rows.withColumn("is_current", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns(
-        {
-            key: F.when(is_current, F.col(key)).otherwise(F.col(key) + KEY_YEAR_STEP),
-            **{f"yr_ago_{value}": F.when(~is_current, F.col(value)) for value in values},
-            **{value: F.when(is_current, F.col(value)) for value in values},
-        }
-    )
+    moved_key = F.when(is_current, F.col(key)).otherwise(F.col(key) + KEY_YEAR_STEP)
+    copies = rows.withColumn("is_current", F.explode(F.lit([True, False])))
+    return copies.withColumns({key: moved_key, **split_by_year(is_current, values)})
+
+
+def split_by_year(is_current: Column, values: Sequence[str]) -> dict[str, Column]:
+    """Columns that keep a current row's values, and move any other's to ``yr_ago_<value>``."""
+    current = {value: F.when(is_current, F.col(value)) for value in values}
+    return current | {f"yr_ago_{value}": F.when(~is_current, F.col(value)) for value in values}

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import ratio
+from tillweek.functions.amounts import amount_sum, ratio
 from tillweek.functions.columns import not_null, positive
 from tillweek.functions.fiscal import DAYS_PER_QUARTER, in_last_days
 from tillweek.operators.joins import lookup
@@ -22,16 +22,16 @@ def measure_distribution(pos: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per barcode and period: its share of active stores, by count and by their total sales."""
     store_period = ["sold_to_nbr", "fisc_yr_pd"]
     listings = stage(sum_priced_sales(pos, calendar, LISTING, per="fisc_yr_pd"))
-    stores = listings.groupBy(*store_period).agg(F.sum("sale_val").alias("store_val"))
+    stores = listings.groupBy(*store_period).agg(amount_sum("sale_val").alias("store_val"))
     markets = stores.groupBy("fisc_yr_pd").agg(
-        F.count("*").alias("active_stores"), F.sum("store_val").alias("market_val")
+        F.count("*").alias("active_stores"), amount_sum("store_val").alias("market_val")
     )
     products = (
         listings.join(stores, store_period)
         .groupBy("gtin", "fisc_yr_pd")
         .agg(
             F.count("*").alias("selling_stores"),
-            F.sum("store_val").alias("reached_val"),
+            amount_sum("store_val").alias("reached_val"),
             F.sum("sale_qty").alias("sale_qty"),
         )
     )
@@ -57,12 +57,12 @@ def find_voids(
     """
     keys = ["retlr_nm", *LISTING]
     recent = not_null(*keys) & positive("sale_val") & in_last_days("fisc_dt", cutoff, days)
-    sold = stage(pos.where(recent).groupBy(*keys).agg(F.sum("sale_val").alias("sale_val")))
+    sold = stage(pos.where(recent).groupBy(*keys).agg(amount_sum("sale_val").alias("sale_val")))
     stores = sold.select("retlr_nm", "sold_to_nbr").distinct()
     retailers = stores.groupBy("retlr_nm").agg(F.count("*").alias("retailer_stores"))
     products = sold.groupBy("retlr_nm", "gtin").agg(
         F.count("*").alias("selling_stores"),
-        ratio(F.sum("sale_val"), F.count("*")).alias("expected_val"),
+        ratio(amount_sum("sale_val"), F.count("*")).alias("expected_val"),
     )
     selling = F.col("selling_stores")
     core = lookup(products.where(selling > 1), retailers, "retlr_nm", "inner").where(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import TOTAL, amount_total
+from tillweek.functions.amounts import TOTAL, amount_sum, amount_total
 from tillweek.functions.fiscal import WEEKS_PER_QUARTER, weeks_between
 from tillweek.operators.joins import lookup
 from tillweek.plans.selections import LISTING, calendar_sales
@@ -34,7 +34,7 @@ def follow_launches(
         lookup(sales, new, "gtin", "inner")
         .withColumn("weeks_since_launch", weeks_between("launch_wk_end_dt", week))
         .groupBy(*LISTING, *age)
-        .agg(F.sum("sale_val").alias("sale_val"))
+        .agg(amount_sum("sale_val").alias("sale_val"))
         .withColumn("is_first", F.row_number().over(in_store) == 1)
         .groupBy("gtin", *age)
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import amount_total, ratio
+from tillweek.functions.amounts import amount_sum, amount_total, ratio
 from tillweek.functions.columns import not_null, or_else, positive
 from tillweek.functions.fiscal import utc_date
 from tillweek.operators.layout import stack_with_nulls
@@ -28,7 +28,7 @@ def project_late_sales(
     deliveries = stage(
         pos.where(not_null("fisc_dt") & positive("sale_val"))
         .groupBy("src_nm", "fisc_dt", utc_date("load_ts").alias("load_dt"))
-        .agg(F.sum("sale_val").alias("sale_val"))
+        .agg(amount_sum("sale_val").alias("sale_val"))
     )
     today = deliveries.agg(F.max("load_dt")).scalar()
     aged = deliveries.withColumn("age", F.datediff(today, "fisc_dt"))
@@ -44,7 +44,7 @@ def project_late_sales(
         .groupBy("src_nm", "age")
         .agg(
             F.max("fisc_dt").alias("fisc_dt"),
-            F.sum("sale_val").alias("sale_val"),
+            amount_sum("sale_val").alias("sale_val"),
             F.sum("arrived").alias("arrived"),
         )
         .withColumn("expected", F.col("sale_val") * or_else(scale, 1.0))

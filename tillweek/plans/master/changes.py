@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import amount_total, total
+from tillweek.functions.amounts import amount_sum, amount_total, total
 from tillweek.operators.changes import (
     UPSERT,
     ChangeLog,
@@ -69,7 +69,7 @@ def credit_sales_as_was(
     sales = (
         calendar_sales(pos, calendar, known=["fisc_dt"])
         .groupBy("sold_to_nbr", F.col("fisc_dt").alias("day"), "fisc_yr_pd")
-        .agg(F.count("*").alias("row_count"), F.sum("sale_val").alias("sale_val"))
+        .agg(F.count("*").alias("row_count"), amount_sum("sale_val").alias("sale_val"))
     )
     logged = daily_changes(changes).select(
         "sold_to_nbr",

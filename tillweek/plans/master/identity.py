@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import amount_total
+from tillweek.functions.amounts import amount_sum, amount_total
 from tillweek.functions.columns import not_null, or_else
 from tillweek.operators.graph import connected_components, follow_chains
 from tillweek.operators.joins import lookup
@@ -29,7 +29,7 @@ def link_stores(accounts: DataFrame) -> DataFrame:
 def group_stores(accounts: DataFrame, pos: DataFrame) -> DataFrame:
     """Each store number with its group's lowest number, size and sales."""
     roots = connected_components(link_stores(accounts), "sold_to_nbr", "lowest_nbr")
-    sales = pos.groupBy("sold_to_nbr").agg(F.sum("sale_val").alias("sale_val"))
+    sales = pos.groupBy("sold_to_nbr").agg(amount_sum("sale_val").alias("sale_val"))
     numbers = accounts.where(not_null("sold_to_nbr")).select("sold_to_nbr").distinct()
     stores = stage(
         numbers.join(roots.withColumnRenamed("node", "sold_to_nbr"), "sold_to_nbr", "left")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import amount_total, ratio
+from tillweek.functions.amounts import amount_sum, amount_total, ratio
 from tillweek.functions.columns import or_else, positive
 from tillweek.operators.joins import keep_listed
 from tillweek.plans.dimensions import with_category
@@ -75,7 +75,7 @@ def segment_stores(
     mix = (
         with_category(sales, products)
         .groupBy("sold_to_nbr", "category")
-        .agg(F.sum("sale_val").alias("weight"))
+        .agg(amount_sum("sale_val").alias("weight"))
     )
     stores = cluster_stores(keep_listed(mix, accounts, "sold_to_nbr"), segments, ATTEMPTS)
     centres = (

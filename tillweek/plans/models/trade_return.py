@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillweek.config import NOT_APPLICABLE
-from tillweek.functions.amounts import amount_total, ratio, total
+from tillweek.functions.amounts import amount_sum, amount_total, measure_sums, ratio, total
 from tillweek.functions.columns import not_null, or_else, positive
 from tillweek.functions.fiscal import PERIODS_PER_YEAR, key_number, key_year
 from tillweek.operators.joins import lookup
@@ -44,9 +44,9 @@ def shelf_prices(
     stores = (
         with_category(sales.select("sold_to_nbr", "gtin", "fisc_yr_pd", *measures), products)
         .groupBy("sold_to_nbr", "category", "fisc_yr_pd")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*measure_sums(*measures))
     )
-    price = F.log(ratio(F.sum("sale_val"), F.sum("sale_vol_lb_val")))
+    price = F.log(ratio(amount_sum("sale_val"), amount_sum("sale_vol_lb_val")))
     return with_account(stores, accounts).groupBy(*_CELL).agg(price.alias("price"))
 
 

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import TOTAL, prorate, total
-from tillweek.functions.columns import ColumnOrName, as_column, not_null, positive
+from tillweek.functions.amounts import TOTAL, amount_total, measure_sums, prorate, total
+from tillweek.functions.columns import not_null, positive
 from tillweek.operators.year_ago import in_both_years
 from tillweek.plans.selections import sum_priced_sales
 from tillweek.sources.inputs import read_tables
 
 
-def _sum_where(condition: Column, value: ColumnOrName) -> Column:
-    return total(F.when(condition, as_column(value)))
-
-
 def split_sales_change(pos: DataFrame, calendar: DataFrame) -> DataFrame:
     """Five effects that add up exactly to each retailer's change against the year-ago period.
 
@@ -23,23 +19,21 @@ def split_sales_change(pos: DataFrame, calendar: DataFrame) -> DataFrame:
     total quantity (volume), take this year's quantities at last year's prices (mix), and then at
     this year's prices (price). Barcodes sold in only one year are new or lost.
     """
-    measures = ["sale_val", "sale_qty"]
     sales = sum_priced_sales(pos, calendar, ["retlr_nm", "gtin"], per="fisc_yr_pd")
     products = (
-        in_both_years(sales, "fisc_yr_pd", measures)
+        in_both_years(sales, "fisc_yr_pd", ["sale_val", "sale_qty"])
         .groupBy("retlr_nm", "fisc_yr_pd", "gtin")
-        .agg(*(F.sum(n).alias(n) for name in measures for n in (name, f"yr_ago_{name}")))
+        .agg(*measure_sums("sale_val", "sale_qty", "yr_ago_sale_val", "yr_ago_sale_qty"))
     )
     in_both = not_null("sale_val", "yr_ago_sale_val")
     at_old_price = prorate("yr_ago_sale_val", "sale_qty", "yr_ago_sale_qty")
     retailers = products.groupBy("retlr_nm", "fisc_yr_pd").agg(
-        F.sum("sale_val").alias("sale_val"),
-        F.sum("yr_ago_sale_val").alias("yr_ago_sale_val"),
-        _sum_where(in_both, "sale_val").alias("kept_val"),
-        _sum_where(in_both, "sale_qty").alias("kept_qty"),
-        _sum_where(in_both, "yr_ago_sale_val").alias("old_val"),
-        _sum_where(in_both, "yr_ago_sale_qty").alias("old_qty"),
-        _sum_where(in_both, at_old_price).alias("at_old_prices"),
+        *measure_sums("sale_val", "yr_ago_sale_val"),
+        amount_total(F.when(in_both, F.col("sale_val"))).alias("kept_val"),
+        total(F.when(in_both, F.col("sale_qty"))).alias("kept_qty"),
+        amount_total(F.when(in_both, F.col("yr_ago_sale_val"))).alias("old_val"),
+        total(F.when(in_both, F.col("yr_ago_sale_qty"))).alias("old_qty"),
+        amount_total(F.when(in_both, at_old_price)).alias("at_old_prices"),
     )
     at_old_mix = F.when(positive("old_qty"), prorate("old_val", "kept_qty", "old_qty")).otherwise(0)
     amounts = {

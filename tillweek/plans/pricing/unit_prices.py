@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import from_cents, ratio, unit_price_cents
+from tillweek.functions.amounts import amount_sum, from_cents, measure_sums, ratio, unit_price_cents
 from tillweek.functions.columns import positive
 from tillweek.operators.year_ago import with_year_ago
 from tillweek.plans.selections import priced_sales, sum_priced_sales
@@ -17,18 +17,15 @@ def average_weekly_prices(pos: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The price per pound uses only the rows that have a weight.
     """
-    series, is_weighed = ["retlr_nm", "gtin"], positive("sale_vol_lb_val")
+    series = ["retlr_nm", "gtin"]
+    weighed = measure_sums("sale_val", "sale_vol_lb_val", where=positive("sale_vol_lb_val"))
     weeks = (
         priced_sales(pos, calendar, known=series)
         .groupBy(*series, "fisc_yr_wk")
         .agg(
-            F.sum("sale_val").alias("sale_val"),
-            F.sum("sale_qty").alias("sale_qty"),
-            ratio(F.sum("sale_val"), F.sum("sale_qty")).alias("unit_price"),
-            ratio(
-                F.sum(F.when(is_weighed, F.col("sale_val"))),
-                F.sum(F.when(is_weighed, F.col("sale_vol_lb_val"))),
-            ).alias("price_per_lb"),
+            *measure_sums("sale_val", "sale_qty"),
+            ratio(amount_sum("sale_val"), F.sum("sale_qty")).alias("unit_price"),
+            ratio(*weighed).alias("price_per_lb"),
         )
     )
     compared = with_year_ago(weeks, series, F.col("fisc_yr_wk").try_cast("int"), ["unit_price"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import amount_total, total
+from tillweek.functions.amounts import amount_sum, amount_total, total
 from tillweek.functions.columns import not_null
 from tillweek.functions.fiscal import utc_date, weeks_after, weeks_before, weeks_between
 from tillweek.operators.joins import prune_unlisted
@@ -26,7 +26,7 @@ def measure_lateness(pos: DataFrame, late_after_days: int = LATE_AFTER_DAYS) ->
     """Exact percentiles of the delay per feed and retailer, with the late rows and their value."""
     group = ["src_nm", "retlr_nm"]
     dated = pos.where(not_null("fisc_dt")).withColumn("delay", delay_days())
-    delays = histogram(dated, group, "delay", F.sum("sale_val").alias("sale_val"))
+    delays = histogram(dated, group, "delay", amount_sum("sale_val").alias("sale_val"))
     is_late = F.col("delay") > late_after_days
     return delays.groupBy(*group).agg(
         F.sum("value_rows").alias("row_count"),

@@ -5,15 +5,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules, WeekWindow
-from tillweek.functions.amounts import total
+from tillweek.functions.amounts import measure_sums
 from tillweek.functions.fiscal import WEEKS_PER_YEAR, in_week_window, weeks_after
-from tillweek.operators.layout import stack_with_nulls
+from tillweek.operators.layout import tag_copies
+from tillweek.operators.year_ago import split_by_year
 from tillweek.plans.dimensions import with_week_of_date
 from tillweek.plans.summary.cutoff import find_cutoff
-from tillweek.plans.summary.year_over_year import PAIRED_MEASURES, YEAR_AGO_NAMES
+from tillweek.plans.summary.sections import zero_missing_sales
+from tillweek.plans.summary.year_over_year import CURRENT, PAIRED_MEASURES, YEAR_AGO
 from tillweek.sources.inputs import read_tables
+from tillweek.sources.schemas import SALE_MEASURES
 
 
 def compare_equal_windows(
@@ -26,16 +30,19 @@ def compare_equal_windows(
     """
     window = rules.current_window
     earlier = WeekWindow(window.oldest + WEEKS_PER_YEAR, window.newest + WEEKS_PER_YEAR)
-    current = pos.where(in_week_window("fisc_dt", cutoff, window))
-    year_ago = (
-        pos.where(in_week_window("fisc_dt", cutoff, earlier))
-        .withColumn("fisc_dt", weeks_after("fisc_dt", WEEKS_PER_YEAR))
-        .withColumnsRenamed(YEAR_AGO_NAMES)
+    covers = {
+        CURRENT: in_week_window("fisc_dt", cutoff, window),
+        YEAR_AGO: in_week_window("fisc_dt", cutoff, earlier),
+    }
+    is_current = F.col("window_cd") == CURRENT
+    weeks_ahead = F.when(is_current, 0).otherwise(WEEKS_PER_YEAR)
+    sales = tag_copies(pos, "window_cd", covers).withColumns(
+        {"fisc_dt": weeks_after("fisc_dt", weeks_ahead), **split_by_year(is_current, SALE_MEASURES)}
     )
-    return (
-        with_week_of_date(stack_with_nulls([current, year_ago]), calendar)
+    return zero_missing_sales(
+        with_week_of_date(sales, calendar)
         .groupBy("src_nm", "retlr_nm", "sold_to_nbr", "gtin", "fisc_wk_end_dt")
-        .agg(*(total(name).alias(name) for name in PAIRED_MEASURES))
+        .agg(*measure_sums(*PAIRED_MEASURES))
     )
 
 

@@ -13,7 +13,7 @@ from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.enrichment import finished_products, is_credited_by_store
 from tillweek.plans.summary.refresh import has_account
 from tillweek.plans.summary.sections import reported_stores
-from tillweek.plans.summary.year_over_year import MATCH_KEY, sum_weeks, with_match_key
+from tillweek.plans.summary.year_over_year import match_weeks
 from tillweek.sources.inputs import read_tables
 
 
@@ -26,18 +26,19 @@ def measure_overcount(
     of its store, and each of those once per row of its product. The repeats are only counted here.
     """
     cutoff, sales = find_cutoff(pos, rules), pos.where(is_credited_by_store(rules))
-    current = with_match_key(sum_weeks(sales, cutoff, rules.current_window), years_ahead=0)
-    year_ago = with_match_key(sum_weeks(sales, cutoff, rules.year_ago_window), years_ahead=1)
-    types = year_ago.groupBy(*MATCH_KEY).agg(F.count("*").alias("types"))
-    weeks = current.join(types, list(MATCH_KEY), "left").select(
-        "src_nm", "sold_to_nbr", "gtin", "sale_val", "types"
+    weeks = match_weeks(sales, cutoff, rules).select(
+        "src_nm",
+        "sold_to_nbr",
+        "gtin",
+        F.greatest(F.size("year_ago"), F.lit(1)).cast("long").alias("types"),
+        F.explode("current.sale_val").alias("sale_val"),
     )
     stores = reported_stores(accounts, rules).where(has_account())
     store_rows = stores.groupBy("sold_to_nbr").agg(F.count("*").alias("store_rows"))
     barcodes = finished_products(products, rules).groupBy("gtin")
     product_rows = barcodes.agg(F.count("*").alias("product_rows"))
 
-    value, by_type = F.col("sale_val"), or_else("types", 1)
+    value, by_type = F.col("sale_val"), F.col("types")
     by_store = by_type * F.col("store_rows")
     shown = by_store * or_else("product_rows", 1)
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
+from tillweek.functions.amounts import measure_sums
 from tillweek.functions.columns import or_else
 from tillweek.operators.joins import lookup
 from tillweek.operators.year_ago import with_year_ago
@@ -28,7 +29,7 @@ def sum_routed_sales(
     weeks = (
         with_stated_week(pos.where(F.col("retlr_nm").isin(*rules.routed_retailers)), calendar)
         .groupBy(*series, "fisc_yr_wk", "fisc_wk_end_dt")
-        .agg(*(F.sum(name).alias(name) for name in SALE_MEASURES))
+        .agg(*measure_sums(*SALE_MEASURES))
     )
     compared = with_year_ago(weeks, series, F.col("fisc_yr_wk").try_cast("int"), SALE_MEASURES)
     is_routed = F.col("plan_to_nm").isin(*rules.routed_retailers)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
-from tillweek.functions.amounts import amount_or_zero, amount_total
+from tillweek.functions.amounts import amount_or_zero, amount_sum, amount_total
 from tillweek.functions.columns import first_label, or_else
 from tillweek.functions.fiscal import date_literal, weeks_before
 from tillweek.functions.text import account_number
@@ -50,7 +50,7 @@ def explain_pos_rows(
         "sold_to_nbr",
         own_reason.alias("own_reason"),
         is_credited_by_store(rules).alias("by_store"),
-    ).agg(F.count("*").alias("row_count"), F.sum("sale_val").alias("sale_val"))
+    ).agg(F.count("*").alias("row_count"), amount_sum("sale_val").alias("sale_val"))
 
     active = is_eligible(rules) & is_active("sold_to_nm", "plan_to_nm", rules=rules)
     stores = accounts.groupBy("sold_to_nbr").agg(
@@ -93,7 +93,7 @@ def explain_net_sales(
         .groupBy("src_nm", "plan_to_nbr", own_reason.alias("own_reason"))
         .agg(
             F.count("*").alias("row_count"),
-            F.sum(amount_or_zero("actl_meas_val")).alias("net_sales"),
+            amount_sum(amount_or_zero("actl_meas_val")).alias("net_sales"),
         )
     )
     names = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import TOTAL, amount_total, ratio
+from tillweek.functions.amounts import TOTAL, amount_sum, amount_total, ratio
 from tillweek.functions.columns import not_null
 from tillweek.operators.year_ago import in_both_years
 from tillweek.plans.dimensions import with_category
@@ -31,7 +31,7 @@ def compute_category_shares(pos: DataFrame, products: DataFrame, calendar: DataF
         .repartition("category", "fisc_yr_pd")
         .groupBy(*keys)
         .agg(
-            F.sum("sale_val").cast(TOTAL).alias("sale_val"),
+            amount_sum("sale_val").alias("sale_val"),
             amount_total("yr_ago_sale_val").alias("yr_ago_val"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import ratio
+from tillweek.functions.amounts import grand_totals, ratio
 from tillweek.plans.summary.refresh import has_account
 from tillweek.plans.summary.sections import section_sales_value
 
@@ -18,7 +18,7 @@ def sum_all_levels(section: DataFrame) -> DataFrame:
     ``level_id`` has a bit for each column that is summed away, the account's being the highest.
     Rows are first added up per store, so the cube multiplies only those totals by eight.
     """
-    sums = [F.sum(name).alias(name) for name in ("sale_val", "yr_ago_sale_val")]
+    sums = grand_totals("sale_val", "yr_ago_sale_val")
     stores = section.where(has_account()).groupBy(*DIMENSIONS, "sold_to_nbr").agg(*sums)
     levels = stores.cube(*DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("level_id"),

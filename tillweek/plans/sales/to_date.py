@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import TOTAL, amount_total, total
+from tillweek.functions.amounts import TOTAL, amount_total, measure_sums, total
 from tillweek.functions.columns import not_null
 from tillweek.functions.fiscal import (
     DAYS_PER_QUARTER,
@@ -58,7 +58,7 @@ def sum_sales_to_date(
     daily = (
         with_category(sales, products)
         .groupBy("retlr_nm", "category", "fisc_dt")
-        .agg(F.sum("sale_val").alias("sale_val"), F.sum("sale_qty").alias("sale_qty"))
+        .agg(*measure_sums("sale_val", "sale_qty"))
     )
     timeframes = F.map_from_arrays(F.lit(list(spans)), F.lit(list(spans.values())))
     now, then = _both_years(cutoff, F.col("days"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import amount_or_zero
+from tillweek.functions.amounts import amount_or_zero, measure_sums
 from tillweek.functions.columns import not_null, positive
 from tillweek.functions.text import account_number
 from tillweek.operators.joins import keep_listed
@@ -37,7 +37,7 @@ def sum_priced_sales(
     pos: DataFrame, calendar: DataFrame, keys: Sequence[str], per: str
 ) -> DataFrame:
     """Value and quantity of ``priced_sales`` by non-null ``keys`` and a calendar column."""
-    sums = [F.sum("sale_val").alias("sale_val"), F.sum("sale_qty").alias("sale_qty")]
+    sums = measure_sums("sale_val", "sale_qty")
     return priced_sales(pos, calendar, keys).groupBy(*keys, per).agg(*sums)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
+from tillweek.functions.amounts import measure_sums
 from tillweek.functions.columns import any_of, not_null, or_else
 from tillweek.functions.fiscal import date_literal, in_week_window, week_number, weeks_before
 from tillweek.operators.joins import fits_broadcast, lookup
@@ -73,7 +74,7 @@ class IncrementalSummary:
         daily = (
             self._reportable(load, reached)
             .groupBy(*SALE_LABELS)
-            .agg(*(F.sum(name).alias(name) for name in SALE_MEASURES))
+            .agg(*measure_sums(*SALE_MEASURES))
         )
         progress = {feed: day.isoformat() for feed, day in reached.items() if day}
         self._days.put(daily, load_name, notes={"feed_dates": progress, "scope": self._scope()})

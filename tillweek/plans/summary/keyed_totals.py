@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
+from tillweek.functions.amounts import grand_totals
 from tillweek.functions.columns import any_of, first_label, not_null
 from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.refresh import HASHED_COLUMNS, with_hash_key
@@ -28,11 +29,7 @@ def sum_by_hash_key(
     return (
         with_hash_key(section.where(not_null(*HASHED_COLUMNS)))
         .groupBy("hash_key")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("sale_val").alias("sale_val"),
-            F.sum("yr_ago_sale_val").alias("yr_ago_sale_val"),
-        )
+        .agg(F.count("*").alias("row_count"), *grand_totals("sale_val", "yr_ago_sale_val"))
     )
 
 

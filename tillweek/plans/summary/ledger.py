@@ -14,6 +14,7 @@ from tillweek.functions.columns import any_of, or_else
 from tillweek.functions.fiscal import key_number, key_year, period_key
 from tillweek.functions.text import account_number, canonical_name, commercial_category
 from tillweek.operators.joins import lookup
+from tillweek.operators.layout import tag_copies
 from tillweek.plans.summary.accounts import account_names
 from tillweek.sources.inputs import read_table, read_tables
 from tillweek.sources.schemas import LEDGER_AMOUNTS
@@ -174,13 +175,7 @@ def sum_to_date(
     number of master names that became alike.
     """
     covers = {timeframe: in_timeframe(timeframe, close) for timeframe in timeframes}
-    tags = F.array(*(F.when(condition, timeframe) for timeframe, condition in covers.items()))
-    tagged = (
-        reported_postings(ledger, rules)
-        .where(any_of(covers.values()))
-        .withColumn("tmfrm_cd", F.explode(tags))
-        .where(F.col("tmfrm_cd").isNotNull())
-    )
+    tagged = tag_copies(reported_postings(ledger, rules), "tmfrm_cd", covers)
     keys = ["plan_to_nbr", "tmfrm_cd", "catg_nm", "dp_bu_cd"]
     totals = classify(widen_measures(tagged, [*keys, "src_nm"]), rules)
     names = (

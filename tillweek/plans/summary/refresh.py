@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillweek.operators.layout import conform, stack
 from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.ledger import find_ledger_close
 from tillweek.plans.summary.sections import build_performance_section, build_value_section
+from tillweek.session import run_together
 from tillweek.sources.inputs import read_input, read_tables
 from tillweek.sources.schemas import AUDIT_COLUMNS, PRODUCT_LABELS, SUMMARY_SCHEMA
 from tillweek.sources.scratch import scratch_folder
@@ -103,6 +105,16 @@ def ledger_section(inputs: SummaryInputs, rules: ReportingRules = DEFAULT_RULES)
     return build_performance_section(inputs.ledger, inputs.accounts, inputs.calendar, close, rules)
 
 
+def sales_section(
+    inputs: SummaryInputs, cutoff: date | None = None, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
+    """The point-of-sale section as of ``cutoff``, or of the feeds' own; empty without either."""
+    _, pos, *masters = inputs
+    cutoff = cutoff or find_cutoff(pos, rules)
+    logger.info("Sales are reported up to %s", cutoff)
+    return build_value_section(pos, *masters, cutoff, rules)
+
+
 def assemble_summary(*sections: DataFrame) -> DataFrame:
     """The sections' rows that have an account, hashed and stamped, in the target's layout."""
     rows = stack_sections(*sections).where(has_account())
@@ -112,13 +124,15 @@ def assemble_summary(*sections: DataFrame) -> DataFrame:
 
 
 def build_summary(
-    inputs: SummaryInputs, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
+    inputs: SummaryInputs, cutoff: date | None = None, rules: ReportingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The whole summary as of ``cutoff``. Without one it has no point-of-sale rows."""
-    logger.info("Sales are reported up to %s", cutoff)
-    _, pos, *masters = inputs
-    value_section = build_value_section(pos, *masters, cutoff, rules)
-    return assemble_summary(ledger_section(inputs, rules), value_section)
+    """The whole summary. The scans that find the ledger's close and the cut-off run together."""
+    sections = run_together(
+        inputs.pos.sparkSession,
+        partial(ledger_section, inputs, rules),
+        partial(sales_section, inputs, cutoff, rules),
+    )
+    return assemble_summary(*sections)
 
 
 def refresh_summary(
@@ -132,13 +146,12 @@ def refresh_summary(
     The cut-off is found from the feeds unless one is given. Any error is raised, and leaves the
     previous summary in place.
     """
-    return publish(build_summary(inputs, cutoff or find_cutoff(inputs.pos, rules), rules), target)
+    return publish(build_summary(inputs, cutoff, rules), target)
 
 
 def unpublished_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a data folder without its audit columns, for reports that build on it."""
-    inputs = SummaryInputs.read(spark, data_dir)
-    return build_summary(inputs, find_cutoff(inputs.pos)).drop(*AUDIT_COLUMNS)
+    return build_summary(SummaryInputs.read(spark, data_dir)).drop(*AUDIT_COLUMNS)
 
 
 def weekly_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

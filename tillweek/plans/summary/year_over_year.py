@@ -1,16 +1,22 @@
-"""Weekly point-of-sale totals beside the same fiscal week of the year before."""
+"""Weekly point-of-sale totals beside the same fiscal week of the year before.
+
+This is the summary's costliest step. Summing each year and joining the two would shuffle the sales
+twice. Here year-ago sales are moved a year ahead and summed together with the current ones, so one
+shuffle does both.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules, WeekWindow
-from tillweek.functions.columns import first_label
+from tillweek.functions.amounts import measure_sums
+from tillweek.functions.columns import first_label, not_null
 from tillweek.functions.fiscal import in_week_window, parse_year, week_number, week_year
-from tillweek.operators.layout import stack
+from tillweek.operators.layout import stack, tag_copies
 from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.sources.inputs import read_table
 from tillweek.sources.schemas import SALE_MEASURES
@@ -22,7 +28,14 @@ BOTH_YEARS = "BOTH"
 YEAR_AGO_NAMES = {name: f"yr_ago_{name}" for name in SALE_MEASURES}
 PAIRED_MEASURES = tuple(name for pair in YEAR_AGO_NAMES.items() for name in pair)
 
-MATCH_KEY = ("sold_to_nbr", "gtin", "report_yr", "fisc_wk", "src_nm", "retlr_nm")
+# What a week shares with its year-ago partner, besides its number. Product type is not among them.
+_SERIES = ("src_nm", "retlr_nm", "sold_to_nbr", "gtin")
+
+# Store numbers and barcodes share long prefixes. A leading hash spares a sort from comparing them.
+_MATCH = ["match_hash", "match"]
+
+# Each window, and the column that lists its totals by product type.
+_SIDES = {CURRENT: "current", YEAR_AGO: "year_ago"}
 
 
 def sum_weeks(pos: DataFrame, cutoff: date | None, window: WeekWindow) -> DataFrame:
@@ -34,57 +47,104 @@ def sum_weeks(pos: DataFrame, cutoff: date | None, window: WeekWindow) -> DataFr
     return (
         pos.where(in_week_window("fisc_dt", cutoff, window))
         .groupBy("src_nm", *week, "retlr_nm", "sold_to_nbr", "gtin", "gtin_type_cd")
-        .agg(*(F.sum(name).alias(name) for name in SALE_MEASURES))
+        .agg(*measure_sums(*SALE_MEASURES))
     )
 
 
-def pair_years(current: DataFrame, year_ago: DataFrame) -> DataFrame:
-    """Full outer join of two ``sum_weeks`` results on the same week number a year apart.
+def match_weeks(
+    pos: DataFrame, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
+    """One row per feed, retailer, store, barcode and reported week with sales in either year.
 
-    Product type is not matched, so a week with several types repeats the other side's amounts.
-    A null in any matched column leaves its row unpaired. ``avail`` tells which sides a row has.
+    ``current`` and ``year_ago`` list that year's sums, one entry per product type; null or empty if
+    it has none. The usual type is summed in place. The few rows of other types are summed on the
+    side, and join the result where it already lies.
     """
-    now = with_match_key(current, years_ahead=0).withColumn("has_current", F.lit(True))
-    then = (
-        with_match_key(year_ago, years_ahead=1)
-        .drop("fisc_yr")
-        .withColumnsRenamed({**YEAR_AGO_NAMES, "gtin_type_cd": "yr_ago_type_cd"})
-        .withColumn("has_year_ago", F.lit(True))
+    sales = _under_reported_week(pos, cutoff, rules)
+    is_usual = F.col("gtin_type_cd").eqNullSafe(rules.usual_product_type)
+    weeks = sales.groupBy(*_MATCH).agg(
+        *(
+            _list_one_type(rules.usual_product_type, is_usual & _is_from(window)).alias(side)
+            for window, side in _SIDES.items()
+        )
+    )
+    all_types = (
+        F.coalesce(F.concat(side, f"other_{side}"), side, f"other_{side}").alias(side)
+        for side in _SIDES.values()
     )
-    sides = [
-        (YEAR_AGO, F.col("has_current").isNull() | F.col("fisc_wk").isNull()),
-        (CURRENT, F.col("has_year_ago").isNull()),
-    ]
-    return now.join(then, ["match_hash", *MATCH_KEY], "full").select(
-        "src_nm",
-        F.coalesce("fisc_yr", F.col("report_yr").cast("string")).alias("fisc_yr"),
-        "fisc_wk",
-        "retlr_nm",
-        "sold_to_nbr",
-        "gtin",
-        F.coalesce("gtin_type_cd", "yr_ago_type_cd").alias("gtin_type_cd"),
-        *SALE_MEASURES,
-        *YEAR_AGO_NAMES.values(),
-        first_label(sides, otherwise=BOTH_YEARS).alias("avail"),
+    other_types = _list_each_type(sales.where(~is_usual), prefix="other_")
+    return weeks.join(other_types, _MATCH, "left").select("match.*", *all_types)
+
+
+def _under_reported_week(pos: DataFrame, cutoff: date | None, rules: ReportingRules) -> DataFrame:
+    """Each sale once per window that it lies in, with a ``match`` key that its partners share."""
+    covers = {name: in_week_window("fisc_dt", cutoff, days) for name, days in _windows(rules)}
+    stated_year = week_year("fisc_yr_wk")
+    next_year = parse_year(stated_year) + 1
+    is_current = _is_from(CURRENT) & not_null(next_year)
+    match = F.struct(
+        *_SERIES,
+        F.when(is_current, stated_year).otherwise(next_year.cast("string")).alias("fisc_yr"),
+        week_number("fisc_yr_wk").alias("fisc_wk"),
+        # A null pairs with nothing, so such a key is kept apart by its window.
+        F.when(~not_null(*_SERIES, "fisc_yr_wk"), F.col("window_cd")).alias("unpaired_in"),
     )
+    keyed = tag_copies(pos, "window_cd", covers).withColumn("match", match)
+    return keyed.withColumn("match_hash", F.hash("match"))
 
 
-def with_match_key(weeks: DataFrame, years_ahead: int) -> DataFrame:
-    """Add the year under which the weeks are reported, and a hash of all matched columns.
+def _windows(rules: ReportingRules) -> list[tuple[str, WeekWindow]]:
+    return [(CURRENT, rules.current_window), (YEAR_AGO, rules.year_ago_window)]
 
-    Store numbers and barcodes share long prefixes and are slow to sort. With the hash as the
-    leading join key, nearly every comparison of the join's sort is settled by one number.
-    """
-    reported = weeks.withColumn("report_yr", parse_year("fisc_yr") + years_ahead)
-    return reported.withColumn("match_hash", F.xxhash64(*MATCH_KEY))
+
+def _is_from(window: str) -> Column:
+    return F.col("window_cd") == window
+
+
+def _list_one_type(product_type: str, applies: Column) -> Column:
+    """Aggregate: the sums of the rows that it ``applies`` to, as a list of one; else null."""
+    sums = measure_sums(*SALE_MEASURES, where=applies)
+    entry = F.struct(F.lit(product_type).alias("gtin_type_cd"), *sums)
+    return F.when(F.bool_or(applies), F.array(entry))
+
+
+def _list_each_type(sales: DataFrame, prefix: str) -> DataFrame:
+    """Both years' lists of sums. Rows are summed first, so a list has one entry per type."""
+    types = sales.groupBy(*_MATCH, "window_cd", "gtin_type_cd").agg(*measure_sums(*SALE_MEASURES))
+    entry = F.struct("gtin_type_cd", *SALE_MEASURES)
+    return types.groupBy(*_MATCH).agg(
+        *(
+            F.collect_list(F.when(_is_from(window), entry)).alias(f"{prefix}{side}")
+            for window, side in _SIDES.items()
+        )
+    )
 
 
 def compare_years(
     pos: DataFrame, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Weekly sales of the current window paired with those of the year-ago window."""
-    return pair_years(
-        sum_weeks(pos, cutoff, rules.current_window), sum_weeks(pos, cutoff, rules.year_ago_window)
+    """Weekly sales of the current window paired with those of the year-ago window.
+
+    The result is that of a full outer join. Product type is not matched, so a week with several
+    types repeats the other year's amounts. ``avail`` tells which years a row has.
+    """
+    sides = [(YEAR_AGO, ~not_null("now", "fisc_wk")), (CURRENT, F.isnull("before"))]
+    return (
+        match_weeks(pos, cutoff, rules)
+        .withColumn("now", F.explode_outer("current"))
+        .withColumn("before", F.explode_outer("year_ago"))
+        .select(
+            "src_nm",
+            "fisc_yr",
+            "fisc_wk",
+            "retlr_nm",
+            "sold_to_nbr",
+            "gtin",
+            F.coalesce("now.gtin_type_cd", "before.gtin_type_cd").alias("gtin_type_cd"),
+            *(f"now.{name}" for name in SALE_MEASURES),
+            *(F.col(f"before.{name}").alias(alias) for name, alias in YEAR_AGO_NAMES.items()),
+            first_label(sides, otherwise=BOTH_YEARS).alias("avail"),
+        )
     )
 
 
@@ -92,10 +152,9 @@ def stack_windows(
     pos: DataFrame, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Weekly sales of both windows, labelled by ``window_cd``. Days in both count in both."""
-    windows = {CURRENT: rules.current_window, YEAR_AGO: rules.year_ago_window}
     return stack(
         sum_weeks(pos, cutoff, window).select(F.lit(label).alias("window_cd"), "*")
-        for label, window in windows.items()
+        for label, window in _windows(rules)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
-from tillweek.functions.amounts import total
+from tillweek.functions.amounts import amount_total
 from tillweek.functions.columns import not_null, or_else
 from tillweek.functions.fiscal import DAYS_PER_WEEK, date_literal, utc_date
 from tillweek.plans.quality.feeds import LATE_AFTER_DAYS, delay_days
@@ -27,7 +27,7 @@ class ReleasedDays(SnapshotTable):
         days = (
             pos.where(not_null("fisc_dt"))
             .groupBy("src_nm", "fisc_dt")
-            .agg(F.count("*").alias("row_count"), total("sale_val").alias("sale_val"))
+            .agg(F.count("*").alias("row_count"), amount_total("sale_val").alias("sale_val"))
         )
         super().__init__(days, folder)
         self._rules = rules

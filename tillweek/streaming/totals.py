@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import total
+from tillweek.functions.amounts import amount_total, measure_sums, total
 from tillweek.functions.columns import first_label, not_null
 from tillweek.operators.year_ago import in_both_years
 from tillweek.plans.dimensions import join_calendar, with_account, with_category, with_stated_week
@@ -22,7 +22,7 @@ def track_weekly_totals(pos: DataFrame, folder: str) -> TotalsTable:
     key = ["src_nm", "retlr_nm", "fisc_yr_wk"]
     totals = pos.groupBy(*key).agg(
         F.count("*").alias("row_count"),
-        *(F.sum(name).alias(name) for name in SALE_MEASURES),
+        *measure_sums(*SALE_MEASURES),
         F.max("fisc_dt").alias("last_fisc_dt"),
     )
     return TotalsTable(totals, key, folder)
@@ -40,7 +40,7 @@ def track_account_sales(
         .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
-            total("sale_val").alias("sale_val"),
+            amount_total("sale_val").alias("sale_val"),
             total("sale_qty").alias("sale_qty"),
         )
     )
@@ -64,8 +64,8 @@ def track_store_years(pos: DataFrame, calendar: DataFrame, folder: str) -> Total
         join_calendar(sales, roles, "stated_wk")
         .groupBy(*key)
         .agg(
-            total(F.when(is_current, F.col("sale_val"))).alias("sale_val"),
-            total(F.when(~is_current, F.col("sale_val"))).alias("yr_ago_sale_val"),
+            amount_total(F.when(is_current, F.col("sale_val"))).alias("sale_val"),
+            amount_total(F.when(~is_current, F.col("sale_val"))).alias("yr_ago_sale_val"),
             first_label(sides, otherwise=BOTH_YEARS).alias("avail"),
         )
     )
