@@ -5,133 +5,133 @@ see what a change to one rule does before it reaches the published table.
 """
 
 from tillweek.plans.steps.filters import (
-    filter_equals_flag,
-    filter_in_list,
-    filter_like_contains,
-    filter_not_blank,
-    filter_not_in_ci,
-    filter_not_like_ci,
-    filter_not_null,
-    filter_offset_window,
-    filter_scalar_subquery,
-    filter_trailing_window,
+    active_stores,
+    allowed_channel_stores,
+    closing_quarter_postings,
+    current_window_sales,
+    ended_period_postings,
+    identified_stores,
+    reported_unit_postings,
+    required_feed_sales,
+    sales_rows_with_account,
+    year_ago_window_sales,
 )
 from tillweek.plans.steps.joins import (
-    join_full_outer_yoy,
-    join_left_computed_key,
-    join_left_dim_predicate,
-    join_left_distinct_dim,
-    join_left_gated,
-    join_left_then_filter,
+    named_postings,
+    paired_weeks,
+    weeks_with_end_dates,
+    weeks_with_products,
+    weeks_with_routed_accounts,
+    weeks_with_stores,
 )
 from tillweek.plans.steps.labels import (
-    case_canonical_name,
-    case_match_side,
-    case_route_attributes,
-    case_rule_classify,
-    project_constants,
-    project_star_extend,
+    classified_postings,
+    credited_accounts,
+    postings_with_period_keys,
+    sales_with_section_tags,
+    shown_account_names,
+    week_availability,
 )
 from tillweek.plans.steps.storage import (
-    scan_accounts,
-    scan_calendar,
-    scan_ledger,
-    scan_pos,
-    scan_products,
-    sink_atomic_publish,
-    sink_conform_schema,
-    sink_full_refresh,
-    stage_reuse,
+    calendar_with_row_counts,
+    closing_net_sales,
+    committed_sales_section,
+    conformed_ledger_section,
+    delivered_sales,
+    ledger_postings,
+    products_with_row_counts,
+    refreshed_ledger_totals,
+    store_master,
 )
 from tillweek.plans.steps.totals import (
-    agg_common_cutoff,
-    agg_conditional_pivot,
-    agg_distinct_pairs,
-    agg_global_max,
-    agg_group_by_expr,
-    agg_period_end_date,
-    agg_quarter_to_date,
-    agg_weekly_current,
-    agg_weekly_year_ago,
-    agg_year_to_date,
-    union_all_timeframes,
-    union_distinct,
-    union_sections_padded,
+    account_period_measures,
+    account_quarter_counts,
+    closing_keys,
+    closing_period_end,
+    closing_quarter_totals,
+    closing_year_totals,
+    current_weeks,
+    cutoff_date,
+    eligible_account_names,
+    padded_sections,
+    reached_feed_dates,
+    stacked_timeframes,
+    year_ago_weeks,
 )
 from tillweek.plans.steps.values import (
-    audit_timestamps,
-    cast_types,
-    date_minus_weeks,
-    fiscal_period_key,
-    fiscal_year_shift,
-    hash_md5_key,
-    math_kg_to_lb,
-    null_coalesce_keys,
-    null_defaults,
-    str_concat,
-    str_left_right,
-    str_lpad,
-    str_trim,
-    str_upper,
+    calendar_keys,
+    ledger_period_keys,
+    padded_account_numbers,
+    paired_week_labels,
+    parsed_amounts,
+    sales_row_hashes,
+    split_week_keys,
+    stamped_ledger_section,
+    totals_in_pounds,
+    trimmed_identifiers,
+    upper_case_store_labels,
+    weeks_with_defaults,
+    window_bounds,
+    year_ago_report_years,
 )
 
 __all__ = [
-    "agg_common_cutoff",
-    "agg_conditional_pivot",
-    "agg_distinct_pairs",
-    "agg_global_max",
-    "agg_group_by_expr",
-    "agg_period_end_date",
-    "agg_quarter_to_date",
-    "agg_weekly_current",
-    "agg_weekly_year_ago",
-    "agg_year_to_date",
-    "audit_timestamps",
-    "case_canonical_name",
-    "case_match_side",
-    "case_route_attributes",
-    "case_rule_classify",
-    "cast_types",
-    "date_minus_weeks",
-    "filter_equals_flag",
-    "filter_in_list",
-    "filter_like_contains",
-    "filter_not_blank",
-    "filter_not_in_ci",
-    "filter_not_like_ci",
-    "filter_not_null",
-    "filter_offset_window",
-    "filter_scalar_subquery",
-    "filter_trailing_window",
-    "fiscal_period_key",
-    "fiscal_year_shift",
-    "hash_md5_key",
-    "join_full_outer_yoy",
-    "join_left_computed_key",
-    "join_left_dim_predicate",
-    "join_left_distinct_dim",
-    "join_left_gated",
-    "join_left_then_filter",
-    "math_kg_to_lb",
-    "null_coalesce_keys",
-    "null_defaults",
-    "project_constants",
-    "project_star_extend",
-    "scan_accounts",
-    "scan_calendar",
-    "scan_ledger",
-    "scan_pos",
-    "scan_products",
-    "sink_atomic_publish",
-    "sink_conform_schema",
-    "sink_full_refresh",
-    "stage_reuse",
-    "str_concat",
-    "str_left_right",
-    "str_lpad",
-    "str_trim",
-    "str_upper",
-    "union_all_timeframes",
-    "union_distinct",
-    "union_sections_padded",
+    "account_period_measures",
+    "account_quarter_counts",
+    "active_stores",
+    "allowed_channel_stores",
+    "calendar_keys",
+    "calendar_with_row_counts",
+    "classified_postings",
+    "closing_keys",
+    "closing_net_sales",
+    "closing_period_end",
+    "closing_quarter_postings",
+    "closing_quarter_totals",
+    "closing_year_totals",
+    "committed_sales_section",
+    "conformed_ledger_section",
+    "credited_accounts",
+    "current_weeks",
+    "current_window_sales",
+    "cutoff_date",
+    "delivered_sales",
+    "eligible_account_names",
+    "ended_period_postings",
+    "identified_stores",
+    "ledger_period_keys",
+    "ledger_postings",
+    "named_postings",
+    "padded_account_numbers",
+    "padded_sections",
+    "paired_week_labels",
+    "paired_weeks",
+    "parsed_amounts",
+    "postings_with_period_keys",
+    "products_with_row_counts",
+    "reached_feed_dates",
+    "refreshed_ledger_totals",
+    "reported_unit_postings",
+    "required_feed_sales",
+    "sales_row_hashes",
+    "sales_rows_with_account",
+    "sales_with_section_tags",
+    "shown_account_names",
+    "split_week_keys",
+    "stacked_timeframes",
+    "stamped_ledger_section",
+    "store_master",
+    "totals_in_pounds",
+    "trimmed_identifiers",
+    "upper_case_store_labels",
+    "week_availability",
+    "weeks_with_defaults",
+    "weeks_with_end_dates",
+    "weeks_with_products",
+    "weeks_with_routed_accounts",
+    "weeks_with_stores",
+    "window_bounds",
+    "year_ago_report_years",
+    "year_ago_weeks",
+    "year_ago_window_sales",
 ]

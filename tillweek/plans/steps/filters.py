@@ -21,54 +21,54 @@ def elapsed_in_latest(postings: DataFrame, key: str) -> DataFrame:
     return elapsed.where(F.col(key) == elapsed.agg(F.max(key)).scalar())
 
 
-def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_unit_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of the reported business units."""
     return read_table(spark, data_dir, "ledger").where(is_reported_unit())
 
 
-def filter_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+def identified_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose outside identifier is not null, empty or all spaces."""
     return read_table(spark, data_dir, "accounts").where(has_identifier())
 
 
-def filter_not_in_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+def allowed_channel_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores with a channel that is not excluded in any letter case."""
     return read_table(spark, data_dir, "accounts").where(has_allowed_channel())
 
 
-def filter_equals_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def ended_period_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of periods that have ended."""
     return read_table(spark, data_dir, "ledger").where(is_elapsed())
 
 
-def filter_scalar_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_quarter_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings behind the quarter-to-date figures."""
     postings = reported_postings(read_table(spark, data_dir, "ledger"))
     return elapsed_in_latest(postings, "fisc_yr_qtr")
 
 
-def filter_like_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales from the feeds that decide the cut-off."""
     return read_table(spark, data_dir, "pos").where(is_from_required_feed())
 
 
-def filter_trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales dated in the current window."""
     pos = read_table(spark, data_dir, "pos")
     return pos.where(in_week_window("fisc_dt", find_cutoff(pos), DEFAULT_RULES.current_window))
 
 
-def filter_offset_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_ago_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales dated in the year-ago window."""
     pos = read_table(spark, data_dir, "pos")
     return pos.where(in_week_window("fisc_dt", find_cutoff(pos), DEFAULT_RULES.year_ago_window))
 
 
-def filter_not_like_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose own name and account name are both given and not marked inactive."""
     return read_table(spark, data_dir, "accounts").where(is_active("plan_to_nm", "sold_to_nm"))
 
 
-def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rows_with_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the point-of-sale section that have an account number, and so get published."""
     return section_sales_value(spark, data_dir).where(has_account())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillweek.operators.joins import lookup
-from tillweek.plans.steps.totals import agg_weekly_current
+from tillweek.plans.steps.totals import current_weeks
 from tillweek.plans.summary.accounts import account_names, eligible_accounts
 from tillweek.plans.summary.enrichment import (
     attach_products,
@@ -18,35 +18,35 @@ from tillweek.plans.summary.year_over_year import pos_year_over_year
 from tillweek.sources.inputs import read_table, read_tables
 
 
-def join_left_distinct_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported postings, once for each name that eligible stores give their account."""
     ledger, accounts = read_tables(spark, data_dir, "ledger", "accounts")
     return lookup(reported_postings(ledger), account_names(accounts), "plan_to_nbr")
 
 
-def join_full_outer_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and year-ago weeks paired, with the unpaired weeks of both sides."""
     return pos_year_over_year(spark, data_dir).drop("avail")
 
 
-def join_left_then_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current weeks with their store's labels. Unknown and ineligible stores drop out."""
-    return attach_stores(agg_weekly_current(spark, data_dir), eligible_accounts(spark, data_dir))
+    return attach_stores(current_weeks(spark, data_dir), eligible_accounts(spark, data_dir))
 
 
-def join_left_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_routed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current weeks, those of routed retailers with the account found by their name."""
     accounts = read_table(spark, data_dir, "accounts")
-    return attach_routed_accounts(agg_weekly_current(spark, data_dir), accounts)
+    return attach_routed_accounts(current_weeks(spark, data_dir), accounts)
 
 
-def join_left_dim_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current weeks with their product's labels, which stay null for unfinished products."""
     products = read_table(spark, data_dir, "products")
-    return attach_products(agg_weekly_current(spark, data_dir), products)
+    return attach_products(current_weeks(spark, data_dir), products)
 
 
-def join_left_computed_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current weeks with their end date, which stays null for malformed weeks."""
     calendar = read_table(spark, data_dir, "calendar")
-    return attach_week_end(agg_weekly_current(spark, data_dir), calendar)
+    return attach_week_end(current_weeks(spark, data_dir), calendar)

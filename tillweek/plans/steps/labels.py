@@ -14,34 +14,34 @@ from tillweek.plans.summary.year_over_year import PAIRED_MEASURES, pos_year_over
 from tillweek.sources.inputs import read_table, read_tables
 
 
-def project_star_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_with_period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with its quarter and period keys appended."""
     return with_period_keys(read_table(spark, data_dir, "ledger"))
 
 
-def project_constants(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_with_section_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the section name, timeframe and cut-off that its section carries."""
     pos = read_table(spark, data_dir, "pos")
     return tag_as_sales_value(pos, find_cutoff(pos))
 
 
-def case_rule_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def classified_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with its commercial category."""
     return classify(read_table(spark, data_dir, "ledger"))
 
 
-def case_canonical_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def shown_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's account name beside the name that the ledger section shows for it."""
     shown = canonical_name("plan_to_nm", DEFAULT_RULES.merged_name_prefixes).alias("reported_nm")
     return read_table(spark, data_dir, "accounts").select("sold_to_nbr", "plan_to_nm", shown)
 
 
-def case_match_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every store, barcode and week, whether it has current sales, year-ago sales or both."""
     return pos_year_over_year(spark, data_dir).drop(*PAIRED_MEASURES)
 
 
-def case_route_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def credited_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every retailer and eligible store with sales, the account that they are credited to."""
     pos, accounts = read_tables(spark, data_dir, "pos", "accounts")
     return route_accounts(pos.select("retlr_nm", "sold_to_nbr").distinct(), accounts)

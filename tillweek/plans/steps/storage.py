@@ -16,17 +16,17 @@ from tillweek.sources.scratch import scratch_folder, stage
 from tillweek.sources.targets import publish
 
 
-def scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finance postings, one row per measure, under their declared schema."""
     return read_table(spark, data_dir, "ledger")
 
 
-def scan_pos(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales as the feeds report them, under their declared schema."""
     return read_table(spark, data_dir, "pos")
 
 
-def scan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store master under its declared schema."""
     return read_table(spark, data_dir, "accounts")
 
@@ -36,34 +36,38 @@ def _with_sales_rows(master: DataFrame, pos: DataFrame, key: str) -> DataFrame:
     return master.join(counts, key, "left").fillna({"row_count": 0})
 
 
-def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_with_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product master, each row with the number of sales rows that have its barcode."""
     return _with_sales_rows(*read_tables(spark, data_dir, "products", "pos"), "gtin")
 
 
-def scan_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_with_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fiscal calendar, each week with the number of sales rows that state it."""
     return _with_sales_rows(*read_tables(spark, data_dir, "calendar", "pos"), "fisc_yr_wk")
 
 
-def sink_conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def conformed_ledger_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger section in the target's order and types, null in the columns still to come."""
     section = section_sales_performance(spark, data_dir)
     return conform(section, SUMMARY_SCHEMA, defaults=dict.fromkeys(SUMMARY_SCHEMA.names))
 
 
-def sink_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refreshed_ledger_totals(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Replace every row of a target with the to-date ledger totals, and read it back."""
     return publish(ledger_timeframes(spark, data_dir), target or scratch_folder(spark, "totals"))
 
 
-def sink_atomic_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def committed_sales_section(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Commit the point-of-sale section as a new version, and read exactly that version back."""
     table = PublishedTable(spark, target or scratch_folder(spark, "section"))
     return table.read(at=table.replace(section_sales_value(spark, data_dir)))
 
 
-def stage_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per account in the closing period, quarter and year, from one staged ledger."""
     wide = stage(ledger_wide(spark, data_dir))
     return stack(

@@ -36,74 +36,74 @@ def _last_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pos").agg(dates.alias("last_dts"))
 
 
-def agg_conditional_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_period_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted measures side by side for each account and period."""
     postings = reported_postings(read_table(spark, data_dir, "ledger"))
     return widen_measures(postings, ["plan_to_nbr", "fisc_yr_pd"])
 
 
-def agg_group_by_expr(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per padded account number and quarter key, where '42' and '042' are one account."""
     postings = reported_postings(read_table(spark, data_dir, "ledger"))
     return postings.groupBy("plan_to_nbr", "fisc_yr_qtr").agg(F.count("*").alias("row_count"))
 
 
-def agg_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct account numbers and names of eligible stores."""
     return account_names(read_table(spark, data_dir, "accounts"))
 
 
-def agg_quarter_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger totals of the closing quarter."""
     return _stack_timeframes(spark, data_dir, QUARTER_TO_DATE)
 
 
-def agg_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger totals of the closing year."""
     return _stack_timeframes(spark, data_dir, YEAR_TO_DATE)
 
 
-def agg_global_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the closing year, quarter and period; nulls if nothing has elapsed."""
     return reported_postings(read_table(spark, data_dir, "ledger")).agg(*latest_elapsed_keys())
 
 
-def agg_common_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the cut-off; null if no required feed has reported."""
     return _last_feed_dates(spark, data_dir).select(F.array_min("last_dts").alias("cutoff_dt"))
 
 
-def agg_weekly_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales in the current window."""
     pos = read_table(spark, data_dir, "pos")
     return sum_weeks(pos, find_cutoff(pos), DEFAULT_RULES.current_window)
 
 
-def agg_weekly_year_ago(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_ago_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales in the year-ago window, still under their own year."""
     pos = read_table(spark, data_dir, "pos")
     weeks = sum_weeks(pos, find_cutoff(pos), DEFAULT_RULES.year_ago_window)
     return weeks.withColumnsRenamed(YEAR_AGO_NAMES)
 
 
-def agg_period_end_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_period_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the date on which the ledger's closing period ends."""
     ledger, calendar = read_tables(spark, data_dir, "ledger", "calendar")
     return closing_date(calendar, find_ledger_close(ledger))
 
 
-def union_all_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter's totals stacked on the year's. They overlap and must not be added up."""
     return _stack_timeframes(spark, data_dir, QUARTER_TO_DATE, YEAR_TO_DATE)
 
 
-def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def reached_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different dates that the required feeds have reached: one row if they are level."""
     dates = _last_feed_dates(spark, data_dir)
     return dates.select(F.explode(F.array_distinct("last_dts")).alias("last_dt"))
 
 
-def union_sections_padded(spark: SparkSession, data_dir: str) -> DataFrame:
+def padded_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sections in one layout, each with 0 in the other's measures."""
     return stack_sections(
         section_sales_performance(spark, data_dir), section_sales_value(spark, data_dir)

@@ -32,38 +32,38 @@ from tillweek.plans.summary.year_over_year import PAIRED_MEASURES, pos_year_over
 from tillweek.sources.inputs import read_table
 
 
-def str_lpad(spark: SparkSession, data_dir: str) -> DataFrame:
+def padded_account_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting's account number as written, and as it is matched with the store master."""
     padded = account_number("plan_to_nbr").alias("padded_nbr")
     return read_table(spark, data_dir, "ledger").select("plan_to_nbr", padded)
 
 
-def str_concat(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's stated week, and the key under which the calendar is searched for it."""
     key = joined_text(week_year("fisc_yr_wk"), week_number("fisc_yr_wk"))
     return read_table(spark, data_dir, "pos").select("fisc_yr_wk", key.alias("calendar_key"))
 
 
-def str_upper(spark: SparkSession, data_dir: str) -> DataFrame:
+def upper_case_store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's names and channel in the upper case in which the filters compare them."""
     names = ("sold_to_nm", "plan_to_nm", "hier_d_sales_mgmt_a_nm")
     accounts = read_table(spark, data_dir, "accounts")
     return accounts.select("sold_to_nbr", *(F.upper(name).alias(name) for name in names))
 
 
-def str_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def trimmed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's outside identifier with and without outer spaces. Tabs stay."""
     trimmed = F.trim("tdlinx_nbr").alias("trimmed_nbr")
     return read_table(spark, data_dir, "accounts").select("sold_to_nbr", "tdlinx_nbr", trimmed)
 
 
-def str_left_right(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_week_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's stated week split into year and week, which overlap if it is too short."""
     parts = [week_year("fisc_yr_wk").alias("fisc_yr"), week_number("fisc_yr_wk").alias("fisc_wk")]
     return read_table(spark, data_dir, "pos").select("fisc_yr_wk", *parts)
 
 
-def cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counted posting's amounts as text and as numbers. Fails on an unreadable one."""
     counted = read_table(spark, data_dir, "ledger").where(is_reported_unit() & is_counted_measure())
     return counted.select(
@@ -74,19 +74,19 @@ def cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fiscal_period_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every year, quarter and period that the ledger uses, with its sortable keys."""
     periods = read_table(spark, data_dir, "ledger").select("fisc_yr", "fisc_qtr", "fisc_pd")
     return with_period_keys(periods.distinct())
 
 
-def fiscal_year_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_ago_report_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's stated week, and the year in which it is reported as a year-ago sale."""
     next_year = (parse_year(week_year("fisc_yr_wk")) + 1).cast("string")
     return read_table(spark, data_dir, "pos").select("fisc_yr_wk", next_year.alias("report_yr"))
 
 
-def date_minus_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sale date, the bounds that the two windows would have if it were the cut-off."""
     current, year_ago = DEFAULT_RULES.current_window, DEFAULT_RULES.year_ago_window
     days = read_table(spark, data_dir, "pos").select("fisc_dt").distinct()
@@ -98,27 +98,27 @@ def date_minus_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def math_kg_to_lb(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_in_pounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """To-date ledger totals with their weights in pounds."""
     return with_pounds(ledger_timeframes(spark, data_dir))
 
 
-def null_coalesce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_week_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of every year-over-year row, from its current side or else its year-ago side."""
     return pos_year_over_year(spark, data_dir).drop(*PAIRED_MEASURES, "avail")
 
 
-def null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched weekly sales with 0 for missing measures and 'NA' for missing product labels."""
     return label_unknown_products(zero_missing_sales(pos_enriched(spark, data_dir)))
 
 
-def hash_md5_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash of every row of the point-of-sale section, beside the columns that go into it."""
     return with_hash_key(section_sales_value(spark, data_dir).select(*HASHED_COLUMNS))
 
 
-def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamped_ledger_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger section stamped with the last load time of the sales, so that reruns agree."""
     last_load = read_table(spark, data_dir, "pos").agg(F.max("load_ts")).scalar()
     return with_audit_columns(section_sales_performance(spark, data_dir), last_load)
