@@ -42,8 +42,16 @@ def test_a_salted_lookup_equals_a_plain_join(spark, large_plans, how):
 def test_only_a_dimension_within_the_limit_is_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
-    large = lookup(skewed(spark, 10**9), spark.range(10**9).toDF("key"), "key")
-    assert "Broadcast" not in physical_plan(large)
+    dimension = spark.range(2_000_000).select(F.xxhash64("id").alias("key"))
+    assert "Broadcast" not in physical_plan(lookup(skewed(spark, 10**9), dimension, "key"))
+
+
+def test_a_few_rows_of_a_large_table_are_broadcast_once_measured(spark):
+    few = spark.range(2_000_000).toDF("key").where(F.col("key") % 500_000 == 0)
+    assert not fits_broadcast(few)
+    plan = physical_plan(lookup(skewed(spark, 10**9), few, "key"))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
 
 
 def test_the_salt_ignores_values_that_a_retry_may_compute_differently(spark, large_plans):

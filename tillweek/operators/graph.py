@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     ends = [F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")]
     edges = stage(links.where(F.col(one_end) != F.col(other_end)).select(ends).distinct())
     while True:
-        stepped = stage(_small_star(_large_star(edges), sized_like=edges))
+        stepped = stage(_small_star(_large_star(edges)))
         edges = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             return edges.withColumnsRenamed({"high": "node", "low": "root"})
@@ -40,9 +40,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, sized_like: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    lowest = lookup(edges, _lowest_neighbours(edges, "high"), "high", "inner", sized_like)
+    lowest = lookup(edges, _lowest_neighbours(edges, "high"), "high", "inner")
     stays = F.col("low") == F.col("lowest")
     high = F.when(stays, F.col("high")).otherwise(F.col("low"))
     tied = lowest.select(

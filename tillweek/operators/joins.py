@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
+from tillweek.sources.scratch import stage
+
 # A salted dimension is copied until it is a quarter the size of the facts, within these limits.
 MIN_SALT_BUCKETS = 2
 MAX_SALT_BUCKETS = 32
@@ -28,26 +30,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    sized_like: DataFrame | None = None,
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """``facts.join(dimension, on, how)``, planned for a skewed key.
 
-    A dimension that passes the size check is broadcast, and the facts are not shuffled. A larger
-    one is copied to several buckets, over which the facts of each key are spread by a hash of
-    their columns; so select only the needed ones first. The salt also gives both sides a shuffle
-    of their own, which is what lets adaptive execution split a bucket that is still too large.
+    A dimension that passes the size check is broadcast, and the facts are not shuffled. Spark's
+    estimate ignores filters and grouping, so one that fails is staged and checked by its real size.
 
-    Spark greatly overestimates the result of a join. For a dimension that comes from one, pass a
-    table known to be about as large as ``sized_like``, and that is checked instead.
+    If it is still too large, it is copied to several buckets, over which the facts of each key are
+    spread by a hash of their columns; so select only the needed ones first. The salt also gives
+    both sides a shuffle of their own, which lets adaptive execution split a bucket further.
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"how must be one of {_ONE_SIDED_JOINS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension if sized_like is None else sized_like):
+    if not fits_broadcast(dimension):
+        dimension = stage(dimension)
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     buckets = _salt_buckets(facts, dimension)
     spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(*_repeatable_columns(facts)), buckets))

@@ -69,7 +69,7 @@ def find_voids(
         selling * 100 >= F.col("retailer_stores") * core_percent
     )
     return (
-        lookup(stores, core, "retlr_nm", "inner", sized_like=sold)
+        lookup(stores, core, "retlr_nm", "inner")
         .join(sold, keys, "left_anti")
         .select(*keys, "retailer_stores", "selling_stores", "expected_val")
     )

@@ -62,7 +62,8 @@ def estimate_price_levels(pos: DataFrame, calendar: DataFrame, iterations: int =
     their levels, and sets a retailer's level to what it charged over what its quantities cost at
     those prices. Scaling all levels scales the next ones alike, so they are normalised once, last.
 
-    Sales stay partitioned by item throughout; an iteration shuffles only sums per retailer.
+    Sales stay partitioned by item throughout; an iteration shuffles and stages only sums per
+    retailer.
     """
     sales = sum_priced_sales(pos, calendar, ["retlr_nm", "gtin"], per="fisc_yr_pd")
     offers = (
@@ -79,10 +80,10 @@ def estimate_price_levels(pos: DataFrame, calendar: DataFrame, iterations: int =
         )
         levels = retailers.select("retlr_nm", F.lit(1.0).alias("level"))
         for _ in range(iterations):
-            levels = _next_levels(lookup(offers, levels, "retlr_nm", "inner", retailers))
-        result = stage(retailers.join(levels, "retlr_nm"))
+            levels = stage(_next_levels(lookup(offers, levels, "retlr_nm", "inner")))
     finally:
         offers.unpersist()
+    result = retailers.join(levels, "retlr_nm")
     mean = result.agg(ratio(F.sum(F.col("level") * F.col("sale_val")), F.sum("sale_val"))).scalar()
     return result.withColumn("price_level", F.col("level") / mean).drop("level")
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillweek.functions.amounts import amount_total, measure_sums, total
 from tillweek.functions.columns import first_label, not_null
-from tillweek.operators.year_ago import in_both_years
+from tillweek.operators.year_ago import in_both_years, split_by_year
 from tillweek.plans.dimensions import join_calendar, with_account, with_category, with_stated_week
 from tillweek.plans.summary.year_over_year import BOTH_YEARS, CURRENT, YEAR_AGO
 from tillweek.sources.inputs import read_table, read_tables
 from tillweek.sources.schemas import SALE_MEASURES
 from tillweek.sources.scratch import scratch_folder
 from tillweek.streaming.source import stream_table
-from tillweek.streaming.tables import TotalsTable
+from tillweek.streaming.tables import MergedTable, TotalsTable
 
 
 def track_weekly_totals(pos: DataFrame, folder: str) -> TotalsTable:
@@ -47,29 +47,38 @@ def track_account_sales(
     return TotalsTable(totals, key, folder)
 
 
-def track_store_years(pos: DataFrame, calendar: DataFrame, folder: str) -> TotalsTable:
+class StoreYears(MergedTable):
     """Each store's week beside the same week number of the year before.
 
-    A row counts in its own week and in next year's, so one aggregation does the work of a
-    stream-to-stream join, and its state is one total per store and week instead of the rows.
+    A row counts in its own week and in next year's, so a sum does the work of a stream-to-stream
+    join. Stores times weeks would be a large state that never expires; as sums of batches add up,
+    the stored batches take its place.
     """
-    week_keys = calendar.select("fisc_yr_wk", F.col("fisc_yr_wk").cast("int").alias("week_key"))
-    stated = week_keys.withColumnRenamed("fisc_yr_wk", "stated_wk")
-    roles = in_both_years(stated, "week_key", []).join(week_keys, "week_key")
-    sales = pos.where(not_null("sold_to_nbr")).withColumnRenamed("fisc_yr_wk", "stated_wk")
 
-    key, is_current = ["sold_to_nbr", "fisc_yr_wk"], F.col("is_current")
-    sides = [(CURRENT, F.bool_and(is_current)), (YEAR_AGO, ~F.bool_or(is_current))]
-    totals = (
-        join_calendar(sales, roles, "stated_wk")
-        .groupBy(*key)
-        .agg(
-            amount_total(F.when(is_current, F.col("sale_val"))).alias("sale_val"),
-            amount_total(F.when(~is_current, F.col("sale_val"))).alias("yr_ago_sale_val"),
-            first_label(sides, otherwise=BOTH_YEARS).alias("avail"),
+    def __init__(self, pos: DataFrame, calendar: DataFrame, folder: str) -> None:
+        week_keys = calendar.select("fisc_yr_wk", F.col("fisc_yr_wk").cast("int").alias("week_key"))
+        stated = week_keys.withColumnRenamed("fisc_yr_wk", "stated_wk")
+        roles = in_both_years(stated, "week_key", []).join(week_keys, "week_key")
+        sales = pos.where(not_null("sold_to_nbr")).withColumnRenamed("fisc_yr_wk", "stated_wk")
+        is_current = F.col("is_current")
+        sides = (
+            join_calendar(sales, roles, "stated_wk")
+            .withColumns(split_by_year(is_current, ["sale_val"]))
+            .withColumn("avail", F.when(is_current, CURRENT).otherwise(YEAR_AGO))
+            .select("sold_to_nbr", "fisc_yr_wk", "sale_val", "yr_ago_sale_val", "avail")
+        )
+        super().__init__(sides, folder)
+
+    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self._merge(batch)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        one_sided = [(side, F.bool_and(F.col("avail") == side)) for side in (CURRENT, YEAR_AGO)]
+        return rows.groupBy("sold_to_nbr", "fisc_yr_wk").agg(
+            amount_total("sale_val").alias("sale_val"),
+            amount_total("yr_ago_sale_val").alias("yr_ago_sale_val"),
+            first_label(one_sided, otherwise=BOTH_YEARS).alias("avail"),
         )
-    )
-    return TotalsTable(totals, key, folder)
 
 
 def stream_weekly_totals(
@@ -94,4 +103,4 @@ def stream_year_over_year(
 ) -> DataFrame:
     """Bring each store's weekly comparison with the year before up to date."""
     pos, calendar = stream_table(spark, data_dir, "pos"), read_table(spark, data_dir, "calendar")
-    return track_store_years(pos, calendar, target or scratch_folder(spark, "years")).catch_up()
+    return StoreYears(pos, calendar, target or scratch_folder(spark, "years")).catch_up()
