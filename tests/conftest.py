@@ -7,12 +7,12 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.builders import add_files
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 from tillweek.session import build_session
 
 # Hundreds of tiny jobs never run long enough to pay back the JVM's optimising compiler.
 SHORT_JOB_JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms3g"
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
 )
 
 
@@ -51,10 +51,6 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def large_plans(spark):
-    """Plan as for large data: nothing passes the broadcast check, and shuffles stay split."""
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, as_if_large):
+    """Plan as for large data during one test."""
+    with settings(spark, AS_IF_LARGE):
         yield

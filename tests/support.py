@@ -9,6 +9,12 @@ import numpy as np
 from tillweek.sources.inputs import input_path
 from tillweek.sources.schemas import INPUT_SCHEMAS
 
+# Plans as for large data: nothing passes the broadcast check, and shuffles stay split.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark, values):

@@ -1,54 +1,73 @@
 """Every report against its SQL definition: on the sample tables, on awkward rows and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import add_files, fiscal_calendar
-from tests.support import assert_matches_sql, physical_plan, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
+from tillweek import streaming
 from tillweek.definitions import has_sql_definition, sql_definition
 from tillweek.plans import steps
 from tillweek.reports import REPORTS
 from tillweek.sources.schemas import AUDIT_COLUMNS, INPUT_SCHEMAS
 
-DEFINED = [name for name in REPORTS if has_sql_definition(name)]
-WHOLE_JOBS = [name for name in REPORTS if name not in steps.__all__]
+# The awkward rows are planned as for large data, and read in another time zone.
+SETTINGS = {"awkward": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}}
+
+CASES = [
+    *(("sample", name) for name in REPORTS if has_sql_definition(name) or name == "weekly_summary"),
+    *(("awkward", name) for name in REPORTS),
+    *(("empty", name) for name in REPORTS if name not in steps.__all__),
+]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    tables = dict.fromkeys(INPUT_SCHEMAS, ()) | {"calendar": fiscal_calendar()}
-    return add_files(tmp_path_factory.mktemp("empty"), **tables)
-
-
-def check(spark, name, data_dir):
-    """Run a report, and compare it with its definition if its result can be stated."""
-    result = REPORTS[name](spark, data_dir)
-    if name == "weekly_summary":
-        sql = sql_definition("unpublished_summary")
-        assert_matches_sql(result.drop(*AUDIT_COLUMNS), sql, data_dir)
-    elif has_sql_definition(name):
-        assert_matches_sql(result, sql_definition(name), data_dir)
-    else:
-        result.toArrow()
-    return result
-
-
-@pytest.mark.parametrize("name", ["weekly_summary", *DEFINED])
-def test_sample_tables(spark, data_root, name):
-    plan = physical_plan(check(spark, name, str(data_root / "sf0.01")))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def folders(tmp_path_factory, data_root, awkward_dir):
+    no_rows = dict.fromkeys(INPUT_SCHEMAS, ()) | {"calendar": fiscal_calendar()}
+    empty_dir = add_files(tmp_path_factory.mktemp("empty"), **no_rows)
+    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+
+def check(spark, name, data_dir, own_settings):
+    """Run a report, compare it with its definition if it has one, and return its plan."""
+    with settings(spark, own_settings):
+        result = REPORTS[name](spark, data_dir)
+        if name == "weekly_summary":
+            sql = sql_definition("unpublished_summary")
+            assert_matches_sql(result.drop(*AUDIT_COLUMNS), sql, data_dir)
+        elif has_sql_definition(name):
+            assert_matches_sql(result, sql_definition(name), data_dir)
+        else:
+            result.toArrow()
+        return physical_plan(result)
+
 
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """The selected cases, started together because a small report keeps only one core busy.
+
+    Each has a session of its own. Streams share a channel back to Python, and so take turns.
+    """
+    cases = [test.callspec.params for test in request.session.items if test.function is test_report]
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_awkward_rows_planned_as_large_in_another_time_zone(spark, awkward_dir, large_plans, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        check(spark, name, awkward_dir)
+        def start(tables, name):
+            pool = streams if name in streaming.__all__ else batches
+            own_settings = SETTINGS.get(tables, {})
+            return pool.submit(check, spark.newSession(), name, folders[tables], own_settings)
 
+        yield {(case["tables"], case["name"]): start(**case) for case in cases}
+        for pool in (batches, streams):
+            pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_report(checks, tables, name):
+    plan = checks[tables, name].result()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize(
