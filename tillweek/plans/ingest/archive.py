@@ -32,20 +32,24 @@ def repair_keys(pos: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 class PeriodArchive:
-    """One folder per ``fisc_yr_pd``, and one for rows without. ``None`` names that last one."""
+    """One folder per ``fisc_yr_pd``, and one for rows without. ``None`` names that last one.
+
+    Rows are not shuffled: each task writes a file for every period that it holds. Sales arrive
+    roughly in date order, so those are few, and a busy period is spread over many tasks.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = PublishedTable(spark, path)
 
     def load(self, rows: DataFrame) -> None:
         """Replace the whole archive."""
-        self._table.replace(_by_period(rows), _folder_of_row())
+        self._table.replace(rows, _folder_of_row())
 
     def reload(self, rows: DataFrame, periods: Sequence[int | None]) -> None:
         """Replace just these periods with what ``rows`` hold for them, even if that is nothing."""
         folders = [_folder_of(period) for period in periods]
         chosen = rows.where(_folder_of_row().isin(folders))
-        self._table.put(_by_period(chosen), _folder_of_row(), replacing=folders)
+        self._table.put(chosen, _folder_of_row(), replacing=folders)
 
     def read(self, *periods: int | None) -> DataFrame:
         """The given periods, or all. No file of another period is opened."""
@@ -60,11 +64,6 @@ def _folder_of_row() -> Column:
     return or_else(F.col("fisc_yr_pd").cast("string"), NO_PERIOD)
 
 
-def _by_period(rows: DataFrame) -> DataFrame:
-    """Bring each period together for large files. Rebalancing splits it when it is too big."""
-    return rows.hint("rebalance", "fisc_yr_pd")
-
-
 def pos_conformed_archive(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
