@@ -4,8 +4,8 @@ import json
 
 import pytest
 
-from tests.builders import add_files, day
-from tests.example import TABLES
+from tests.builders import add_files, day, posting
+from tests.example import PRODUCTS, TABLES
 from tests.support import values
 from tillweek.cli import main
 from tillweek.reports import REPORTS
@@ -25,10 +25,19 @@ def run(spark, tmp_path):
     return command
 
 
-def test_refresh_and_export(spark, run, tmp_path):
+def test_check_fails_only_on_a_blocking_problem(spark, tmp_path, capsys):
+    main(["check", "--data-dir", add_files(tmp_path, **TABLES | {"products": PRODUCTS * 2})])
+    assert "warning" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="unreadable_amounts"):
+        main(["check", "--data-dir", add_files(tmp_path, ledger=[posting("n/a")])])
+
+
+def test_refresh_and_export(spark, run, tmp_path, capsys):
     assert run("refresh").count() == 6
     main(["export", "--summary", f"{tmp_path}/target", "--target", f"{tmp_path}/export"])
-    assert PublishedCsv(spark, tmp_path / "export").read().count() == 6
+    export = PublishedCsv(spark, tmp_path / "export")
+    assert export.read().count() == 6
+    assert dict(map(str.split, capsys.readouterr().out.splitlines())) == export.parts()
 
 
 def test_refresh_with_own_rules_and_cutoff(run, tmp_path):

@@ -1,15 +1,20 @@
-"""Sketches against exact counts."""
+"""Sketches against exact counts, and projections against held-out sales."""
 
 import math
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import connect
+from tests.builders import fiscal_calendar, frames, sale, week_end
+from tests.support import connect, values
 from tillweek.definitions import expand_sql
 from tillweek.plans import estimates
+from tillweek.plans.estimates.late_sales import project_late_sales
+from tillweek.plans.estimates.missing_weeks import estimate_missing_weeks
 from tillweek.plans.estimates.price_tiers import PRICE_QUANTILES
 from tillweek.plans.estimates.reach import REACH_SPANS, SKETCH_BITS
+from tillweek.sources.inputs import read_tables
 from tillweek.sources.targets import read_target
 
 
@@ -83,3 +88,37 @@ def test_price_quantiles(spark, data_dir):
             lowest = max(math.floor((quantile - 0.01) * count), 1)
             highest = min(math.ceil((quantile + 0.01) * count) + 1, count)
             assert prices[lowest - 1] <= row[column] <= prices[highest - 1]
+
+
+def test_a_missing_week_follows_the_size_of_the_store_and_the_season(spark):
+    # Week 5 is twice as strong. One steady store misses it, and so does one that is not steady.
+    sales = [sale(None), sale(sold_to_nbr=None)]
+    for week in range(1, 10):
+        sales.append(sale(week_end(week), 40 if week == 5 else 20, sold_to_nbr="complete"))
+        if week != 5:
+            sales.append(sale(week_end(week), 20, sold_to_nbr="steady"))
+        if week not in (2, 5):
+            sales.append(sale(week_end(week), 20, sold_to_nbr="patchy"))
+    found = estimate_missing_weeks(*frames(spark, pos=sales, calendar=fiscal_calendar()))
+    assert values(found.drop("src_nm")) == [("steady", week_end(5), 1, 40)]
+
+
+def test_estimates_of_held_out_weeks_add_up_to_what_was_sold(spark, data_root):
+    pos, calendar = read_tables(spark, data_root / "sf0.1", "pos", "calendar")
+    is_held_out = F.xxhash64("sold_to_nbr", "fisc_yr_wk") % 25 == 0
+    key = ["src_nm", "sold_to_nbr", "fisc_wk_end_dt"]
+    held_out = pos.where(is_held_out).join(calendar, "fisc_yr_wk")
+    sold = held_out.groupBy(key).agg(F.sum("sale_val").cast("double").alias("sale_val"))
+    both = estimate_missing_weeks(pos.where(~is_held_out), calendar).join(sold, key).toPandas()
+    assert len(both) > 1000
+    assert both.estimated_val.sum() == pytest.approx(both.sale_val.sum(), rel=0.05)
+
+
+def test_projected_weeks_are_nearer_their_final_value_than_the_loaded_ones(spark, data_root):
+    pos, calendar = read_tables(spark, data_root / "sf0.1", "pos", "calendar")
+    sold = pos.where("fisc_dt <= '2024-02-24'")
+    early = project_late_sales(sold.where("load_ts < '2024-03-02'"), calendar)
+    recent = early.where("fisc_wk_end_dt > '2024-01-27'")
+    loaded, expected = recent.agg(F.sum("loaded_val"), F.sum("expected_val")).first()
+    (final,) = sold.where("fisc_dt > '2024-01-27' AND sale_val > 0").agg(F.sum("sale_val")).first()
+    assert abs(expected - float(final)) < (final - loaded) / 2

@@ -55,6 +55,12 @@ def test_name_prefixes_are_case_sensitive(evaluate):
     assert names == ["Q&V", "Q&V EAST", "ZÉLUNE", None]
 
 
+def test_a_unique_key_tells_apart_what_joined_text_cannot(evaluate):
+    rows = [("ab", "c"), ("a", "bc"), ("abc", ""), ("abc", None), ("abc", "-"), (None, None)]
+    first, second = zip(*rows)
+    assert len(set(evaluate(text.unique_key("a", "b"), a=first, b=second)) - {None}) == len(rows)
+
+
 def test_the_category_rules_and_their_gaps(evaluate):
     cases = {
         ("RTEC", "K1"): "CEREAL",

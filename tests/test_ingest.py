@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import add_files, day, fiscal_calendar, frames, money, posting, sale
-from tests.support import assert_matches_sql, assert_same_rows, settings, values
+from tests.builders import add_files, day, fiscal_calendar, frame, frames, money, posting, sale
+from tests.support import assert_matches_sql, assert_same_rows, values
 from tillweek.definitions import sql_definition
 from tillweek.operators.changes import apply_changes
 from tillweek.plans.ingest import ledger_typed_load, pos_validation
 from tillweek.plans.ingest.archive import PeriodArchive, repair_keys
 from tillweek.plans.ingest.deliveries import keep_latest_deliveries
+from tillweek.plans.ingest.feed_choice import keep_preferred_feed
 from tillweek.plans.ingest.feed_files import load_feed_files
 from tillweek.plans.ingest.quarantine import ACCEPTED, QUARANTINE
 from tillweek.plans.ingest.restatements import RESTATEMENTS
@@ -67,6 +68,14 @@ def test_feed_lines_are_typed_or_quarantined_with_their_first_fault(deliver):
     assert quarantine.first().file_path.endswith("monday.psv")
 
 
+def test_extreme_but_valid_values_are_stored(deliver):
+    early, late = line(fisc_dt="0001-01-01"), line(fisc_dt="9999-12-31", sale_val="9" * 16 + ".99")
+    assert values(deliver(monday=[early, late]).accepted, "fisc_dt", "sale_val") == [
+        (day("0001-01-01"), money("1.5")),
+        (day("9999-12-31"), money("9999999999999999.99")),
+    ]
+
+
 def test_only_new_feed_files_are_loaded(deliver):
     assert [rows.count() for rows in deliver()] == [0, 0]
     assert [rows.count() for rows in deliver(monday=[line(), line(), "cut"])] == [2, 1]
@@ -118,11 +127,20 @@ def test_reloading_periods_leaves_the_other_folders(spark, tmp_path):
 def test_a_period_too_large_for_one_task_is_written_by_several(spark, tmp_path):
     copies = spark.range(80_000, numPartitions=8).withColumn("fisc_yr_pd", F.lit(2024001))
     archive = PeriodArchive(spark, tmp_path)
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
-        archive.load(copies)
+    archive.load(copies)
     assert len(archive.read(2024001).inputFiles()) == 8
 
 
+def test_the_second_feed_counts_only_where_the_preferred_one_is_silent(spark):
+    second = {"src_nm": "pos_feed_b"}
+    kept = [sale("2024-06-25", 1), sale("2024-06-25", 1), sale("2024-07-07", 2, **second)]
+    kept += [sale(value=3, sold_to_nbr=""), sale(value=4, sold_to_nbr="", **second)]
+    kept += [sale(value=5, src_nm=None)]
+    pos = frame(spark, "pos", [*kept, sale("2024-06-30", 9, gtin="G2", **second)])
+    assert values(keep_preferred_feed(pos), "sale_val") == [1, 1, 2, 3, 4, 5]
+    assert values(keep_preferred_feed(pos, ["feed_b"]), "sale_val") == [2, 3, 4, 5, 9]
+
+
 def test_hot_records_keep_the_same_deliveries(spark, awkward_dir, large_plans):
     latest = keep_latest_deliveries(read_table(spark, awkward_dir, "pos"), max_rows_per_key=3)
     assert_matches_sql(latest, sql_definition("pos_latest_delivery"), awkward_dir)

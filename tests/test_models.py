@@ -194,6 +194,22 @@ def test_cannibalisation_finds_planted_losses_despite_a_seasonal_peak(spark):
     assert found.net_extra_qty == pytest.approx(210)
 
 
+def test_the_loss_rate_of_a_tiny_promotion_stays_near_its_category(spark):
+    # Both barcodes lose 10 units in the week after a promotion, which gained 1,000 or just one.
+    sales = []
+    for name, gain in {"large": 1000, "tiny": 1, "unpromoted": 0}.items():
+        for week in range(1, 14):
+            qty = 100 + ({12: gain, 13: -10}.get(week, 0) if gain else 0)
+            value = qty if qty > 100 else 2 * qty
+            sales.append(sale(week_end(week), value, qty, sold_to_nbr=name, gtin=name))
+            sales.append(sale(week_end(week), sold_to_nbr=name, gtin="something else"))
+    products = [product(name) for name in ("large", "tiny", "unpromoted")]
+    tables = frames(spark, pos=sales, products=products, calendar=fiscal_calendar())
+    large, tiny = sorted(estimate_cannibalisation(*tables).collect())
+    assert (large.later_loss_qty, tiny.later_loss_qty) == pytest.approx((10, 10))
+    assert 0.01 < large.later_loss_rate < tiny.later_loss_rate < 0.1
+
+
 def planted_trade_history(returns, carry_over):
     """Accounts that spend more in high season and when prices are low, both of which lift sales."""
     chance, ledger, sales = random.Random(6), [], []

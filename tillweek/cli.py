@@ -12,6 +12,7 @@ from pathlib import Path
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.plans.ingest.feed_files import load_feed_files
+from tillweek.plans.quality.readiness import check_readiness
 from tillweek.plans.summary.backfill import backfill_snapshots
 from tillweek.plans.summary.export import export_summary
 from tillweek.plans.summary.incremental import IncrementalSummary
@@ -19,10 +20,20 @@ from tillweek.plans.summary.keyed_totals import merge_totals, sum_by_hash_key
 from tillweek.plans.summary.refresh import SummaryInputs, refresh_summary
 from tillweek.reports import REPORTS, SUBJECTS
 from tillweek.session import build_session
+from tillweek.sources.delimited import PublishedCsv
 from tillweek.sources.inputs import input_path
 from tillweek.sources.targets import publish, read_target
 
 
+def _check(options: Namespace) -> None:
+    """Check the inputs of the weekly summary, and fail if something should stop a refresh."""
+    results = sorted(check_readiness(_inputs(options), options.rules).collect())
+    for result in results:
+        print(f"{result.check_nm:<28}{result.status_cd:<10}{result.problem_count}")
+    if blocking := [result.check_nm for result in results if result.status_cd == "blocking"]:
+        raise SystemExit(f"Not ready for a refresh: {', '.join(blocking)}")
+
+
 def _refresh(options: Namespace) -> None:
     """Rebuild the weekly summary and replace the target."""
     refresh_summary(_inputs(options), options.target, options.rules, options.cutoff)
@@ -48,8 +59,11 @@ def _merge_totals(options: Namespace) -> None:
 
 
 def _export(options: Namespace) -> None:
-    """Export a published summary as comma-separated files."""
-    export_summary(read_target(build_session(), options.summary), options.target)
+    """Export a published summary as comma-separated files, and print each section's folder."""
+    spark = build_session()
+    export_summary(read_target(spark, options.summary), options.target)
+    for section, folder in PublishedCsv(spark, options.target).parts().items():
+        print(section, folder)
 
 
 def _load_files(options: Namespace) -> None:
@@ -96,12 +110,17 @@ def _read_rules(path: str) -> ReportingRules:
     return ReportingRules.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
 
 
-def _summary_options() -> ArgumentParser:
+def _input_options() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--data-dir", help="folder with a <name>.parquet for each input")
     for name in SummaryInputs._fields:
         shared.add_argument(f"--{name}", help="table or path, in place of the one in --data-dir")
     shared.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file")
+    return shared
+
+
+def _summary_options() -> ArgumentParser:
+    shared = _input_options()
     shared.add_argument("--target", required=True, help="where the result is published")
     return shared
 
@@ -116,6 +135,8 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(job=job)
         return command
 
+    add("check", _check, _input_options())
+
     refresh = add("refresh", _refresh, summary)
     refresh.add_argument("--cutoff", type=date.fromisoformat, help="default: found from the feeds")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillweek.config import CategoryRule
-from tillweek.functions.columns import ColumnOrName, as_column, first_label
+from tillweek.functions.columns import ColumnOrName, as_column, first_label, or_else
 
 ACCOUNT_NUMBER_WIDTH = 10
 STORE_NUMBER_WIDTH = 10
@@ -70,3 +70,9 @@ def joined_text(*values: ColumnOrName) -> Column:
 def hash_key(*values: ColumnOrName) -> Column:
     """The hexadecimal MD5 of the joined values; null if any is null."""
     return F.md5(joined_text(*values))
+
+
+def unique_key(*values: ColumnOrName) -> Column:
+    """An MD5 that is never null. Each value goes in with its length, so none runs into the next."""
+    texts = (as_column(value).cast("string") for value in values)
+    return hash_key(*(or_else(joined_text(F.length(t), F.lit(":"), t), "-") for t in texts))

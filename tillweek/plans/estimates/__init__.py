@@ -2,6 +2,7 @@
 
 from tillweek.plans.estimates.heavy_hitters import approx_heavy_hitters
 from tillweek.plans.estimates.late_sales import late_sales_projection
+from tillweek.plans.estimates.missing_weeks import missing_week_estimates
 from tillweek.plans.estimates.panel import store_panel_sample
 from tillweek.plans.estimates.price_tiers import approx_price_quantiles
 from tillweek.plans.estimates.reach import approx_rolling_reach, approx_stores_selling
@@ -12,5 +13,6 @@ __all__ = [
     "approx_rolling_reach",
     "approx_stores_selling",
     "late_sales_projection",
+    "missing_week_estimates",
     "store_panel_sample",
 ]

@@ -1,6 +1,7 @@
 """Reports that explain the summary: what it leaves out, repeats or cannot key."""
 
 from tillweek.plans.reconciliation.balanced import pos_year_over_year_balanced
+from tillweek.plans.reconciliation.corrected import weekly_summary_corrected
 from tillweek.plans.reconciliation.hash_keys import summary_hash_key_audit
 from tillweek.plans.reconciliation.overcount import summary_overcount
 from tillweek.plans.reconciliation.routed import routed_retailer_sales
@@ -16,4 +17,5 @@ __all__ = [
     "routed_retailer_sales",
     "summary_hash_key_audit",
     "summary_overcount",
+    "weekly_summary_corrected",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,13 @@ from tillweek.sources.schemas import SALE_MEASURES
 
 
 def compare_equal_windows(
-    pos: DataFrame, calendar: DataFrame, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
+    pos: DataFrame,
+    calendar: DataFrame,
+    cutoff: date | None,
+    rules: ReportingRules = DEFAULT_RULES,
+    series: Sequence[str] = ("src_nm", "retlr_nm", "sold_to_nbr", "gtin"),
 ) -> DataFrame:
-    """Weekly sales of the current window beside those of the same days 52 weeks earlier.
+    """Weekly sales of each series in the current window, beside the same days 52 weeks earlier.
 
     Weeks come from dates, and the two sides are added up together instead of joined. So 53-week
     years, product types and null keys neither lose nor repeat an amount.
@@ -41,7 +46,7 @@ def compare_equal_windows(
     )
     return zero_missing_sales(
         with_week_of_date(sales, calendar)
-        .groupBy("src_nm", "retlr_nm", "sold_to_nbr", "gtin", "fisc_wk_end_dt")
+        .groupBy(*series, "fisc_wk_end_dt")
         .agg(*measure_sums(*PAIRED_MEASURES))
     )
 

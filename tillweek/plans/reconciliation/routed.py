@@ -18,12 +18,22 @@ from tillweek.sources.inputs import read_tables
 from tillweek.sources.schemas import SALE_MEASURES
 
 
+def routed_numbers(accounts: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
+    """Each routed retailer with ``routed_nbr``, the lowest eligible account of exactly its name."""
+    is_routed = F.col("plan_to_nm").isin(*rules.routed_retailers)
+    return (
+        accounts.where(is_eligible(rules) & is_routed & (F.col("plan_to_nbr") != ""))
+        .groupBy(F.col("plan_to_nm").alias("retlr_nm"))
+        .agg(F.min("plan_to_nbr").alias("routed_nbr"))
+    )
+
+
 def sum_routed_sales(
     pos: DataFrame, accounts: DataFrame, calendar: DataFrame, rules: ReportingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Sales per routed retailer, feed and week, beside the same week number a year earlier.
 
-    Stores need not be known. The account is the lowest eligible one of the retailer's name.
+    Stores need not be known, and a retailer without an account gets the number ''.
     """
     series = ["retlr_nm", "src_nm"]
     weeks = (
@@ -32,17 +42,12 @@ def sum_routed_sales(
         .agg(*measure_sums(*SALE_MEASURES))
     )
     compared = with_year_ago(weeks, series, F.col("fisc_yr_wk").try_cast("int"), SALE_MEASURES)
-    is_routed = F.col("plan_to_nm").isin(*rules.routed_retailers)
-    numbers = (
-        accounts.where(is_eligible(rules) & is_routed & (F.col("plan_to_nbr") != ""))
-        .groupBy(F.col("plan_to_nm").alias("retlr_nm"))
-        .agg(F.min("plan_to_nbr").alias("plan_to_nbr"))
-    )
+    numbers = routed_numbers(accounts, rules)
     return lookup(zero_missing_sales(compared), numbers, "retlr_nm").select(
         *series,
         "fisc_yr_wk",
         "fisc_wk_end_dt",
-        or_else("plan_to_nbr", "").alias("plan_to_nbr"),
+        or_else("routed_nbr", "").alias("plan_to_nbr"),
         *PAIRED_MEASURES,
     )
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillweek.functions.amounts import TOTAL, amount_total, ratio
 from tillweek.functions.columns import or_else
-from tillweek.functions.fiscal import WEEKS_PER_YEAR, week_index, weeks_after, weeks_between
+from tillweek.functions.fiscal import WEEKS_PER_YEAR, week_index
+from tillweek.operators.weekly_series import add_silent_weeks, pause_after
 from tillweek.operators.year_ago import with_year_ago
 from tillweek.plans.dimensions import with_period_length
 from tillweek.plans.selections import calendar_sales
@@ -20,19 +21,12 @@ def roll_weeks(pos: DataFrame, calendar: DataFrame) -> DataFrame:
     Once silent weeks are filled in, any span is the difference of two running totals.
     """
     in_order = Window.partitionBy("sold_to_nbr").orderBy("fisc_wk_end_dt")
-    until_next = weeks_between("fisc_wk_end_dt", F.lead("fisc_wk_end_dt").over(in_order))
-    weeks = (
+    reported = (
         calendar_sales(pos, calendar, known=["sold_to_nbr"])
         .groupBy("sold_to_nbr", "fisc_wk_end_dt")
         .agg(amount_total("sale_val").alias("sale_val"))
-        .withColumn("silent_weeks", or_else(until_next - 1, 0))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "silent_weeks")))
-        .select(
-            "sold_to_nbr",
-            weeks_after("fisc_wk_end_dt", F.col("step")).alias("fisc_wk_end_dt"),
-            F.when(F.col("step") == 0, F.col("sale_val")).otherwise(0).alias("sale_val"),
-        )
     )
+    weeks = add_silent_weeks(reported, pause_after(["sold_to_nbr"]), sale_val=0)
 
     def span_total(length: int, weeks_back: int = 0) -> Column:
         at_end = or_else(F.lag("running_val", weeks_back).over(in_order), 0)
