@@ -71,6 +71,12 @@ def test_run_publishes_a_report(run):
     assert values(run("run", "eligible_accounts", to="--output"), "sold_to_nbr") == ["ST1", "ST2"]
 
 
+def test_run_applies_own_rules(run, tmp_path):
+    (tmp_path / "rules.json").write_text(json.dumps({"excluded_channels": ["grocery"]}))
+    stores = run("run", "eligible_accounts", "--rules", tmp_path / "rules.json", to="--output")
+    assert values(stores, "sold_to_nbr") == ["ST3"]
+
+
 def test_a_target_is_refused_for_a_report_that_stores_nothing(run):
     with pytest.raises(SystemExit, match="--output"):
         run("run", "eligible_accounts")

@@ -1,45 +1,84 @@
-"""Every report against its SQL definition: on the sample tables, on awkward rows and on none."""
+"""Every report against its SQL: on sample, awkward and no rows, and under other rules."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple
+from functools import reduce
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.builders import add_files, fiscal_calendar
 from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
 from tillweek import streaming
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.definitions import has_sql_definition, sql_definition
 from tillweek.plans import steps
-from tillweek.reports import REPORTS
+from tillweek.reports import REPORTS, accepts
 from tillweek.sources.schemas import AUDIT_COLUMNS, INPUT_SCHEMAS
 
 # The awkward rows are planned as for large data, and read in another time zone.
 SETTINGS = {"awkward": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}}
 
+# Another made-up company's words, in each spelling that the rules, the rows and the SQL use.
+OTHER_NAMES = {
+    "feed_": "line_",
+    "K1": "Z1",
+    "Q&V": "R&W",
+    "TORVEK": "NORVIK",
+    "CANADA": "MEXICO",
+    "canada": "mexico",
+    "INACTIVE": "DORMANT",
+    "inActive": "dorMant",
+    "%inactive%": "%dormant%",
+    "WIP": "TBD",
+    "Wip": "Tbd",
+    "'wip'": "'tbd'",
+}
+
 CASES = [
     *(("sample", name) for name in REPORTS if has_sql_definition(name) or name == "weekly_summary"),
     *(("awkward", name) for name in REPORTS),
+    *(("renamed", name) for name, report in REPORTS.items() if accepts(report, "rules")),
     *(("empty", name) for name in REPORTS if name not in steps.__all__),
 ]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def renamed(value):
+    """The value with ``OTHER_NAMES`` in all the text that it holds."""
+    if isinstance(value, str):
+        return reduce(lambda text, names: text.replace(*names), OTHER_NAMES.items(), value)
+    if isinstance(value, dict):
+        return {key: renamed(item) for key, item in value.items()}
+    if isinstance(value, list | tuple):
+        return getattr(value, "_make", type(value))(map(renamed, value))
+    return value
+
+
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory, data_root, awkward_dir):
     no_rows = dict.fromkeys(INPUT_SCHEMAS, ()) | {"calendar": fiscal_calendar()}
-    empty_dir = add_files(tmp_path_factory.mktemp("empty"), **no_rows)
-    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": awkward_dir,
+        "renamed": add_files(tmp_path_factory.mktemp("renamed"), **renamed(awkward_tables())),
+        "empty": add_files(tmp_path_factory.mktemp("empty"), **no_rows),
+    }
 
 
-def check(spark, name, data_dir, own_settings):
+def check(spark, name, tables, data_dir):
     """Run a report, compare it with its definition if it has one, and return its plan."""
-    with settings(spark, own_settings):
-        result = REPORTS[name](spark, data_dir)
+    definition = "unpublished_summary" if name == "weekly_summary" else name
+    sql, arguments = sql_definition(definition) if has_sql_definition(definition) else None, {}
+    if tables == "renamed":
+        sql, arguments = renamed(sql), {"rules": ReportingRules(*renamed(astuple(DEFAULT_RULES)))}
+    with settings(spark, SETTINGS.get(tables, {})):
+        result = REPORTS[name](spark, data_dir, **arguments)
         if name == "weekly_summary":
-            sql = sql_definition("unpublished_summary")
-            assert_matches_sql(result.drop(*AUDIT_COLUMNS), sql, data_dir)
-        elif has_sql_definition(name):
-            assert_matches_sql(result, sql_definition(name), data_dir)
+            result = result.drop(*AUDIT_COLUMNS)
+        if sql:
+            assert_matches_sql(result, sql, data_dir)
         else:
             result.toArrow()
         return physical_plan(result)
@@ -56,8 +95,7 @@ def checks(request, spark, folders):
 
         def start(tables, name):
             pool = streams if name in streaming.__all__ else batches
-            own_settings = SETTINGS.get(tables, {})
-            return pool.submit(check, spark.newSession(), name, folders[tables], own_settings)
+            return pool.submit(check, spark.newSession(), name, tables, folders[tables])
 
         yield {(case["tables"], case["name"]): start(**case) for case in cases}
         for pool in (batches, streams):

@@ -18,7 +18,7 @@ from tillweek.plans.summary.export import export_summary
 from tillweek.plans.summary.incremental import IncrementalSummary
 from tillweek.plans.summary.keyed_totals import merge_totals, sum_by_hash_key
 from tillweek.plans.summary.refresh import SummaryInputs, refresh_summary
-from tillweek.reports import REPORTS, SUBJECTS
+from tillweek.reports import REPORTS, SUBJECTS, accepts
 from tillweek.session import build_session
 from tillweek.sources.delimited import PublishedCsv
 from tillweek.sources.inputs import input_path
@@ -73,12 +73,14 @@ def _load_files(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Run a report by name."""
-    report, storage = REPORTS[options.report], {}
+    report, arguments = REPORTS[options.report], {}
+    if accepts(report, "rules"):
+        arguments["rules"] = options.rules
     if options.target:
-        if "target" not in inspect.signature(report).parameters:
+        if not accepts(report, "target"):
             raise SystemExit(f"{options.report} stores nothing itself; use --output instead")
-        storage = {"target": options.target}
-    result = report(build_session(), options.data_dir, **storage)
+        arguments["target"] = options.target
+    result = report(build_session(), options.data_dir, **arguments)
     if options.output:
         publish(result, options.output)
     else:
@@ -110,12 +112,17 @@ def _read_rules(path: str) -> ReportingRules:
     return ReportingRules.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
 
 
-def _input_options() -> ArgumentParser:
+def _rule_options() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
+    shared.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file")
+    return shared
+
+
+def _input_options() -> ArgumentParser:
+    shared = _rule_options()
     shared.add_argument("--data-dir", help="folder with a <name>.parquet for each input")
     for name in SummaryInputs._fields:
         shared.add_argument(f"--{name}", help="table or path, in place of the one in --data-dir")
-    shared.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file")
     return shared
 
 
@@ -158,7 +165,7 @@ def build_parser() -> ArgumentParser:
     load_files.add_argument("--landing", required=True, help="folder that the feeds deliver to")
     load_files.add_argument("--target", required=True, help="folder for rows and quarantine")
 
-    run = add("run", _run)
+    run = add("run", _run, _rule_options())
     run.add_argument("report", choices=REPORTS, metavar="report", help="a name that 'list' shows")
     run.add_argument("--data-dir", required=True, help="folder with the input tables")
     run.add_argument("--target", help="where a job keeps its own tables; default: scratch space")

@@ -1,5 +1,6 @@
 """Batch jobs and reports, one package per subject.
 
 A module holds the work as functions from DataFrames to a DataFrame, and below them the report
-itself: a function of ``(spark, data_dir)`` that opens the inputs and applies the defaults.
+itself: a function of ``(spark, data_dir)`` that opens the inputs and applies the defaults. It also
+takes a ``target`` if it stores a table, and ``rules`` if the summary's business rules affect it.
 """

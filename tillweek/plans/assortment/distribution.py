@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.amounts import amount_sum, ratio
 from tillweek.functions.columns import not_null, positive
 from tillweek.functions.fiscal import DAYS_PER_QUARTER, in_last_days
@@ -80,7 +81,9 @@ def distribution_and_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_distribution(*read_tables(spark, data_dir, "pos", "calendar"))
 
 
-def distribution_voids(spark: SparkSession, data_dir: str) -> DataFrame:
+def distribution_voids(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Products a store does not sell although many of its retailer's do, and the sales at stake."""
     pos = read_table(spark, data_dir, "pos")
-    return find_voids(pos, find_cutoff(pos))
+    return find_voids(pos, find_cutoff(pos, rules))

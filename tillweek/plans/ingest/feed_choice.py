@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.config import DEFAULT_RULES
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.columns import not_null
 from tillweek.functions.text import is_filled
 from tillweek.operators.joins import lookup
@@ -40,6 +40,8 @@ def keep_preferred_feed(
     return lookup(pos, outranked, outranked.columns, "left_anti").select(pos.columns)
 
 
-def pos_single_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_single_feed(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Point-of-sale rows without the double counting of stores that two feeds report."""
-    return keep_preferred_feed(read_table(spark, data_dir, "pos"))
+    return keep_preferred_feed(read_table(spark, data_dir, "pos"), rules.required_feeds)

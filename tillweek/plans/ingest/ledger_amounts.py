@@ -44,9 +44,14 @@ def type_ledger(ledger: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> Dat
     return typed.withColumns({name: F.when(needs_repair, F.col(name)) for name in LEDGER_AMOUNTS})
 
 
-def ledger_typed_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ledger_typed_load(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
+) -> DataFrame:
     """Store the ledger with numeric amounts, quarantine unreadable rows, and return both."""
-    typed = type_ledger(read_table(spark, data_dir, "ledger"))
+    typed = type_ledger(read_table(spark, data_dir, "ledger"), rules)
     target = target or scratch_folder(spark, "ledger")
     table = publish_checked(typed, F.col("load_status") == READABLE, target)
     return table.read().drop(*LEDGER_AMOUNTS)

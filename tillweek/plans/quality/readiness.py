@@ -80,6 +80,8 @@ def check_readiness(inputs: SummaryInputs, rules: ReportingRules = DEFAULT_RULES
     return stack(checks).withColumn("status_cd", first_label(statuses, otherwise="warning"))
 
 
-def refresh_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_readiness(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Whether the inputs are fit for a refresh of the summary, check by check."""
-    return check_readiness(SummaryInputs.read(spark, data_dir))
+    return check_readiness(SummaryInputs.read(spark, data_dir), rules)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.columns import first_label
 from tillweek.functions.fiscal import date_literal, weeks_between
 from tillweek.operators.quantiles import lower_median
@@ -49,7 +50,9 @@ def find_volume_alerts(
     )
 
 
-def feed_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_alerts(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Weeks in which a feed's delivery for a retailer looks lost, partial or repeated."""
     pos, calendar = read_tables(spark, data_dir, "pos", "calendar")
-    return find_volume_alerts(pos, calendar, find_cutoff(pos))
+    return find_volume_alerts(pos, calendar, find_cutoff(pos, rules))

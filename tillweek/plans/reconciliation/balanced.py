@@ -51,7 +51,9 @@ def compare_equal_windows(
     )
 
 
-def pos_year_over_year_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_year_over_year_balanced(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Year-over-year weekly sales over equal windows, in which every amount counts exactly once."""
     pos, calendar = read_tables(spark, data_dir, "pos", "calendar")
-    return compare_equal_windows(pos, calendar, find_cutoff(pos))
+    return compare_equal_windows(pos, calendar, find_cutoff(pos, rules), rules)

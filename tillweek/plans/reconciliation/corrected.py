@@ -91,11 +91,14 @@ def correct_summary(inputs: SummaryInputs, rules: ReportingRules = DEFAULT_RULES
 
 
 def weekly_summary_corrected(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish a summary that counts everything once, routed retailers included, and has a key.
 
     The stored table has the audit columns, and the rows that are returned do not.
     """
-    summary = correct_summary(SummaryInputs.read(spark, data_dir))
+    summary = correct_summary(SummaryInputs.read(spark, data_dir), rules)
     return publish(summary, target or scratch_folder(spark, "corrected")).drop(*AUDIT_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.amounts import total
 from tillweek.functions.columns import or_else
 from tillweek.plans.summary.refresh import unpublished_summary
@@ -27,6 +28,8 @@ def audit_hash_keys(summary: DataFrame) -> DataFrame:
     )
 
 
-def summary_hash_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_hash_key_audit(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Summary rows without a hash and hashes shared by several rows, as a warning to consumers."""
-    return audit_hash_keys(unpublished_summary(spark, data_dir))
+    return audit_hash_keys(unpublished_summary(spark, data_dir, rules))

@@ -54,6 +54,8 @@ def measure_overcount(
     )
 
 
-def summary_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_overcount(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Sales value that the summary repeats because of product types and repeated master rows."""
-    return measure_overcount(*read_tables(spark, data_dir, "pos", "accounts", "products"))
+    return measure_overcount(*read_tables(spark, data_dir, "pos", "accounts", "products"), rules)

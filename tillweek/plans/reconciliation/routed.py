@@ -52,6 +52,8 @@ def sum_routed_sales(
     )
 
 
-def routed_retailer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def routed_retailer_sales(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Weekly account-level sales of the routed retailers, which the summary does not show."""
-    return sum_routed_sales(*read_tables(spark, data_dir, "pos", "accounts", "calendar"))
+    return sum_routed_sales(*read_tables(spark, data_dir, "pos", "accounts", "calendar"), rules)

@@ -112,11 +112,15 @@ def explain_net_sales(
     return _sum_by_reason(lookup(groups, names, "plan_to_nbr"), account_reason, "net_sales")
 
 
-def pos_exclusion_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_exclusion_waterfall(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Reconcile raw point-of-sale totals with the summary, reason by reason."""
-    return explain_pos_rows(*read_tables(spark, data_dir, "pos", "accounts"))
+    return explain_pos_rows(*read_tables(spark, data_dir, "pos", "accounts"), rules)
 
 
-def ledger_exclusion_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_exclusion_waterfall(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Reconcile ledger net sales with the summary's year-to-date figure, reason by reason."""
-    return explain_net_sales(*read_tables(spark, data_dir, "ledger", "accounts"))
+    return explain_net_sales(*read_tables(spark, data_dir, "ledger", "accounts"), rules)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.amounts import grand_totals, ratio
 from tillweek.plans.summary.refresh import has_account
 from tillweek.plans.summary.sections import section_sales_value
@@ -35,6 +36,8 @@ def sum_all_levels(section: DataFrame) -> DataFrame:
     )
 
 
-def sales_value_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_value_subtotals(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """All subtotals of the point-of-sale section by account, commercial category and week."""
-    return sum_all_levels(section_sales_value(spark, data_dir))
+    return sum_all_levels(section_sales_value(spark, data_dir, rules))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.amounts import TOTAL, amount_total, measure_sums, total
 from tillweek.functions.columns import not_null
 from tillweek.functions.fiscal import (
@@ -101,13 +102,17 @@ def rank_movers(
     )
 
 
-def pos_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_to_date_totals(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Period-, quarter- and year-to-date store sales, against the same weekdays a year earlier."""
     pos, products, calendar = read_tables(spark, data_dir, "pos", "products", "calendar")
-    return sum_sales_to_date(pos, products, calendar, find_cutoff(pos))
+    return sum_sales_to_date(pos, products, calendar, find_cutoff(pos, rules))
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each retailer's five biggest gains and declines of the latest 13 weeks, year over year."""
     pos = read_table(spark, data_dir, "pos")
-    return rank_movers(pos, find_cutoff(pos))
+    return rank_movers(pos, find_cutoff(pos, rules))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.config import DEFAULT_RULES
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.fiscal import in_week_window
 from tillweek.plans.summary.accounts import has_allowed_channel, has_identifier, is_active
 from tillweek.plans.summary.cutoff import find_cutoff, is_from_required_feed
@@ -21,9 +21,11 @@ def elapsed_in_latest(postings: DataFrame, key: str) -> DataFrame:
     return elapsed.where(F.col(key) == elapsed.agg(F.max(key)).scalar())
 
 
-def reported_unit_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_unit_postings(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Postings of the reported business units."""
-    return read_table(spark, data_dir, "ledger").where(is_reported_unit())
+    return read_table(spark, data_dir, "ledger").where(is_reported_unit(rules))
 
 
 def identified_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,11 @@ def identified_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accounts").where(has_identifier())
 
 
-def allowed_channel_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def allowed_channel_stores(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Stores with a channel that is not excluded in any letter case."""
-    return read_table(spark, data_dir, "accounts").where(has_allowed_channel())
+    return read_table(spark, data_dir, "accounts").where(has_allowed_channel(rules))
 
 
 def ended_period_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,34 +45,47 @@ def ended_period_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger").where(is_elapsed())
 
 
-def closing_quarter_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_quarter_postings(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The postings behind the quarter-to-date figures."""
-    postings = reported_postings(read_table(spark, data_dir, "ledger"))
+    postings = reported_postings(read_table(spark, data_dir, "ledger"), rules)
     return elapsed_in_latest(postings, "fisc_yr_qtr")
 
 
-def required_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_feed_sales(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Sales from the feeds that decide the cut-off."""
-    return read_table(spark, data_dir, "pos").where(is_from_required_feed())
+    return read_table(spark, data_dir, "pos").where(is_from_required_feed(rules))
 
 
-def current_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_window_sales(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Sales dated in the current window."""
     pos = read_table(spark, data_dir, "pos")
-    return pos.where(in_week_window("fisc_dt", find_cutoff(pos), DEFAULT_RULES.current_window))
+    return pos.where(in_week_window("fisc_dt", find_cutoff(pos, rules), rules.current_window))
 
 
-def year_ago_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_ago_window_sales(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Sales dated in the year-ago window."""
     pos = read_table(spark, data_dir, "pos")
-    return pos.where(in_week_window("fisc_dt", find_cutoff(pos), DEFAULT_RULES.year_ago_window))
+    return pos.where(in_week_window("fisc_dt", find_cutoff(pos, rules), rules.year_ago_window))
 
 
-def active_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_stores(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Stores whose own name and account name are both given and not marked inactive."""
-    return read_table(spark, data_dir, "accounts").where(is_active("plan_to_nm", "sold_to_nm"))
+    accounts = read_table(spark, data_dir, "accounts")
+    return accounts.where(is_active("plan_to_nm", "sold_to_nm", rules=rules))
 
 
-def sales_rows_with_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rows_with_account(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Rows of the point-of-sale section that have an account number, and so get published."""
-    return section_sales_value(spark, data_dir).where(has_account())
+    return section_sales_value(spark, data_dir, rules).where(has_account())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.operators.joins import lookup
 from tillweek.plans.steps.totals import current_weeks
 from tillweek.plans.summary.accounts import account_names, eligible_accounts
@@ -18,35 +19,48 @@ from tillweek.plans.summary.year_over_year import pos_year_over_year
 from tillweek.sources.inputs import read_table, read_tables
 
 
-def named_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_postings(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Reported postings, once for each name that eligible stores give their account."""
     ledger, accounts = read_tables(spark, data_dir, "ledger", "accounts")
-    return lookup(reported_postings(ledger), account_names(accounts), "plan_to_nbr")
+    return lookup(reported_postings(ledger, rules), account_names(accounts, rules), "plan_to_nbr")
 
 
-def paired_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_weeks(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Current and year-ago weeks paired, with the unpaired weeks of both sides."""
-    return pos_year_over_year(spark, data_dir).drop("avail")
+    return pos_year_over_year(spark, data_dir, rules).drop("avail")
 
 
-def weeks_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_stores(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Current weeks with their store's labels. Unknown and ineligible stores drop out."""
-    return attach_stores(current_weeks(spark, data_dir), eligible_accounts(spark, data_dir))
+    stores = eligible_accounts(spark, data_dir, rules)
+    return attach_stores(current_weeks(spark, data_dir, rules), stores)
 
 
-def weeks_with_routed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_routed_accounts(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Current weeks, those of routed retailers with the account found by their name."""
     accounts = read_table(spark, data_dir, "accounts")
-    return attach_routed_accounts(current_weeks(spark, data_dir), accounts)
+    return attach_routed_accounts(current_weeks(spark, data_dir, rules), accounts, rules)
 
 
-def weeks_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_products(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Current weeks with their product's labels, which stay null for unfinished products."""
     products = read_table(spark, data_dir, "products")
-    return attach_products(current_weeks(spark, data_dir), products)
+    return attach_products(current_weeks(spark, data_dir, rules), products, rules)
 
 
-def weeks_with_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_end_dates(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Current weeks with their end date, which stays null for malformed weeks."""
     calendar = read_table(spark, data_dir, "calendar")
-    return attach_week_end(current_weeks(spark, data_dir), calendar)
+    return attach_week_end(current_weeks(spark, data_dir, rules), calendar)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillweek.config import DEFAULT_RULES
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.text import canonical_name
 from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.enrichment import route_accounts
@@ -19,29 +19,39 @@ def postings_with_period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_period_keys(read_table(spark, data_dir, "ledger"))
 
 
-def sales_with_section_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_with_section_tags(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every sale with the section name, timeframe and cut-off that its section carries."""
     pos = read_table(spark, data_dir, "pos")
-    return tag_as_sales_value(pos, find_cutoff(pos))
+    return tag_as_sales_value(pos, find_cutoff(pos, rules))
 
 
-def classified_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def classified_postings(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every posting with its commercial category."""
-    return classify(read_table(spark, data_dir, "ledger"))
+    return classify(read_table(spark, data_dir, "ledger"), rules)
 
 
-def shown_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def shown_account_names(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every store's account name beside the name that the ledger section shows for it."""
-    shown = canonical_name("plan_to_nm", DEFAULT_RULES.merged_name_prefixes).alias("reported_nm")
+    shown = canonical_name("plan_to_nm", rules.merged_name_prefixes).alias("reported_nm")
     return read_table(spark, data_dir, "accounts").select("sold_to_nbr", "plan_to_nm", shown)
 
 
-def week_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_availability(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """For every store, barcode and week, whether it has current sales, year-ago sales or both."""
-    return pos_year_over_year(spark, data_dir).drop(*PAIRED_MEASURES)
+    return pos_year_over_year(spark, data_dir, rules).drop(*PAIRED_MEASURES)
 
 
-def credited_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def credited_accounts(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """For every retailer and eligible store with sales, the account that they are credited to."""
     pos, accounts = read_tables(spark, data_dir, "pos", "accounts")
-    return route_accounts(pos.select("retlr_nm", "sold_to_nbr").distinct(), accounts)
+    return route_accounts(pos.select("retlr_nm", "sold_to_nbr").distinct(), accounts, rules)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.operators.layout import conform, stack
 from tillweek.plans.steps.filters import elapsed_in_latest
 from tillweek.plans.summary.ledger import ledger_timeframes, ledger_wide
@@ -46,30 +47,41 @@ def calendar_with_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_sales_rows(*read_tables(spark, data_dir, "calendar", "pos"), "fisc_yr_wk")
 
 
-def conformed_ledger_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def conformed_ledger_section(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The ledger section in the target's order and types, null in the columns still to come."""
-    section = section_sales_performance(spark, data_dir)
+    section = section_sales_performance(spark, data_dir, rules)
     return conform(section, SUMMARY_SCHEMA, defaults=dict.fromkeys(SUMMARY_SCHEMA.names))
 
 
 def refreshed_ledger_totals(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Replace every row of a target with the to-date ledger totals, and read it back."""
-    return publish(ledger_timeframes(spark, data_dir), target or scratch_folder(spark, "totals"))
+    totals = ledger_timeframes(spark, data_dir, rules)
+    return publish(totals, target or scratch_folder(spark, "totals"))
 
 
 def committed_sales_section(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Commit the point-of-sale section as a new version, and read exactly that version back."""
     table = PublishedTable(spark, target or scratch_folder(spark, "section"))
-    return table.read(at=table.replace(section_sales_value(spark, data_dir)))
+    return table.read(at=table.replace(section_sales_value(spark, data_dir, rules)))
 
 
-def closing_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_net_sales(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Net sales per account in the closing period, quarter and year, from one staged ledger."""
-    wide = stage(ledger_wide(spark, data_dir))
+    wide = stage(ledger_wide(spark, data_dir, rules))
     return stack(
         elapsed_in_latest(wide, key)
         .groupBy(F.lit(timeframe).alias("tmfrm_cd"), "plan_to_nbr", "plan_to_nm")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.config import DEFAULT_RULES
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.operators.layout import stack
 from tillweek.plans.summary.accounts import account_names
 from tillweek.plans.summary.cutoff import find_cutoff, last_date_of
@@ -25,86 +25,117 @@ from tillweek.plans.summary.year_over_year import YEAR_AGO_NAMES, sum_weeks
 from tillweek.sources.inputs import read_table, read_tables
 
 
-def _stack_timeframes(spark: SparkSession, data_dir: str, *timeframes: str) -> DataFrame:
+def _stack_timeframes(
+    spark: SparkSession, data_dir: str, rules: ReportingRules, *timeframes: str
+) -> DataFrame:
     ledger, accounts = read_tables(spark, data_dir, "ledger", "accounts")
-    close = find_ledger_close(ledger)
-    return stack(sum_to_date(ledger, accounts, close, timeframes=[name]) for name in timeframes)
+    close = find_ledger_close(ledger, rules)
+    return stack(sum_to_date(ledger, accounts, close, rules, [name]) for name in timeframes)
 
 
-def _last_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    dates = F.array(*map(last_date_of, DEFAULT_RULES.required_feeds))
+def _last_feed_dates(spark: SparkSession, data_dir: str, rules: ReportingRules) -> DataFrame:
+    dates = F.array(*map(last_date_of, rules.required_feeds))
     return read_table(spark, data_dir, "pos").agg(dates.alias("last_dts"))
 
 
-def account_period_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_period_measures(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The counted measures side by side for each account and period."""
-    postings = reported_postings(read_table(spark, data_dir, "ledger"))
+    postings = reported_postings(read_table(spark, data_dir, "ledger"), rules)
     return widen_measures(postings, ["plan_to_nbr", "fisc_yr_pd"])
 
 
-def account_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_quarter_counts(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Postings per padded account number and quarter key, where '42' and '042' are one account."""
-    postings = reported_postings(read_table(spark, data_dir, "ledger"))
+    postings = reported_postings(read_table(spark, data_dir, "ledger"), rules)
     return postings.groupBy("plan_to_nbr", "fisc_yr_qtr").agg(F.count("*").alias("row_count"))
 
 
-def eligible_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_account_names(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The distinct account numbers and names of eligible stores."""
-    return account_names(read_table(spark, data_dir, "accounts"))
+    return account_names(read_table(spark, data_dir, "accounts"), rules)
 
 
-def closing_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_quarter_totals(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Ledger totals of the closing quarter."""
-    return _stack_timeframes(spark, data_dir, QUARTER_TO_DATE)
+    return _stack_timeframes(spark, data_dir, rules, QUARTER_TO_DATE)
 
 
-def closing_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_year_totals(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Ledger totals of the closing year."""
-    return _stack_timeframes(spark, data_dir, YEAR_TO_DATE)
+    return _stack_timeframes(spark, data_dir, rules, YEAR_TO_DATE)
 
 
-def closing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_keys(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """One row with the closing year, quarter and period; nulls if nothing has elapsed."""
-    return reported_postings(read_table(spark, data_dir, "ledger")).agg(*latest_elapsed_keys())
+    postings = reported_postings(read_table(spark, data_dir, "ledger"), rules)
+    return postings.agg(*latest_elapsed_keys())
 
 
-def cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_date(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """One row with the cut-off; null if no required feed has reported."""
-    return _last_feed_dates(spark, data_dir).select(F.array_min("last_dts").alias("cutoff_dt"))
+    dates = _last_feed_dates(spark, data_dir, rules)
+    return dates.select(F.array_min("last_dts").alias("cutoff_dt"))
 
 
-def current_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_weeks(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Weekly sales in the current window."""
     pos = read_table(spark, data_dir, "pos")
-    return sum_weeks(pos, find_cutoff(pos), DEFAULT_RULES.current_window)
+    return sum_weeks(pos, find_cutoff(pos, rules), rules.current_window)
 
 
-def year_ago_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_ago_weeks(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Weekly sales in the year-ago window, still under their own year."""
     pos = read_table(spark, data_dir, "pos")
-    weeks = sum_weeks(pos, find_cutoff(pos), DEFAULT_RULES.year_ago_window)
+    weeks = sum_weeks(pos, find_cutoff(pos, rules), rules.year_ago_window)
     return weeks.withColumnsRenamed(YEAR_AGO_NAMES)
 
 
-def closing_period_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_period_end(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """One row with the date on which the ledger's closing period ends."""
     ledger, calendar = read_tables(spark, data_dir, "ledger", "calendar")
-    return closing_date(calendar, find_ledger_close(ledger))
+    return closing_date(calendar, find_ledger_close(ledger, rules))
 
 
-def stacked_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_timeframes(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The quarter's totals stacked on the year's. They overlap and must not be added up."""
-    return _stack_timeframes(spark, data_dir, QUARTER_TO_DATE, YEAR_TO_DATE)
+    return _stack_timeframes(spark, data_dir, rules, QUARTER_TO_DATE, YEAR_TO_DATE)
 
 
-def reached_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def reached_feed_dates(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The different dates that the required feeds have reached: one row if they are level."""
-    dates = _last_feed_dates(spark, data_dir)
+    dates = _last_feed_dates(spark, data_dir, rules)
     return dates.select(F.explode(F.array_distinct("last_dts")).alias("last_dt"))
 
 
-def padded_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def padded_sections(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Both sections in one layout, each with 0 in the other's measures."""
     return stack_sections(
-        section_sales_performance(spark, data_dir), section_sales_value(spark, data_dir)
+        section_sales_performance(spark, data_dir, rules),
+        section_sales_value(spark, data_dir, rules),
     )

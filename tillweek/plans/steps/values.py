@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.config import DEFAULT_RULES
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.amounts import parse_number
 from tillweek.functions.fiscal import parse_year, week_number, week_year, weeks_before
 from tillweek.functions.text import account_number, joined_text
@@ -63,10 +63,12 @@ def split_week_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pos").select("fisc_yr_wk", *parts)
 
 
-def parsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_amounts(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every counted posting's amounts as text and as numbers. Fails on an unreadable one."""
-    counted = read_table(spark, data_dir, "ledger").where(is_reported_unit() & is_counted_measure())
-    return counted.select(
+    ledger = read_table(spark, data_dir, "ledger")
+    return ledger.where(is_reported_unit(rules) & is_counted_measure()).select(
         "actl_meas_val",
         parse_number("actl_meas_val").alias("actl_val"),
         "actl_yr_ago_meas_val",
@@ -86,9 +88,11 @@ def year_ago_report_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pos").select("fisc_yr_wk", next_year.alias("report_yr"))
 
 
-def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_bounds(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """For every sale date, the bounds that the two windows would have if it were the cut-off."""
-    current, year_ago = DEFAULT_RULES.current_window, DEFAULT_RULES.year_ago_window
+    current, year_ago = rules.current_window, rules.year_ago_window
     days = read_table(spark, data_dir, "pos").select("fisc_dt").distinct()
     return days.select(
         "fisc_dt",
@@ -98,27 +102,37 @@ def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def totals_in_pounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_in_pounds(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """To-date ledger totals with their weights in pounds."""
-    return with_pounds(ledger_timeframes(spark, data_dir))
+    return with_pounds(ledger_timeframes(spark, data_dir, rules))
 
 
-def paired_week_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_week_labels(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The labels of every year-over-year row, from its current side or else its year-ago side."""
-    return pos_year_over_year(spark, data_dir).drop(*PAIRED_MEASURES, "avail")
+    return pos_year_over_year(spark, data_dir, rules).drop(*PAIRED_MEASURES, "avail")
 
 
-def weeks_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_defaults(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Enriched weekly sales with 0 for missing measures and 'NA' for missing product labels."""
-    return label_unknown_products(zero_missing_sales(pos_enriched(spark, data_dir)))
+    return label_unknown_products(zero_missing_sales(pos_enriched(spark, data_dir, rules)))
 
 
-def sales_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_row_hashes(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The hash of every row of the point-of-sale section, beside the columns that go into it."""
-    return with_hash_key(section_sales_value(spark, data_dir).select(*HASHED_COLUMNS))
+    return with_hash_key(section_sales_value(spark, data_dir, rules).select(*HASHED_COLUMNS))
 
 
-def stamped_ledger_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamped_ledger_section(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The ledger section stamped with the last load time of the sales, so that reruns agree."""
     last_load = read_table(spark, data_dir, "pos").agg(F.max("load_ts")).scalar()
-    return with_audit_columns(section_sales_performance(spark, data_dir), last_load)
+    return with_audit_columns(section_sales_performance(spark, data_dir, rules), last_load)

@@ -35,6 +35,8 @@ def account_names(accounts: DataFrame, rules: ReportingRules = DEFAULT_RULES) ->
     return accounts.where(is_eligible(rules)).select("plan_to_nbr", "plan_to_nm").distinct()
 
 
-def eligible_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_accounts(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Store master rows with an outside identifier and an allowed channel, repeats included."""
-    return read_table(spark, data_dir, "accounts").where(is_eligible())
+    return read_table(spark, data_dir, "accounts").where(is_eligible(rules))

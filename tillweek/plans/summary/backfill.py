@@ -46,8 +46,12 @@ def backfill_snapshots(
 
 
 def sales_value_backfill(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The point-of-sale section as of past quarter ends, each kept as a snapshot."""
     tables = read_tables(spark, data_dir, "pos", "accounts", "products", "calendar")
-    return backfill_snapshots(*tables, QUARTER_ENDS, target or scratch_folder(spark, "snapshots"))
+    target = target or scratch_folder(spark, "snapshots")
+    return backfill_snapshots(*tables, QUARTER_ENDS, target, rules)

@@ -60,6 +60,8 @@ def summarise_feeds(pos: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> Da
     )
 
 
-def feed_cutoff_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_cutoff_status(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """How far each feed has reported, the common cut-off, and the rows that it holds back."""
-    return summarise_feeds(read_table(spark, data_dir, "pos"))
+    return summarise_feeds(read_table(spark, data_dir, "pos"), rules)

@@ -99,7 +99,9 @@ def enrich_sales(
     return attach_week_end(attach_products(credited, products, rules), calendar)
 
 
-def pos_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_enriched(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Year-over-year weekly sales with store, account, product and calendar attributes."""
     masters = read_tables(spark, data_dir, "accounts", "products", "calendar")
-    return enrich_sales(pos_year_over_year(spark, data_dir), *masters)
+    return enrich_sales(pos_year_over_year(spark, data_dir, rules), *masters, rules)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.plans.summary.refresh import unpublished_summary
 from tillweek.sources.delimited import PublishedCsv
 from tillweek.sources.schemas import AUDIT_COLUMNS
@@ -18,7 +19,12 @@ def export_summary(summary: DataFrame, target: str) -> DataFrame:
     return export.read()
 
 
-def summary_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def summary_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
+) -> DataFrame:
     """The summary as comma-separated files that keep every row and value."""
     target = target or scratch_folder(spark, "export")
-    return export_summary(unpublished_summary(spark, data_dir), target)
+    return export_summary(unpublished_summary(spark, data_dir, rules), target)

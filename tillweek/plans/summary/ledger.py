@@ -199,19 +199,25 @@ def closing_date(calendar: DataFrame, close: LedgerClose) -> DataFrame:
     return weeks.agg(F.max("fisc_wk_end_dt").alias("closing_dt"))
 
 
-def ledger_commercial_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_commercial_category(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Commercial category and row count of each ledger category and unit, to show rule gaps."""
     pairs = read_table(spark, data_dir, "ledger").groupBy("catg_nm", "dp_bu_cd")
     counted = pairs.agg(F.count("*").alias("row_count"))
-    return classify(counted).select("catg_nm", "dp_bu_cd", "comrcl_catg_cd", "row_count")
+    return classify(counted, rules).select("catg_nm", "dp_bu_cd", "comrcl_catg_cd", "row_count")
 
 
-def ledger_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_wide(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The long-form ledger as ten measure columns per account and period, classified and named."""
-    return widen_ledger(*read_tables(spark, data_dir, "ledger", "accounts"))
+    return widen_ledger(*read_tables(spark, data_dir, "ledger", "accounts"), rules)
 
 
-def ledger_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_timeframes(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Quarter- and year-to-date ledger totals per account and category, with year-ago values."""
     ledger, accounts = read_tables(spark, data_dir, "ledger", "accounts")
-    return sum_to_date(ledger, accounts, find_ledger_close(ledger))
+    return sum_to_date(ledger, accounts, find_ledger_close(ledger, rules), rules)

@@ -149,12 +149,19 @@ def refresh_summary(
     return publish(build_summary(inputs, cutoff, rules), target)
 
 
-def unpublished_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpublished_summary(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The summary of a data folder without its audit columns, for reports that build on it."""
-    return build_summary(SummaryInputs.read(spark, data_dir)).drop(*AUDIT_COLUMNS)
+    return build_summary(SummaryInputs.read(spark, data_dir), rules=rules).drop(*AUDIT_COLUMNS)
 
 
-def weekly_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def weekly_summary(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
+) -> DataFrame:
     """Rebuild the weekly sales summary from ledger, point-of-sale and master data."""
     target = target or scratch_folder(spark, "summary")
-    return refresh_summary(SummaryInputs.read(spark, data_dir), target)
+    return refresh_summary(SummaryInputs.read(spark, data_dir), target, rules)

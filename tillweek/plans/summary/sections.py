@@ -121,13 +121,18 @@ def _summary_columns(rows: DataFrame) -> DataFrame:
     return rows.select([name for name in SUMMARY_SCHEMA.names if name in present])
 
 
-def section_sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_sales_performance(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The summary's ledger section: quarter- and year-to-date measures of active accounts."""
     ledger, accounts, calendar = read_tables(spark, data_dir, "ledger", "accounts", "calendar")
-    return build_performance_section(ledger, accounts, calendar, find_ledger_close(ledger))
+    close = find_ledger_close(ledger, rules)
+    return build_performance_section(ledger, accounts, calendar, close, rules)
 
 
-def section_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_sales_value(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """The summary's point-of-sale section: weekly sales of active stores and a year earlier."""
     pos, *masters = read_tables(spark, data_dir, "pos", "accounts", "products", "calendar")
-    return build_value_section(pos, *masters, find_cutoff(pos))
+    return build_value_section(pos, *masters, find_cutoff(pos, rules), rules)

@@ -158,13 +158,17 @@ def stack_windows(
     )
 
 
-def pos_weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_weekly_windows(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Sales rolled up to fiscal weeks inside the current and the year-ago window."""
     pos = read_table(spark, data_dir, "pos")
-    return stack_windows(pos, find_cutoff(pos))
+    return stack_windows(pos, find_cutoff(pos, rules), rules)
 
 
-def pos_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_year_over_year(
+    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
     """Weekly store and product sales beside the same fiscal week of the year before."""
     pos = read_table(spark, data_dir, "pos")
-    return compare_years(pos, find_cutoff(pos))
+    return compare_years(pos, find_cutoff(pos, rules), rules)

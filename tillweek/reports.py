@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ from tillweek.plans import (
     summary,
 )
 
-# Takes a session and a data folder. Those that store something also take a ``target``.
+# Takes a session and a data folder. Those that store something also take a ``target``, and those
+# that depend on the summary's business rules take ``rules``.
 Report = Callable[..., DataFrame]
 
 SUBJECTS = (
@@ -44,3 +46,8 @@ SUBJECTS = (
 REPORTS: dict[str, Report] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
+
+
+def accepts(report: Report, parameter: str) -> bool:
+    """Whether a report has this optional parameter."""
+    return parameter in inspect.signature(report).parameters

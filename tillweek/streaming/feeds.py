@@ -73,11 +73,14 @@ class DeliveryMonitor(SnapshotTable):
 
 
 def stream_cutoff_release(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Bring the daily totals up to date, releasing the days all required feeds have reached."""
     pos = stream_table(spark, data_dir, "pos")
-    days = ReleasedDays(pos, target or scratch_folder(spark, "released"))
+    days = ReleasedDays(pos, target or scratch_folder(spark, "released"), rules)
     return days.catch_up().drop("cutoff_dt")
 
 
