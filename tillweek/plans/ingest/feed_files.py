@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillweek.functions.columns import any_of, first_label, not_null
 from tillweek.functions.text import trim_to_null
 from tillweek.plans.ingest.quarantine import ACCEPTED, QUARANTINE
+from tillweek.sources.inputs import batched_reader
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.schemas import INPUT_SCHEMAS, SALE_COLUMNS
 
@@ -83,7 +84,7 @@ def load_feed_files(spark: SparkSession, landing: str, target: str) -> LoadedFee
         finally:
             split.unpersist()
 
-    files = spark.readStream.option("recursiveFileLookup", True).text(landing)
+    files = batched_reader(spark).option("recursiveFileLookup", True).text(landing)
     lines = files.select(F.col("value").alias("line"), "_metadata.file_path")
     query = lines.writeStream.foreachBatch(store).trigger(availableNow=True)
     query.start(checkpointLocation=f"{target}/checkpoint").awaitTermination()

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tillweek.plans.summary.enrichment import is_credited_by_store
 from tillweek.plans.summary.refresh import SummaryInputs, assemble_summary, ledger_section
 from tillweek.plans.summary.sections import label_paired_weeks, reported_stores
 from tillweek.plans.summary.year_over_year import compare_years
+from tillweek.session import run_together
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.schemas import SALE_LABELS, SALE_MEASURES
 from tillweek.sources.scratch import stage
@@ -52,11 +54,12 @@ class IncrementalSummary:
 
     def update(self, load_name: str, inputs: SummaryInputs) -> DataFrame:
         """Take in ``inputs.pos`` as the load ``load_name``, publish, and return the target."""
-        self.absorb(load_name, inputs.pos)
-        cutoff, rules = common_cutoff(self.feed_dates()), self._rules
-        weeks, stores = self._refresh_weeks(cutoff), reported_stores(inputs.accounts, rules)
-        section = label_paired_weeks(weeks, stores, inputs.products, inputs.calendar, cutoff, rules)
-        return publish(assemble_summary(ledger_section(inputs, rules), section), self._target)
+        sections = run_together(
+            inputs.pos.sparkSession,
+            partial(ledger_section, inputs, self._rules),
+            partial(self._sales_section, load_name, inputs),
+        )
+        return publish(assemble_summary(*sections), self._target)
 
     def absorb(self, load_name: str, load: DataFrame) -> None:
         """Save the daily totals of a load, unless a load of that name was saved before."""
@@ -88,6 +91,12 @@ class IncrementalSummary:
         saved = self._days.latest().notes.get("feed_dates", {})
         return {feed: date.fromisoformat(day) for feed, day in saved.items()}
 
+    def _sales_section(self, load_name: str, inputs: SummaryInputs) -> DataFrame:
+        self.absorb(load_name, inputs.pos)
+        cutoff, rules = common_cutoff(self.feed_dates()), self._rules
+        weeks, stores = self._refresh_weeks(cutoff), reported_stores(inputs.accounts, rules)
+        return label_paired_weeks(weeks, stores, inputs.products, inputs.calendar, cutoff, rules)
+
     def _scope(self) -> dict[str, list]:
         """The rules that the saved tables depend on."""
         names = ("required_feeds", "routed_retailers", "current_window", "year_ago_window")

@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillweek.operators.layout import conform
 from tillweek.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS
 
+# A backlog is worked off in batches of about this size per core, so a failure loses little work.
+BATCH_BYTES_PER_CORE = 512 * 1024**2
+
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 
 
@@ -42,3 +46,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several inputs of a data folder, in the order of ``names``."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def batched_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files whose batches are bounded, by default in step with the cluster."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)

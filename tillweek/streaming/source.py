@@ -4,24 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillweek.sources.inputs import input_path
+from tillweek.sources.inputs import batched_reader, input_path
 from tillweek.sources.schemas import INPUT_SCHEMAS
 from tillweek.sources.storage import StoragePath
 
-# A backlog is worked off in batches of about this size per core, so a failure loses little work.
-BATCH_BYTES_PER_CORE = 512 * 1024**2
-
 
 def read_stream(
     spark: SparkSession, name: str, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the input ``name`` from a folder that files arrive in, or from a single file."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    reader = batched_reader(spark, files_per_batch).schema(INPUT_SCHEMAS[name])
     if StoragePath(spark, path).is_file():
         # A file stream takes folders and patterns only; braces make the name a pattern.
         folder, slash, file_name = path.rpartition("/")
