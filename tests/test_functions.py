@@ -148,7 +148,8 @@ def test_prorating_matches_exact_arithmetic(evaluate):
     limits = [(-500, 500), (-8, 8), (1, 9)]
     cases = [[Decimal(chance.randint(*limit)) / 100 for limit in limits] for _ in range(500)]
     just_under_half_a_cent = [Decimal("0.01"), Decimal("4999999999.99"), Decimal("10000000000.00")]
-    cases.append(just_under_half_a_cent)
+    beyond_64_bits = [Decimal("9999999999999999.99"), Decimal("1000.00"), Decimal("0.07")]
+    cases += [just_under_half_a_cent, beyond_64_bits]
     spend, part, whole = zip(*cases)
     shares = evaluate(amounts.prorate("a", "p", "w"), a=spend, p=part, w=whole)
     assert shares == [in_cents(a * p, w) for a, p, w in cases]

@@ -81,20 +81,24 @@ def test_identical_rows_that_no_salt_can_part_are_split_at_run_time(spark, large
         assert "skew=true" in physical_plan(joined)
 
 
-def test_running_totals_equal_a_window_when_groups_span_slices(spark, large_plans):
+@pytest.mark.parametrize("tie_breakers", [["id"], []])
+@pytest.mark.parametrize("max_group_rows, is_sliced", [(100, True), (5000, False)])
+def test_running_totals_equal_a_window(spark, large_plans, tie_breakers, max_group_rows, is_sliced):
     rows = skewed(spark, 5000).withColumn("amount", F.hash("id") % 20)
     rows = rows.withColumn("key", F.when(F.col("key") < 600, F.col("key")))
-    order = [F.desc("amount"), "id"]
+    order = [F.desc("amount"), *tie_breakers]
     ordered, whole = Window.partitionBy("key").orderBy(*order), Window.partitionBy("key")
     expected = rows.withColumns(
         {
-            "position": F.count("*").over(ordered),
+            "position": F.rank().over(ordered).cast("long"),
             "group_rows": F.count("*").over(whole),
             "running_amount": F.sum("amount").over(ordered),
             "group_amount": F.sum("amount").over(whole),
         }
     )
-    assert_same_rows(running_totals(rows, ["key"], order, ["amount"]), expected)
+    totals = running_totals(rows, ["key"], order, ["amount"], max_group_rows)
+    assert_same_rows(totals, expected)
+    assert ("_slice" in physical_plan(totals)) == is_sliced
 
 
 def test_a_row_is_copied_once_per_condition_that_it_meets(spark):

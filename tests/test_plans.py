@@ -2,8 +2,13 @@
 
 import re
 
-from tests.support import physical_plan
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_matches_sql, physical_plan
+from tillweek.definitions import sql_definition
 from tillweek.plans import ingest, sales, summary
+from tillweek.reports import REPORTS
 
 
 def scans(plan, table):
@@ -59,3 +64,20 @@ def test_ordinary_deliveries_take_one_shuffle_and_one_sort(spark, data_root):
 def test_movers_are_limited_before_they_are_brought_together(spark, data_root):
     plan = physical_plan(sales.top_movers(spark, data_root / "sf0.01"))
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "account_concentration",
+        "category_share",
+        "retailer_price_gaps",
+        "store_panel_sample",
+        "trade_spend_allocation",
+    ],
+)
+def test_rankings_hold_when_groups_are_sliced(spark, awkward_dir, large_plans, monkeypatch, name):
+    monkeypatch.setattr("tillweek.operators.running.find_hot_keys", lambda *_: F.lit(True))
+    report = REPORTS[name](spark, awkward_dir)
+    assert "_slice" in physical_plan(report)
+    assert_matches_sql(report, sql_definition(name), awkward_dir)

@@ -100,10 +100,6 @@ def pounds(kilograms: ColumnOrName) -> Column:
     return as_column(kilograms) * F.lit(Decimal(POUNDS_PER_KILOGRAM))
 
 
-def _whole_quotient(numerator: Column, divisor: Column) -> Column:
-    return F.call_function("div", numerator, divisor)
-
-
 def from_cents(cents: ColumnOrName) -> Column:
     """A whole number of cents as an amount."""
     return (as_column(cents) * F.lit(Decimal("0.01"))).cast(AMOUNT)
@@ -116,15 +112,17 @@ def unit_price_cents(value: ColumnOrName, quantity: ColumnOrName) -> Column:
     """
     cents, quantity = (as_column(value) * 100).cast("long"), as_column(quantity)
     rest = cents % quantity
-    return _whole_quotient(cents, quantity) + (rest >= quantity - rest).cast("long")
+    return F.call_function("div", cents, quantity) + (rest >= quantity - rest).cast("long")
 
 
 def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``amount * part / whole`` in cents, halves away from zero. ``whole`` must be positive.
 
-    A division of wide decimals keeps six places and would so be rounded twice; this is exact.
+    A division of wide decimals keeps six places and would so be rounded twice, and Spark's integer
+    division wraps around at 64 bits. Taking the remainder off first is exact.
     """
     amount, part, whole = as_column(amount), as_column(part), as_column(whole)
-    cents = _whole_quotient(F.abs(amount * part) * 200 + whole, whole * 2)
+    numerator, divisor = F.abs(amount * part) * 200 + whole, whole * 2
+    cents = (numerator - numerator % divisor) / divisor
     signed = F.when((amount < 0) != (part < 0), -cents).otherwise(cents)
     return (signed * F.lit(Decimal("0.01"))).cast(TOTAL)

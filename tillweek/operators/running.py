@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillweek.functions.columns import ColumnOrName, or_else
+from tillweek.operators.hot_keys import MAX_ROWS_PER_KEY, find_hot_keys
 from tillweek.sources.scratch import stage
 
 _GROUP = "_group"
@@ -16,33 +17,56 @@ _ONE = "_one"
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], values: Sequence[str] = ()
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Sequence[str] = (),
+    max_group_rows: int = MAX_ROWS_PER_KEY,
 ) -> DataFrame:
-    """Number the rows of each group in ``order``, and add up ``values`` along it.
+    """Rank the rows of each group in ``order``, and add up ``values`` along it.
 
-    Adds ``position`` (from 1) and ``group_rows``, and for each value ``running_<value>`` and
-    ``group_<value>``. ``order`` must tell the rows of a group apart, and values must not be null.
+    Adds ``position`` (from 1, shared by ties) and ``group_rows``, and for each value
+    ``running_<value>`` (ties included) and ``group_<value>``. Values must not be null.
 
-    A window would sort each group in a single task. Here the rows are cut into sorted slices of
-    about equal size, and each slice continues from the totals of the slices before it. The slices
-    are staged, so every later step sees the same cuts even if an executor is lost.
+    A window sorts each group in a single task, so it is used only after a check that none is too
+    large. Otherwise the rows are cut into sorted slices, each continuing from those before it.
     """
+    staged = stage(rows)
+    if find_hot_keys(staged, group, max_group_rows) is None:
+        return _in_windows(staged, group, order, values)
+    return _in_slices(staged, group, order, values)
+
+
+def _in_windows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], values: Sequence[str]
+) -> DataFrame:
+    so_far = Window.partitionBy(*group).orderBy(*order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {"position": F.rank().over(so_far).cast("long"), "group_rows": F.count("*").over(whole)}
+    for value in values:
+        added[f"running_{value}"] = F.sum(value).over(so_far)
+        added[f"group_{value}"] = F.sum(value).over(whole)
+    return rows.withColumns(added)
+
+
+def _in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], values: Sequence[str]
+) -> DataFrame:
+    """The slices are staged, so every later step sees the same cuts even if an executor is lost."""
     sliced = stage(
         rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
     ).withColumns({_GROUP: F.struct(*group), _ONE: F.lit(1)})
     outputs = {_ONE: ("position", "group_rows")}
     outputs |= {value: (f"running_{value}", f"group_{value}") for value in values}
+    continued = []
+    for value, (running, overall) in outputs.items():
+        continued.append((or_else(f"_before_{value}", 0) + F.col(running)).alias(running))
+        continued.append(F.coalesce(f"_all_{value}", overall).alias(overall))
 
     # Only a slice's first and last group can go on elsewhere: at most two rows per slice.
     carried = F.broadcast(_totals_across_slices(sliced, list(outputs)))
-    ordered = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = []
-    for value, (running, overall) in outputs.items():
-        added.append((or_else(f"_before_{value}", 0) + F.sum(value).over(so_far)).alias(running))
-        added.append(F.coalesce(f"_all_{value}", F.sum(value).over(whole)).alias(overall))
-    return sliced.join(carried, [_GROUP, _SLICE], "left").select(*rows.columns, *added)
+    within_slices = _in_windows(sliced, [_GROUP, _SLICE], order, values)
+    return within_slices.join(carried, [_GROUP, _SLICE], "left").select(*rows.columns, *continued)
 
 
 def _totals_across_slices(sliced: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -62,40 +62,45 @@ def estimate_price_levels(pos: DataFrame, calendar: DataFrame, iterations: int =
     their levels, and sets a retailer's level to what it charged over what its quantities cost at
     those prices. Scaling all levels scales the next ones alike, so they are normalised once, last.
 
-    Sales stay partitioned by item throughout; an iteration shuffles and stages only sums per
-    retailer.
+    Sales stay partitioned by retailer, none of which has more items than catalogue and calendar
+    allow. An iteration shuffles and stages only sums per item, however many retailers there are.
     """
     sales = sum_priced_sales(pos, calendar, ["retlr_nm", "gtin"], per="fisc_yr_pd")
     offers = (
         sales.withColumn("value", F.col("sale_val").cast("double"))
-        .repartition(*_ITEM)
-        .sortWithinPartitions(*_ITEM)
+        .repartition("retlr_nm")
+        .sortWithinPartitions("retlr_nm")
         .persist()
     )
     try:
+        levelled = offers.withColumn("level", F.lit(1.0))
+        for _ in range(iterations):
+            levelled = _with_levels(offers, stage(_price_items(levelled)))
         retailers = stage(
-            offers.groupBy("retlr_nm").agg(
-                amount_total("sale_val").alias("sale_val"), F.count("*").alias("item_count")
+            levelled.groupBy("retlr_nm").agg(
+                amount_total("sale_val").alias("sale_val"),
+                F.count("*").alias("item_count"),
+                F.max("level").alias("level"),
             )
         )
-        levels = retailers.select("retlr_nm", F.lit(1.0).alias("level"))
-        for _ in range(iterations):
-            levels = stage(_next_levels(lookup(offers, levels, "retlr_nm", "inner")))
     finally:
         offers.unpersist()
-    result = retailers.join(levels, "retlr_nm")
-    mean = result.agg(ratio(F.sum(F.col("level") * F.col("sale_val")), F.sum("sale_val"))).scalar()
-    return result.withColumn("price_level", F.col("level") / mean).drop("level")
+    mean = retailers.agg(ratio(F.sum(F.col("level") * F.col("sale_val")), F.sum("sale_val")))
+    return retailers.withColumn("price_level", F.col("level") / mean.scalar()).drop("level")
 
 
-def _next_levels(offers: DataFrame) -> DataFrame:
-    item = Window.partitionBy(*_ITEM)
-    common_price = F.sum(F.col("value") / F.col("level")).over(item) / F.sum("sale_qty").over(item)
-    return (
-        offers.withColumn("common_value", F.col("sale_qty") * common_price)
-        .groupBy("retlr_nm")
-        .agg((F.sum("value") / F.sum("common_value")).alias("level"))
-    )
+def _price_items(levelled: DataFrame) -> DataFrame:
+    """Each item's price over all retailers, net of their levels."""
+    price = F.sum(F.col("value") / F.col("level")) / F.sum("sale_qty")
+    return levelled.groupBy(*_ITEM).agg(price.alias("common_price"))
+
+
+def _with_levels(offers: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``level``: what the retailer charged over what its quantities cost at these prices."""
+    retailer = Window.partitionBy("retlr_nm")
+    common_value = F.sum(F.col("sale_qty") * F.col("common_price")).over(retailer)
+    level = F.sum("value").over(retailer) / common_value
+    return lookup(offers, prices, _ITEM, "inner").withColumn("level", level)
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.functions.amounts import amount_sum, from_cents, measure_sums, ratio, unit_price_cents
 from tillweek.functions.columns import positive
+from tillweek.operators.running import running_totals
 from tillweek.operators.year_ago import with_year_ago
 from tillweek.plans.selections import priced_sales, sum_priced_sales
 from tillweek.sources.inputs import read_tables
@@ -35,33 +36,24 @@ def average_weekly_prices(pos: DataFrame, calendar: DataFrame) -> DataFrame:
 def compare_with_market(pos: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each retailer's price for a barcode and period against that of all others together.
 
-    The rest of the market is the total minus the retailer, so retailers are never paired, and a
-    window holds one row per retailer. Rank 1 is the cheapest.
+    The rest of the market is the total minus the retailer, so retailers are never paired. Rank 1
+    is the cheapest.
     """
-    offers = sum_priced_sales(pos, calendar, ["retlr_nm", "gtin"], per="fisc_yr_pd")
-    by_price = Window.partitionBy("gtin", "fisc_yr_pd").orderBy("cents")
-    market = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rest_cents = unit_price_cents("rest_val", "rest_qty")
+    sales = sum_priced_sales(pos, calendar, ["retlr_nm", "gtin"], per="fisc_yr_pd")
+    offers = sales.withColumn("cents", unit_price_cents("sale_val", "sale_qty"))
+    item, measures = ["gtin", "fisc_yr_pd"], ["sale_val", "sale_qty"]
+    rest_cents = unit_price_cents(*(F.col(f"group_{name}") - F.col(name) for name in measures))
     return (
-        offers.withColumn("cents", unit_price_cents("sale_val", "sale_qty"))
-        .withColumns(
-            {
-                "retailer_count": F.count("*").over(market),
-                "rest_val": F.sum("sale_val").over(market) - F.col("sale_val"),
-                "rest_qty": F.sum("sale_qty").over(market) - F.col("sale_qty"),
-                "price_rank": F.rank().over(by_price).cast("long"),
-            }
-        )
-        .where(F.col("retailer_count") > 1)
+        running_totals(offers, item, ["cents"], measures)
+        .where(F.col("group_rows") > 1)
         .select(
-            "gtin",
-            "fisc_yr_pd",
+            *item,
             "retlr_nm",
-            "retailer_count",
+            F.col("group_rows").alias("retailer_count"),
             from_cents("cents").alias("unit_price"),
             from_cents(rest_cents).alias("rest_price"),
             from_cents(F.col("cents") - rest_cents).alias("price_gap"),
-            "price_rank",
+            F.col("position").alias("price_rank"),
         )
     )
 

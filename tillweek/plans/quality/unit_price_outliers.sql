@@ -1,8 +1,8 @@
 WITH priced AS (
     SELECT
         src_nm, fisc_dt, retlr_nm, sold_to_nbr, gtin, sale_val, sale_qty,
-        (((sale_val * 200)::HUGEINT + sale_qty) // (2 * sale_qty) * 0.01)::DECIMAL(18, 2)
-            AS unit_price
+        (((sale_val::DECIMAL(28, 2) * 200)::HUGEINT + sale_qty) // (2 * sale_qty) * 0.01)
+            ::DECIMAL(18, 2) AS unit_price
     FROM pos
     WHERE gtin IS NOT NULL AND sale_val > 0 AND sale_qty > 0
 ),

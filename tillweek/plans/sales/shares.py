@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillweek.functions.amounts import TOTAL, amount_sum, amount_total, ratio
-from tillweek.functions.columns import not_null
+from tillweek.functions.amounts import TOTAL, amount_total, ratio
+from tillweek.operators.running import running_totals
 from tillweek.operators.year_ago import in_both_years
 from tillweek.plans.dimensions import with_category
 from tillweek.plans.selections import calendar_sales
@@ -17,35 +17,35 @@ def compute_category_shares(pos: DataFrame, products: DataFrame, calendar: DataF
     """Each retailer's share and rank in a category and period, and its share a year earlier.
 
     Retailers that have left the category still count in the year-ago total. They have no current
-    value, rank last and are dropped at the end. A window holds one row per retailer.
+    rows, rank last and are dropped at the end.
     """
-    keys = ["category", "fisc_yr_pd", "retlr_nm"]
+    market = ["category", "fisc_yr_pd"]
     sales = calendar_sales(pos, calendar, known=["retlr_nm"])
     totals = (
         with_category(sales.select("gtin", "fisc_yr_pd", "retlr_nm", "sale_val"), products)
-        .groupBy(*keys)
+        .groupBy(*market, "retlr_nm")
         .agg(amount_total("sale_val").alias("sale_val"))
     )
     both_years = (
         in_both_years(totals, "fisc_yr_pd", ["sale_val"])
-        .repartition("category", "fisc_yr_pd")
-        .groupBy(*keys)
+        .groupBy(*market, "retlr_nm")
         .agg(
-            amount_sum("sale_val").alias("sale_val"),
+            F.bool_or("is_current").alias("is_current"),
+            amount_total("sale_val").alias("sale_val"),
             amount_total("yr_ago_sale_val").alias("yr_ago_val"),
         )
     )
-    ranked = Window.partitionBy("category", "fisc_yr_pd").orderBy(F.desc_nulls_last("sale_val"))
-    market = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    category_val = F.sum("sale_val").over(market)
-    return both_years.select(
-        *keys,
+    largest_first = [F.desc("is_current"), F.desc("sale_val")]
+    ranked = running_totals(both_years, market, largest_first, ["sale_val", "yr_ago_val"])
+    return ranked.where("is_current").select(
+        *market,
+        "retlr_nm",
         "sale_val",
-        category_val.cast(TOTAL).alias("category_val"),
-        ratio("sale_val", category_val).alias("sales_share"),
-        ratio("yr_ago_val", F.sum("yr_ago_val").over(market)).alias("yr_ago_sales_share"),
-        F.rank().over(ranked).cast("long").alias("share_rank"),
-    ).where(not_null("sale_val"))
+        F.col("group_sale_val").cast(TOTAL).alias("category_val"),
+        ratio("sale_val", "group_sale_val").alias("sales_share"),
+        ratio("yr_ago_val", "group_yr_ago_val").alias("yr_ago_sales_share"),
+        F.col("position").alias("share_rank"),
+    )
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
