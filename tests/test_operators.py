@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, settings, values
 from tillweek.operators.graph import connected_components, follow_chains
 from tillweek.operators.hot_keys import find_hot_keys
-from tillweek.operators.joins import fits_broadcast, lookup
+from tillweek.operators.joins import fits_broadcast, lookup, measured
 from tillweek.operators.layout import tag_copies
 from tillweek.operators.quantiles import histogram, percentile_of
 from tillweek.operators.running import running_totals
@@ -57,9 +57,22 @@ def test_a_few_rows_of_a_large_table_are_broadcast_once_measured(spark):
 def test_the_salt_ignores_values_that_a_retry_may_compute_differently(spark, large_plans):
     facts = skewed(spark, 100).withColumns({"inexact": F.sqrt("id"), "gathered": F.array("id")})
     plan = physical_plan(lookup(facts, spark.range(9).toDF("key"), "key"))
-    (salt,) = re.findall(r"pmod\(xxhash64\(.*? AS _salt", plan)
-    assert "id#" in salt
-    assert not re.search("SQRT|inexact|array|gathered", salt)
+    assert re.search(r", \(SPARK_PARTITION_ID\(\) % \d+\) AS _salt", plan)
+
+
+def test_the_salt_parts_identical_rows(spark, large_plans):
+    copies = spark.range(1_000_000, numPartitions=32).select((F.col("id") * 0).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(copies, skewed(spark, 9), "key", "left_semi")
+        rows_per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 1_000_000
+    assert max(rows_per_task) < 300_000
+
+
+def test_a_stored_dimension_is_not_staged_again(spark, large_plans):
+    stored = measured(skewed(spark, 9))
+    assert stored.inputFiles()
+    assert measured(stored) is stored
 
 
 def test_a_lookup_refuses_joins_that_would_repeat_the_dimension(spark):
@@ -67,7 +80,7 @@ def test_a_lookup_refuses_joins_that_would_repeat_the_dimension(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
-def test_identical_rows_that_no_salt_can_part_are_split_at_run_time(spark, large_plans):
+def test_a_bucket_that_is_still_too_large_is_split_at_run_time(spark, large_plans):
     copies = skewed(spark, 60_000).select("key", F.sha2(F.col("key").cast("string"), 512))
     dimension = skewed(spark, 1000).groupBy("key").count()
     small_limits = {

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
 from tillweek.sources.scratch import stage
 
-# A salted dimension is copied until it is a quarter the size of the facts, within these limits.
+# A salted dimension is copied until it is a tenth the size of the facts, within these limits.
 MIN_SALT_BUCKETS = 2
 MAX_SALT_BUCKETS = 32
 
@@ -29,48 +28,44 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows, staged if they seem too large to broadcast but that is only an estimate.
+
+    Spark's estimate of a derived table ignores filters and grouping, and multiplies at joins.
+    """
+    is_stored_table = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    return rows if is_stored_table or fits_broadcast(rows) else stage(rows)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """``facts.join(dimension, on, how)``, planned for a skewed key.
 
-    A dimension that passes the size check is broadcast, and the facts are not shuffled. Spark's
-    estimate ignores filters and grouping, so one that fails is staged and checked by its real size.
+    A dimension whose ``measured`` size passes the check is broadcast, and no fact is shuffled.
 
-    If it is still too large, it is copied to several buckets, over which the facts of each key are
-    spread by a hash of their columns; so select only the needed ones first. The salt also gives
+    A larger one is copied to several buckets, and each partition of the facts goes to one of them.
+    That parts even identical rows, and a repeated task chooses the same bucket. The salt also gives
     both sides a shuffle of their own, which lets adaptive execution split a bucket further.
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"how must be one of {_ONE_SIDED_JOINS}, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(dimension):
-        dimension = stage(dimension)
+    keys, dimension = [on] if isinstance(on, str) else list(on), measured(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     buckets = _salt_buckets(facts, dimension)
-    spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(*_repeatable_columns(facts)), buckets))
-    salts = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1))
-    copies = dimension.withColumn(_SALT, F.explode(salts))
+    spread = facts.withColumn(_SALT, F.spark_partition_id() % buckets)
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def _salt_buckets(facts: DataFrame, dimension: DataFrame) -> int:
     if facts.isStreaming:
         return MAX_SALT_BUCKETS
-    affordable = estimated_bytes(facts) // 4 // max(estimated_bytes(dimension), 1)
+    affordable = estimated_bytes(facts) // 10 // max(estimated_bytes(dimension), 1)
     return max(MIN_SALT_BUCKETS, min(affordable, MAX_SALT_BUCKETS))
 
 
-def _repeatable_columns(rows: DataFrame) -> list[str]:
-    """Columns that a recomputed task gives bit for bit, and that may so decide where a row goes.
-
-    Sums of doubles and collected arrays depend on the order in which their input arrived.
-    """
-    atomic = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
-    return [field.name for field in atomic if field.dataType not in (DoubleType(), FloatType())]
-
-
 def flag_listed(facts: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``master`` has the row's key. Repeated master rows add no rows."""
     listed = master.select(key).distinct().withColumn(flag, F.lit(True))

@@ -91,8 +91,8 @@ def label_paired_weeks(
 
     Retailer, barcode and type are left out without adding rows up, so identical rows are right.
     """
-    measured = zero_missing_sales(weeks.drop("retlr_nm", "gtin_type_cd", "avail"))
-    dated = attach_week_end(measured, calendar).drop("fisc_yr", "fisc_wk")
+    zeroed = zero_missing_sales(weeks.drop("retlr_nm", "gtin_type_cd", "avail"))
+    dated = attach_week_end(zeroed, calendar).drop("fisc_yr", "fisc_wk")
     labelled = attach_products(attach_stores(dated, stores), products, rules)
     return _summary_columns(tag_as_sales_value(labelled, cutoff))
 

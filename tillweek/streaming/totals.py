@@ -1,4 +1,8 @@
-"""Sales totals that stay current as point-of-sale rows arrive."""
+"""Sales totals that stay current as point-of-sale rows arrive.
+
+Totals per retailer are a streaming aggregation. Those per account or store would be a large state
+that never expires; as the sums of batches add up, the stored batches take its place.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillweek.functions.amounts import amount_total, measure_sums, total
 from tillweek.functions.columns import first_label, not_null
+from tillweek.operators.joins import fits_broadcast, lookup, measured
 from tillweek.operators.year_ago import in_both_years, split_by_year
-from tillweek.plans.dimensions import join_calendar, with_account, with_category, with_stated_week
+from tillweek.plans.dimensions import join_calendar, store_accounts, with_category, with_stated_week
 from tillweek.plans.summary.year_over_year import BOTH_YEARS, CURRENT, YEAR_AGO
 from tillweek.sources.inputs import read_table, read_tables
 from tillweek.sources.schemas import SALE_MEASURES
@@ -28,31 +33,47 @@ def track_weekly_totals(pos: DataFrame, folder: str) -> TotalsTable:
     return TotalsTable(totals, key, folder)
 
 
-def track_account_sales(
-    pos: DataFrame, accounts: DataFrame, products: DataFrame, calendar: DataFrame, folder: str
-) -> TotalsTable:
-    """Totals per account, category and week. Every row counts once, known to the masters or not."""
-    key = ["plan_to_nbr", "category", "fisc_wk_end_dt"]
-    sales = pos.select("sold_to_nbr", "gtin", "fisc_yr_wk", "sale_val", "sale_qty")
-    labelled = with_category(with_account(sales, accounts), products)
-    totals = (
-        with_stated_week(labelled, calendar, "left")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("row_count"),
+class AccountSales(MergedTable):
+    """Totals per account, category and week. Every row counts once, known to the masters or not.
+
+    If the store master is too large to broadcast, a batch is first summed per store, so that the
+    join shuffles those sums and not the rows.
+    """
+
+    def __init__(
+        self,
+        pos: DataFrame,
+        accounts: DataFrame,
+        products: DataFrame,
+        calendar: DataFrame,
+        folder: str,
+    ) -> None:
+        sales = pos.select("sold_to_nbr", "gtin", "fisc_yr_wk", "sale_val", "sale_qty")
+        super().__init__(with_stated_week(with_category(sales, products), calendar, "left"), folder)
+        self._accounts = measured(store_accounts(accounts))
+
+    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        sales = batch.withColumn("row_count", F.lit(1))
+        if not fits_broadcast(self._accounts):
+            sales = self._sum_by("sold_to_nbr", sales)
+        return self._merge(lookup(sales, self._accounts, "sold_to_nbr"))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self._sum_by("plan_to_nbr", rows)
+
+    @staticmethod
+    def _sum_by(owner: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(owner, "category", "fisc_wk_end_dt").agg(
+            F.sum("row_count").alias("row_count"),
             amount_total("sale_val").alias("sale_val"),
             total("sale_qty").alias("sale_qty"),
         )
-    )
-    return TotalsTable(totals, key, folder)
 
 
 class StoreYears(MergedTable):
     """Each store's week beside the same week number of the year before.
 
-    A row counts in its own week and in next year's, so a sum does the work of a stream-to-stream
-    join. Stores times weeks would be a large state that never expires; as sums of batches add up,
-    the stored batches take its place.
+    A row counts in its own week and in next year's, so a sum does the work of joining two streams.
     """
 
     def __init__(self, pos: DataFrame, calendar: DataFrame, folder: str) -> None:
@@ -95,7 +116,7 @@ def stream_account_category_sales(
     """Bring the weekly totals per account and category up to date."""
     pos = stream_table(spark, data_dir, "pos")
     masters = read_tables(spark, data_dir, "accounts", "products", "calendar")
-    return track_account_sales(pos, *masters, target or scratch_folder(spark, "sales")).catch_up()
+    return AccountSales(pos, *masters, target or scratch_folder(spark, "sales")).catch_up()
 
 
 def stream_year_over_year(
