@@ -62,18 +62,9 @@ def match_weeks(
     """
     sales = _under_reported_week(pos, cutoff, rules)
     is_usual = F.col("gtin_type_cd").eqNullSafe(rules.usual_product_type)
-    weeks = sales.groupBy(*_MATCH).agg(
-        *(
-            _list_one_type(rules.usual_product_type, is_usual & _is_from(window)).alias(side)
-            for window, side in _SIDES.items()
-        )
-    )
-    all_types = (
-        F.coalesce(F.concat(side, f"other_{side}"), side, f"other_{side}").alias(side)
-        for side in _SIDES.values()
-    )
-    other_types = _list_each_type(sales.where(~is_usual), prefix="other_")
-    return weeks.join(other_types, _MATCH, "left").select("match.*", *all_types)
+    usual, others = _sum_usual_type(sales, is_usual), _list_other_types(sales.where(~is_usual))
+    lists = (_all_types(side, rules.usual_product_type) for side in _SIDES.values())
+    return usual.join(others, _MATCH, "left").select("match.*", *lists)
 
 
 def _under_reported_week(pos: DataFrame, cutoff: date | None, rules: ReportingRules) -> DataFrame:
@@ -101,25 +92,42 @@ def _is_from(window: str) -> Column:
     return F.col("window_cd") == window
 
 
-def _list_one_type(product_type: str, applies: Column) -> Column:
-    """Aggregate: the sums of the rows that it ``applies`` to, as a list of one; else null."""
-    sums = measure_sums(*SALE_MEASURES, where=applies)
-    entry = F.struct(F.lit(product_type).alias("gtin_type_cd"), *sums)
-    return F.when(F.bool_or(applies), F.array(entry))
+def _sum_usual_type(sales: DataFrame, is_usual: Column) -> DataFrame:
+    """Every key, with ``has_<side>`` and each ``<side>_<measure>`` for sales of the usual type."""
+    flags = {f"has_{side}": is_usual & _is_from(window) for window, side in _SIDES.items()}
+    values = {
+        f"{side}_{name}": F.when(F.col(f"has_{side}"), F.col(name))
+        for side in _SIDES.values()
+        for name in SALE_MEASURES
+    }
+    return (
+        sales.withColumns(flags)
+        .withColumns(values)
+        .groupBy(*_MATCH)
+        .agg(*(F.bool_or(flag).alias(flag) for flag in flags), *measure_sums(*values))
+    )
 
 
-def _list_each_type(sales: DataFrame, prefix: str) -> DataFrame:
-    """Both years' lists of sums. Rows are summed first, so a list has one entry per type."""
+def _list_other_types(sales: DataFrame) -> DataFrame:
+    """The lists ``other_<side>``. Rows are summed first, so a list has one entry per type."""
     types = sales.groupBy(*_MATCH, "window_cd", "gtin_type_cd").agg(*measure_sums(*SALE_MEASURES))
     entry = F.struct("gtin_type_cd", *SALE_MEASURES)
     return types.groupBy(*_MATCH).agg(
         *(
-            F.collect_list(F.when(_is_from(window), entry)).alias(f"{prefix}{side}")
+            F.collect_list(F.when(_is_from(window), entry)).alias(f"other_{side}")
             for window, side in _SIDES.items()
         )
     )
 
 
+def _all_types(side: str, usual_type: str) -> Column:
+    """One year's whole list: its sums of the usual type, if it has any, and those of the others."""
+    sums = (F.col(f"{side}_{name}").alias(name) for name in SALE_MEASURES)
+    entry = F.struct(F.lit(usual_type).alias("gtin_type_cd"), *sums)
+    usual, others = F.when(F.col(f"has_{side}"), F.array(entry)), F.col(f"other_{side}")
+    return F.coalesce(F.concat(others, usual), others, usual).alias(side)
+
+
 def compare_years(
     pos: DataFrame, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
 ) -> DataFrame:
