@@ -1,7 +1,7 @@
 """Graph walks of any length, in far fewer passes than steps.
 
 Every pass is made of aggregates and lookups, so no node's neighbours are ever gathered in one
-place, and every pass is staged, so a lost executor repeats only the current one.
+place. Every pass is staged in place of the one before, so a lost executor repeats only that pass.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillweek.functions.columns import or_else
 from tillweek.operators.joins import lookup
-from tillweek.sources.scratch import stage
+from tillweek.sources.scratch import restage, stage
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -23,10 +23,9 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     ends = [F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")]
     edges = stage(links.where(F.col(one_end) != F.col(other_end)).select(ends).distinct())
     while True:
-        stepped = stage(_small_star(_large_star(edges)))
-        edges = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return edges.withColumnsRenamed({"high": "node", "low": "root"})
+        edges = restage(edges, lambda rows: _small_star(_large_star(rows.drop("moved"))))
+        if edges.where("moved").isEmpty():
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -68,7 +67,7 @@ def follow_chains(successors: DataFrame, node: str, successor: str) -> DataFrame
     )
     open_before, still_open = None, paths.count()
     while still_open not in (0, open_before):
-        paths = stage(_double_paths(paths))
+        paths = restage(paths, _double_paths)
         open_before, still_open = still_open, paths.where(~F.col("ended")).count()
     ends = [F.when(F.col("ended"), F.col(name)).alias(name) for name in ("last", "hops")]
     return paths.select("node", *ends)

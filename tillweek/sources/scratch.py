@@ -1,16 +1,28 @@
-"""Intermediate results on shared storage, where losing an executor cannot lose them."""
+"""Intermediate results on shared storage, where losing an executor cannot lose them.
+
+A stage belongs to the innermost ``temporary_stages`` block around it, and is removed when that
+block ends. Outside any block it lasts as long as the Spark application, because a DataFrame that
+was handed to the caller may still read it.
+"""
 
 from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillweek.sources.storage import StoragePath
+from tillweek.sources.storage import OwnFolder, StoragePath
 
 _SINGLE_MACHINE_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[StageScope | None] = ContextVar("stage_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,9 +37,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder on shared storage, which lasts as long as the Spark application."""
+    return str(_new_folder(spark, purpose))
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = StoragePath(spark, shared_folder(spark)).new_folder(f"tillweek-{purpose}")
     folder.remove_at_exit()
-    return str(folder)
+    return folder
+
+
+class StageScope:
+    """The stages that one ``temporary_stages`` block owns."""
+
+    def __init__(self, outer: StageScope | None) -> None:
+        self._outer = outer
+        self.folders: list[OwnFolder] = []
+
+    def keep(self, staged: DataFrame) -> DataFrame:
+        """Let a result of ``stage`` outlive this block, by handing it to the block around it."""
+        self.folders.remove(_folders[staged])
+        if self._outer:
+            self._outer.folders.append(_folders[staged])
+        return staged
+
+
+@contextmanager
+def temporary_stages() -> Iterator[StageScope]:
+    """Remove the stages made in a block when it ends, with or without an error."""
+    scope = StageScope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -37,6 +81,23 @@ def stage(rows: DataFrame) -> DataFrame:
     checkpoint, the table has a measured size, so joins with it can be planned on facts.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "stage")
+    if scope := _scope.get():
+        scope.folders.append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[staged] = folder
+    return staged
+
+
+def release(staged: DataFrame) -> None:
+    """Remove a result of ``stage`` now. Nothing may read it afterwards."""
+    _folders[staged].remove()
+
+
+def restage(staged: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One pass of a loop: stage ``step(staged)``, and release all that it was made from."""
+    with temporary_stages() as stages:
+        result = stages.keep(stage(step(staged)))
+    release(staged)
+    return result

@@ -22,6 +22,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._location}/{name}")
 
+    def qualified(self) -> str:
+        """The location with its file system spelled out, such as ``hdfs://host/folder``."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
@@ -45,11 +49,15 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Like ``create``, for UTF-8 text."""
+        self.create(text.encode("utf-8"))
+
+    def create(self, content: bytes) -> None:
         """Make this file appear with its whole content, or raise if it is already there."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
