@@ -29,3 +29,12 @@ def identity() -> list[Column]:
 def boxed(documents: DataFrame) -> DataFrame:
     """``IDENTITY``, and all own columns in the struct ``row``, where no name can clash."""
     return documents.select(*identity(), F.struct("*").alias("row"))
+
+
+def join_by_document(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join wide rows with a narrow table that has one row per ``IDENTITY`` at most.
+
+    Such a table grows with the corpus, so it is neither broadcast nor copied. The wide rows are not
+    sorted, and adaptive execution splits a task that gets many repeats of one row.
+    """
+    return rows.join(findings.hint("shuffle_hash"), list(IDENTITY), how)

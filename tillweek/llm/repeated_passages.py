@@ -37,7 +37,7 @@ from tillweek.llm.arrays import (
     ranges,
     run_starts,
 )
-from tillweek.llm.corpus import IDENTITY, boxed, identity
+from tillweek.llm.corpus import IDENTITY, boxed, identity, join_by_document
 from tillweek.llm.tasks import Columns, map_groups, map_slices, with_computed, working_stages
 from tillweek.llm.words import GOLDEN, Words, gram_hashes, mix
 from tillweek.operators.joins import lookup
@@ -80,7 +80,7 @@ def remove_repeated_passages(
         spans = F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")
         repeats = stages.keep(stage(_settle_slices(findings).groupBy(*IDENTITY).agg(spans)))
 
-    marked = lookup(boxed(documents), repeats, IDENTITY)
+    marked = join_by_document(boxed(documents), repeats, "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     cut = with_computed(marked, _cut_spans, _CUT, text=affected, spans=F.col("spans"))
     row = F.col("row").withField("text", F.coalesce("shortened", "row.text"))
@@ -225,7 +225,7 @@ def _suffixes(texts: DataFrame, shared: DataFrame, shape: _Shape) -> DataFrame:
             )
 
     lot = F.xxhash64(*IDENTITY, "position", F.spark_partition_id())
-    suffixes = map_slices(lookup(texts, shared, IDENTITY, "inner"), cut_out, _SUFFIXES)
+    suffixes = map_slices(join_by_document(texts, shared), cut_out, _SUFFIXES)
     return suffixes.withColumn("slice", F.pmod(lot, F.col("slices")))
 
 
