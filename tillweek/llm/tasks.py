@@ -24,6 +24,8 @@ from tillweek.sources.storage import StoragePath
 # Working arrays are some tens of times their input, and fastest while they fit the CPU's cache.
 SLICE_BYTES = 2 * 1024**2
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Once a stage is written, nothing needs the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -34,7 +36,14 @@ _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare_session(spark: SparkSession) -> None:
+    """Have rows reach Python in small batches, unless the session has a size of its own for them."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it already came as an archive."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
@@ -70,7 +79,7 @@ def with_computed(
     Only ``inputs`` travel to Python. The function is declared non-deterministic so that a later
     filter on its result does not run it a second time.
     """
-    ship_library(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
 
@@ -96,7 +105,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the slices of each partition, in their order, into any number of new rows."""
-    ship_library(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
 

@@ -20,15 +20,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillweek.llm.arrays import as_binaries, bounds_of, code_points_before, flat_bytes
+from tillweek.llm.memo import Memo
 from tillweek.llm.words import is_ascii_letter, is_space
 from tillweek.sources.storage import StoragePath
 
 MAX_TOKENIZER_BYTES = 64 * 1024**2
 
-# A worker remembers this many fragments, which takes about 150 MB, and then starts afresh.
-CACHED_FRAGMENTS = 1_250_000
-LONGEST_CACHED_FRAGMENT = 48
-
 _FRAGMENTS_PER_CALL = 256
 
 # Marks that commonly follow a word.
@@ -123,15 +120,13 @@ class FragmentCache:
 
     def __init__(self, config: dict, encode: Callable[[list[str]], list[bytes]]) -> None:
         self._cut = allows_cuts(config)
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._memo = Memo(lambda new: encode([each.decode("utf-8", "replace") for each in new]))
 
     def apply(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The bounds of the fragments in ``data``, all their results, and the bounds of those."""
         cuts = _cuts(data, bounds) if self._cut else np.unique(bounds)
         fragments = as_binaries(data, cuts).dictionary_encode()
-        results = self._results(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return cuts, *flat_bytes(pa.array(results, pa.large_binary()).take(fragments.indices))
+        return cuts, *flat_bytes(self._memo.apply(fragments.dictionary).take(fragments.indices))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where the results are 32-bit ids: those of all texts, and the bounds of each text's."""
@@ -139,18 +134,6 @@ class FragmentCache:
         cuts, results, result_bounds = self.apply(data, bounds)
         return results.view("<i4"), result_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _results(self, fragments: list[bytes]) -> list[bytes]:
-        results = list(map(self._known.get, fragments))
-        new = [place for place, result in enumerate(results) if result is None]
-        if len(self._known) + len(new) > CACHED_FRAGMENTS:
-            self._known.clear()
-        encoded = self._encode([fragments[place].decode("utf-8", "replace") for place in new])
-        for place, result in zip(new, encoded, strict=True):
-            results[place] = result
-            if len(fragments[place]) <= LONGEST_CACHED_FRAGMENT:
-                self._known[fragments[place]] = result
-        return results
-
 
 class Encoder:
     """The ``tokenizers`` library without added special tokens, truncation or padding."""

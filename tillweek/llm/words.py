@@ -75,26 +75,31 @@ class Words:
         return cls(lower_ascii(data) if lower else data, text_bounds, starts, ends, bounds)
 
     def hashes(self) -> np.ndarray:
-        """One hash per word, taken over its bytes eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = lengths.astype(np.uint64) * GOLDEN
-        unfinished = np.arange(len(lengths))
-        for done in range(0, _LONGEST_COMMON_WORD, 8):
-            left = lengths[unfinished] - done
-            block = eight_bytes[self.starts[unfinished] + done] & _FIRST_BYTES[np.minimum(left, 8)]
-            hashes[unfinished] = mix(hashes[unfinished] ^ block)
-            unfinished = unfinished[left > 8]
-        for word in unfinished:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        """One hash per word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def windows(self, size: int) -> np.ndarray:
         """The first word of every run of ``size`` words that lies within one text."""
         return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - size + 1, 0))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of mostly few bytes, taken over them eight at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    hashes = lengths.astype(np.uint64) * GOLDEN
+    unfinished = np.arange(len(lengths))
+    for done in range(0, _LONGEST_COMMON_WORD, 8):
+        left = lengths[unfinished] - done
+        block = eight_bytes[starts[unfinished] + done] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[unfinished] = mix(hashes[unfinished] ^ block)
+        unfinished = unfinished[left > 8]
+    for span in unfinished:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` words from each position on, found by doubling."""
     covered = 1
