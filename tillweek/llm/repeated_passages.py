@@ -141,7 +141,7 @@ class _Shape:
         nothing = pa.nulls(len(first))
         yield doc[first], variant[first], start[first], start[last] + self.window, nothing, nothing
 
-        kept = oldest[batch["slices"].to_numpy()[rows[oldest]] > 1]
+        kept = np.flatnonzero(~goes & (batch["slices"].to_numpy()[rows] > 1))
         if len(kept):
             right_words = _prefix_hashes(suffix)[rows[kept], self.window - left[kept]]
             window = mix(left_words[kept] * GOLDEN + right_words).view(np.int64)
