@@ -8,6 +8,7 @@ import numpy as np
 
 from tillweek.sources.inputs import input_path
 from tillweek.sources.schemas import INPUT_SCHEMAS
+from tillweek.sources.scratch import shared_folder
 
 # Plans as for large data: nothing passes the broadcast check, and shuffles stay split.
 AS_IF_LARGE = {
@@ -83,3 +84,23 @@ def values(rows, *columns):
 def physical_plan(rows):
     """The plan as text; after ``rows`` have been collected, the one that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stage_folders(spark):
+    """The stages that exist right now."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("tillweek-stage-*"))
+
+
+@contextmanager
+def made_unreadable(folders):
+    """Damage the Parquet files in these folders for the length of a block, to show none is read."""
+    files = (file for folder in folders for file in Path(folder).glob("*.parquet"))
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"made-up damage")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

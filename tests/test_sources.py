@@ -2,17 +2,18 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, posting
-from tests.support import values
+from tests.support import stage_folders, values
 from tillweek.sources.inputs import is_table_name, read_input
 from tillweek.sources.published import PublishedTable
-from tillweek.sources.scratch import shared_folder, stage
+from tillweek.sources.scratch import restage, shared_folder, stage, temporary_stages
 from tillweek.sources.storage import StoragePath
-from tillweek.sources.targets import publish
+from tillweek.sources.targets import publish, read_target
 
 
 @pytest.fixture
@@ -125,12 +126,72 @@ def test_a_catalog_table_is_replaced_all_or_nothing(spark):
         assert values(spark.sql("SELECT * FROM existing_target"), "id") == [number]
 
 
+def parted(rows):
+    """Add two columns to partition by, with values that folder names must escape."""
+    label = F.element_at(F.lit(["a=b/c", None, "plain"]), (F.col("id") % 3 + 1).cast("int"))
+    return rows.select(label.alias("label"), "id", F.date_from_unix_date(F.lit(7)).alias("day"))
+
+
+@pytest.mark.parametrize(
+    "name, layout",
+    [
+        ("as_json", "USING json"),
+        ("as_csv", "USING csv OPTIONS (sep '|', header true)"),
+        ("bucketed", "USING parquet CLUSTERED BY (id) INTO 4 BUCKETS"),
+        ("parted", "USING parquet PARTITIONED BY (label, day)"),
+        ("parted_orc", "USING orc PARTITIONED BY (label) CLUSTERED BY (id) INTO 2 BUCKETS"),
+    ],
+)
+def test_a_catalog_table_keeps_its_layout_and_survives_a_failure(spark, name, layout):
+    def definition():
+        return spark.sql(f"SHOW CREATE TABLE {name}").first()[0].partition("LOCATION")[0]
+
+    spark.sql(f"CREATE TABLE {name} (label STRING, id BIGINT, day DATE) {layout}")
+    defined, first = definition(), publish(parted(spark.range(6)), name).inputFiles()
+    with pytest.raises(Exception, match="made to fail"):
+        publish(parted(failing_rows(spark)), name)
+    assert values(spark.table(name), "label", "id", "day") == values(parted(spark.range(6)))
+    assert values(publish(parted(spark.range(9, 11)), name)) == values(parted(spark.range(9, 11)))
+    assert values(spark.table(name).where("id = 9 AND label = 'a=b/c'"), "id") == [9]
+    assert publish(parted(spark.range(0)), name).isEmpty()
+    assert definition() == defined
+    assert all(Path(unquote(urlparse(file).path)).exists() for file in first)
+    assert not spark.catalog.listTables(pattern="*_draft_*")
+
+
+def test_a_failed_switch_of_partitions_is_undone(spark, monkeypatch):
+    before, run = values(publish(parted(spark.range(3)), "undone", ["label"])), spark.sql
+
+    def fail_once(statement, **names):
+        if "SET LOCATION" in statement:
+            monkeypatch.undo()
+            raise RuntimeError("made to fail")
+        return run(statement, **names)
+
+    monkeypatch.setattr(spark, "sql", fail_once)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        publish(parted(spark.range(9, 10)), "undone")
+    assert values(spark.table("undone"), "label", "id", "day") == before
+
+
+def test_a_partitioned_folder_stays_one_that_any_reader_can_open(spark, tmp_path):
+    folder = f"{tmp_path}/target"
+    parted(spark.range(6)).write.partitionBy("label", "day").parquet(folder)
+    with pytest.raises(Exception, match="made to fail"):
+        publish(parted(failing_rows(spark)), folder)
+    assert values(read_target(spark, folder), "id") == list(range(6))
+    assert publish(parted(spark.range(0)), folder).isEmpty()
+    publish(parted(spark.range(9, 11)), folder)
+    found = values(spark.read.parquet(folder), "label", "id", "day")
+    assert found == values(parted(spark.range(9, 11)))
+    assert len(list(Path(folder).glob("label=*/day=*"))) == 2
+
+
 @pytest.mark.parametrize(
     "name, definition",
     [
-        ("other_format", "(id BIGINT) USING json"),
-        ("other_columns", "(id STRING) USING parquet"),
-        ("partitioned", "(id BIGINT, part INT) USING parquet PARTITIONED BY (part)"),
+        ("other_types", "(id STRING) USING parquet"),
+        ("other_columns", "(id BIGINT, part INT) USING parquet PARTITIONED BY (part)"),
     ],
 )
 def test_a_catalog_table_of_another_shape_is_refused(spark, name, definition):
@@ -145,6 +206,24 @@ def test_stages_are_written_under_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_a_block_releases_its_stages_but_those_it_hands_on(spark):
+    before = stage_folders(spark)
+    with temporary_stages():
+        with temporary_stages() as inner:
+            kept = inner.keep(stage(stage(spark.range(3)).where("id > 0")))
+        assert values(kept, "id") == [1, 2]
+        assert len(stage_folders(spark) - before) == 1
+    assert stage_folders(spark) == before
+
+
+def test_a_loop_holds_only_its_latest_pass(spark):
+    before, rows = stage_folders(spark), stage(spark.range(1))
+    for _ in range(3):
+        rows = restage(rows, lambda last: stage(last).selectExpr("id + 1 AS id"))
+        assert len(stage_folders(spark) - before) == 1
+    assert values(rows, "id") == [3]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

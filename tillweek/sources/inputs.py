@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillweek.operators.layout import conform
+from tillweek.session import run_together
 from tillweek.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS
 
 # A backlog is worked off in batches of about this size per core, so a failure loses little work.
@@ -48,6 +50,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_checked_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Like ``read_tables``, with the checks of ``read_input``; for jobs that replace a target."""
+    opening = (partial(read_input, spark, name, input_path(data_dir, name)) for name in names)
+    return run_together(spark, *opening)
+
+
 def batched_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files whose batches are bounded, by default in step with the cluster."""
     if files_per_batch:

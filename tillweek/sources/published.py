@@ -15,7 +15,7 @@ The commit files must stay. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -79,12 +79,17 @@ class PublishedTable:
     def read(self, *parts: str, at: Commit | None = None) -> DataFrame:
         """The rows of the given parts, or of all parts, in the latest or an earlier commit."""
         commit = at or self.latest()
+        return self.read_parts(parts or commit.folders, commit)
+
+    def read_parts(self, parts: Collection[str], at: Commit | None = None) -> DataFrame:
+        """The rows of those of the parts that exist, and so none if no part is given."""
+        commit = at or self.latest()
         if not commit.version:
             raise FileNotFoundError(f"Nothing has been published to {self._root}")
         schema = StructType.fromJson(commit.schema)
-        paths = [path for part, path in self._paths(commit).items() if not parts or part in parts]
+        paths = [path for part, path in self._paths(commit).items() if part in parts]
         if not paths:
-            return self._spark.createDataFrame([], schema)
+            return self._spark.createDataFrame([], schema).limit(0)
         return self._reader().schema(schema).load(paths)
 
     def replace(
@@ -106,15 +111,17 @@ class PublishedTable:
         part: str | Column,
         replacing: Iterable[str] = (),
         notes: Mapping[str, Any] | None = None,
+        gather: bool = False,
     ) -> Commit:
         """Add or replace the parts that ``rows`` fall in, and keep the others.
 
-        Parts named in ``replacing`` are gone afterwards unless ``rows`` fill them again.
+        Parts named in ``replacing`` are gone afterwards unless ``rows`` fill them again. With
+        ``gather``, rows are first shuffled so that a part gets few files, and a large one several.
         """
         previous, dropped = self.latest(), set(replacing)
         kept = {name: folder for name, folder in previous.folders.items() if name not in dropped}
         notes = {**previous.notes, **(notes or {})}
-        return self._commit(previous, kept | self._write(rows, part), rows.schema, notes)
+        return self._commit(previous, kept | self._write(rows, part, gather), rows.schema, notes)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the latest commit does not use. Ask while no job is writing."""
@@ -134,13 +141,15 @@ class PublishedTable:
     def _paths(self, commit: Commit) -> dict[str, str]:
         return {part: f"{self._root}/{folder}" for part, folder in commit.folders.items()}
 
-    def _write(self, rows: DataFrame, part: str | Column) -> dict[str, str]:
+    def _write(self, rows: DataFrame, part: str | Column, gather: bool = False) -> dict[str, str]:
         folder = self._root.new_folder(_DATA_PREFIX)
         name = str(folder).rpartition("/")[2]
         if isinstance(part, str):
             writer = self._writer(rows)
         else:
-            writer = self._writer(rows.withColumn(_PART_COLUMN, part)).partitionBy(_PART_COLUMN)
+            parted = rows.withColumn(_PART_COLUMN, part)
+            parted = parted.hint("rebalance", _PART_COLUMN) if gather else parted
+            writer = self._writer(parted).partitionBy(_PART_COLUMN)
         try:
             writer.save(str(folder))
         except Exception:

@@ -64,6 +64,12 @@ class StoragePath:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self} was created by another writer")
 
+    def move_to(self, other: StoragePath) -> None:
+        """Rename this file or folder to a place where nothing is yet."""
+        self._files.mkdirs(other._path.getParent())
+        if other.exists() or not self._files.rename(self._path, other._path):
+            raise OSError(f"Could not move {self} to {other}")
+
     def new_folder(self, prefix: str) -> OwnFolder:
         """A child folder under a name that nobody has used before."""
         return OwnFolder(self._spark, f"{self._location}/{prefix}-{uuid4().hex}")

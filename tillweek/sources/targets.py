@@ -1,53 +1,39 @@
-"""Replacing a target that is either a folder or a catalog table."""
+"""Replacing all rows of a target, whatever its kind, so that a failure keeps the old ones."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillweek.sources.catalog_tables import replace_catalog_table
 from tillweek.sources.inputs import is_table_name
-from tillweek.sources.published import WHOLE_TABLE, PublishedTable
+from tillweek.sources.partitioned_folders import PartitionedFolder
+from tillweek.sources.published import PublishedTable
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """The rows last published to a folder or catalog table."""
-    return spark.table(target) if is_table_name(target) else PublishedTable(spark, target).read()
+    if is_table_name(target):
+        return spark.table(target)
+    folder = PartitionedFolder(spark, target)
+    return folder.read() if folder.partition_columns() else PublishedTable(spark, target).read()
 
 
-def publish(rows: DataFrame, target: str) -> DataFrame:
+def publish(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace all rows of ``target`` and return them as read back.
 
-    If the write fails, the error is raised and readers keep seeing the previous rows.
+    A target that exists keeps its layout and file format. A new one is Parquet, partitioned by
+    ``partition_by``. On any error it is raised, and readers go on seeing the previous rows.
     """
-    if is_table_name(target):
-        _publish_to_catalog(rows, target)
-    else:
-        PublishedTable(rows.sparkSession, target).replace(rows)
-    return read_target(rows.sparkSession, target)
-
-
-def _publish_to_catalog(rows: DataFrame, name: str) -> None:
-    """Write the files under the schema's folder, then point the table at them in one step."""
     spark = rows.sparkSession
-    is_new = not spark.catalog.tableExists(name)
-    if not is_new:
-        _check_can_repoint(rows, name)
-    database, _, table = name.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    versions = PublishedTable(spark, f"{home}/{table.lower()}-versions")
-    versions.replace(rows)
-    folder = versions.parts()[WHOLE_TABLE]
-    if is_new:
-        spark.catalog.createTable(name, path=folder, source="parquet", schema=rows.schema)
+    if is_table_name(target):
+        replace_catalog_table(rows, target, partition_by)
     else:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
-        spark.catalog.refreshTable(name)
-
-
-def _check_can_repoint(rows: DataFrame, name: str) -> None:
-    spark = rows.sparkSession
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    is_split = "# Partition Information" in details or "Num Buckets" in details
-    if is_split or details.get("Provider", "").lower() != "parquet":
-        raise ValueError(f"{name} must be a Parquet table without partitions or buckets")
-    if dict(spark.table(name).dtypes) != dict(rows.dtypes):
-        raise ValueError(f"{name} does not have the columns {rows.schema.simpleString()}")
+        folder, versions = PartitionedFolder(spark, target), PublishedTable(spark, target)
+        layout = [] if versions.exists() else folder.partition_columns() or partition_by
+        if layout:
+            folder.replace(rows, layout)
+        else:
+            versions.replace(rows)
+    return read_target(spark, target).select(rows.columns)
