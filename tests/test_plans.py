@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
 from tillweek.definitions import sql_definition
 from tillweek.plans import ingest, sales, summary
 from tillweek.reports import REPORTS
@@ -21,20 +21,22 @@ def shuffles(plan):
 
 def test_sales_are_filtered_in_the_scan_and_masters_need_no_shuffle(spark, data_root):
     plan = physical_plan(summary.section_sales_value(spark, data_root / "sf0.01"))
-    assert len(scans(plan, "pos")) == 2
-    for scan in scans(plan, "pos"):
-        assert "GreaterThanOrEqual(fisc_dt" in scan and "LessThanOrEqual(fisc_dt" in scan
-        assert "Not(In(retlr_nm" in scan
-        assert "load_ts" not in scan
-    assert len(shuffles(plan)) == 3
-    assert all("match#" in keys for keys in shuffles(plan))
+    (scan,) = scans(plan, "pos")
+    assert "GreaterThanOrEqual(fisc_dt" in scan and "LessThanOrEqual(fisc_dt" in scan
+    assert "Not(In(retlr_nm" in scan
+    assert "load_ts" not in scan
+    (keys,) = shuffles(plan)
+    assert keys.startswith("sold_to_nbr#")
 
 
-def test_only_sales_of_unusual_types_are_shuffled_twice(spark, data_root, large_plans):
-    plan = physical_plan(summary.pos_year_over_year(spark, data_root / "sf0.01"))
-    all_sales, unusual_sales = scans(plan, "pos")
-    assert len(shuffles(plan.partition(all_sales)[0])) == 1
-    assert "Not(EqualNullSafe(gtin_type_cd,EACH))" in unusual_sales
+def test_a_store_master_too_large_to_broadcast_moves_no_sale_again(spark, data_root, monkeypatch):
+    monkeypatch.setattr("tillweek.operators.hot_keys.fits_broadcast", lambda _: False)
+    rows = summary.section_sales_value(spark, data_root / "sf0.01")
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(rows.select("*"))
+    assert "SortMergeJoin [sold_to_nbr" in plan
+    assert len(scans(plan, "pos")) == 1
+    assert [keys.split("#")[0] for keys in shuffles(plan)] == ["sold_to_nbr"] * 2
 
 
 def test_amounts_are_summed_as_integers_before_the_shuffle(spark, data_root):
@@ -43,10 +45,10 @@ def test_amounts_are_summed_as_integers_before_the_shuffle(spark, data_root):
     assert "sum(sale_val" not in plan
 
 
-def test_large_masters_are_salted_and_only_the_calendar_is_broadcast(spark, data_root, large_plans):
+def test_a_large_catalogue_is_salted_and_only_the_calendar_broadcast(spark, data_root, large_plans):
     plan = physical_plan(summary.section_sales_value(spark, data_root / "sf0.01"))
     assert plan.count("BroadcastExchange") == 1
-    assert sum("_salt" in keys for keys in shuffles(plan)) == 4
+    assert sum("_salt" in keys for keys in shuffles(plan)) == 2
 
 
 def test_only_the_closing_year_of_the_ledger_is_read_and_shuffled_once(spark, data_root):

@@ -19,9 +19,11 @@ from tests.example import (
     YEAR_AGO_SALE,
     example_inputs,
 )
-from tests.support import assert_matches_sql, assert_same_rows, values
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, values
 from tillweek.config import DEFAULT_RULES
 from tillweek.definitions import sql_definition
+from tillweek.operators.hot_keys import KEY_PART
+from tillweek.plans.summary import pos_enriched, pos_year_over_year, section_sales_value
 from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.enrichment import enrich_sales
 from tillweek.plans.summary.ledger import (
@@ -253,12 +255,12 @@ def test_with_one_product_type_pairing_keeps_both_totals(spark, awkward_dir):
     assert values(windows) == [("CUR", paired[0]), ("LY", paired[1])]
 
 
-@pytest.mark.parametrize("usual_type", ["CASE", "one that no sale has"])
-def test_the_usual_product_type_does_not_change_the_pairs(spark, awkward_dir, usual_type):
-    pos = SummaryInputs.read(spark, awkward_dir).pos
-    rules = replace(DEFAULT_RULES, usual_product_type=usual_type)
-    pairs = compare_years(pos, find_cutoff(pos), rules)
-    assert_matches_sql(pairs, sql_definition("pos_year_over_year"), awkward_dir)
+@pytest.mark.parametrize("report", [pos_year_over_year, pos_enriched, section_sales_value])
+def test_splitting_hot_stores_changes_no_row(spark, awkward_dir, large_plans, monkeypatch, report):
+    monkeypatch.setattr("tillweek.plans.summary.outline.MAX_ROWS_PER_KEY", 0)
+    rows = report(spark, awkward_dir)
+    assert KEY_PART in physical_plan(rows)
+    assert_matches_sql(rows, sql_definition(report.__name__), awkward_dir)
 
 
 def test_input_order_and_partitioning_do_not_matter(spark, awkward_dir):

@@ -122,7 +122,6 @@ class ReportingRules:
         unfinished_category: The commercial category of products that are not set up yet.
         current_window: The sale dates reported as current.
         year_ago_window: The sale dates reported beside the same week of the next year.
-        usual_product_type: The product type of most sales. It affects speed, never results.
     """
 
     business_units: tuple[str, ...] = CORE_UNITS + NATURAL_UNITS
@@ -140,7 +139,6 @@ class ReportingRules:
     unfinished_category: str = "WIP"
     current_window: WeekWindow = WeekWindow(oldest=59, newest=0)
     year_ago_window: WeekWindow = WeekWindow(oldest=115, newest=52)
-    usual_product_type: str = "EACH"
 
     def __post_init__(self) -> None:
         if not self.required_feeds:

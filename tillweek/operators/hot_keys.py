@@ -1,15 +1,34 @@
-"""Finding keys that hold too many rows for one task."""
+"""Finding keys that hold too many rows for one task, and splitting only those."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillweek.operators.joins import fits_broadcast, measured
+
 HASH_BUCKETS = 4096
 MAX_ROWS_PER_KEY = 200_000
+HOT_KEY_PARTS = 32
+KEY_PART = "key_part"
+
+
+def key_bucket(key: Sequence[str]) -> Column:
+    """One of a fixed number of buckets, which fill evenly unless one holds a hot key."""
+    return F.pmod(F.xxhash64(*key), F.lit(HASH_BUCKETS))
+
+
+def in_crowded_bucket(
+    key: Sequence[str], counts: Mapping[int, int], max_rows: int
+) -> Column | None:
+    """Like ``find_hot_keys``, given the rows in each ``key_bucket``."""
+    usual = median(counts.get(number, 0) for number in range(HASH_BUCKETS))
+    crowded = [number for number, count in counts.items() if count - usual > max_rows]
+    return key_bucket(key).isin(crowded) if crowded else None
 
 
 def find_hot_keys(
@@ -17,12 +36,40 @@ def find_hot_keys(
 ) -> Column | None:
     """A condition that holds for keys with well over ``max_rows`` rows; None if there are none.
 
-    Keys are hashed into a fixed number of buckets, which fill evenly unless one holds a hot key.
-    Counting them takes a scan but next to no shuffle. The condition also holds for the ordinary
+    Counting buckets takes a scan but next to no shuffle. The condition also holds for the ordinary
     keys that share a bucket with a hot one.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(HASH_BUCKETS))
-    counts = dict(rows.groupBy(bucket).count().collect())
-    usual = median(counts.get(number, 0) for number in range(HASH_BUCKETS))
-    crowded = [number for number, count in counts.items() if count - usual > max_rows]
-    return bucket.isin(crowded) if crowded else None
+    return in_crowded_bucket(key, dict(rows.groupBy(key_bucket(key)).count().collect()), max_rows)
+
+
+@dataclass(frozen=True)
+class Placement:
+    """One shuffle by ``key`` that serves several aggregations and a join.
+
+    The rows of keys for which ``is_hot`` holds are split into parts, in the column ``KEY_PART``.
+    """
+
+    key: str
+    is_hot: Column | None = None
+
+    @property
+    def part_columns(self) -> list[str]:
+        """What later steps must keep and group by, besides the key, to need no further shuffle."""
+        return [] if self.is_hot is None else [KEY_PART]
+
+    def shuffle(self, facts: DataFrame, split_by: str) -> DataFrame:
+        """Bring each key's facts together, and a hot key's for each value of ``split_by``."""
+        if self.is_hot is not None:
+            part = F.pmod(F.hash(split_by), F.lit(HOT_KEY_PARTS))
+            facts = facts.withColumn(KEY_PART, F.when(self.is_hot, part).otherwise(0))
+        return facts.repartition(self.key, *self.part_columns)
+
+    def join(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
+        """The inner join of shuffled facts, which stay where they are, with a dimension."""
+        dimension = measured(dimension)
+        if fits_broadcast(dimension):
+            return facts.join(F.broadcast(dimension), self.key).drop(KEY_PART)
+        if self.is_hot is not None:
+            last_part = F.when(self.is_hot, HOT_KEY_PARTS - 1).otherwise(0)
+            dimension = dimension.withColumn(KEY_PART, F.explode(F.sequence(F.lit(0), last_part)))
+        return facts.join(dimension, [self.key, *self.part_columns]).drop(KEY_PART)

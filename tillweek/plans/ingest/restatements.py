@@ -10,9 +10,9 @@ from tillweek.functions.columns import not_null
 from tillweek.operators.changes import UPSERT, ChangeLog, apply_changes, winning_changes
 from tillweek.operators.joins import lookup
 from tillweek.plans.dimensions import with_week_of_date
-from tillweek.sources.inputs import read_tables
+from tillweek.sources.inputs import read_checked_tables, read_tables
 from tillweek.sources.schemas import SALE_COLUMNS, SALE_KEY
-from tillweek.sources.scratch import scratch_folder
+from tillweek.sources.scratch import scratch_folder, temporary_stages
 from tillweek.sources.targets import publish
 
 RESTATEMENTS = ChangeLog(SALE_KEY, SALE_COLUMNS, effective="issued_ts", entry_id="restate_id")
@@ -20,7 +20,8 @@ RESTATEMENTS = ChangeLog(SALE_KEY, SALE_COLUMNS, effective="issued_ts", entry_id
 
 def merge_restatements(pos: DataFrame, restatements: DataFrame, target: str) -> DataFrame:
     """Publish ``pos`` with each corrected record replaced, added or withdrawn, all or nothing."""
-    return publish(apply_changes(pos, restatements, RESTATEMENTS), target)
+    with temporary_stages():
+        return publish(apply_changes(pos, restatements, RESTATEMENTS), target)
 
 
 def preview_restatements(pos: DataFrame, restatements: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -57,5 +58,5 @@ def pos_restatement_merge(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Point-of-sale history after the latest correction of each record."""
-    tables = read_tables(spark, data_dir, "pos", "pos_restatements")
+    tables = read_checked_tables(spark, data_dir, "pos", "pos_restatements")
     return merge_restatements(*tables, target or scratch_folder(spark, "restated"))

@@ -16,9 +16,9 @@ from tillweek.operators.changes import (
 from tillweek.operators.layout import stack_with_nulls
 from tillweek.plans.dimensions import store_accounts
 from tillweek.plans.selections import calendar_sales
-from tillweek.sources.inputs import read_table, read_tables
+from tillweek.sources.inputs import read_checked_tables, read_table, read_tables
 from tillweek.sources.schemas import STORE_COLUMNS
-from tillweek.sources.scratch import scratch_folder
+from tillweek.sources.scratch import scratch_folder, temporary_stages
 from tillweek.sources.targets import publish
 
 STORE_CHANGES = ChangeLog(("sold_to_nbr",), STORE_COLUMNS, effective="eff_dt", entry_id="change_id")
@@ -104,9 +104,10 @@ def account_master_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish the store master with its change log applied: stores updated, added and removed."""
-    accounts, changes = read_tables(spark, data_dir, "accounts", "account_changes")
-    current = apply_changes(accounts, changes, STORE_CHANGES)
-    return publish(current, target or scratch_folder(spark, "accounts"))
+    accounts, changes = read_checked_tables(spark, data_dir, "accounts", "account_changes")
+    with temporary_stages():
+        current = apply_changes(accounts, changes, STORE_CHANGES)
+        return publish(current, target or scratch_folder(spark, "accounts"))
 
 
 def account_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tillweek.operators.joins import lookup
 from tillweek.plans.dimensions import with_category
 from tillweek.plans.selections import sum_priced_sales
 from tillweek.sources.inputs import read_tables
-from tillweek.sources.scratch import stage
+from tillweek.sources.scratch import restage, stage, temporary_stages
 
 BASE_INDEX = 100.0
 
@@ -73,16 +73,17 @@ def estimate_price_levels(pos: DataFrame, calendar: DataFrame, iterations: int =
         .persist()
     )
     try:
-        levelled = offers.withColumn("level", F.lit(1.0))
-        for _ in range(iterations):
-            levelled = _with_levels(offers, stage(_price_items(levelled)))
-        retailers = stage(
-            levelled.groupBy("retlr_nm").agg(
+        with temporary_stages() as stages:
+            prices = stage(_price_items(offers.withColumn("level", F.lit(1.0))))
+            for _ in range(iterations - 1):
+                prices = restage(prices, lambda last: _price_items(_with_levels(offers, last)))
+            totals = [
                 amount_total("sale_val").alias("sale_val"),
                 F.count("*").alias("item_count"),
                 F.max("level").alias("level"),
-            )
-        )
+            ]
+            levelled = _with_levels(offers, prices)
+            retailers = stages.keep(stage(levelled.groupBy("retlr_nm").agg(*totals)))
     finally:
         offers.unpersist()
     mean = retailers.agg(ratio(F.sum(F.col("level") * F.col("sale_val")), F.sum("sale_val")))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
-from tillweek.functions.columns import any_of, first_label, not_null
-from tillweek.functions.fiscal import in_week_window, week_year
+from tillweek.functions.columns import first_label
 from tillweek.operators.joins import flag_listed
 from tillweek.operators.layout import stack
 from tillweek.plans.dimensions import with_stated_week
@@ -20,6 +19,7 @@ from tillweek.plans.summary.ledger import (
     is_elapsed,
     reported_postings,
 )
+from tillweek.plans.summary.outline import has_unreadable_year, in_either_window
 from tillweek.plans.summary.refresh import SummaryInputs
 from tillweek.plans.summary.sections import reported_stores
 
@@ -34,15 +34,12 @@ def _as_rows(table: DataFrame, **counts: Column) -> DataFrame:
 
 
 def _check_sales(pos: DataFrame, calendar: DataFrame, rules: ReportingRules) -> DataFrame:
-    reached, year = find_feed_dates(pos, rules), week_year("fisc_yr_wk")
-    is_reported = any_of(
-        in_week_window("fisc_dt", common_cutoff(reached), window)
-        for window in (rules.current_window, rules.year_ago_window)
-    )
+    reached = find_feed_dates(pos, rules)
+    is_reported = in_either_window(common_cutoff(reached), rules)
     return _as_rows(
         with_stated_week(pos.where(is_reported), calendar, "left"),
         absent_feeds=F.lit(list(reached.values()).count(None)),
-        unreadable_years=F.count_if(not_null(year) & year.try_cast("int").isNull()),
+        unreadable_years=F.count_if(has_unreadable_year()),
         sales_outside_calendar=F.count_if(F.isnull("fisc_wk_end_dt")),
     )
 

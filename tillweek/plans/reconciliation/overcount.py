@@ -9,8 +9,8 @@ from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.amounts import amount_total
 from tillweek.functions.columns import or_else
 from tillweek.operators.joins import lookup
-from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.enrichment import finished_products, is_credited_by_store
+from tillweek.plans.summary.outline import outline_sales
 from tillweek.plans.summary.refresh import has_account
 from tillweek.plans.summary.sections import reported_stores
 from tillweek.plans.summary.year_over_year import match_weeks
@@ -25,8 +25,8 @@ def measure_overcount(
     A week's sales are shown once per product type of its year-ago week, each of those once per row
     of its store, and each of those once per row of its product. The repeats are only counted here.
     """
-    cutoff, sales = find_cutoff(pos, rules), pos.where(is_credited_by_store(rules))
-    weeks = match_weeks(sales, cutoff, rules).select(
+    cutoff, placement = outline_sales(pos, rules=rules)
+    weeks = match_weeks(pos.where(is_credited_by_store(rules)), cutoff, rules, placement).select(
         "src_nm",
         "sold_to_nbr",
         "gtin",

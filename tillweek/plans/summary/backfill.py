@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.plans.summary.sections import build_value_section
-from tillweek.sources.inputs import read_tables
+from tillweek.sources.inputs import read_checked_tables
 from tillweek.sources.published import PublishedTable
-from tillweek.sources.scratch import scratch_folder
+from tillweek.sources.scratch import scratch_folder, temporary_stages
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +40,9 @@ def backfill_snapshots(
         if cutoff.isoformat() in finished:
             logger.info("The snapshot of %s is already there", cutoff)
             continue
-        section = build_value_section(pos, accounts, products, calendar, cutoff, rules)
-        snapshots.put(section, cutoff.isoformat())
+        with temporary_stages():
+            section = build_value_section(pos, accounts, products, calendar, cutoff, rules)
+            snapshots.put(section, cutoff.isoformat())
     return snapshots.read(*(cutoff.isoformat() for cutoff in cutoffs))
 
 
@@ -52,6 +53,6 @@ def sales_value_backfill(
     rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The point-of-sale section as of past quarter ends, each kept as a snapshot."""
-    tables = read_tables(spark, data_dir, "pos", "accounts", "products", "calendar")
+    tables = read_checked_tables(spark, data_dir, "pos", "accounts", "products", "calendar")
     target = target or scratch_folder(spark, "snapshots")
     return backfill_snapshots(*tables, QUARTER_ENDS, target, rules)

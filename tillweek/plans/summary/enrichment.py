@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.columns import or_else
 from tillweek.functions.text import is_none_of, joined_text
+from tillweek.operators.hot_keys import KEY_PART, Placement
 from tillweek.operators.joins import lookup
 from tillweek.plans.dimensions import with_stated_week
 from tillweek.plans.summary.accounts import account_names, is_eligible
-from tillweek.plans.summary.year_over_year import pos_year_over_year
+from tillweek.plans.summary.outline import outline_sales
+from tillweek.plans.summary.year_over_year import compare_years
 from tillweek.sources.inputs import read_tables
 from tillweek.sources.schemas import PRODUCT_LABELS
 
@@ -27,10 +29,19 @@ def is_credited_by_store(rules: ReportingRules = DEFAULT_RULES) -> Column:
     return retailer.isNotNull() & ~retailer.isin(*rules.routed_retailers)
 
 
-def attach_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each sale once per row of its store in ``stores``. Sales of other stores are dropped."""
+def attach_stores(
+    sales: DataFrame, stores: DataFrame, placement: Placement | None = None
+) -> DataFrame:
+    """Each sale once per row of its store in ``stores``. Sales of other stores are dropped.
+
+    Sales that a ``placement`` has already shuffled are joined where they lie.
+    """
     labels = stores.select("sold_to_nbr", *STORE_LABELS)
-    return lookup(sales, labels, "sold_to_nbr", "inner").select(*sales.columns, *STORE_LABELS)
+    if placement:
+        joined = placement.join(sales, labels)
+    else:
+        joined = lookup(sales, labels, "sold_to_nbr", "inner")
+    return joined.select(*(name for name in sales.columns if name != KEY_PART), *STORE_LABELS)
 
 
 def attach_routed_accounts(
@@ -46,14 +57,17 @@ def attach_routed_accounts(
 
 
 def route_accounts(
-    sales: DataFrame, accounts: DataFrame, rules: ReportingRules = DEFAULT_RULES
+    sales: DataFrame,
+    accounts: DataFrame,
+    rules: ReportingRules = DEFAULT_RULES,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Sales of eligible stores, with the store name and the account they are credited to.
 
     A routed or missing retailer gets no store name, its own name as the account name, and the
     number of the account of that name or else ''.
     """
-    at_stores = attach_stores(sales, accounts.where(is_eligible(rules)))
+    at_stores = attach_stores(sales, accounts.where(is_eligible(rules)), placement)
     by_store = is_credited_by_store(rules)
     when_routed = {
         "sold_to_nm": F.lit(None),
@@ -93,9 +107,10 @@ def enrich_sales(
     products: DataFrame,
     calendar: DataFrame,
     rules: ReportingRules = DEFAULT_RULES,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Weekly sales with their store, account, product labels and week-end date."""
-    credited = route_accounts(sales, accounts, rules)
+    credited = route_accounts(sales, accounts, rules, placement)
     return attach_week_end(attach_products(credited, products, rules), calendar)
 
 
@@ -103,5 +118,6 @@ def pos_enriched(
     spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Year-over-year weekly sales with store, account, product and calendar attributes."""
-    masters = read_tables(spark, data_dir, "accounts", "products", "calendar")
-    return enrich_sales(pos_year_over_year(spark, data_dir, rules), *masters, rules)
+    pos, *masters = read_tables(spark, data_dir, "pos", "accounts", "products", "calendar")
+    cutoff, placement = outline_sales(pos, rules=rules)
+    return enrich_sales(compare_years(pos, cutoff, rules, placement), *masters, rules, placement)

@@ -9,7 +9,7 @@ from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.plans.summary.refresh import unpublished_summary
 from tillweek.sources.delimited import PublishedCsv
 from tillweek.sources.schemas import AUDIT_COLUMNS
-from tillweek.sources.scratch import scratch_folder
+from tillweek.sources.scratch import scratch_folder, temporary_stages
 
 
 def export_summary(summary: DataFrame, target: str) -> DataFrame:
@@ -27,4 +27,5 @@ def summary_csv_export(
 ) -> DataFrame:
     """The summary as comma-separated files that keep every row and value."""
     target = target or scratch_folder(spark, "export")
-    return export_summary(unpublished_summary(spark, data_dir, rules), target)
+    with temporary_stages():
+        return export_summary(unpublished_summary(spark, data_dir, rules), target)

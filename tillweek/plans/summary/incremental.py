@@ -1,9 +1,9 @@
 """Keeping the summary current from point-of-sale loads, without reading earlier loads again.
 
-Two tables are saved. ``days`` has each load's daily totals, the coarsest form that still lets
-single days enter and leave the windows as the cut-off moves. ``weeks`` has the year-over-year rows,
-of which an update computes again only those that new or moving days touch. Each table notes its
-progress in the same commit as its rows, so a job can stop at any point.
+Two tables are saved, both parted by week number: ``days`` has each load's daily totals, and
+``weeks`` the year-over-year rows. An update reads and writes only the weeks that new, replaced or
+moving days touch. Each table notes its progress in the same commit as its rows, so a job can stop
+at any point, and a load is checked before anything of it is saved.
 
 Every published row carries the cut-off, so the target itself is always written anew. That pass
 takes the ledger and master data as they stand, which makes the result equal to a full rebuild.
@@ -11,30 +11,25 @@ takes the ledger and master data as they stand, which makes the result equal to
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
-from tillweek.functions.amounts import measure_sums
-from tillweek.functions.columns import any_of, not_null, or_else
-from tillweek.functions.fiscal import date_literal, in_week_window, week_number, weeks_before
-from tillweek.operators.joins import fits_broadcast, lookup
-from tillweek.plans.summary.cutoff import FeedDates, common_cutoff, find_feed_dates
-from tillweek.plans.summary.enrichment import is_credited_by_store
+from tillweek.operators.hot_keys import key_bucket
 from tillweek.plans.summary.refresh import SummaryInputs, assemble_summary, ledger_section
+from tillweek.plans.summary.saved_days import SavedDays, week_group
 from tillweek.plans.summary.sections import label_paired_weeks, reported_stores
 from tillweek.plans.summary.year_over_year import compare_years
 from tillweek.session import run_together
 from tillweek.sources.published import PublishedTable
-from tillweek.sources.schemas import SALE_LABELS, SALE_MEASURES
-from tillweek.sources.scratch import stage
+from tillweek.sources.scratch import stage, temporary_stages
 from tillweek.sources.targets import publish
 
-logger = logging.getLogger(__name__)
+_CELL = ["week_group", "store_bucket"]
 
 
 class IncrementalSummary:
@@ -47,106 +42,72 @@ class IncrementalSummary:
         target: str,
         rules: ReportingRules = DEFAULT_RULES,
     ) -> None:
-        self._days = PublishedTable(spark, f"{state_path}/days")
+        self._days = SavedDays(spark, f"{state_path}/days", rules)
         self._weeks = PublishedTable(spark, f"{state_path}/weeks")
         self._target = target
         self._rules = rules
 
-    def update(self, load_name: str, inputs: SummaryInputs) -> DataFrame:
-        """Take in ``inputs.pos`` as the load ``load_name``, publish, and return the target."""
-        sections = run_together(
-            inputs.pos.sparkSession,
-            partial(ledger_section, inputs, self._rules),
-            partial(self._sales_section, load_name, inputs),
-        )
-        return publish(assemble_summary(*sections), self._target)
-
-    def absorb(self, load_name: str, load: DataFrame) -> None:
-        """Save the daily totals of a load, unless a load of that name was saved before."""
-        saved = self._days.latest()
-        if saved.notes.get("scope", self._scope()) != self._scope():
-            raise ValueError("The saved totals were made under other rules; start a new state")
-        if load_name in saved.folders:
-            logger.info("Load %s was taken in before", load_name)
-            return
-        earlier = self.feed_dates()
-        reached = {
-            feed: max(filter(None, (day, earlier.get(feed))), default=None)
-            for feed, day in find_feed_dates(load, self._rules).items()
-        }
-        daily = (
-            self._reportable(load, reached)
-            .groupBy(*SALE_LABELS)
-            .agg(*measure_sums(*SALE_MEASURES))
-        )
-        progress = {feed: day.isoformat() for feed, day in reached.items() if day}
-        self._days.put(daily, load_name, notes={"feed_dates": progress, "scope": self._scope()})
+    def update(self, load_name: str, inputs: SummaryInputs, replace: bool = False) -> DataFrame:
+        """Take in ``inputs.pos`` as the load ``load_name``, publish, and return the target.
+
+        A load of a name that was taken in before is skipped, unless it is to ``replace`` that one.
+        A load with an unreadable year is refused whole, and can be offered again once corrected.
+        """
+        with temporary_stages():
+            sections = run_together(
+                inputs.pos.sparkSession,
+                partial(ledger_section, inputs, self._rules),
+                partial(self._sales_section, load_name, inputs, replace),
+            )
+            return publish(assemble_summary(*sections), self._target)
+
+    def absorb(self, load_name: str, load: DataFrame, replace: bool = False) -> None:
+        """Save a load without publishing. The next update brings the target up to it."""
+        self._days.save(load_name, load, replace)
 
     def loads(self) -> list[str]:
         """The names of the loads taken in so far."""
-        return list(self._days.parts())
-
-    def feed_dates(self) -> FeedDates:
-        """The latest sale date of each required feed that has been seen."""
-        saved = self._days.latest().notes.get("feed_dates", {})
-        return {feed: date.fromisoformat(day) for feed, day in saved.items()}
+        return self._days.loads()
 
-    def _sales_section(self, load_name: str, inputs: SummaryInputs) -> DataFrame:
-        self.absorb(load_name, inputs.pos)
-        cutoff, rules = common_cutoff(self.feed_dates()), self._rules
+    def _sales_section(self, load_name: str, inputs: SummaryInputs, replace: bool) -> DataFrame:
+        self.absorb(load_name, inputs.pos, replace)
+        cutoff, rules = self._days.cutoff(), self._rules
         weeks, stores = self._refresh_weeks(cutoff), reported_stores(inputs.accounts, rules)
         return label_paired_weeks(weeks, stores, inputs.products, inputs.calendar, cutoff, rules)
 
-    def _scope(self) -> dict[str, list]:
-        """The rules that the saved tables depend on."""
-        names = ("required_feeds", "routed_retailers", "current_window", "year_ago_window")
-        return {name: sorted(getattr(self._rules, name)) for name in names}
-
-    def _reportable(self, load: DataFrame, reached: FeedDates) -> DataFrame:
-        """The rows that this or a later summary can show.
-
-        The cut-off can move back until every required feed has been seen, but not afterwards.
-        """
-        rows = load.where(not_null("fisc_dt", "sold_to_nbr") & is_credited_by_store(self._rules))
-        if not all(reached.values()):
-            return rows
-        oldest = weeks_before(date_literal(common_cutoff(reached)), self._rules.history_weeks)
-        return rows.where(F.col("fisc_dt") >= oldest)
-
     def _refresh_weeks(self, cutoff: date | None) -> DataFrame:
         """Bring the saved year-over-year rows up to all saved loads, and return them."""
-        done, loads = self._weeks.latest().notes, self.loads()
-        if new_loads := loads[done.get("loads", 0) :]:
-            if done.get("cutoff"):
-                weeks = self._patched_weeks(new_loads, date.fromisoformat(done["cutoff"]), cutoff)
-            else:
-                weeks = compare_years(self._days.read(), cutoff, self._rules)
-            progress = {"loads": len(loads), "cutoff": cutoff and cutoff.isoformat()}
-            self._weeks.replace(weeks, notes=progress)
+        notes = self._weeks.latest().notes
+        done, latest = notes.get("load_nbr", 0), self._days.last_number()
+        if done == latest:
+            return self._weeks.read()
+        moved = self._days.days_moved(notes.get("cutoff") and date.fromisoformat(notes["cutoff"]))
+        replaced = self._days.weeks_replaced_after(done)
+        touched = {*moved, *replaced, *self._days.weeks_loaded_after(done)}
+        days = self._days.read(touched)
+        if done:
+            is_new = (F.col("load_nbr") > done) | week_group("fisc_yr_wk").isin(replaced)
+            has_moved = F.col("fisc_dt").isin(set(chain(*moved.values())))
+            saved = self._weeks.read_parts(touched - replaced)
+            weeks = self._patch(saved, days, days.where(is_new | has_moved), cutoff)
+        else:
+            weeks = compare_years(days, cutoff, self._rules)
+        progress = {"load_nbr": latest, "cutoff": cutoff and cutoff.isoformat()}
+        self._weeks.put(weeks, week_group("fisc_wk"), touched, progress, gather=True)
         return self._weeks.read()
 
-    def _patched_weeks(self, new_loads: list[str], old_cutoff: date, cutoff: date) -> DataFrame:
-        """The saved rows, with those of touched weeks computed again. Only they are shuffled."""
-        days = self._days.read()
-        enters_or_leaves = any_of(
-            in_week_window("fisc_dt", one, window) & ~in_week_window("fisc_dt", other, window)
-            for window in (self._rules.current_window, self._rules.year_ago_window)
-            for one, other in ((cutoff, old_cutoff), (old_cutoff, cutoff))
-        )
-        touched = _touched_weeks(self._days.read(*new_loads).union(days.where(enters_or_leaves)))
-        affected = lookup(_with_week_nbr(days, "fisc_yr_wk"), touched, touched.columns, "left_semi")
-        saved = _with_week_nbr(self._weeks.read(), "fisc_wk")
-        kept = lookup(saved, touched, touched.columns, "left_anti").drop("week_nbr")
-        return compare_years(affected, cutoff, self._rules).unionByName(kept)
-
+    def _patch(
+        self, saved: DataFrame, days: DataFrame, changed_days: DataFrame, cutoff: date | None
+    ) -> DataFrame:
+        """The saved rows, paired again only for the weeks and buckets of stores that changed.
 
-def _with_week_nbr(rows: DataFrame, week: str) -> DataFrame:
-    """Add the week's number without its year, which a row shares with its year-ago partner."""
-    return rows.withColumn("week_nbr", or_else(week_number(week), ""))
+        There are at most 61 times 4096 such cells, so they can always be broadcast.
+        """
+        cells = F.broadcast(stage(_with_cell(changed_days, "fisc_yr_wk").select(_CELL).distinct()))
+        affected = _with_cell(days, "fisc_yr_wk").join(cells, _CELL, "left_semi")
+        kept = _with_cell(saved, "fisc_wk").join(cells, _CELL, "left_anti").drop(*_CELL)
+        return compare_years(affected, cutoff, self._rules).unionByName(kept)
 
 
-def _touched_weeks(changed_days: DataFrame) -> DataFrame:
-    """The stores and week numbers of these days; just the weeks if that is much to broadcast."""
-    numbered = _with_week_nbr(changed_days, "fisc_yr_wk")
-    by_store = stage(numbered.select("sold_to_nbr", "week_nbr").distinct())
-    return by_store if fits_broadcast(by_store) else stage(by_store.select("week_nbr").distinct())
+def _with_cell(rows: DataFrame, week: str) -> DataFrame:
+    return rows.withColumns(dict(zip(_CELL, (week_group(week), key_bucket(["sold_to_nbr"])))))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.amounts import grand_totals
 from tillweek.functions.columns import any_of, first_label, not_null
-from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.refresh import HASHED_COLUMNS, with_hash_key
 from tillweek.plans.summary.sections import build_value_section
 from tillweek.sources.published import PublishedTable
@@ -25,7 +24,7 @@ def sum_by_hash_key(
     rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The summary's point-of-sale rows that have a hash, added up to one row per hash."""
-    section = build_value_section(pos, accounts, products, calendar, find_cutoff(pos, rules), rules)
+    section = build_value_section(pos, accounts, products, calendar, rules=rules)
     return (
         with_hash_key(section.where(not_null(*HASHED_COLUMNS)))
         .groupBy("hash_key")

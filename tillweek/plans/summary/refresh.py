@@ -15,13 +15,12 @@ from tillweek.config import DEFAULT_RULES, NOT_APPLICABLE, ReportingRules
 from tillweek.functions.columns import not_null, or_else
 from tillweek.functions.text import hash_key
 from tillweek.operators.layout import conform, stack
-from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.ledger import find_ledger_close
 from tillweek.plans.summary.sections import build_performance_section, build_value_section
 from tillweek.session import run_together
-from tillweek.sources.inputs import read_input, read_tables
+from tillweek.sources.inputs import read_checked_tables, read_input
 from tillweek.sources.schemas import AUDIT_COLUMNS, PRODUCT_LABELS, SUMMARY_SCHEMA
-from tillweek.sources.scratch import scratch_folder
+from tillweek.sources.scratch import scratch_folder, temporary_stages
 from tillweek.sources.targets import publish
 
 logger = logging.getLogger(__name__)
@@ -39,6 +38,8 @@ HASHED_COLUMNS = (
     "comrcl_catg_cd",
 )
 
+SUMMARY_PARTITIONS = ("sectn_nm", "fisc_wk_end_dt")
+
 _SECTION_SCHEMA = StructType(
     [field for field in SUMMARY_SCHEMA if field.name not in ("hash_key", *AUDIT_COLUMNS)]
 )
@@ -58,8 +59,8 @@ class SummaryInputs(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> SummaryInputs:
-        """Open the inputs of a data folder."""
-        return cls(*read_tables(spark, data_dir, *cls._fields))
+        """Open the inputs of a data folder, and check their columns."""
+        return cls(*read_checked_tables(spark, data_dir, *cls._fields))
 
     @classmethod
     def locate(cls, spark: SparkSession, **locations: str) -> SummaryInputs:
@@ -110,8 +111,6 @@ def sales_section(
 ) -> DataFrame:
     """The point-of-sale section as of ``cutoff``, or of the feeds' own; empty without either."""
     _, pos, *masters = inputs
-    cutoff = cutoff or find_cutoff(pos, rules)
-    logger.info("Sales are reported up to %s", cutoff)
     return build_value_section(pos, *masters, cutoff, rules)
 
 
@@ -140,13 +139,17 @@ def refresh_summary(
     target: str,
     rules: ReportingRules = DEFAULT_RULES,
     cutoff: date | None = None,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Rebuild the summary, replace ``target`` (a folder or table) and return it as read back.
 
-    The cut-off is found from the feeds unless one is given. Any error is raised, and leaves the
-    previous summary in place.
+    The cut-off is found from the feeds unless one is given. A target keeps its layout, and a new
+    one can be ``partitioned`` by section and week. Any error is raised, and leaves the previous
+    summary in place. No stage outlasts the call.
     """
-    return publish(build_summary(inputs, cutoff, rules), target)
+    layout = SUMMARY_PARTITIONS if partitioned else ()
+    with temporary_stages():
+        return publish(build_summary(inputs, cutoff, rules), target, layout)
 
 
 def unpublished_summary(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from tillweek.config import DEFAULT_RULES, NOT_APPLICABLE, ReportingRules
 from tillweek.functions.amounts import pounds
 from tillweek.functions.columns import or_else
 from tillweek.functions.fiscal import date_literal
+from tillweek.operators.hot_keys import Placement
 from tillweek.operators.joins import prune_unlisted
 from tillweek.operators.layout import with_constants
 from tillweek.plans.summary.accounts import is_active, is_eligible
-from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.enrichment import (
     attach_products,
     attach_stores,
@@ -22,10 +23,13 @@ from tillweek.plans.summary.enrichment import (
     is_credited_by_store,
 )
 from tillweek.plans.summary.ledger import LedgerClose, closing_date, find_ledger_close, sum_to_date
+from tillweek.plans.summary.outline import outline_sales
 from tillweek.plans.summary.year_over_year import PAIRED_MEASURES, compare_years
 from tillweek.sources.inputs import read_tables
 from tillweek.sources.schemas import SUMMARY_SCHEMA
 
+logger = logging.getLogger(__name__)
+
 SALES_PERFORMANCE = "SALES_PERFORMANCE"
 SALES_VALUE = "SALES_VALUE"
 
@@ -86,6 +90,7 @@ def label_paired_weeks(
     calendar: DataFrame,
     cutoff: date | None,
     rules: ReportingRules = DEFAULT_RULES,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Turn year-over-year weeks of ordinary retailers into the section's rows for ``stores``.
 
@@ -93,7 +98,7 @@ def label_paired_weeks(
     """
     zeroed = zero_missing_sales(weeks.drop("retlr_nm", "gtin_type_cd", "avail"))
     dated = attach_week_end(zeroed, calendar).drop("fisc_yr", "fisc_wk")
-    labelled = attach_products(attach_stores(dated, stores), products, rules)
+    labelled = attach_products(attach_stores(dated, stores, placement), products, rules)
     return _summary_columns(tag_as_sales_value(labelled, cutoff))
 
 
@@ -102,18 +107,24 @@ def build_value_section(
     accounts: DataFrame,
     products: DataFrame,
     calendar: DataFrame,
-    cutoff: date | None,
+    cutoff: date | None = None,
     rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Weekly sales of active stores beside their year-ago values, as of ``cutoff``.
+    """Weekly sales of active stores beside their year-ago values.
+
+    They run up to ``cutoff``, or to the feeds' own; without either there are none. Routed retailers
+    have no store name and so never count as active. Their sales, and those of the other stores that
+    are left out, are dropped before anything is shuffled, but only after all years are checked.
 
-    Routed retailers have no store name and so never count as active. Their sales, and those of the
-    other stores that are left out, are dropped before anything is shuffled.
+    Raises:
+        UnreadableYearError: If any sale inside the windows states a week without a year.
     """
+    cutoff, placement = outline_sales(pos, cutoff, rules)
+    logger.info("Sales are reported up to %s", cutoff)
     stores = reported_stores(accounts, rules)
     sales = prune_unlisted(pos.where(is_credited_by_store(rules)), stores, "sold_to_nbr")
-    weeks = compare_years(sales, cutoff, rules)
-    return label_paired_weeks(weeks, stores, products, calendar, cutoff, rules)
+    weeks = compare_years(sales, cutoff, rules, placement)
+    return label_paired_weeks(weeks, stores, products, calendar, cutoff, rules, placement)
 
 
 def _summary_columns(rows: DataFrame) -> DataFrame:
@@ -135,4 +146,4 @@ def section_sales_value(
 ) -> DataFrame:
     """The summary's point-of-sale section: weekly sales of active stores and a year earlier."""
     pos, *masters = read_tables(spark, data_dir, "pos", "accounts", "products", "calendar")
-    return build_value_section(pos, *masters, find_cutoff(pos, rules), rules)
+    return build_value_section(pos, *masters, rules=rules)

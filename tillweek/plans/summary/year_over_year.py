@@ -1,8 +1,11 @@
 """Weekly point-of-sale totals beside the same fiscal week of the year before.
 
-This is the summary's costliest step. Summing each year and joining the two would shuffle the sales
-twice. Here year-ago sales are moved a year ahead and summed together with the current ones, so one
-shuffle does both.
+This is the summary's costliest step. The sales are read once and shuffled once, by store. Year-ago
+sales are moved a year ahead and summed together with the current ones, so summing, pairing and the
+join with the store master all happen where the rows then lie.
+
+Only a store with more than a task's share of the rows is treated apart: its sales are read and
+summed by day on their own, and then split by barcode.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ from tillweek.config import DEFAULT_RULES, ReportingRules, WeekWindow
 from tillweek.functions.amounts import measure_sums
 from tillweek.functions.columns import first_label, not_null
 from tillweek.functions.fiscal import in_week_window, parse_year, week_number, week_year
+from tillweek.operators.hot_keys import KEY_PART, Placement
 from tillweek.operators.layout import stack, tag_copies
 from tillweek.plans.summary.cutoff import find_cutoff
+from tillweek.plans.summary.outline import BY_STORE, in_either_window, outline_sales
 from tillweek.sources.inputs import read_table
-from tillweek.sources.schemas import SALE_MEASURES
+from tillweek.sources.schemas import SALE_COLUMNS, SALE_LABELS, SALE_MEASURES
 
 CURRENT = "CUR"
 YEAR_AGO = "LY"
@@ -31,8 +36,7 @@ PAIRED_MEASURES = tuple(name for pair in YEAR_AGO_NAMES.items() for name in pair
 # What a week shares with its year-ago partner, besides its number. Product type is not among them.
 _SERIES = ("src_nm", "retlr_nm", "sold_to_nbr", "gtin")
 
-# Store numbers and barcodes share long prefixes. A leading hash spares a sort from comparing them.
-_MATCH = ["match_hash", "match"]
+_MATCH = (*_SERIES, "fisc_yr", "fisc_wk", "unpaired_in")
 
 # Each window, and the column that lists its totals by product type.
 _SIDES = {CURRENT: "current", YEAR_AGO: "year_ago"}
@@ -52,36 +56,42 @@ def sum_weeks(pos: DataFrame, cutoff: date | None, window: WeekWindow) -> DataFr
 
 
 def match_weeks(
-    pos: DataFrame, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
+    pos: DataFrame,
+    cutoff: date | None,
+    rules: ReportingRules = DEFAULT_RULES,
+    placement: Placement = BY_STORE,
 ) -> DataFrame:
     """One row per feed, retailer, store, barcode and reported week with sales in either year.
 
-    ``current`` and ``year_ago`` list that year's sums, one entry per product type; null or empty if
-    it has none. The usual type is summed in place. The few rows of other types are summed on the
-    side, and join the result where it already lies.
+    ``current`` and ``year_ago`` list that year's sums, one entry per product type.
     """
-    sales = _under_reported_week(pos, cutoff, rules)
-    is_usual = F.col("gtin_type_cd").eqNullSafe(rules.usual_product_type)
-    usual, others = _sum_usual_type(sales, is_usual), _list_other_types(sales.where(~is_usual))
-    lists = (_all_types(side, rules.usual_product_type) for side in _SIDES.values())
-    return usual.join(others, _MATCH, "left").select("match.*", *lists)
+    sales = pos.where(in_either_window(cutoff, rules)).select(*SALE_COLUMNS)
+    if placement.is_hot is not None:
+        by_day = sales.where(placement.is_hot).groupBy(*SALE_LABELS)
+        days = by_day.agg(*measure_sums(*SALE_MEASURES))
+        sales = sales.where(~placement.is_hot).unionByName(days)
+    sales = _under_reported_week(placement.shuffle(sales, "gtin"), cutoff, rules)
+    match = [*_MATCH, *placement.part_columns]
+    # Store numbers and barcodes share long prefixes. A leading hash spares the sort comparing them.
+    types = _sum_types(sales, match).withColumn("match_hash", F.hash(*match))
+    lists = (F.collect_list(side).alias(side) for side in _SIDES.values())
+    return types.groupBy("match_hash", *match).agg(*lists).drop("match_hash", "unpaired_in")
 
 
 def _under_reported_week(pos: DataFrame, cutoff: date | None, rules: ReportingRules) -> DataFrame:
-    """Each sale once per window that it lies in, with a ``match`` key that its partners share."""
+    """Each sale once per window that it lies in, with the ``_MATCH`` that its partners share."""
     covers = {name: in_week_window("fisc_dt", cutoff, days) for name, days in _windows(rules)}
     stated_year = week_year("fisc_yr_wk")
     next_year = parse_year(stated_year) + 1
     is_current = _is_from(CURRENT) & not_null(next_year)
-    match = F.struct(
-        *_SERIES,
-        F.when(is_current, stated_year).otherwise(next_year.cast("string")).alias("fisc_yr"),
-        week_number("fisc_yr_wk").alias("fisc_wk"),
-        # A null pairs with nothing, so such a key is kept apart by its window.
-        F.when(~not_null(*_SERIES, "fisc_yr_wk"), F.col("window_cd")).alias("unpaired_in"),
+    return tag_copies(pos, "window_cd", covers).withColumns(
+        {
+            "fisc_yr": F.when(is_current, stated_year).otherwise(next_year.cast("string")),
+            "fisc_wk": week_number("fisc_yr_wk"),
+            # A null pairs with nothing, so such a key is kept apart by its window.
+            "unpaired_in": F.when(~not_null(*_SERIES, "fisc_yr_wk"), F.col("window_cd")),
+        }
     )
-    keyed = tag_copies(pos, "window_cd", covers).withColumn("match", match)
-    return keyed.withColumn("match_hash", F.hash("match"))
 
 
 def _windows(rules: ReportingRules) -> list[tuple[str, WeekWindow]]:
@@ -92,44 +102,32 @@ def _is_from(window: str) -> Column:
     return F.col("window_cd") == window
 
 
-def _sum_usual_type(sales: DataFrame, is_usual: Column) -> DataFrame:
-    """Every key, with ``has_<side>`` and each ``<side>_<measure>`` for sales of the usual type."""
-    flags = {f"has_{side}": is_usual & _is_from(window) for window, side in _SIDES.items()}
+def _sum_types(sales: DataFrame, match: list[str]) -> DataFrame:
+    """For each match and product type, each side's sums as a struct; null if it has no sales."""
     values = {
-        f"{side}_{name}": F.when(F.col(f"has_{side}"), F.col(name))
-        for side in _SIDES.values()
+        f"{side}_{name}": F.when(_is_from(window), F.col(name))
+        for window, side in _SIDES.items()
         for name in SALE_MEASURES
     }
-    return (
-        sales.withColumns(flags)
-        .withColumns(values)
-        .groupBy(*_MATCH)
-        .agg(*(F.bool_or(flag).alias(flag) for flag in flags), *measure_sums(*values))
-    )
+    flags = (F.bool_or(_is_from(window)).alias(side) for window, side in _SIDES.items())
 
+    def entry(side: str) -> Column:
+        sums = (F.col(f"{side}_{name}").alias(name) for name in SALE_MEASURES)
+        return F.when(F.col(side), F.struct("gtin_type_cd", *sums)).alias(side)
 
-def _list_other_types(sales: DataFrame) -> DataFrame:
-    """The lists ``other_<side>``. Rows are summed first, so a list has one entry per type."""
-    types = sales.groupBy(*_MATCH, "window_cd", "gtin_type_cd").agg(*measure_sums(*SALE_MEASURES))
-    entry = F.struct("gtin_type_cd", *SALE_MEASURES)
-    return types.groupBy(*_MATCH).agg(
-        *(
-            F.collect_list(F.when(_is_from(window), entry)).alias(f"other_{side}")
-            for window, side in _SIDES.items()
-        )
+    return (
+        sales.withColumns(values)
+        .groupBy(*match, "gtin_type_cd")
+        .agg(*flags, *measure_sums(*values))
+        .select(*match, *map(entry, _SIDES.values()))
     )
 
 
-def _all_types(side: str, usual_type: str) -> Column:
-    """One year's whole list: its sums of the usual type, if it has any, and those of the others."""
-    sums = (F.col(f"{side}_{name}").alias(name) for name in SALE_MEASURES)
-    entry = F.struct(F.lit(usual_type).alias("gtin_type_cd"), *sums)
-    usual, others = F.when(F.col(f"has_{side}"), F.array(entry)), F.col(f"other_{side}")
-    return F.coalesce(F.concat(others, usual), others, usual).alias(side)
-
-
 def compare_years(
-    pos: DataFrame, cutoff: date | None, rules: ReportingRules = DEFAULT_RULES
+    pos: DataFrame,
+    cutoff: date | None,
+    rules: ReportingRules = DEFAULT_RULES,
+    placement: Placement = BY_STORE,
 ) -> DataFrame:
     """Weekly sales of the current window paired with those of the year-ago window.
 
@@ -138,7 +136,7 @@ def compare_years(
     """
     sides = [(YEAR_AGO, ~not_null("now", "fisc_wk")), (CURRENT, F.isnull("before"))]
     return (
-        match_weeks(pos, cutoff, rules)
+        match_weeks(pos, cutoff, rules, placement)
         .withColumn("now", F.explode_outer("current"))
         .withColumn("before", F.explode_outer("year_ago"))
         .select(
@@ -152,6 +150,7 @@ def compare_years(
             *(f"now.{name}" for name in SALE_MEASURES),
             *(F.col(f"before.{name}").alias(alias) for name, alias in YEAR_AGO_NAMES.items()),
             first_label(sides, otherwise=BOTH_YEARS).alias("avail"),
+            *placement.part_columns,
         )
     )
 
@@ -179,4 +178,5 @@ def pos_year_over_year(
 ) -> DataFrame:
     """Weekly store and product sales beside the same fiscal week of the year before."""
     pos = read_table(spark, data_dir, "pos")
-    return compare_years(pos, find_cutoff(pos, rules), rules)
+    cutoff, placement = outline_sales(pos, rules=rules)
+    return compare_years(pos, cutoff, rules, placement).drop(KEY_PART)
