@@ -6,16 +6,17 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import add_files, day, sale
-from tests.support import assert_matches_sql, values
+from tests.builders import add_files, day, fiscal_calendar, sale
+from tests.support import assert_matches_sql, made_unreadable, values
 from tillweek import streaming
 from tillweek.definitions import sql_definition
 from tillweek.reports import REPORTS
 from tillweek.sources.inputs import input_path
 from tillweek.sources.published import PublishedTable
-from tillweek.streaming.records import SellingRuns
+from tillweek.sources.targets import read_target
+from tillweek.streaming.records import DistinctRecords
 from tillweek.streaming.source import read_stream
-from tillweek.streaming.tables import STATE_ON_DISK, TotalsTable
+from tillweek.streaming.tables import STATE_ON_DISK
 
 STREAMED = ("pos", "pos_restatements")
 
@@ -34,31 +35,40 @@ def stop_at_commit(patch, committed):
     """Make the next batch fail just before or just after its table commit."""
     commit = PublishedTable._commit
 
-    def fail(*arguments, **keywords):
+    def fail(table, previous, folders, schema, notes):
+        if "batch" not in notes:
+            return commit(table, previous, folders, schema, notes)
         if committed:
-            commit(*arguments, **keywords)
+            commit(table, previous, folders, schema, notes)
         raise RuntimeError("made to stop")
 
     patch.setattr(PublishedTable, "_commit", fail)
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_shuffled_batches_and_stops_do_not_change_the_result(feed, tmp_path, monkeypatch, name):
+def test_shuffled_batches_and_stops_change_nothing(spark, feed, tmp_path, monkeypatch, name):
     tables = awkward_tables()
     arriving = {table: tables.pop(table) for table in STREAMED}
     for rows in arriving.values():
         random.Random(5).shuffle(rows)
     add_files(tmp_path / "in", **tables)
 
+    def assert_stored_table_is_current():
+        stored = read_target(spark, f"{tmp_path}/out").drop("cutoff_dt")
+        assert_matches_sql(stored, sql_definition(name), tmp_path / "in")
+
     feed(REPORTS[name], **{table: rows[0::3] for table, rows in arriving.items()})
+    assert_stored_table_is_current()
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made to stop"):
         stop_at_commit(patch, committed=False)
         feed(REPORTS[name], **{table: rows[1::3] for table, rows in arriving.items()})
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made to stop"):
         stop_at_commit(patch, committed=True)
         feed(REPORTS[name])
+    assert_stored_table_is_current()
     result = feed(REPORTS[name], **{table: rows[2::3] for table, rows in arriving.items()})
     assert_matches_sql(result, sql_definition(name), tmp_path / "in")
+    assert_stored_table_is_current()
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, tmp_path):
@@ -98,16 +108,37 @@ def test_an_older_update_does_not_bring_back_a_withdrawn_record(feed):
     assert [in_force(2, "D"), in_force(1, "U"), in_force(3, "U")] == [[], [], [3]]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_account_category_sales",
+        "stream_drop_resends",
+        "stream_restatement_upsert",
+        "stream_weekly_totals",
+        "stream_year_over_year",
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_the_parts_of_other_dates(spark, feed, tmp_path, name):
+    def deliver(*days):
+        issued = {"restate_id": 1, "op_cd": "U", "issued_ts": datetime(2024, 9, 1, tzinfo=UTC)}
+        rows = [sale(on, **issued) for on in days]
+        return feed(REPORTS[name], pos=rows, pos_restatements=rows)
+
+    add_files(tmp_path / "in", accounts=[], products=[], calendar=fiscal_calendar())
+    deliver("2024-01-07", None)
+    untouched = PublishedTable(spark, tmp_path / "out").parts()
+    with made_unreadable(untouched.values()):
+        deliver("2024-06-30")
+    result = read_target(spark, f"{tmp_path}/out")
+    assert untouched.items() < PublishedTable(spark, tmp_path / "out").parts().items()
+    assert_matches_sql(result, sql_definition(name), tmp_path / "in")
+
+
 def test_compaction_bounds_the_parts_and_keeps_the_result(spark, tmp_path):
     for number in range(1, 6):
-        add_files(tmp_path, pos=[sale(f"2024-01-0{number}"), sale(gtin=f"other {number}")])
+        add_files(tmp_path, pos=[sale(qty=0), sale(qty=number)])
     pos = read_stream(spark, "pos", input_path(tmp_path, "pos"), files_per_batch=1)
-    counts = pos.groupBy("gtin").count().toDF("gtin", "row_count")
-    tables = {
-        "runs": SellingRuns(pos, f"{tmp_path}/runs", compact_after=2),
-        "counts": TotalsTable(counts, ["gtin"], f"{tmp_path}/counts", compact_after=2),
-    }
-    for name, table in tables.items():
-        assert table.read().isEmpty()
-        assert values(table.catch_up(), "row_count") == [1, 1, 1, 1, 1, 5]
-        assert len(PublishedTable(spark, f"{tmp_path}/{name}/table").parts()) == 2
+    records = DistinctRecords(pos, f"{tmp_path}/records", compact_after=2)
+    assert records.read().isEmpty()
+    assert values(records.catch_up(), "sale_qty") == [0, 1, 2, 3, 4, 5]
+    assert len(PublishedTable(spark, f"{tmp_path}/records").parts()) == 1

@@ -39,7 +39,7 @@ class ReleasedDays(SnapshotTable):
         finally:
             batch.unpersist()
 
-    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _prepare(self, batch: DataFrame) -> DataFrame:
         reached = find_feed_dates(batch, self._rules)
         cutoff = date_literal(common_cutoff(reached) if all(reached.values()) else None)
         is_released = or_else(F.col("fisc_dt") <= cutoff, False)
@@ -62,7 +62,7 @@ class DeliveryMonitor(SnapshotTable):
         super().__init__(days, folder)
         self._window_days = window_days
 
-    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _prepare(self, batch: DataFrame) -> DataFrame:
         starts = F.array(*(F.date_sub("load_dt", back) for back in range(self._window_days)))
         counts = ("row_count", "late_rows", "incomplete_rows")
         return (

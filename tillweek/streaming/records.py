@@ -10,69 +10,104 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillweek.functions.columns import all_of, not_null, or_else, positive
-from tillweek.operators.changes import UPSERT, winning_changes
+from tillweek.operators.changes import DELETE, UPSERT, winning_changes
 from tillweek.plans.ingest.restatements import RESTATEMENTS
 from tillweek.plans.selections import LISTING
+from tillweek.sources.batches import COMPACT_AFTER_BATCHES, due_for_compaction, part_name, parts_in
+from tillweek.sources.published import PublishedTable
 from tillweek.sources.schemas import SALE_COLUMNS
-from tillweek.sources.scratch import scratch_folder
+from tillweek.sources.scratch import scratch_folder, stage
 from tillweek.streaming.source import stream_table
-from tillweek.streaming.tables import LiveTable, MergedTable
+from tillweek.streaming.tables import LiveTable, MergedTable, part_by_date, parts_of
 
 # Sales of a barcode in a store belong to one run if they are at most this many days apart.
 MAX_PAUSE_DAYS = 28
 
+_CELLS_PER_SIDE = 1024
+
 
 class DistinctRecords(LiveTable):
-    """Every point-of-sale record once. Rows are the same record if only ``load_ts`` differs."""
+    """Every point-of-sale record once. Rows are the same record if only ``load_ts`` differs.
+
+    Records are stored by sale date. A batch opens only the parts of its own dates, and appends to
+    them. Those that it finds appended to ``compact_after`` times, it writes again in one piece.
+    """
 
-    def __init__(self, pos: DataFrame, folder: str) -> None:
+    def __init__(
+        self, pos: DataFrame, folder: str, compact_after: int = COMPACT_AFTER_BATCHES
+    ) -> None:
         super().__init__(pos.select(*SALE_COLUMNS), folder)
+        self._compact_after = compact_after
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch's records that no earlier batch had."""
-        name = f"batch-{batch_id}"
-        earlier = [part for part in self._table.parts() if part != name]
-        records = batch.distinct()
-        if earlier:
-            known = _on_dates_of(self._table.read(*earlier), batch)
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        group, records, crowded = part_by_date("fisc_dt"), rows.distinct(), []
+        if self._table.exists():
+            touched = parts_in(parts_of(rows, group), self._table.parts())
+            known = _in_cells_of(rows, self._table.read_parts(touched))
             same = all_of(records[column].eqNullSafe(known[column]) for column in SALE_COLUMNS)
-            records = records.join(known, same, "left_anti")
-        self._table.put(records.sortWithinPartitions("fisc_dt"), name)
+            crowded = due_for_compaction(touched, self._compact_after)
+            records = records.join(known, same, "left_anti").union(self._table.read_parts(crowded))
+        part = part_name(group, batch_id)
+        self._table.put(records, part, crowded, {"batch": batch_id}, gather=True)
 
 
-def _on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored records of the batch's dates. Files are in date order, so the rest is skipped."""
-    days = [row.fisc_dt for row in batch.select("fisc_dt").distinct().collect()]
-    on_day = F.col("fisc_dt").isin([day for day in days if day])
-    return stored.where((on_day | F.col("fisc_dt").isNull()) if None in days else on_day)
+def _in_cells_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored records that share a date and a key bucket with the batch. No others are shuffled.
+
+    Dates are folded as well, which bounds the broadcast to a million integers.
+    """
+    day = F.pmod(or_else(F.unix_date("fisc_dt"), 0), F.lit(_CELLS_PER_SIDE))
+    cell = day * _CELLS_PER_SIDE + F.pmod(F.hash(*SALE_COLUMNS), F.lit(_CELLS_PER_SIDE))
+    cells = F.broadcast(batch.select(cell.alias("cell")).distinct())
+    return stored.withColumn("cell", cell).join(cells, "cell", "left_semi")
 
 
 class CorrectionsInForce(MergedTable):
-    """The latest correction of each record.
+    """The records whose latest correction is an update.
 
-    Withdrawals stay stored, though hidden, so that an older update cannot bring a record back.
+    Withdrawals are kept in a side table, so that an older update cannot bring a record back. It is
+    written first, and merging a batch into it twice changes nothing.
     """
 
-    def read(self) -> DataFrame:
-        """The records whose latest correction is an update."""
-        in_force = super().read().where(F.col("op_cd") == UPSERT)
-        return in_force.select(*SALE_COLUMNS, "restate_id", "issued_ts")
+    def __init__(self, restatements: DataFrame, folder: str) -> None:
+        super().__init__(restatements, folder, part_by_date("fisc_dt"))
+        self._withdrawals = PublishedTable(restatements.sparkSession, f"{folder}/withdrawals")
 
-    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _prepare(self, batch: DataFrame) -> DataFrame:
         return self._merge(batch)
 
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        withdrawn = stage(rows.where(F.col("op_cd") == DELETE))
+        if self._withdrawals.exists():
+            earlier = self._withdrawals.read_parts(parts_of(withdrawn, self._part))
+            withdrawn = self._merge(withdrawn.unionByName(earlier))
+        self._withdrawals.put(withdrawn, self._part, gather=True)
+        super()._store(rows, batch_id)
+
+    def _earlier(self, parts: set[str]) -> DataFrame:
+        updates = super()._earlier(parts).withColumn("op_cd", F.lit(UPSERT))
+        return updates.unionByName(self._withdrawals.read_parts(parts))
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         return winning_changes(rows, RESTATEMENTS)
 
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("op_cd") == UPSERT).select(*SALE_COLUMNS, "restate_id", "issued_ts")
+
 
 class SellingRuns(MergedTable):
     """Unbroken selling runs of each barcode in each store.
 
     A batch's sale days are joined into runs, and runs of different batches are joined in the same
     way, so a late row can extend a run or bridge two. Session windows would need a watermark.
+
+    A run can span any dates, so the parts are buckets of stores. Their number must not change.
     """
 
-    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def __init__(self, pos: DataFrame, folder: str, parts: int = 16) -> None:
+        super().__init__(pos, folder, F.pmod(F.hash("sold_to_nbr"), F.lit(parts)).cast("string"))
+
+    def _prepare(self, batch: DataFrame) -> DataFrame:
         days = (
             batch.where(not_null(*LISTING, "fisc_dt") & positive("sale_qty"))
             .groupBy(*LISTING, F.col("fisc_dt").alias("first_dt"))

@@ -1,7 +1,8 @@
 """Stored tables that a streaming query keeps current.
 
-A table and its checkpoint share one folder. Each batch is committed under its batch number, and a
-batch that Spark repeats after a stop replaces itself, so no row is lost or counted twice.
+A table and its checkpoint share one folder, which ``read_target`` reads like any other target:
+after every batch it holds exactly the current result. A commit notes its batch's number, and a
+batch that Spark repeats after a stop is not stored again, so no row is lost or counted twice.
 
 Feeds deliver rows months late and every row must count, so no query here has a watermark.
 """
@@ -12,15 +13,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillweek.functions.columns import or_else
+from tillweek.functions.fiscal import week_index
 from tillweek.operators.changes import latest_per_key
 from tillweek.session import default_settings
 from tillweek.sources.published import PublishedTable
+from tillweek.sources.scratch import stage, temporary_stages
 
-COMPACT_AFTER_BATCHES = 16
+# Stored rows are found again by their part, so a table must keep the size it started with.
+WEEKS_PER_PART = 4
 
 # Keeps the state of an aggregation on the executors' disks instead of in their heap.
 STATE_ON_DISK = {
@@ -32,6 +37,23 @@ STATE_ON_DISK = {
 }
 
 
+def part_by_date(day: str, weeks: int = WEEKS_PER_PART) -> Column:
+    """A part for each run of so many weeks, and one for null dates."""
+    return or_else(F.floor(week_index(day) / weeks).cast("string"), "other")
+
+
+def part_by_stated_week(weeks: int = WEEKS_PER_PART) -> Column:
+    """A part for each run of so many weeks of ``fisc_yr_wk``, and one for all malformed keys."""
+    is_key = F.col("fisc_yr_wk").rlike(r"\A20\d\d0[0-5]\d\z")
+    run = F.floor(F.col("fisc_yr_wk").try_cast("int") / weeks)
+    return F.when(is_key, run.cast("string")).otherwise("other")
+
+
+def parts_of(rows: DataFrame, part: Column) -> set[str]:
+    """The parts that these rows fall in."""
+    return {name for (name,) in rows.select(part).distinct().collect()}
+
+
 class LiveTable(ABC):
     """A stream together with the table that it feeds."""
 
@@ -41,7 +63,7 @@ class LiveTable(ABC):
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self._stream = stream
         self._checkpoint = f"{folder}/checkpoint"
-        self._table = PublishedTable(stream.sparkSession, f"{folder}/table")
+        self._table = PublishedTable(stream.sparkSession, folder)
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query, for example with ``processingTime="5 minutes"``.
@@ -63,20 +85,30 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         if self._table.exists():
-            return self._read_stored()
+            return self._table.read()
         nothing = self._stream.sparkSession.createDataFrame([], self._stream.schema)
-        return self._prepare(nothing, batch_id=0)
+        return self._shown(self._prepare(nothing))
 
-    @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch. Storing the latest batch again must change nothing."""
+        """Store one batch, unless that was done before."""
+        if self._table.latest().notes.get("batch", -1) >= batch_id:
+            # A stream's state advances only when its batch is read.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        with temporary_stages():
+            self._store(self._prepare(batch), batch_id)
+
+    @abstractmethod
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit a prepared batch, with its number as the note ``batch``."""
 
-    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows to store for a batch."""
+    def _prepare(self, batch: DataFrame) -> DataFrame:
+        """What a batch brings to the table."""
         return batch
 
-    def _read_stored(self) -> DataFrame:
-        return self._table.read()
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        """What readers get to see of prepared rows."""
+        return rows
 
 
 class SnapshotTable(LiveTable):
@@ -84,63 +116,55 @@ class SnapshotTable(LiveTable):
 
     output_mode = "complete"
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish the whole result."""
-        self._table.replace(self._prepare(batch, batch_id))
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        self._table.replace(rows, notes={"batch": batch_id})
 
 
 class MergedTable(LiveTable):
-    """Grows by each batch's changes, so that a batch costs only as much as it changes.
+    """A table in parts, of which a batch reads, merges and rewrites only those it has rows for.
 
-    Reading merges the stored batches, and every ``compact_after`` batches the merged result is
-    stored in their place.
+    ``part`` names the part of a prepared row, and is the same for all rows of a key.
     """
 
-    def __init__(
-        self, stream: DataFrame, folder: str, compact_after: int = COMPACT_AFTER_BATCHES
-    ) -> None:
+    def __init__(self, stream: DataFrame, folder: str, part: Column) -> None:
         super().__init__(stream, folder)
-        self._compact_after = compact_after
+        self._part = part
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch as a part of its own, after compacting the earlier ones if it is due."""
-        name, stored = f"batch-{batch_id}", self._table.parts()
-        if name not in stored and len(stored) >= self._compact_after:
-            self._table.replace(self._read_stored())
-        self._table.put(self._prepare(batch, batch_id), name)
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        touched: set[str] = set()
+        if self._table.exists():
+            rows = stage(rows)
+            touched = parts_of(rows, self._part)
+            rows = self._merge(rows.unionByName(self._earlier(touched)))
+        self._table.put(self._shown(rows), self._part, touched, {"batch": batch_id}, gather=True)
+
+    def _earlier(self, parts: set[str]) -> DataFrame:
+        """What is stored in these parts, in the form of prepared rows."""
+        return self._table.read_parts(parts)
 
     @abstractmethod
     def _merge(self, rows: DataFrame) -> DataFrame:
-        """Combine the stored rows of several batches into rows of the same form."""
-
-    def _read_stored(self) -> DataFrame:
-        commit = self._table.latest()
-        rows = self._table.read(at=commit)
-        return self._merge(rows) if len(commit.folders) > 1 else rows
+        """Combine earlier and new rows into rows of the same form."""
 
 
 class TotalsTable(MergedTable):
-    """The result of a streaming aggregation by ``key``, stored as the groups that changed."""
+    """The result of a streaming aggregation by ``key``. A batch brings the groups that changed."""
 
     output_mode = "update"
     settings = STATE_ON_DISK
 
-    def __init__(
-        self,
-        totals: DataFrame,
-        key: Sequence[str],
-        folder: str,
-        compact_after: int = COMPACT_AFTER_BATCHES,
-    ) -> None:
-        super().__init__(totals, folder, compact_after)
+    def __init__(self, totals: DataFrame, key: Sequence[str], folder: str, part: Column) -> None:
+        super().__init__(totals, folder, part)
         self._key = key
 
-    def read(self) -> DataFrame:
-        """The latest totals of every group."""
-        return super().read().drop("batch_id")
+    def _prepare(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumn("is_new", F.lit(True))
 
-    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def _earlier(self, parts: set[str]) -> DataFrame:
+        return super()._earlier(parts).withColumn("is_new", F.lit(False))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._key, ["batch_id"])
+        return latest_per_key(rows, self._key, ["is_new"])
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("is_new")

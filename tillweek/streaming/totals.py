@@ -1,7 +1,7 @@
 """Sales totals that stay current as point-of-sale rows arrive.
 
 Totals per retailer are a streaming aggregation. Those per account or store would be a large state
-that never expires; as the sums of batches add up, the stored batches take its place.
+that never expires; as the sums of batches add up, the stored table takes its place.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillweek.functions.amounts import amount_total, measure_sums, total
 from tillweek.functions.columns import first_label, not_null
+from tillweek.functions.fiscal import WEEKS_PER_QUARTER
 from tillweek.operators.joins import fits_broadcast, lookup, measured
 from tillweek.operators.year_ago import in_both_years, split_by_year
 from tillweek.plans.dimensions import join_calendar, store_accounts, with_category, with_stated_week
@@ -19,7 +20,7 @@ from tillweek.sources.inputs import read_table, read_tables
 from tillweek.sources.schemas import SALE_MEASURES
 from tillweek.sources.scratch import scratch_folder
 from tillweek.streaming.source import stream_table
-from tillweek.streaming.tables import MergedTable, TotalsTable
+from tillweek.streaming.tables import MergedTable, TotalsTable, part_by_date, part_by_stated_week
 
 
 def track_weekly_totals(pos: DataFrame, folder: str) -> TotalsTable:
@@ -30,7 +31,7 @@ def track_weekly_totals(pos: DataFrame, folder: str) -> TotalsTable:
         *measure_sums(*SALE_MEASURES),
         F.max("fisc_dt").alias("last_fisc_dt"),
     )
-    return TotalsTable(totals, key, folder)
+    return TotalsTable(totals, key, folder, part_by_stated_week(WEEKS_PER_QUARTER))
 
 
 class AccountSales(MergedTable):
@@ -49,10 +50,11 @@ class AccountSales(MergedTable):
         folder: str,
     ) -> None:
         sales = pos.select("sold_to_nbr", "gtin", "fisc_yr_wk", "sale_val", "sale_qty")
-        super().__init__(with_stated_week(with_category(sales, products), calendar, "left"), folder)
+        dated = with_stated_week(with_category(sales, products), calendar, "left")
+        super().__init__(dated, folder, part_by_date("fisc_wk_end_dt"))
         self._accounts = measured(store_accounts(accounts))
 
-    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _prepare(self, batch: DataFrame) -> DataFrame:
         sales = batch.withColumn("row_count", F.lit(1))
         if not fits_broadcast(self._accounts):
             sales = self._sum_by("sold_to_nbr", sales)
@@ -88,9 +90,9 @@ class StoreYears(MergedTable):
             .withColumn("avail", F.when(is_current, CURRENT).otherwise(YEAR_AGO))
             .select("sold_to_nbr", "fisc_yr_wk", "sale_val", "yr_ago_sale_val", "avail")
         )
-        super().__init__(sides, folder)
+        super().__init__(sides, folder, part_by_stated_week())
 
-    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _prepare(self, batch: DataFrame) -> DataFrame:
         return self._merge(batch)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
