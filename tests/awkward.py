@@ -8,6 +8,7 @@ import random
 from datetime import UTC, date, datetime, time, timedelta
 
 from tests.builders import fiscal_calendar, money, posting, product, sale, store
+from tillweek.sources.schemas import SALE_COLUMNS
 
 _STORES = [f"{number:010d}" for number in range(1, 10)] + ["7", ""]
 _ACCOUNTS = ["0000000042", "0000000043", "0000000044", "1234567890", "42", ""]
@@ -35,7 +36,14 @@ def awkward_tables(seed=7):
     tables["pos_restatements"] = [_restatement(chance, n, pos[:60]) for n in range(200)]
     tables["account_changes"] = [_change(chance, number) for number in range(120)]
     damaged = {name: [_with_nulls(chance, row) for row in rows] for name, rows in tables.items()}
-    return damaged | {"calendar": fiscal_calendar(2020, 2024)}
+    delivered = chance.sample(damaged["pos"], 150) + pos[:30] + [sale("2024-07-10", qty="1.5")]
+    lines = [_feed_line(number, row) for number, row in enumerate(delivered)] + [{"line_id": -1}]
+    return damaged | {"pos_feed_lines": lines, "calendar": fiscal_calendar(2020, 2024)}
+
+
+def _feed_line(number, row):
+    fields = ("" if row.get(name) is None else str(row[name]) for name in SALE_COLUMNS)
+    return {"line_id": number, "file_nm": "a.txt", "line_nbr": number, "line_txt": "|".join(fields)}
 
 
 def _with_nulls(chance, row):

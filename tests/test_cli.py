@@ -85,3 +85,10 @@ def test_a_target_is_refused_for_a_report_that_stores_nothing(run):
 def test_list_names_every_report(capsys):
     main(["list"])
     assert set(REPORTS) <= set(capsys.readouterr().out.split())
+
+
+def test_a_partitioned_refresh_and_a_cycle_without_deliveries(run, tmp_path):
+    assert run("refresh", "--partitioned").count() == 6
+    nothing = add_files(tmp_path, pos_feed_lines=[], pos_restatements=[], account_changes=[])
+    assert run("cycle", "--deliveries", nothing, "--state", tmp_path / "state").count() == 6
+    assert len(list((tmp_path / "target").glob("sectn_nm=*"))) == 2

@@ -6,20 +6,43 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, frame, posting, sale, store
-from tests.example import CURRENT_SALE, CUTOFF_SALE, LEDGER, OLDEST_SALE, POS, example_inputs
-from tests.support import assert_same_rows, values
+from tests.builders import add_files, day, frame, posting, sale, store
+from tests.example import (
+    CURRENT_SALE,
+    CUTOFF_SALE,
+    LEDGER,
+    OLDEST_SALE,
+    POS,
+    TABLES,
+    example_inputs,
+)
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    made_unreadable,
+    settings,
+    stage_folders,
+    values,
+)
 from tillweek.config import DEFAULT_RULES
+from tillweek.plans.ingest.cycle import HISTORY, Deliveries, run_cycle
 from tillweek.plans.summary.backfill import backfill_snapshots
 from tillweek.plans.summary.export import export_summary
 from tillweek.plans.summary.incremental import IncrementalSummary
 from tillweek.plans.summary.keyed_totals import merge_totals, sum_by_hash_key
 from tillweek.plans.summary.ledger import UnreadableAmountError
-from tillweek.plans.summary.refresh import SummaryInputs, build_summary, refresh_summary
+from tillweek.plans.summary.outline import UnreadableYearError
+from tillweek.plans.summary.refresh import (
+    SummaryInputs,
+    build_summary,
+    refresh_summary,
+    sales_section,
+    weekly_summary,
+)
 from tillweek.sources.delimited import PublishedCsv
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.schemas import AUDIT_COLUMNS, SUMMARY_SCHEMA
-from tillweek.sources.targets import read_target
+from tillweek.sources.targets import publish, read_target
 
 # Made up to fail the job: its week does not start with a year.
 BROKEN_SALE = sale("2024-06-23", fisc_yr_wk="FY24025")
@@ -47,6 +70,78 @@ def test_a_failed_refresh_keeps_the_previous_summary(spark, tmp_path):
     assert refresh_summary(example_inputs(spark, ledger=[], pos=[]), target).isEmpty()
 
 
+@pytest.mark.parametrize("plans", [{}, AS_IF_LARGE], ids=["small masters", "large masters"])
+@pytest.mark.parametrize(
+    "place",
+    [{"sold_to_nbr": "ST3"}, {"sold_to_nbr": "ST9"}, {"sold_to_nbr": None}, {"retlr_nm": "Q&V"}],
+    ids=["ineligible store", "unknown store", "no store", "routed retailer"],
+)
+def test_a_bad_year_fails_every_job_also_on_a_sale_left_out(spark, tmp_path, new_job, plans, place):
+    broken, target = BROKEN_SALE | place, f"{tmp_path}/out"
+    before = publish(spark.range(3), target)
+    inputs = example_inputs(spark, pos=[*POS, broken])
+    jobs = [
+        lambda: sales_section(inputs),
+        lambda: refresh_summary(inputs, target),
+        lambda: new_job().update("monday", inputs),
+    ]
+    for job in jobs:
+        with settings(spark, plans), pytest.raises(UnreadableYearError, match="FY24025"):
+            job()
+    assert_same_rows(read_target(spark, target), before)
+
+
+def test_a_bad_year_before_both_windows_does_no_harm(spark, new_job):
+    inputs = example_inputs(spark, pos=[*POS, BROKEN_SALE | {"fisc_dt": day("2022-04-16")}])
+    assert rebuilt(inputs).count() == new_job().update("monday", inputs).count() == 6
+
+
+def test_a_missing_input_column_keeps_the_previous_summary(spark, tmp_path):
+    others = {name: rows for name, rows in TABLES.items() if name != "accounts"}
+    example_inputs(spark).accounts.drop("tdlinx_nbr").write.parquet(f"{tmp_path}/accounts.parquet")
+    before = publish(spark.range(3), f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="tdlinx_nbr"):
+        weekly_summary(spark, add_files(tmp_path, **others), f"{tmp_path}/out")
+    assert_same_rows(read_target(spark, f"{tmp_path}/out"), before)
+
+
+def test_no_stage_outlasts_a_good_or_a_failed_refresh(spark, tmp_path, new_job, large_plans):
+    before = stage_folders(spark)
+    refreshed = refresh_summary(example_inputs(spark), f"{tmp_path}/full")
+    updated = new_job().update("monday", example_inputs(spark))
+    with pytest.raises(UnreadableAmountError):
+        refresh_summary(example_inputs(spark, ledger=[posting("n/a")]), f"{tmp_path}/full")
+    assert stage_folders(spark) == before
+    assert refreshed.count() == updated.count() == 6
+
+
+def test_a_stopped_cycle_goes_on_and_counts_each_delivery_once(spark, tmp_path):
+    line = "pos_feed_a|2024-06-16|2024024|ACME|ST1|{}|EACH|5.00|1|1"
+    lines = [(text, "a.txt") for text in (line.format("G1"), line.format("G9"), "cut|short")]
+    issued = {"restate_id": 1, "op_cd": "U", "issued_ts": CURRENT_SALE["load_ts"]}
+    renamed = store(sold_to_nm="New", change_id=1, op_cd="U", eff_dt=day("2024-01-01"))
+    deliveries = Deliveries(
+        spark.createDataFrame(lines, "line string, file_path string"),
+        frame(spark, "pos_restatements", [sale("2024-06-16", 6, **issued)]),
+        frame(spark, "account_changes", [renamed]),
+    )
+
+    def cycle(name, **changed):
+        inputs = example_inputs(spark, **changed)
+        return run_cycle(inputs, deliveries, tmp_path, f"{tmp_path}/out", cycle_name=name)
+
+    with pytest.raises(UnreadableAmountError):
+        cycle("week 26", ledger=[posting("n/a")])
+    assert not PublishedTable(spark, tmp_path / "out").exists()
+    resumed = cycle("week 26")
+    assert PublishedTable(spark, tmp_path / HISTORY).latest().version == 1
+    delivered = resumed.where(F.col("fisc_wk_end_dt") == day("2024-06-16"))
+    assert values(delivered, "sold_to_nm", "sale_val") == [("New", 5), ("New", 6)]
+    assert_same_rows(cycle(None).drop(*AUDIT_COLUMNS), resumed.drop(*AUDIT_COLUMNS))
+    quarantine = read_target(spark, f"{tmp_path}/quarantine")
+    assert values(quarantine) == [("field_count", "cut|short", "a.txt")]
+
+
 def test_inputs_and_target_can_be_catalog_tables(spark):
     inputs = example_inputs(spark)
     for name, rows in inputs._asdict().items():
@@ -100,7 +195,7 @@ def test_a_stop_between_the_two_saved_tables_loses_nothing(spark, new_job):
     assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(example_inputs(spark)))
 
 
-def test_a_load_too_large_to_track_by_store_is_tracked_by_week(spark, new_job, large_plans):
+def test_late_rows_and_rows_without_a_week_reach_their_weeks(spark, new_job, large_plans):
     later = [sale("2024-07-07", src_nm="pos_feed_b"), sale("2023-07-01"), sale(fisc_yr_wk=None)]
     new_job().update("monday", example_inputs(spark, pos=[*POS, sale(fisc_yr_wk=None)]))
     updated = new_job().update("tuesday", example_inputs(spark, pos=later))
@@ -108,6 +203,50 @@ def test_a_load_too_large_to_track_by_store_is_tracked_by_week(spark, new_job, l
     assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(everything))
 
 
+def test_a_bad_load_is_refused_and_can_be_corrected(spark, new_job):
+    corrected, further = sale("2024-06-23"), sale("2024-07-14", src_nm="pos_feed_b")
+    new_job().update("monday", example_inputs(spark))
+    for broken in (BROKEN_SALE, BROKEN_SALE | {"fisc_dt": day("2024-07-05")}):
+        with pytest.raises(UnreadableYearError):
+            new_job().update("tuesday", example_inputs(spark, pos=[broken]))
+    new_job().update("tuesday", example_inputs(spark, pos=[corrected]))
+    updated = new_job().update("wednesday", example_inputs(spark, pos=[further]))
+    everything = example_inputs(spark, pos=[*POS, corrected, further])
+    assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(everything))
+
+
+def test_a_replaced_load_leaves_no_trace_not_even_in_the_cutoff(spark, new_job):
+    wrong = [sale("2024-06-09"), *(sale("2031-01-05", src_nm=f"pos_feed_{n}") for n in "ab")]
+    new_job().update("monday", example_inputs(spark))
+    new_job().update("tuesday", example_inputs(spark, pos=wrong))
+    updated = new_job().update("tuesday", example_inputs(spark, pos=[sale()]), replace=True)
+    everything = example_inputs(spark, pos=[*POS, sale()])
+    assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(everything))
+
+
+def test_a_small_load_reads_and_rewrites_only_its_own_weeks(spark, tmp_path, new_job):
+    days, weeks = (PublishedTable(spark, f"{tmp_path}/state/{name}") for name in ("days", "weeks"))
+    new_job().update("monday", example_inputs(spark))
+    before, late = weeks.parts(), sale("2024-05-25")
+    with made_unreadable(path for part, path in days.parts().items() if part[:3] != "021"):
+        updated = new_job().update("tuesday", example_inputs(spark, pos=[late]))
+    assert [part for part, path in weeks.parts().items() if path != before[part]] == ["021"]
+    assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(example_inputs(spark, pos=[*POS, late])))
+
+
+def test_saved_days_are_compacted_and_expire(spark, tmp_path, new_job):
+    loads = [POS, *([sale("2024-07-07", src_nm="pos_feed_b")] for _ in range(9))]
+    for number, load in enumerate(loads):
+        new_job().absorb(str(number), frame(spark, "pos", load))
+    parts = sorted(PublishedTable(spark, f"{tmp_path}/state/days").parts())
+    assert parts == ["021.1", "026.1", "027.10", "027.9"]
+    updated = new_job().update("nothing", example_inputs(spark, pos=[]))
+    everything = example_inputs(spark, pos=[row for load in loads for row in load])
+    assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(everything))
+    with pytest.raises(ValueError, match="are gone"):
+        new_job().absorb("0", frame(spark, "pos", [CURRENT_SALE]), replace=True)
+
+
 def test_state_saved_under_other_rules_is_refused(spark, new_job):
     new_job().absorb("monday", frame(spark, "pos", POS))
     with pytest.raises(ValueError, match="other rules"):

@@ -11,6 +11,7 @@ from datetime import date
 from pathlib import Path
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
+from tillweek.plans.ingest.cycle import Deliveries, run_cycle
 from tillweek.plans.ingest.feed_files import load_feed_files
 from tillweek.plans.quality.readiness import check_readiness
 from tillweek.plans.summary.backfill import backfill_snapshots
@@ -22,6 +23,7 @@ from tillweek.reports import REPORTS, SUBJECTS, accepts
 from tillweek.session import build_session
 from tillweek.sources.delimited import PublishedCsv
 from tillweek.sources.inputs import input_path
+from tillweek.sources.scratch import temporary_stages
 from tillweek.sources.targets import publish, read_target
 
 
@@ -36,13 +38,20 @@ def _check(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Rebuild the weekly summary and replace the target."""
-    refresh_summary(_inputs(options), options.target, options.rules, options.cutoff)
+    inputs = _inputs(options)
+    refresh_summary(inputs, options.target, options.rules, options.cutoff, options.partitioned)
+
+
+def _cycle(options: Namespace) -> None:
+    """Apply deliveries, corrections and store changes, and publish the summary from the result."""
+    inputs, deliveries = _inputs(options), Deliveries.read(build_session(), options.deliveries)
+    run_cycle(inputs, deliveries, options.state, options.target, options.rules, options.cycle_name)
 
 
 def _update(options: Namespace) -> None:
     """Bring the weekly summary up to date from one new load, given as --pos."""
     job = IncrementalSummary(build_session(), options.state, options.target, options.rules)
-    job.update(options.load_name, _inputs(options))
+    job.update(options.load_name, _inputs(options), options.replace)
 
 
 def _backfill(options: Namespace) -> None:
@@ -146,10 +155,17 @@ def build_parser() -> ArgumentParser:
 
     refresh = add("refresh", _refresh, summary)
     refresh.add_argument("--cutoff", type=date.fromisoformat, help="default: found from the feeds")
+    refresh.add_argument("--partitioned", action="store_true", help="part a new target by week")
+
+    cycle = add("cycle", _cycle, summary)
+    cycle.add_argument("--deliveries", required=True, help="folder with lines and change logs")
+    cycle.add_argument("--state", required=True, help="folder for the updated tables")
+    cycle.add_argument("--cycle-name", help="a cycle of one name goes on where it was stopped")
 
     update = add("update", _update, summary)
     update.add_argument("--load-name", required=True, help="a load of one name counts only once")
     update.add_argument("--state", required=True, help="folder for what later updates need")
+    update.add_argument("--replace", action="store_true", help="put it for the load of that name")
 
     backfill = add("backfill", _backfill, summary)
     backfill.add_argument("cutoffs", type=date.fromisoformat, nargs="+")
@@ -180,4 +196,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillweek").setLevel(logging.INFO)
     options = build_parser().parse_args(arguments)
-    options.job(options)
+    with temporary_stages():
+        options.job(options)
