@@ -56,3 +56,18 @@ def test_volume_alerts_after_eight_weeks_of_twenty_rows(spark, later_weeks, aler
     tables = frames(spark, pos=sales, calendar=fiscal_calendar())
     found = values(find_volume_alerts(*tables, week_end(12)), "fisc_wk_end_dt", "alert_cd")
     assert found == [(week_end(week), alert) for week, alert in alerts]
+
+
+def test_a_small_retailer_that_stops_is_missing_once_chance_cannot_explain_it(spark):
+    weekly_rows = {"two a week": [2] * 8, "every other week": [0, 1] * 4, "goes on": [1, 0, 3] * 7}
+    sales = [
+        sale(week_end(week), retlr_nm=name)
+        for name, counts in weekly_rows.items()
+        for week, count in enumerate(counts, start=1)
+        for _ in range(count)
+    ]
+    alerts = find_volume_alerts(*frames(spark, pos=sales, calendar=fiscal_calendar()), week_end(18))
+    assert values(alerts, "retlr_nm", "fisc_wk_end_dt", "alert_cd") == [
+        *(("every other week", week_end(week), "missing") for week in (17, 18)),
+        *(("two a week", week_end(week), "missing") for week in range(11, 19)),
+    ]

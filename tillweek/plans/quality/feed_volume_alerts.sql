@@ -10,13 +10,33 @@ weeks AS (
     JOIN calendar ON fisc_wk_end_dt >= first_dt
     LEFT JOIN counts USING (src_nm, retlr_nm, fisc_wk_end_dt)
     WHERE fisc_wk_end_dt <= {{common_cutoff}}
+),
+histories AS (
+    SELECT
+        *,
+        if(count(*) OVER past = 8, quantile_disc(row_count, 0.5) OVER past, NULL) AS usual_rows,
+        sum(row_count) OVER (series ROWS 7 PRECEDING) / 8 AS recent_mean
+    FROM weeks
+    WINDOW series AS (PARTITION BY src_nm, retlr_nm ORDER BY fisc_wk_end_dt),
+        past AS (
+            PARTITION BY src_nm, retlr_nm ORDER BY fisc_wk_end_dt
+            ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+        )
+),
+expectations AS (
+    SELECT
+        now.* EXCLUDE (recent_mean),
+        if(
+            now.row_count = 0,
+            reported.recent_mean * ((now.fisc_wk_end_dt - reported.fisc_wk_end_dt) // 7),
+            now.usual_rows
+        ) AS expected_rows
+    FROM histories AS now
+    ASOF JOIN (FROM histories WHERE row_count > 0) AS reported
+        USING (src_nm, retlr_nm, fisc_wk_end_dt)
+)
+SELECT *, if(row_count = 0, 'missing', if(row_count < expected_rows, 'low', 'high')) AS alert_cd
+FROM expectations
+WHERE abs(row_count - expected_rows) > greatest(
+    expected_rows / 2, 2.1 * sqrt((expected_rows + greatest(row_count, expected_rows)) / 2)
 )
-SELECT
-    now.*,
-    quantile_disc(past.row_count, 0.5) AS usual_rows,
-    if(now.row_count = 0, 'missing', if(now.row_count < usual_rows, 'low', 'high')) AS alert_cd
-FROM weeks AS now JOIN weeks AS past USING (src_nm, retlr_nm)
-WHERE now.fisc_wk_end_dt - past.fisc_wk_end_dt BETWEEN 7 AND 56
-GROUP BY now.src_nm, now.retlr_nm, now.fisc_wk_end_dt, now.row_count
-HAVING count(*) = 8 AND usual_rows >= 20
-    AND now.row_count NOT BETWEEN 0.5 * usual_rows AND 1.5 * usual_rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.columns import first_label
-from tillweek.functions.fiscal import date_literal, weeks_between
+from tillweek.functions.fiscal import date_literal, week_index, weeks_between
 from tillweek.operators.quantiles import lower_median
 from tillweek.operators.weekly_series import add_silent_weeks, pause_after
 from tillweek.plans.selections import calendar_sales
@@ -22,31 +22,42 @@ def find_volume_alerts(
     calendar: DataFrame,
     cutoff: date | None,
     history_weeks: int = 8,
-    min_usual_rows: int = 20,
     tolerance_percent: int = 50,
+    min_deviations: float = 2.1,
 ) -> DataFrame:
     """Weeks up to the cut-off whose rows are off their usual number by more than the tolerance.
 
     That is what a lost, partial or repeated delivery looks like. The usual number is the median of
-    the ``history_weeks`` before. Silent weeks count as 0, also after a retailer's last report, so
-    one that drops out is 'missing' until silence has become usual.
+    the ``history_weeks`` before, silent weeks counting as 0. Counts vary by about their square
+    root, so a difference must also exceed ``min_deviations`` of those; no retailer is too small for
+    that.
+
+    Silence is judged as a whole, by ``expected_rows``: what the mean of the weeks before it would
+    have brought since it began. So a large retailer is 'missing' at once and a small one after some
+    weeks, and both stay so until they report again.
     """
     series, week, last_day = ["src_nm", "retlr_nm"], F.col("fisc_wk_end_dt"), date_literal(cutoff)
-    in_order = Window.partitionBy(*series).orderBy(week)
+    in_order = Window.partitionBy(*series).orderBy(week_index(week))
     silence = F.coalesce(pause_after(series), weeks_between(week, last_day))
+    rows, expected = F.col("row_count"), F.col("expected_rows")
+    recent_mean = F.sum(rows).over(in_order.rangeBetween(1 - history_weeks, 0)) / history_weeks
     counts = (
         calendar_sales(pos, calendar.where(week <= last_day), known=series)
         .groupBy(*series, week)
         .agg(F.count("*").alias("row_count"))
+        .withColumns({"recent_mean": recent_mean, "last_report": week})
     )
-    history = F.collect_list("row_count").over(in_order.rowsBetween(-history_weeks, -1))
-    rows, usual = F.col("row_count"), F.col("usual_rows")
-    alert = first_label([("missing", rows == 0), ("low", rows < usual)], otherwise="high")
+    history = F.collect_list(rows).over(in_order.rowsBetween(-history_weeks, -1))
+    missed = F.col("recent_mean") * weeks_between("last_report", week)
+    difference, variance = F.abs(rows - expected), (expected + F.greatest(rows, expected)) / 2
+    alert = first_label([("missing", rows == 0), ("low", rows < expected)], otherwise="high")
     return (
         add_silent_weeks(counts, silence, row_count=0)
         .withColumn("usual_rows", F.when(F.size(history) == history_weeks, lower_median(history)))
-        .where((usual >= min_usual_rows) & (F.abs(rows - usual) * 100 > usual * tolerance_percent))
-        .withColumn("alert_cd", alert)
+        .withColumn("expected_rows", F.when(rows == 0, missed).otherwise(F.col("usual_rows")))
+        .where(difference * 100 > expected * tolerance_percent)
+        .where(difference > min_deviations * F.sqrt(variance))
+        .select(*series, week, rows, "usual_rows", expected, alert.alias("alert_cd"))
     )
 
 
