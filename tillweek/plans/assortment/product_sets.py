@@ -1,18 +1,24 @@
-"""Sets of products that stores often carry together."""
+"""Sets of products that stores often carry together.
+
+Sets are grown one barcode at a time, by aggregates that can spill, so no task holds a tree or a
+list of candidates. Each level has one *branch* for every frequent set in every assortment: the
+set's ``members``, and the ``rest`` of the assortment's barcodes that sort after them. Equal
+branches are one row with a ``weight``.
+"""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.operators.joins import lookup
+from tillweek.operators.layout import stack
 from tillweek.plans.selections import LISTING, calendar_sales
 from tillweek.sources.inputs import read_tables
-from tillweek.sources.scratch import stage
+from tillweek.sources.scratch import restage, stage, temporary_stages
 
 
 def find_frequent_sets(
@@ -20,30 +26,61 @@ def find_frequent_sets(
 ) -> DataFrame:
     """Sets of two or more barcodes in at least ``min_percent`` and ``min_count`` assortments.
 
-    An assortment is what one store sold in one period, so it is no larger than the catalogue.
-    Parallel FP-growth finds sets of any size without listing the pairs of an assortment.
+    An assortment is what one store sold in one period, so it is no larger than the catalogue. Sets
+    may be of any size.
     """
-    assortments = stage(
-        calendar_sales(pos, calendar, LISTING, above_zero=["sale_qty"])
-        .select(*LISTING, "fisc_yr_pd")
-        .distinct()
-        .groupBy("sold_to_nbr", "fisc_yr_pd")
-        .agg(F.collect_list("gtin").alias("items"))
-        .select("items")
+    with temporary_stages() as stages:
+        branches = stage(
+            calendar_sales(pos, calendar, LISTING, above_zero=["sale_qty"])
+            .select(*LISTING, "fisc_yr_pd")
+            .distinct()
+            .groupBy("sold_to_nbr", "fisc_yr_pd")
+            .agg(F.sort_array(F.collect_list("gtin")).alias("rest"))
+            .select(F.array().cast("array<string>").alias("members"), "rest")
+            .withColumn("weight", F.lit(1))
+        )
+        count = max(branches.count(), 1)
+        needed = max(min_count, math.ceil(Fraction(count * min_percent, 100)))
+        levels = [stage(_frequent_extensions(branches, needed))]
+        # A frequent set of n + 1 barcodes has n + 1 frequent sets of n in it.
+        while levels[-1].count() > len(levels):
+            branches = restage(branches, lambda rows: _grow(rows, levels[-1]))
+            levels.append(stage(_frequent_extensions(branches, needed)))
+        return stages.keep(stage(_describe(stack(levels), count)))
+
+
+def _frequent_extensions(branches: DataFrame, needed: int) -> DataFrame:
+    """Each ``gtin`` that makes a frequent set with some ``members``, and that set's ``freq``."""
+    return (
+        branches.select("members", "weight", F.explode("rest").alias("gtin"))
+        .groupBy("members", "gtin")
+        .agg(F.sum("weight").alias("freq"))
+        .where(F.col("freq") >= needed)
     )
-    count = max(assortments.count(), 1)
-    needed = max(min_count, math.ceil(Fraction(count * min_percent, 100)))
-    # The miner takes the ceiling of share times count; half a step less is safe from float error.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / count, 1.0))
-    frequent = stage(miner.fit(assortments).freqItemsets.where(F.col("freq") >= needed))
-
-    singles = frequent.where(F.size("items") == 1).select(
-        F.get("items", 0).alias("gtin"), (F.col("freq") / count).alias("own_support")
+
+
+def _grow(branches: DataFrame, extensions: DataFrame) -> DataFrame:
+    """The next level. A barcode that does not extend a set cannot extend a larger one either."""
+    useful = extensions.groupBy("members").agg(F.collect_list("gtin").alias("useful"))
+    after = F.slice("rest", F.col("place") + 2, F.size("rest"))
+    return (
+        lookup(branches, useful, "members", "inner")
+        .select("members", "weight", F.array_intersect("rest", "useful").alias("rest"))
+        .select("*", F.posexplode("rest").alias("place", "gtin"))
+        .where(F.col("place") + 1 < F.size("rest"))
+        .groupBy(F.array_append("members", F.col("gtin")).alias("members"), after.alias("rest"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    members = frequent.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("members"), "freq", F.explode("items").alias("gtin")
+
+
+def _describe(frequent: DataFrame, count: int) -> DataFrame:
+    support, is_single = F.col("freq") / count, F.size("members") == 0
+    singles = frequent.where(is_single).select("gtin", support.alias("own_support"))
+    members = (
+        frequent.where(~is_single)
+        .select(F.array_append("members", F.col("gtin")).alias("members"), "freq")
+        .withColumn("gtin", F.explode("members"))
     )
-    support = F.col("freq") / count
     return (
         lookup(members, singles, "gtin", "inner")
         .groupBy("members", "freq")
