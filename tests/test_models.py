@@ -12,12 +12,14 @@ from tests.support import assert_matches_sql, assert_same_rows, connect, values
 from tillweek.definitions import expand_sql
 from tillweek.plans import models
 from tillweek.plans.models.cannibalisation import estimate_cannibalisation
+from tillweek.plans.models.control_stores import match_control_stores
 from tillweek.plans.models.delisting import SCORING_DATE, score_delisting
 from tillweek.plans.models.elasticity import estimate_elasticity
 from tillweek.plans.models.forecast import LAST_TRAINING_WEEK, forecast_demand
 from tillweek.plans.models.recommendations import LAST_TRAINING_DAY, recommend_products
 from tillweek.plans.models.segments import segment_stores
 from tillweek.plans.models.trade_return import estimate_trade_returns
+from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.sources.inputs import read_tables
 
 KNOWN_SALES = """
@@ -79,6 +81,39 @@ def test_later_weeks_do_not_change_the_forecast(spark, small_dir):
     assert_same_rows(*(forecast.drop("actual_qty") for forecast in forecasts))
 
 
+def test_the_season_is_learned_from_years_before_the_last(spark):
+    # The summer peak shows two and three years back. Of the year between there are no sales at all.
+    weeks = [*range(-170, -80), *range(-20, 9)]
+    sales = [sale(week_end(26 + n), qty=100 + 10 * max((n + 20) % 52 - 8, 0)) for n in weeks]
+    tables = frames(spark, pos=sales, products=[product()], calendar=fiscal_calendar())
+    rows = forecast_demand(*tables, last_week=week_end(26)).toPandas()
+    assert list(rows.forecast_qty) == pytest.approx(list(rows.actual_qty), rel=0.05)
+
+
+def test_control_stores_are_about_the_nearest_and_their_distances_exact(spark, large_dir):
+    sql = """
+        SELECT sold_to_nbr || retlr_nm AS store, fisc_wk_end_dt, coalesce(sum(sale_val), 0)::DOUBLE
+        FROM pos JOIN calendar USING (fisc_yr_wk)
+        WHERE {{common_cutoff}} - fisc_wk_end_dt BETWEEN 0 AND 363 AND store IS NOT NULL
+        GROUP BY ALL
+    """
+    weeks = connect(large_dir).sql(expand_sql(sql)).df()
+    curves = weeks.pivot(index="store", columns="fisc_wk_end_dt").dropna(thresh=39).fillna(0)
+
+    # All stores are made one chain, which is far harder to search than the sample's own.
+    pos, calendar = read_tables(spark, large_dir, "pos", "calendar")
+    chain = {"sold_to_nbr": F.concat("sold_to_nbr", "retlr_nm"), "retlr_nm": F.lit("one chain")}
+    found = match_control_stores(pos.withColumns(chain), calendar, find_cutoff(pos)).toPandas()
+    assert set(found.sold_to_nbr) == set(curves.index)
+    ratios = []
+    for name, matches in found.sort_values("match_rank").groupby("sold_to_nbr"):
+        distances = ((curves.drop(name) - curves.loc[name]) ** 2).sum(axis=1) ** 0.5
+        assert list(matches.match_rank) == [1, 2, 3, 4, 5] and matches.control_nbr.is_unique
+        assert np.allclose(matches.distance, distances[matches.control_nbr])
+        ratios += list(matches.distance.values / distances.nsmallest(5).values)
+    assert np.mean(np.array(ratios) <= 1.1) >= 0.97
+
+
 def test_segments_are_tight_and_their_figures_exact(spark, large_dir):
     sql = """SELECT sold_to_nbr, category, sum(sale_val)::DOUBLE AS amount
         FROM {{categorised_sales}} SEMI JOIN accounts USING (sold_to_nbr)
@@ -240,6 +275,23 @@ def test_trade_returns_find_planted_effects_despite_season_and_price(spark):
     assert found.own_weight.between(0.9, 1).all()
 
 
+def test_accounts_with_little_or_odd_history_get_the_return_of_the_market(spark):
+    history = planted_trade_history([0.2, 1.2] * 3, 0.3)
+    amounts = {"GROSS SALES": "10", "TRADE": "2", "NET SALES": "8"}
+    history["ledger"] += [
+        posting(amount, period=period, meas_nm=name, plan_to_nbr="77")
+        for period in (1, 2, 3)
+        for name, amount in amounts.items()
+    ]
+    history["ledger"] += [posting("5", meas_nm="TRADE", plan_to_nbr="88")]
+    tables = frames(spark, **history, products=[product()], calendar=fiscal_calendar())
+    thin = estimate_trade_returns(*tables).where("spend_return = market_return")
+    assert values(thin, "plan_to_nbr", "observations", "trade_spend", "own_weight") == [
+        ("0000000077", 0, 6, 0),
+        ("0000000088", 0, 5, 0),
+    ]
+
+
 def test_a_constant_trade_rate_shows_no_effect(spark):
     ledger = [
         posting(str(share * period), period=period, meas_nm=name)

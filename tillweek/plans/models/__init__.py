@@ -1,6 +1,7 @@
 """Forecasts, segments and effects that are learned from the sales history."""
 
 from tillweek.plans.models.cannibalisation import promotion_cannibalisation
+from tillweek.plans.models.control_stores import control_store_matches
 from tillweek.plans.models.delisting import delisting_risk
 from tillweek.plans.models.elasticity import price_elasticity
 from tillweek.plans.models.forecast import demand_forecast
@@ -10,6 +11,7 @@ from tillweek.plans.models.trade_return import trade_spend_return
 
 __all__ = [
     "assortment_recommendations",
+    "control_store_matches",
     "delisting_risk",
     "demand_forecast",
     "price_elasticity",

@@ -1,7 +1,7 @@
 """The risk that a store stops selling a product.
 
 Time is counted in quarters of 91 days back from the scoring date: quarter 0 ends on it, and
-quarter -1 follows it. A logistic regression learns from earlier quarters, whose outcome was already
+quarter -1 follows it. A logistic regression learns from all earlier quarters, whose outcome was
 known on the scoring date, and then scores quarter 0.
 """
 
@@ -22,7 +22,6 @@ from tillweek.sources.inputs import read_tables
 from tillweek.sources.scratch import stage
 
 SCORING_DATE = date(2024, 5, 25)
-TRAINING_QUARTERS = 4
 
 
 def describe_quarters(pos: DataFrame, scoring_date: date) -> DataFrame:
@@ -31,8 +30,7 @@ def describe_quarters(pos: DataFrame, scoring_date: date) -> DataFrame:
     ``idle_days`` run from the last sale to the quarter's end, and ``age_days`` from the first.
     """
     end = date_literal(scoring_date)
-    first_day = F.date_sub(end, (TRAINING_QUARTERS + 2) * DAYS_PER_QUARTER - 1)
-    in_reach = F.col("fisc_dt").between(first_day, F.date_add(end, DAYS_PER_QUARTER))
+    in_reach = F.col("fisc_dt") <= F.date_add(end, DAYS_PER_QUARTER)
     days_back = F.datediff(end, "fisc_dt")
     days_left = F.pmod(days_back, DAYS_PER_QUARTER)
     week_bit = F.call_function("shiftleft", F.lit(1), (days_left / DAYS_PER_WEEK).cast("int"))
@@ -54,7 +52,7 @@ def describe_quarters(pos: DataFrame, scoring_date: date) -> DataFrame:
                 "stopped": ~F.lag(quarter).over(newest_first).eqNullSafe(quarter - 1),
             }
         )
-        .where(quarter.between(0, TRAINING_QUARTERS))
+        .where(quarter >= 0)
     )
 
 

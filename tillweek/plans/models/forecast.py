@@ -1,6 +1,6 @@
 """Weekly unit forecasts per retailer and category.
 
-A forecast is a level times a season. The season is the shape of the whole category a year earlier,
+A forecast is a level times a season. The season is the whole category's shape in all earlier years,
 which is far steadier than one retailer's own history. The level comes from the series' last 13
 weeks with that season taken out: halfway between their recency-weighted mean, which follows
 trends, and their median, which ignores promotion peaks. How fast old weeks fade, and how far the
@@ -65,8 +65,7 @@ def forecast_demand(
     if not 0 < horizon <= WEEKS_PER_YEAR - SEASON_RADIUS:
         raise ValueError("The horizon must be positive and within the reach of last year's season")
     week = weeks_between(date_literal(last_week), "fisc_wk_end_dt")
-    oldest = -(BACKTESTS * horizon + LEVEL_WEEKS + WEEKS_PER_YEAR + SEASON_RADIUS)
-    needed = calendar.withColumn("week", week).where(F.col("week").between(oldest, horizon))
+    needed = calendar.withColumn("week", week).where(F.col("week") <= horizon)
     sales = calendar_sales(pos, needed, known=["retlr_nm"], above_zero=["sale_qty"])
     weekly = stage(
         with_category(sales.select("retlr_nm", "gtin", "week", "sale_qty"), products)
@@ -103,18 +102,23 @@ def _seen_from(weekly: DataFrame, origins: list[int]) -> DataFrame:
 
 
 def _seasons(weekly: DataFrame, horizon: int) -> DataFrame:
-    """Each category's relative demand around week 0, as it was a year earlier."""
-    weeks = Window.partitionBy("category", "origin").orderBy("week")
+    """Each category's relative demand around week 0, averaged over all earlier years."""
+    week, year = F.col("week"), ["category", "origin", "years_back"]
+    first, last = -LEVEL_WEEKS - SEASON_RADIUS, horizon + SEASON_RADIUS
+    years_back = F.sequence(F.lit(0), F.floor((last - week) / WEEKS_PER_YEAR).cast("int"))
+    weeks = Window.partitionBy(*year).orderBy(week)
     nearby = F.avg("qty").over(weeks.rangeBetween(-SEASON_RADIUS, SEASON_RADIUS))
-    usual = F.avg("qty").over(Window.partitionBy("category", "origin"))
     lowest, highest = map(F.lit, SEASON_BOUNDS)
-    season = F.greatest(lowest, F.least(highest, nearby / usual))
     return (
-        weekly.withColumn("week", F.col("week") + WEEKS_PER_YEAR)
-        .where(F.col("week").between(-LEVEL_WEEKS - SEASON_RADIUS, horizon + SEASON_RADIUS))
-        .groupBy("category", "origin", "week")
+        weekly.where(week <= 0)
+        .groupBy("category", "origin", week)
         .agg(F.sum("qty").alias("qty"))
-        .select("category", "origin", "week", season.alias("season"))
+        .withColumn("years_back", F.explode(years_back))
+        .withColumn("week", week + F.col("years_back") * WEEKS_PER_YEAR)
+        .where((F.col("years_back") > 0) & week.between(first, last))
+        .withColumn("relative", nearby / F.avg("qty").over(Window.partitionBy(*year)))
+        .groupBy("category", "origin", week)
+        .agg(F.greatest(lowest, F.least(highest, F.avg("relative"))).alias("season"))
     )
 
 

@@ -27,6 +27,7 @@ from tillweek.plans.selections import calendar_sales, elapsed_postings
 from tillweek.sources.inputs import read_tables
 from tillweek.sources.scratch import stage
 
+# A shorter series cannot tell its own level from the effects, so it says nothing about them.
 MIN_PERIODS = 6
 FACTORS = ("rate", "previous_rate", "price")
 
@@ -50,15 +51,20 @@ def shelf_prices(
     return with_account(stores, accounts).groupBy(*_CELL).agg(price.alias("price"))
 
 
-def observe_periods(ledger: DataFrame, prices: DataFrame) -> DataFrame:
-    """Plausible periods of each account, category and currency, as deviations from its means."""
-    postings = elapsed_postings(ledger).where(not_null("plan_to_nbr", "fisc_yr_pd"))
+def sum_periods(ledger: DataFrame) -> DataFrame:
+    """The measures of each account, category, currency and elapsed period."""
+    postings = elapsed_postings(ledger).where(not_null("plan_to_nbr"))
     postings = postings.withColumn("category", or_else(F.upper("catg_nm"), NOT_APPLICABLE))
+    return sum_measures(postings, *_CELL, "val_curr_cd")
+
+
+def observe_periods(summed: DataFrame, prices: DataFrame, min_periods: int) -> DataFrame:
+    """The periods that have a trade rate from 0 to 1, as deviations from their series' means."""
     period_nbr = key_year("fisc_yr_pd") * PERIODS_PER_YEAR + key_number("fisc_yr_pd")
     in_order = Window.partitionBy("plan_to_nbr", "category", "val_curr_cd").orderBy("period_nbr")
     series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        sum_measures(postings, *_CELL, "val_curr_cd")
+        summed.where(not_null("fisc_yr_pd"))
         .withColumns({"rate": ratio("trade_spend", "gross_sales"), "period_nbr": period_nbr})
         .where(positive("net_sales") & F.col("rate").between(0, 1))
         .join(prices, list(_CELL), "left")
@@ -69,11 +75,9 @@ def observe_periods(ledger: DataFrame, prices: DataFrame) -> DataFrame:
                 "previous_rate": F.first("rate").over(in_order.rangeBetween(-1, -1)),
             }
         )
-        .where(F.col("periods") >= MIN_PERIODS)
+        .where(F.col("periods") >= min_periods)
         .select(
             *_CELL,
-            "trade_spend",
-            "net_sales",
             *(or_else(F.col(n) - F.avg(n).over(series), 0.0).alias(n) for n in _VARIABLES),
         )
     )
@@ -97,30 +101,35 @@ def _fit_market(periods: DataFrame) -> dict[str, float]:
 
 
 def estimate_trade_returns(
-    ledger: DataFrame, pos: DataFrame, accounts: DataFrame, products: DataFrame, calendar: DataFrame
+    ledger: DataFrame,
+    pos: DataFrame,
+    accounts: DataFrame,
+    products: DataFrame,
+    calendar: DataFrame,
+    min_periods: int = MIN_PERIODS,
 ) -> DataFrame:
-    """The return on trade spend of each account with a series of at least ``MIN_PERIODS``.
+    """The return on trade spend of every account that has elapsed postings.
 
     ``market_return`` comes from one regression over all accounts, and includes ``carry_over``. An
     account's own slope on what that leaves unexplained is added with ``own_weight``, the part of
     the spread between accounts that noise does not explain. So a thin history stays near the
-    market. Returns are null if no trade rate ever varied. Currencies are separate series, but are
-    added unconverted in the two totals.
+    market, and an account without a series of ``min_periods`` gets the market's return, with weight
+    0 and no ``observations``. Returns are null if no trade rate ever varied. The two totals cover
+    all postings. Currencies are separate series, but are added unconverted in those totals.
     """
-    observed = stage(observe_periods(ledger, shelf_prices(pos, accounts, products, calendar)))
+    summed, prices = stage(sum_periods(ledger)), shelf_prices(pos, accounts, products, calendar)
+    observed = stage(observe_periods(summed, prices, min_periods))
     periods = _remove_season(observed)
     effects = _fit_market(periods)
     residual = F.col("sales") - sum(F.col(name) * effect for name, effect in effects.items())
 
     variation, covariation = F.sum(F.col("rate") ** 2), F.sum(F.col("rate") * residual)
-    slope = F.when(variation > _NO_VARIATION, covariation / variation)
+    slope = F.when((variation > _NO_VARIATION) & (F.count("*") > 2), covariation / variation)
     unexplained = F.greatest(F.sum(residual**2) - slope * covariation, F.lit(0.0))
     noise = F.when(slope.isNotNull(), unexplained / (F.count("*") - 2) / variation)
     slopes = stage(
         periods.groupBy("plan_to_nbr").agg(
             F.count("*").alias("observations"),
-            amount_total("trade_spend").alias("trade_spend"),
-            amount_total("net_sales").alias("net_sales"),
             slope.alias("slope"),
             (noise + _NO_VARIATION).alias("noise"),
         )
@@ -129,9 +138,11 @@ def estimate_trade_returns(
     own_weight = or_else(spread / (spread + F.col("noise")), 0.0)
     carry_over = F.lit(effects.get("previous_rate", 0.0))
     market_return = F.lit(effects.get("rate")).cast("double") + carry_over
-    return slopes.select(
+    amounts = (amount_total(name).alias(name) for name in ("trade_spend", "net_sales"))
+    totals = summed.groupBy("plan_to_nbr").agg(*amounts)
+    return totals.join(slopes, "plan_to_nbr", "left").select(
         "plan_to_nbr",
-        "observations",
+        or_else("observations", 0).alias("observations"),
         "trade_spend",
         "net_sales",
         (market_return + own_weight * or_else("slope", 0.0)).alias("spend_return"),
