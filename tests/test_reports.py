@@ -35,8 +35,15 @@ OTHER_NAMES = {
     "'wip'": "'tbd'",
 }
 
+# Reports with audit columns, and the definition of their other columns.
+STAMPED = {
+    "weekly_summary": "unpublished_summary",
+    "delivery_to_summary": "summary_after_deliveries",
+    "stamped_ledger_section": "section_sales_performance",
+}
+
 CASES = [
-    *(("sample", name) for name in REPORTS if has_sql_definition(name) or name == "weekly_summary"),
+    *(("sample", name) for name in REPORTS if has_sql_definition(name) or name in STAMPED),
     *(("awkward", name) for name in REPORTS),
     *(("renamed", name) for name, report in REPORTS.items() if accepts(report, "rules")),
     *(("empty", name) for name in REPORTS if name not in steps.__all__),
@@ -69,13 +76,13 @@ def folders(tmp_path_factory, data_root, awkward_dir):
 
 def check(spark, name, tables, data_dir):
     """Run a report, compare it with its definition if it has one, and return its plan."""
-    definition = "unpublished_summary" if name == "weekly_summary" else name
+    definition = STAMPED.get(name, name)
     sql, arguments = sql_definition(definition) if has_sql_definition(definition) else None, {}
     if tables == "renamed":
         sql, arguments = renamed(sql), {"rules": ReportingRules(*renamed(astuple(DEFAULT_RULES)))}
     with settings(spark, SETTINGS.get(tables, {})):
         result = REPORTS[name](spark, data_dir, **arguments)
-        if name == "weekly_summary":
+        if name in STAMPED:
             result = result.drop(*AUDIT_COLUMNS)
         if sql:
             assert_matches_sql(result, sql, data_dir)

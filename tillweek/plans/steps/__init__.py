@@ -33,13 +33,13 @@ from tillweek.plans.steps.labels import (
     week_availability,
 )
 from tillweek.plans.steps.storage import (
-    calendar_with_row_counts,
     closing_net_sales,
     committed_sales_section,
     conformed_ledger_section,
     delivered_sales,
+    fiscal_weeks,
     ledger_postings,
-    products_with_row_counts,
+    product_master,
     refreshed_ledger_totals,
     store_master,
 )
@@ -81,7 +81,6 @@ __all__ = [
     "active_stores",
     "allowed_channel_stores",
     "calendar_keys",
-    "calendar_with_row_counts",
     "classified_postings",
     "closing_keys",
     "closing_net_sales",
@@ -98,6 +97,7 @@ __all__ = [
     "delivered_sales",
     "eligible_account_names",
     "ended_period_postings",
+    "fiscal_weeks",
     "identified_stores",
     "ledger_period_keys",
     "ledger_postings",
@@ -108,7 +108,7 @@ __all__ = [
     "paired_weeks",
     "parsed_amounts",
     "postings_with_period_keys",
-    "products_with_row_counts",
+    "product_master",
     "reached_feed_dates",
     "refreshed_ledger_totals",
     "reported_unit_postings",

@@ -10,10 +10,10 @@ from tillweek.operators.layout import conform, stack
 from tillweek.plans.steps.filters import elapsed_in_latest
 from tillweek.plans.summary.ledger import ledger_timeframes, ledger_wide
 from tillweek.plans.summary.sections import section_sales_performance, section_sales_value
-from tillweek.sources.inputs import read_table, read_tables
+from tillweek.sources.inputs import read_table
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.schemas import SUMMARY_SCHEMA
-from tillweek.sources.scratch import scratch_folder, stage
+from tillweek.sources.scratch import scratch_folder, stage, temporary_stages
 from tillweek.sources.targets import publish
 
 
@@ -32,19 +32,14 @@ def store_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accounts")
 
 
-def _with_sales_rows(master: DataFrame, pos: DataFrame, key: str) -> DataFrame:
-    counts = pos.groupBy(key).agg(F.count("*").alias("row_count"))
-    return master.join(counts, key, "left").fillna({"row_count": 0})
+def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product master under its declared schema."""
+    return read_table(spark, data_dir, "products")
 
 
-def products_with_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product master, each row with the number of sales rows that have its barcode."""
-    return _with_sales_rows(*read_tables(spark, data_dir, "products", "pos"), "gtin")
-
-
-def calendar_with_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fiscal calendar, each week with the number of sales rows that state it."""
-    return _with_sales_rows(*read_tables(spark, data_dir, "calendar", "pos"), "fisc_yr_wk")
+def fiscal_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fiscal calendar under its declared schema."""
+    return read_table(spark, data_dir, "calendar")
 
 
 def conformed_ledger_section(
@@ -62,8 +57,9 @@ def refreshed_ledger_totals(
     rules: ReportingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Replace every row of a target with the to-date ledger totals, and read it back."""
-    totals = ledger_timeframes(spark, data_dir, rules)
-    return publish(totals, target or scratch_folder(spark, "totals"))
+    with temporary_stages():
+        totals = ledger_timeframes(spark, data_dir, rules)
+        return publish(totals, target or scratch_folder(spark, "totals"))
 
 
 def committed_sales_section(
@@ -74,17 +70,21 @@ def committed_sales_section(
 ) -> DataFrame:
     """Commit the point-of-sale section as a new version, and read exactly that version back."""
     table = PublishedTable(spark, target or scratch_folder(spark, "section"))
-    return table.read(at=table.replace(section_sales_value(spark, data_dir, rules)))
+    with temporary_stages():
+        return table.read(at=table.replace(section_sales_value(spark, data_dir, rules)))
 
 
 def closing_net_sales(
     spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Net sales per account in the closing period, quarter and year, from one staged ledger."""
-    wide = stage(ledger_wide(spark, data_dir, rules))
-    return stack(
-        elapsed_in_latest(wide, key)
-        .groupBy(F.lit(timeframe).alias("tmfrm_cd"), "plan_to_nbr", "plan_to_nm")
-        .agg(F.sum("actl_nsv").alias("actl_nsv"))
-        for timeframe, key in {"PTD": "fisc_yr_pd", "QTD": "fisc_yr_qtr", "YTD": "fisc_yr"}.items()
-    )
+    timeframes = {"PTD": "fisc_yr_pd", "QTD": "fisc_yr_qtr", "YTD": "fisc_yr"}
+    with temporary_stages() as stages:
+        wide = stage(ledger_wide(spark, data_dir, rules))
+        totals = stack(
+            elapsed_in_latest(wide, key)
+            .groupBy(F.lit(timeframe).alias("tmfrm_cd"), "plan_to_nbr", "plan_to_nm")
+            .agg(F.sum("actl_nsv").alias("actl_nsv"))
+            for timeframe, key in timeframes.items()
+        )
+        return stages.keep(stage(totals))

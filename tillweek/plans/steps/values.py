@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,8 +133,11 @@ def sales_row_hashes(
 
 
 def stamped_ledger_section(
-    spark: SparkSession, data_dir: str, rules: ReportingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: ReportingRules = DEFAULT_RULES,
+    load_time: datetime | None = None,
 ) -> DataFrame:
-    """The ledger section stamped with the last load time of the sales, so that reruns agree."""
-    last_load = read_table(spark, data_dir, "pos").agg(F.max("load_ts")).scalar()
-    return with_audit_columns(section_sales_performance(spark, data_dir, rules), last_load)
+    """The ledger section with one load time, by default the present, in its four audit columns."""
+    stamp = F.lit(load_time or datetime.now(UTC))
+    return with_audit_columns(section_sales_performance(spark, data_dir, rules), stamp)
