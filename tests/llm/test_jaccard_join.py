@@ -23,7 +23,8 @@ from tillweek.llm.shingles import Tile, shingle_sets
 
 def by_all_pairs(texts, size=5, percent=75):
     split = [re.findall(rb"\S+", (text or "").encode().lower()) for text in texts]
-    sets = [{tuple(w[at : at + size]) for at in range(max(len(w) - size + 1, 1)) if w} for w in split]
+    starts = (range(max(len(each) - size + 1, 1)) if each else () for each in split)
+    sets = [{tuple(each[at : at + size]) for at in places} for each, places in zip(split, starts)]
     labels = list(range(len(texts)))
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if first and 100 * len(first & second) >= percent * len(first | second):

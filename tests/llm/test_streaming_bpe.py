@@ -38,7 +38,7 @@ def rule_by_rule(word, merges):
 def test_the_lookahead_covers_a_chain_in_which_the_last_symbol_decides_the_first_token():
     alphabet = "abcdefgh"
     merges = list(zip(alphabet, alphabet[1:]))[::-1]
-    assert (rule_by_rule(alphabet, merges)[0], rule_by_rule(alphabet[:-1], merges)[0]) == ("ab", "a")
+    assert [rule_by_rule(word, merges)[0] for word in (alphabet, alphabet[:-1])] == ["ab", "a"]
     assert transducer_of(alphabet, merges)[0].lookahead == 7
     assert transducer_of(alphabet, merges[::-1])[0].lookahead == 1
 

@@ -46,7 +46,8 @@ def counted(rows):
 
 @pytest.mark.parametrize("rule, counts", [("first", [2, 0]), ("middle", [2, 0]), ("last", [1, 1])])
 def test_a_token_that_is_half_in_each_field_goes_by_the_rule(spark, tokenizer, rule, counts):
-    rows = spark.createDataFrame([("Hello wo", None, "rld")], "title string, note string, text string")
+    fields = "title string, note string, text string"
+    rows = spark.createDataFrame([("Hello wo", None, "rld")], fields)
     (row,) = count_field_tokens(rows, tokenizer, ["title", "note", "text"], "", rule).collect()
     title, note, text = row.sections
     assert (row.text, row.n_tokens, note.n_tokens) == ("Hello world", 2, 0)
@@ -76,7 +77,8 @@ def test_sections_are_cut_to_their_text(spark, tokenizer):
 
 
 def test_the_lines_of_awkward_and_very_long_texts_add_up(spark, tokenizer):
-    found = counted(count_section_tokens(corpus(spark, [*AWKWARD_TEXTS, prose(150_000)]), tokenizer))
+    texts = [*AWKWARD_TEXTS, prose(150_000)]
+    found = counted(count_section_tokens(corpus(spark, texts), tokenizer))
     assert found[:-1] == [token_by_token(BYTE_TOKENIZER, t, lines(t)) for t in AWKWARD_TEXTS]
     assert all(total == sum(line[3] for line in sections) for total, sections in found)
 

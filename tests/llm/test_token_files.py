@@ -78,7 +78,7 @@ def test_null_and_repeated_ids_wide_ids_and_clashing_columns(spark, tokenizer, t
 
 def test_a_failed_write_keeps_the_old_files_and_an_empty_one_does_not(spark, tokenizer, tmp_path):
     write_token_files(corpus(spark, ["old"]), tmp_path, tokenizer, 1)
-    failing = spark.range(2).selectExpr("id AS doc_id", "string(raise_error('made to fail')) AS text")
+    failing = spark.range(2).selectExpr("id doc_id", "string(raise_error('made to fail')) text")
     with pytest.raises(Exception, match="made to fail"):
         write_token_files(failing, tmp_path, tokenizer, 1)
     assert values(read_token_files(spark, tmp_path)) == laid_out({0: "old"})

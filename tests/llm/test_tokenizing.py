@@ -46,7 +46,8 @@ def test_a_memo_stays_right_through_collisions_and_fresh_starts():
     for turn in range(300):
         keys = {b"%d" % chance.randrange(turn // 5, turn // 5 + 30) for _ in range(10)}
         keys = [*keys, *[b"long" * 1000] * (turn == 100)]
-        assert memo.apply(pa.array(keys, pa.large_binary())).to_pylist() == [k[1:] * 3 for k in keys]
+        results = memo.apply(pa.array(keys, pa.large_binary()))
+        assert results.to_pylist() == [key[1:] * 3 for key in keys]
     assert len(computed) < 600
 
 

@@ -1,5 +1,7 @@
 """Pivot-table search against scoring every candidate."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ def vectors(spark, rows):
 def by_every_candidate(queries, candidates, k):
     for query_id, query in queries:
         others = (row for row in candidates if row[0] != query_id)
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), name) for name, vector in others)
+        scored = sorted((-sum(map(mul, query, vector)), name) for name, vector in others)
         yield from ((query_id, rank, name, -s) for rank, (s, name) in enumerate(scored[:k], 1))
 
 

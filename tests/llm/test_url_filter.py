@@ -18,7 +18,7 @@ def judge(spark, urls, rules=URL_RULES, **options):
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
         "https://A.Example.COM/en/x?y#z": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com/en": ("example.com", "/en", "com/", "allow"),

@@ -68,7 +68,8 @@ class EliasFano:
         highs = ones[first % SAMPLE_STEP :][: stop - first] - np.arange(first, stop)
         width = self.low_width
         low_bits = np.zeros((stop - first, 64), np.uint8)
-        low_bits[:, :width] = _bits(self.lows, first * width, stop * width).reshape(len(highs), width)
+        stored = _bits(self.lows, first * width, stop * width)
+        low_bits[:, :width] = stored.reshape(len(highs), width)
         lows = np.packbits(low_bits, bitorder="little").view("<u8")
         return highs.astype(np.uint64) << width | lows
 

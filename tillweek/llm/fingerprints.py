@@ -183,7 +183,8 @@ def _reconcile(old: _Digests, new: _Digests, texts: int, width: int) -> tuple[_D
     """The differing digests of every pair of texts, and the width at which each pair peeled."""
     found, widths, pending = [], np.zeros(texts, np.int32), np.arange(texts)
     while len(pending):
-        before, after = (_sketch(side.of_texts(pending), len(pending), width) for side in (old, new))
+        sides = (side.of_texts(pending) for side in (old, new))
+        before, after = (_sketch(side, len(pending), width) for side in sides)
         differing, solved = _peel(_subtract(before, after))
         found.append(differing._replace(text=pending[differing.text]))
         widths[pending] = width
@@ -195,8 +196,8 @@ def _describe(differing: _Digests, old_sizes: np.ndarray) -> dict[str, pa.Array]
     differing = differing.where(np.lexsort([differing.digest.view(np.int64), differing.text]))
     sides = {"removed": differing.where(differing.sign > 0)}
     sides["added"] = differing.where(differing.sign < 0)
-    counts = {name: np.bincount(side.text, minlength=len(old_sizes)) for name, side in sides.items()}
+    counts = {n: np.bincount(side.text, minlength=len(old_sizes)) for n, side in sides.items()}
     union = old_sizes + counts["added"]
     likeness = np.where(union > 0, (old_sizes - counts["removed"]) / np.maximum(union, 1), 1.0)
-    lists = {n: as_lists(side.digest.view(np.int64), bounds_of(counts[n])) for n, side in sides.items()}
+    lists = {n: as_lists(sides[n].digest.view(np.int64), bounds_of(counts[n])) for n in sides}
     return lists | {"likeness": pa.array(likeness)}

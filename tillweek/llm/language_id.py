@@ -95,7 +95,8 @@ def train_language_model(
         number = F.array_position(F.lit(languages), F.col("lang")) - 1
         sample = sample.select(number.alias("language"), "text")
         shares = _feature_shares(sample, len(languages))
-        set_share, unset_share = ((s / s.sum(axis=0)).T @ shares for s in (codewords > 0, codewords < 0))
+        sides = (side / side.sum(axis=0) for side in (codewords > 0, codewords < 0))
+        set_share, unset_share = (side.T @ shares for side in sides)
         log_ratios = np.log((set_share + _SMOOTHING) / (unset_share + _SMOOTHING)).astype("f4")
         quantiles = _evidence_quantiles(sample, log_ratios, len(languages))
     return LanguageModel(languages, codewords, log_ratios, *_calibrate(codewords, quantiles))
@@ -120,7 +121,8 @@ def identify_languages(
         learned, texts = shared.value, batch["text"]
         evidence, sizes = _mean_evidence(texts, learned.log_ratios)
         trust = sizes / (sizes + _HALF_TRUSTED_BYTES)
-        nearest, scores = learned.decode((evidence - learned.thresholds) / learned.scales * trust[:, None])
+        margins = (evidence - learned.thresholds) / learned.scales
+        nearest, scores = learned.decode(margins * trust[:, None])
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
         lettered = lettered.to_numpy(zero_copy_only=False)
         names = pa.array([*learned.languages, UNDETERMINED])
@@ -226,7 +228,7 @@ def _evidence_quantiles(sample: DataFrame, log_ratios: np.ndarray, languages: in
         .agg(F.percentile("evidence", [percent / 100 for percent in range(101)]))
         .collect()
     )
-    return np.array([percentiles for _, _, percentiles in sorted(found)]).reshape(languages, bits, -1)
+    return np.reshape([percentiles for _, _, percentiles in sorted(found)], (languages, bits, -1))
 
 
 def _calibrate(codewords: np.ndarray, quantiles: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -47,7 +47,9 @@ class Memo:
     A key's hash leads to two slots, and what they point at counts only if its whole key is equal.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], entries: int = ENTRIES) -> None:
+    def __init__(
+        self, compute: Callable[[list[bytes]], list[bytes]], entries: int = ENTRIES
+    ) -> None:
         self._compute = compute
         self._keys = _Strings(entries, entries * _KEY_BYTES_PER_ENTRY)
         self._results = _Strings(entries, entries * _RESULT_BYTES_PER_ENTRY)

@@ -42,8 +42,8 @@ def pack_documents(
     ``length``, ``ids_crc32`` (a checksum of the ids as little-endian 32-bit integers),
     ``sequence_id`` and ``offset``. ``with_ids`` adds ``ids``, as bytes of the tokenizer's id type.
 
-    A null text counts as empty, and so is one piece of one id. Repeated rows and rows with a null id
-    are packed like any other. Other columns are ignored.
+    A null text counts as empty, and so is one piece of one id. Repeated rows and rows with a null
+    id are packed like any other. Other columns are ignored.
     """
     id_type = tokenizer.id_type(end_id)
 
@@ -93,16 +93,17 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     turn = F.col("number") - F.col("first_number")
     sequence = F.col("first_sequence") + F.expr("(number - first_number) div per_sequence")
     offset = F.col("first_offset") + turn % F.col("per_sequence") * F.col("length")
+    placed = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
     return (
         numbered.join(F.broadcast(places), "length")
         .where(turn.between(0, F.col("pieces") - 1))
-        .select(F.col("row").withField("sequence_id", sequence).withField("offset", offset).alias("row"))
+        .select(placed.alias("row"))
         .select("row.*")
     )
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack_documents``: its ``doc_ids``, their ``lengths`` and ``ids``."""
+    """One row per sequence of ``pack_documents``, with ``doc_ids``, ``lengths`` and ``ids``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         placed.groupBy("sequence_id")
@@ -120,9 +121,11 @@ def _number_within_lengths(staged: DataFrame, counts: dict[int, int]) -> DataFra
     """Add ``number``, from 0 for each length. A common length is split over many tasks."""
     tasks = shuffle_partitions(staged.sparkSession)
     group_rows = sum(counts.values()) // (_GROUPS_PER_TASK * tasks) + 1
-    groups = [counts.get(length, 0) // group_rows + 1 for length in range(max(counts, default=0) + 1)]
+    lengths = range(max(counts, default=0) + 1)
+    groups = [counts.get(length, 0) // group_rows + 1 for length in lengths]
     group_counts = F.from_json(F.lit(str(groups)), "array<long>")
-    grouped = staged.withColumn("group", F.pmod(F.xxhash64("ticket"), group_counts[F.col("length")]))
+    group = F.pmod(F.xxhash64("ticket"), group_counts[F.col("length")])
+    grouped = staged.withColumn("group", group)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     sizes = grouped.groupBy("length", "group").count()
     firsts = sizes.select("length", "group", earlier.alias("earlier"))

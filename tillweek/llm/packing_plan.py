@@ -1,8 +1,8 @@
 """Which lengths share a sequence, decided from the count of each length alone.
 
 The longest piece left opens a sequence, and the gap behind it is looked up among the sums of one,
-two or three lengths. A combination that fills it exactly is used for as many sequences as the counts
-allow. What no exact fill takes is placed by best fit, longest first.
+two or three lengths. A combination that fills it exactly is used for as many sequences as the
+counts allow. What no exact fill takes is placed by best fit, longest first.
 """
 
 from __future__ import annotations

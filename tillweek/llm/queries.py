@@ -56,7 +56,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(_texts(spark, data_dir))
 
 
-def token_file_checksums(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def token_file_checksums(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and return each document's place and checksum in them."""
     target = target or scratch_folder(spark, "tokens")
     tokenizer = TokenizerFile.read(spark, WORD_TOKENIZER)
@@ -106,6 +108,6 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others that have the largest inner product with it."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", quantise(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    vectors = embeddings.withColumn("vector", quantise(F.col("embedding"), VECTOR_SCALE))
     queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
     return top_inner_products(queries, vectors, NEIGHBOURS)

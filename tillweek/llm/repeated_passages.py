@@ -1,8 +1,8 @@
 """Removing passages that repeat across documents, with a sparse suffix array.
 
 A *window* is a run of ``min_words`` words. Its *minimiser* is the word n-gram in it that has the
-smallest hash, so equal windows have it in the same place. Only the suffixes that start at a minimiser
-are kept, about one in twenty, and that misses no repeated window.
+smallest hash, so equal windows have it in the same place. Only the suffixes that start at a
+minimiser are kept, about one in twenty, and that misses no repeated window.
 
 1. Minimisers are counted. Those that no other document has are dropped before any words move.
 2. The suffixes at the others are sorted. Comparing neighbours extends each match to the right.
@@ -48,7 +48,8 @@ SUFFIXES_PER_SLICE = 256
 
 _SUFFIXES_PER_BATCH = 16384
 _SUFFIXES = (
-    "minimiser long, slices long, doc long, variant long, position int, before binary, suffix binary"
+    "minimiser long, slices long, doc long, variant long, position int, "
+    "before binary, suffix binary"
 )
 # Words from ``start`` up to ``end`` that go, or, if it has a ``window`` hash, that a slice kept.
 _FINDINGS = "doc long, variant long, start int, end int, minimiser long, window long"
@@ -60,13 +61,13 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from ``text`` every run of at least ``min_words`` words that an earlier document has.
 
-    Words are runs without ASCII white space, compared with their case and punctuation. Earlier means
-    a smaller ``doc_id``; null ids come last, and a hash of the text decides between equal ids. What
-    repeats only within one document stays. A passage goes with the white space after it.
+    Words are runs without ASCII white space, compared with their case and punctuation. Earlier
+    means a smaller ``doc_id``; null ids come last, and a hash of the text decides between equal
+    ids. What repeats only within one document stays. A passage goes with the white space after it.
 
     Adds ``removed_words`` and ``removed_spans``, in code points of the original text. A null text
-    stays null. Every row stays, and rows equal in id and text count as one document and get the same
-    result. Other columns are kept, unless they have one of the two new names.
+    stays null. Every row stays, and rows equal in id and text count as one document and get the
+    same result. Other columns are kept, unless they have one of the two new names.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -146,7 +147,8 @@ class _Shape:
             right_words = _prefix_hashes(suffix)[rows[kept], self.window - left[kept]]
             window = mix(left_words[kept] * GOLDEN + right_words).view(np.int64)
             minimiser = batch["minimiser"].to_numpy()[rows[kept]]
-            yield doc[kept], variant[kept], start[kept], start[kept] + self.window, minimiser, window
+            span = start[kept], start[kept] + self.window
+            yield doc[kept], variant[kept], *span, minimiser, window
 
     def _padded(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(packed)
@@ -255,7 +257,8 @@ def _cut_spans(batch: pa.RecordBatch) -> Columns:
             merged[-1] = max(merged[-1], span["end"])
         begin, end = words.text_bounds[row : row + 2]
         text = words.data[begin:end]
-        edges = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], end)[merged] - begin
+        starts = words.starts[words.bounds[row] : words.bounds[row + 1]]
+        edges = np.append(starts, end)[merged] - begin
         shortened = np.concatenate(np.split(text, edges)[::2]).tobytes()
         removed = code_points_before(text, edges).reshape(-1, 2).tolist()
         results.append((shortened, sum(merged[1::2]) - sum(merged[::2]), list(map(tuple, removed))))

@@ -47,7 +47,8 @@ class Tile:
     """Non-empty sets of about the same size, each with a bitmap signature.
 
     Every shingle flips one bit, so common shingles cancel between two bitmaps, and each bit that
-    differs proves one shingle that only one set has (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+    differs proves one shingle that only one set has (Sandes, Teodoro and Melo, "Bitmap Filter",
+    2020).
     """
 
     def __init__(self, shingles: np.ndarray, bounds: np.ndarray) -> None:
@@ -73,7 +74,8 @@ class Tile:
         """Give sets that are linked, directly or not, the smallest of their labels.
 
         With ``split``, only the sets before it are compared with those from it on. Two sets that
-        already have one label are never compared, so ``n`` near copies cost about ``n`` comparisons.
+        already have one label are never compared, so ``n`` near copies cost about ``n``
+        comparisons.
         """
         labels = labels.copy()
         for one in range(len(labels) - 1 if split is None else split):

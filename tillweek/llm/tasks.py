@@ -37,7 +37,7 @@ _shipped_to: set[str] = set()
 
 
 def _prepare_session(spark: SparkSession) -> None:
-    """Have rows reach Python in small batches, unless the session has a size of its own for them."""
+    """Have rows reach Python in small batches, unless the session sets a size of its own."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     _ship_library(spark)

@@ -1,9 +1,9 @@
 """Token counts for the parts of a document, from one encoding of the whole.
 
 Encoding fields or sections one by one gives other tokens than a model will see, because tokens form
-across their edges. Here each text is encoded once, and the tokens' character spans are joined to the
-sections' intervals. A row's sections lie beside its text, so that join needs no shuffle: it is a
-merge of two sorted lists. One of ``RULES`` says where a token goes that crosses an edge.
+across their edges. Here each text is encoded once, and the tokens' character spans are joined to
+the sections' intervals. A row's sections lie beside its text, so that join needs no shuffle: it is
+a merge of two sorted lists. One of ``RULES`` says where a token goes that crosses an edge.
 """
 
 from __future__ import annotations
@@ -46,9 +46,9 @@ def count_section_tokens(
 ) -> DataFrame:
     """Add ``n_tokens`` of the whole ``text``, and ``sections`` with the tokens of each.
 
-    The column named by ``sections`` holds structs of ``name``, ``start`` and ``end``, in code points
-    from 0 and with the end left out. They may leave gaps, overlap or nest. Without it the sections
-    are the lines, each with its line break, and their counts add up to ``n_tokens``.
+    The column named by ``sections`` holds structs of ``name``, ``start`` and ``end``, in code
+    points from 0 and with the end left out. They may leave gaps, overlap or nest. Without it the
+    sections are the lines, each with its line break, and their counts add up to ``n_tokens``.
 
     Each section gets ``n_tokens`` by ``rule``, and ``n_crossing``: how many tokens cross its start
     plus how many cross its end, wherever they were counted.

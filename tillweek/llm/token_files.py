@@ -167,7 +167,8 @@ class _ShardWriter:
         boundaries = EliasFano.encode(bounds_of(np.concatenate(self._lengths))).to_bytes()
         names = EliasFano.encode(doc_ids - (first or 0)).to_bytes()
         sizes = self._id_type.itemsize, len(boundaries), len(names)
-        self._file.write(boundaries + names + _FOOTER.pack(self.n_tokens, first or 0, *sizes, MAGIC))
+        footer = _FOOTER.pack(self.n_tokens, first or 0, *sizes, MAGIC)
+        self._file.write(boundaries + names + footer)
         return first, last
 
 
@@ -186,7 +187,8 @@ def _read_shard(
         names = EliasFano.from_bytes(indexes[boundary_bytes:])
         first, stop = 0, len(boundaries) - 1
         if doc_ids:
-            first, stop = bisect_left(names, doc_ids[0] - base), bisect_right(names, doc_ids[1] - base)
+            lowest, highest = (doc_id - base for doc_id in doc_ids)
+            first, stop = bisect_left(names, lowest), bisect_right(names, highest)
         bounds = boundaries.select(first, stop + 1).astype(np.int64)
         named = pa.array(names.select(first, min(stop, len(names))).astype(np.int64) + base)
         named = pa.concat_arrays([named, pa.nulls(stop - first - len(named), pa.int64())])

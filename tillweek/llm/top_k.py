@@ -31,6 +31,7 @@ QUERY_BLOCK_VALUES = 2**20
 
 _LARGEST_SQUARED_LENGTH = 2.0**62
 _FIRST_STEP = 64
+_FOUND = "query_id long, vec_id long, score long"
 
 # Bounds are widened by this share of the squared lengths, far more than rounding can take away.
 _ROUNDING_SLACK = 1e-9
@@ -44,7 +45,8 @@ def quantise(vector: Column, scale: int) -> Column:
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < _LARGEST_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+    floored = F.transform(scaled, lambda x: F.floor(x))
+    return F.when(squared_length < _LARGEST_SQUARED_LENGTH, floored)
 
 
 def top_inner_products(
@@ -56,8 +58,8 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
 
-    Both inputs have ``vec_id`` and an integer ``vector``, as ``quantise`` gives it. A candidate with
-    the query's own id is left out, and ties go to the smaller id. The pivots are chosen from
+    Both inputs have ``vec_id`` and an integer ``vector``, as ``quantise`` gives it. A candidate
+    with the query's own id is left out, and ties go to the smaller id. The pivots are chosen from
     ``PIVOT_SAMPLE_ROWS`` candidates; they affect only the speed.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
@@ -80,9 +82,10 @@ def top_inner_products(
         tile = ("query_block", "candidate_block")
         asking = _deal(queries, tile, query_blocks, candidate_blocks).groupBy(*tile)
         offered = _deal(candidates, tile[::-1], candidate_blocks, query_blocks).groupBy(*tile)
-        found = asking.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
+        found = asking.cogroup(offered).applyInArrow(search, _FOUND)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        rank = F.row_number().over(best_first).alias("rank")
+        ranked = found.select("query_id", rank, "vec_id", "score")
         return stages.keep(stage(ranked.where(F.col("rank") <= k)))
 
 
@@ -135,7 +138,7 @@ def _deal(rows: DataFrame, names: tuple[str, str], own: int, others: int) -> Dat
     """Put each row in one of its side's blocks, and copy it for each block of the other side."""
     block = F.pmod(F.xxhash64("ticket"), F.lit(own)).cast("int")
     every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-    return rows.select("vec_id", "vector", "distances", block.alias(names[0]), every_other.alias(names[1]))
+    return rows.withColumn(names[0], block).withColumn(names[1], every_other).drop("ticket")
 
 
 @dataclass(frozen=True)
@@ -162,7 +165,8 @@ class PivotTable:
             scored += len(step)
             new_scores = np.einsum("ij,j->i", self.vectors.take(step, axis=0), query)
             if len(ids) == k:
-                step, new_scores = step[new_scores >= scores[-1]], new_scores[new_scores >= scores[-1]]
+                can_enter = new_scores >= scores[-1]
+                step, new_scores = step[can_enter], new_scores[can_enter]
             ids, scores = np.append(ids, self.ids[step]), np.append(scores, new_scores)
             best = np.lexsort([ids, -scores])[:k]
             ids, scores = ids[best], scores[best]
