@@ -7,8 +7,8 @@ can lose a link:
 1. A document with too many shingles that nobody else has can link with nothing. Part of its
    shingles is enough to prove that, and for most of a corpus it does. Equal sets become one *node*.
 2. With shingles in order of rarity, two linked sets share one of their first few (the prefix filter
-   of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Each such shingle
-   has a leading node in each band, and the nodes behind one leader form a *group*.
+   of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Each such
+   shingle has a leading node in each band, and the nodes behind one leader form a *group*.
 3. A group is cut into tiles of bounded size, each of which also gets the leader. That usually ties
    a large group of near copies together. Only nodes that are then still outside the group's largest
    component are compared with its other tiles.
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillweek.llm.arrays import as_lists, flat_values
-from tillweek.llm.corpus import IDENTITY, boxed, identity
+from tillweek.llm.corpus import IDENTITY, boxed, identity, join_by_document
 from tillweek.llm.shingles import Tile, set_digests, shingle_sets
 from tillweek.llm.tasks import Columns, map_groups, map_slices, working_stages
 from tillweek.operators.graph import connected_components
@@ -56,9 +56,10 @@ def link_near_duplicates(
 ) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles`` and ``component_id``.
 
-    A document's set is the distinct runs of ``shingle_words`` words of its whole ``text``, with A to
-    Z in lower case; with fewer words, their whole sequence. Two documents link if their intersection
-    is at least ``min_percent`` of their union. ``component_id`` is the smallest id that links reach.
+    A document's set is the distinct runs of ``shingle_words`` words of its whole ``text``, with A
+    to Z in lower case; with fewer words, their whole sequence. Two documents link if their
+    intersection is at least ``min_percent`` of their union. ``component_id`` is the smallest id
+    that links reach.
 
     A null text or one without words has no shingles and links with nothing. Every row is returned,
     repeats included. A null id counts as the largest, so ``component_id`` is null only if the whole
@@ -86,7 +87,7 @@ def drop_near_duplicates(
             .where(~F.col("is_first") | (F.col("count") > 1))
         )
         surplus = stages.keep(stage(surplus))
-    kept = lookup(boxed(documents), surplus, IDENTITY, "left_anti")
+    kept = join_by_document(boxed(documents), surplus, "left_anti")
     if not (repeated := surplus.where("is_first")).isEmpty():
         copies = lookup(boxed(documents), repeated, IDENTITY, "left_semi")
         kept = kept.unionByName(copies.dropDuplicates(list(IDENTITY)))
@@ -139,7 +140,8 @@ def _screen(texts: DataFrame, words: int, percent: int) -> DataFrame:
     size = F.col("n_shingles")
     may_link = (size > 0) & (100 * (size - F.coalesce("private", F.lit(0))) >= percent * size)
     screened = stage(
-        lookup(rows.drop("probes"), private, "row")
+        rows.drop("probes")
+        .join(private.hint("shuffle_hash"), "row", "left")
         .withColumn("digest", F.when(may_link, F.col("digest")))
         .drop("private")
     )
@@ -153,9 +155,9 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield batch["node"], as_lists(*shingle_sets(batch["text"], words))
 
-    chosen = lookup(texts, nodes.select("node", "first.doc", "first.variant"), IDENTITY, "inner")
-    once = chosen.select("node", "text").dropDuplicates(["node"])
-    return map_slices(once, shingle, "node long, shingles array<long>")
+    once = texts.select(*IDENTITY, "text").dropDuplicates(list(IDENTITY))
+    chosen = join_by_document(once, nodes.select("node", "first.doc", "first.variant"))
+    return map_slices(chosen.select("node", "text"), shingle, "node long, shingles array<long>")
 
 
 def _band(size: Column) -> Column:
@@ -281,7 +283,7 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         merged = np.concatenate(merged)
         yield labels[labels != merged], merged[labels != merged]
 
-    filled = lookup(tiles.select(*_TILE, "side", "node", "label"), sets, "node", "inner")
+    filled = tiles.select(*_TILE, "side", "node", "label").join(sets.hint("merge"), "node")
     return map_groups(filled, _TILE, ["side", "node"], link, "label long, merged long")
 
 
