@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import groupby
 
 import pytest
@@ -30,6 +31,17 @@ def by_every_window(texts, size):
     return results
 
 
+def words_that_others_have(texts, size):
+    """For each text, its number and how many of its words lie in a window of another text too."""
+    split, owners = [(text or "").encode().split() for text in texts], defaultdict(set)
+    windows = [list(zip(*(each[skip:] for skip in range(size)))) for each in split]
+    for number, own in enumerate(windows):
+        for window in own:
+            owners[window].add(number)
+    shared = ([at for at, window in enumerate(own) if len(owners[window]) > 1] for own in windows)
+    return list(enumerate(len({at + n for at in each for n in range(size)}) for each in shared))
+
+
 def outcomes(cut):
     rows = cut.orderBy("doc_id").collect()
     return [(row.text, row.removed_words, list(map(tuple, row.removed_spans))) for row in rows]
@@ -58,6 +70,7 @@ def test_overlapping_repeats_in_a_language_of_two_words(spark, large_plans, size
     texts += ["a " * 300, "a " * 13, *AWKWARD_TEXTS]
     found = remove_repeated_passages(corpus(spark, texts), size, slice_size)
     assert outcomes(found) == by_every_window(texts, size)
+    assert values(found, "doc_id", "repeated_words") == words_that_others_have(texts, size)
 
 
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):

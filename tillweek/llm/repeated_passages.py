@@ -18,7 +18,7 @@ it about once in four billion times.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,9 +51,14 @@ _SUFFIXES = (
     "minimiser long, slices long, doc long, variant long, position int, "
     "before binary, suffix binary"
 )
-# Words from ``start`` up to ``end`` that go, or, if it has a ``window`` hash, that a slice kept.
-_FINDINGS = "doc long, variant long, start int, end int, minimiser long, window long"
-_CUT = "shortened string, removed_words long, removed_spans array<struct<start long, end long>>"
+# Words from ``start`` up to ``end`` that another document has too, and whether they go. With a
+# ``window`` hash, words that a slice kept and that the other slices may still have.
+_FINDINGS = "doc long, variant long, start int, end int, goes boolean, minimiser long, window long"
+_ADDED = {
+    "repeated_words": "long",
+    "removed_words": "long",
+    "removed_spans": "array<struct<start long, end long>>",
+}
 
 
 def remove_repeated_passages(
@@ -65,9 +70,10 @@ def remove_repeated_passages(
     means a smaller ``doc_id``; null ids come last, and a hash of the text decides between equal
     ids. What repeats only within one document stays. A passage goes with the white space after it.
 
-    Adds ``removed_words`` and ``removed_spans``, in code points of the original text. A null text
-    stays null. Every row stays, and rows equal in id and text count as one document and get the
-    same result. Other columns are kept, unless they have one of the two new names.
+    Adds ``repeated_words`` (in such runs of any other document, earlier or later),
+    ``removed_words`` and ``removed_spans``, in code points of the original text. A null text stays
+    null. Every row stays, and rows equal in id and text count as one document and get the same
+    result. Other columns are kept, unless they have one of the three new names.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -78,14 +84,15 @@ def remove_repeated_passages(
         findings = stage(
             map_groups(suffixes, ["minimiser", "slice"], ["suffix"], shape.compare, _FINDINGS)
         )
-        spans = F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")
+        spans = F.sort_array(F.collect_set(F.struct("start", "end", "goes"))).alias("spans")
         repeats = stages.keep(stage(_settle_slices(findings).groupBy(*IDENTITY).agg(spans)))
 
     marked = join_by_document(boxed(documents), repeats, "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
-    cut = with_computed(marked, _cut_spans, _CUT, text=affected, spans=F.col("spans"))
+    schema = ", ".join(["shortened string", *map(" ".join, _ADDED.items())])
+    cut = with_computed(marked, _cut_spans, schema, text=affected, spans=F.col("spans"))
     row = F.col("row").withField("text", F.coalesce("shortened", "row.text"))
-    for name in ("removed_words", "removed_spans"):
+    for name in _ADDED:
         row = row.withField(name, F.col(name))
     return cut.select(row.alias("row")).select("row.*")
 
@@ -116,8 +123,7 @@ class _Shape:
         """The findings in slices of sorted suffixes."""
         suffix, suffix_words = self._padded(batch["suffix"])
         before, before_words = self._padded(batch["before"])
-        agree = (suffix[1:] == suffix[:-1]).cumprod(axis=1, dtype=bool).sum(axis=1)
-        common = np.append(0, np.minimum(agree, np.minimum(suffix_words[1:], suffix_words[:-1])))
+        common = _common_prefixes(suffix, suffix_words)
         common[groups] = 0
 
         # One entry per window: its suffix, and how many of its words lie to the left of that.
@@ -126,29 +132,26 @@ class _Shape:
         breaks = common[:, None] < self.window - np.arange(self.window)
         run = breaks.cumsum(axis=0, dtype=np.uint64)[rows, left]
         left_words = _prefix_hashes(before)[rows, left]
-        match = mix(left_words + run * GOLDEN)
-
-        doc, variant = (batch[name].to_numpy()[rows] for name in IDENTITY)
-        age = _ranks(batch["doc"].to_numpy(), batch["variant"].to_numpy())[rows]
-        order = np.argsort(match)
-        matches = np.append(run_starts(match[order]), len(order))
-        oldest = np.minimum.reduceat(age[order] * len(order) + order, matches[:-1]) % len(order)
-        goes = np.zeros(len(order), bool)
-        goes[order] = age[order] > np.repeat(age[oldest], np.diff(matches))
-
-        start = batch["position"].to_numpy()[rows] - left
-        stretches = np.append(run_starts(rows, goes), len(rows))
-        first, last = (ends[goes[stretches[:-1]]] for ends in (stretches[:-1], stretches[1:] - 1))
-        nothing = pa.nulls(len(first))
-        yield doc[first], variant[first], start[first], start[last] + self.window, nothing, nothing
+        doc, variant = (batch[name].to_numpy() for name in IDENTITY)
+        age = _ranks(doc, variant)[rows]
+        oldest, newest = _extremes(age, mix(left_words + run * GOLDEN))
+
+        start, goes = batch["position"].to_numpy()[rows] - left, age > oldest
+        stretches = np.append(run_starts(rows, goes, newest > oldest), len(rows))
+        is_repeated = (newest > oldest)[stretches[:-1]]
+
+        def spans(first: np.ndarray, last: np.ndarray) -> Columns:
+            owner = doc[rows[first]], variant[rows[first]]
+            return *owner, start[first], start[last] + self.window, goes[first]
+
+        nothing = pa.nulls(is_repeated.sum())
+        yield *spans(stretches[:-1][is_repeated], stretches[1:][is_repeated] - 1), nothing, nothing
 
         kept = np.flatnonzero(~goes & (batch["slices"].to_numpy()[rows] > 1))
         if len(kept):
             right_words = _prefix_hashes(suffix)[rows[kept], self.window - left[kept]]
             window = mix(left_words[kept] * GOLDEN + right_words).view(np.int64)
-            minimiser = batch["minimiser"].to_numpy()[rows[kept]]
-            span = start[kept], start[kept] + self.window
-            yield doc[kept], variant[kept], *span, minimiser, window
+            yield *spans(kept, kept), batch["minimiser"].take(rows[kept]), window
 
     def _padded(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(packed)
@@ -158,6 +161,21 @@ class _Shape:
         return matrix, lengths
 
 
+def _common_prefixes(suffixes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """In how many words each suffix agrees with the one before it."""
+    agree = (suffixes[1:] == suffixes[:-1]).cumprod(axis=1, dtype=bool).sum(axis=1)
+    return np.append(0, np.minimum(agree, np.minimum(lengths[1:], lengths[:-1])))
+
+
+def _extremes(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each element, the least and the greatest value of all that have its key."""
+    order, extremes = np.argsort(keys), np.zeros((2, len(keys)), values.dtype)
+    runs = run_starts(keys[order])
+    found = [extreme.reduceat(values[order], runs) for extreme in (np.minimum, np.maximum)]
+    extremes[:, order] = np.repeat(found, np.diff(runs, append=len(keys)), axis=1)
+    return extremes
+
+
 def _prefix_hashes(words: np.ndarray) -> np.ndarray:
     """For each row and each ``n`` from 0, a hash of its first ``n`` words."""
     hashes = np.zeros((words.shape[1] + 1, len(words)), np.uint64)
@@ -232,34 +250,39 @@ def _suffixes(texts: DataFrame, shared: DataFrame, shape: _Shape) -> DataFrame:
 
 
 def _settle_slices(findings: DataFrame) -> DataFrame:
-    """All spans that go: those found in a slice, and windows that another slice has earlier."""
+    """All repeated spans: those found in a slice, and windows that two slices kept."""
     kept, document = findings.where(F.col("window").isNotNull()), F.struct(*IDENTITY)
     contested = (
         kept.groupBy("minimiser", "window")
-        .agg(F.min(document).alias("oldest"), F.count("*").alias("slices"))
-        .where(F.col("slices") > 1)
+        .agg(F.min(document).alias("oldest"), F.max(document).alias("newest"))
+        .where(F.col("oldest") != F.col("newest"))
     )
-    beaten = lookup(kept, contested, ["minimiser", "window"], "inner")
-    beaten = beaten.where(document != F.col("oldest")).select(findings.columns)
-    return findings.where(F.col("window").isNull()).unionByName(beaten)
+    settled = lookup(kept, contested.drop("newest"), ["minimiser", "window"], "inner")
+    settled = settled.withColumn("goes", document != F.col("oldest")).drop("oldest")
+    return findings.where(F.col("window").isNull()).unionByName(settled)
+
+
+def _merged(spans: Iterable[dict]) -> np.ndarray:
+    """Sorted spans as rows of start and end, with those that touch or overlap joined."""
+    edges: list[int] = []
+    for span in spans:
+        if not edges or span["start"] > edges[-1]:
+            edges += span["start"], span["end"]
+        edges[-1] = max(edges[-1], span["end"])
+    return np.array(edges, np.int64).reshape(-1, 2)
 
 
 def _cut_spans(batch: pa.RecordBatch) -> Columns:
     words, results = Words.of(batch["text"]), []
     for row, spans in enumerate(batch["spans"].to_pylist()):
         if not spans:
-            results.append((None, 0, []))
+            results.append((None, 0, 0, []))
             continue
-        merged = [spans[0]["start"], spans[0]["end"]]
-        for span in spans[1:]:
-            if span["start"] > merged[-1]:
-                merged += span["start"], span["end"]
-            merged[-1] = max(merged[-1], span["end"])
+        repeated, removed = _merged(spans), _merged(span for span in spans if span["goes"])
         begin, end = words.text_bounds[row : row + 2]
-        text = words.data[begin:end]
-        starts = words.starts[words.bounds[row] : words.bounds[row + 1]]
-        edges = np.append(starts, end)[merged] - begin
-        shortened = np.concatenate(np.split(text, edges)[::2]).tobytes()
-        removed = code_points_before(text, edges).reshape(-1, 2).tolist()
-        results.append((shortened, sum(merged[1::2]) - sum(merged[::2]), list(map(tuple, removed))))
+        text, starts = words.data[begin:end], words.starts[slice(*words.bounds[row : row + 2])]
+        edges = np.append(starts, end)[removed] - begin
+        shortened = np.concatenate(np.split(text, edges.ravel())[::2]).tobytes()
+        places = list(map(tuple, code_points_before(text, edges).tolist()))
+        results.append((shortened, np.diff(repeated).sum(), np.diff(removed).sum(), places))
     return list(map(list, zip(*results)))
