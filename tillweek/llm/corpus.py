@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillweek.operators.joins import estimated_bytes
 from tillweek.sources.inputs import input_path
 
 # Rows that agree in these two columns are the same document. They also put documents in order.
 IDENTITY = ("doc", "variant")
 
 _AFTER_ALL_IDS = 2**63 - 1
+_SMALL_BYTES_PER_CORE = 16 * 1024**2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``documents``, ``pages`` or ``embeddings`` in a data folder."""
-    return spark.read.parquet(input_path(data_dir, name))
+    """Open ``documents``, ``pages`` or ``embeddings`` in a data folder.
+
+    A small table in fewer files than there are cores is dealt out, so that all of them get work.
+    """
+    rows = spark.read.parquet(input_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def identity() -> list[Column]:
