@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillweek.functions.columns import all_of
 from tillweek.llm.arrays import as_lists, flat_values
 from tillweek.llm.corpus import IDENTITY, boxed, identity, join_by_document
 from tillweek.llm.shingles import Tile, set_digests, shingle_sets
@@ -43,6 +44,9 @@ SHINGLES_PER_TILE = 2**20
 
 _GROUP = ("leader", "band")
 _TILE = (*_GROUP, "left_part", "right_part")
+_DESCRIBED = (
+    "doc long, variant long, doc_id long, n_shingles long, digest binary, probes array<long>"
+)
 
 # Probes are cut to 48 bits. A collision can only leave a document to the later, exact steps.
 _PROBE_MASK = 2**48 - 1
@@ -79,7 +83,7 @@ def drop_near_duplicates(
     """
     with temporary_stages() as stages:
         grouped = _components(documents, shingle_words, min_percent, SETS_PER_TILE)
-        is_first = (F.col("doc") == F.col("first.doc")) & (F.col("variant") == F.col("first.variant"))
+        is_first = all_of(F.col(name) == F.col("first")[name] for name in IDENTITY)
         surplus = (
             grouped.where(F.col("n_shingles") > 0)
             .groupBy(*IDENTITY, is_first.alias("is_first"))
@@ -95,7 +99,7 @@ def drop_near_duplicates(
 
 
 def _components(documents: DataFrame, words: int, percent: int, sets_per_tile: int) -> DataFrame:
-    """Each row's ``IDENTITY``, ``doc_id``, ``n_shingles`` and the ``first`` row of its component."""
+    """Each row's ``IDENTITY``, ``doc_id`` and ``n_shingles``, and its component's ``first`` row."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the percentage is from 1 to 100")
     with working_stages(documents.sparkSession) as stages:
@@ -127,8 +131,8 @@ def _screen(texts: DataFrame, words: int, percent: int) -> DataFrame:
         probes = as_lists(shingles[probed] & _PROBE_MASK, np.searchsorted(probed, bounds))
         yield *batch.columns[:-1], np.diff(bounds), set_digests(shingles, bounds), probes
 
-    schema = "doc long, variant long, doc_id long, n_shingles long, digest binary, probes array<long>"
-    rows = stage(map_slices(texts, describe, schema).withColumn("row", F.monotonically_increasing_id()))
+    described = map_slices(texts, describe, _DESCRIBED)
+    rows = stage(described.withColumn("row", F.monotonically_increasing_id()))
     private = (
         rows.select("row", F.explode("probes").alias("probe"))
         .groupBy("probe")
@@ -171,10 +175,13 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ``rest`` counts the set's shingles from this one on, and so bounds the overlap with a partner
     that shares no rarer one. A ``host`` can be the smaller set of a link through this shingle.
     """
-    entries = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    entries = sets.select(
+        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     size, rest = F.col("size").cast("long"), F.col("rest").cast("long")
     least_overlap = F.expr(f"(size * {percent:d}L + 99) div 100")
+    prefix_length = (F.size("shared") - least_overlap + 1).cast("int")
     by_rarity = F.array_sort(F.collect_list(F.struct("sets", "shingle")))["shingle"]
     prefixes = stage(
         lookup(entries, shared, "shingle", "inner")
@@ -186,7 +193,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
             "size",
             "typicality",
             F.size("shared").alias("n_shared"),
-            F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int")).alias("prefix"),
+            F.slice("shared", 1, prefix_length).alias("prefix"),
         )
     )
     can_host = (F.col("band") == _band(size)) & ((100 + percent) * rest >= 2 * percent * size)
@@ -209,7 +216,8 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     )
     can_reach = (100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("least_size"))
     led = lookup(entries, leaders, ["shingle", "band"], "inner")
-    return stage(led.where(can_reach & (F.col("node") != F.col("leader"))).select(*_GROUP, "node").distinct())
+    followers = led.where(can_reach & (F.col("node") != F.col("leader")))
+    return stage(followers.select(*_GROUP, "node").distinct())
 
 
 def _parts(sets: Column, sets_per_tile: int) -> Column:
@@ -224,13 +232,13 @@ def _part(parts: str) -> Column:
 
 def _link_groups(followers: DataFrame, sets: DataFrame, percent: int, per_tile: int) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to a smaller one."""
-    sizes = followers.groupBy(*_GROUP).agg(_parts(F.count("*"), per_tile).alias("parts"))
-    sizes = stage(sizes)
+    sizes = stage(followers.groupBy(*_GROUP).agg(_parts(F.count("*"), per_tile).alias("parts")))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     leaders = sizes.select("*", F.col("leader").alias("node"), every_part.alias("right_part"))
     dealt = lookup(followers, sizes, _GROUP, "inner").withColumn("right_part", _part("parts"))
     members = stage(dealt.unionByName(leaders).withColumn("label", F.col("node")))
-    within_parts = members.withColumns({"left_part": F.col("right_part"), "side": F.lit(None).cast("int")})
+    no_sides = {"left_part": F.col("right_part"), "side": F.lit(None).cast("int")}
+    within_parts = members.withColumns(no_sides)
     roots = connected_components(_link_tiles(within_parts, sets, percent), "label", "merged")
 
     split = members.where((F.col("parts") > 1) & (F.col("node") != F.col("leader")))
@@ -277,7 +285,8 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shingles, bounds = flat_values(batch["shingles"])
         labels, sides, merged = batch["label"].to_numpy(), batch["side"].to_pylist(), []
         for first, stop in pairwise([*starts.tolist(), batch.num_rows]):
-            tile = Tile(shingles[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first])
+            own_bounds = bounds[first : stop + 1]
+            tile = Tile(shingles[own_bounds[0] : own_bounds[-1]], own_bounds - own_bounds[0])
             split = None if sides[first] is None else sides[first:stop].count(0)
             merged.append(tile.merge_labels(labels[first:stop], split, percent))
         merged = np.concatenate(merged)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tillweek.llm.arrays import as_binaries, bounds_of, owners_of
 from tillweek.llm.packing_plan import Pattern, plan_sequences
-from tillweek.llm.tasks import Columns, map_slices, shuffle_partitions
+from tillweek.llm.tasks import Columns, map_slices
 from tillweek.llm.tokenizing import TokenizerFile, encoder_for
+from tillweek.session import shuffle_partitions
 from tillweek.sources.scratch import stage
 
 # The pieces of one length are numbered in groups, small enough for each task to get several.
@@ -104,7 +105,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence of ``pack_documents``, with ``doc_ids``, ``lengths`` and ``ids``."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))

@@ -37,7 +37,7 @@ NEIGHBOURS = 5
 
 
 def is_held_out() -> Column:
-    """The quarter of the documents that the language model never learns from."""
+    """The quarter of the documents that the language model never learns from; null without id."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 

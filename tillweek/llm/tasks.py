@@ -66,11 +66,6 @@ def working_stages(spark: SparkSession) -> Iterator[StageScope]:
         yield stages
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_computed(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, **inputs: Column
 ) -> DataFrame:

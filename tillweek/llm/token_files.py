@@ -32,15 +32,10 @@ from pyspark.sql import functions as F
 from tillweek.llm.arrays import as_binaries, as_lists, bounds_of, run_starts
 from tillweek.llm.corpus import IDENTITY, identity
 from tillweek.llm.elias_fano import EliasFano
-from tillweek.llm.tasks import (
-    Columns,
-    map_partitions,
-    map_slices,
-    shuffle_partitions,
-    working_stages,
-)
+from tillweek.llm.tasks import Columns, map_partitions, map_slices, working_stages
 from tillweek.llm.tokenizing import TokenizerFile, encoder_for
 from tillweek.operators.running import running_totals
+from tillweek.session import shuffle_partitions
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.storage import StoragePath
 
