@@ -182,7 +182,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     size, rest = F.col("size").cast("long"), F.col("rest").cast("long")
     least_overlap = F.expr(f"(size * {percent:d}L + 99) div 100")
     prefix_length = (F.size("shared") - least_overlap + 1).cast("int")
-    by_rarity = F.array_sort(F.collect_list(F.struct("sets", "shingle")))["shingle"]
+    by_rarity = F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"]
     prefixes = stage(
         lookup(entries, shared, "shingle", "inner")
         .groupBy("node", "size")

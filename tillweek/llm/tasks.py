@@ -26,8 +26,12 @@ SLICE_BYTES = 2 * 1024**2
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# Once a stage is written, nothing needs the shuffle files that led to it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Once a stage is written, nothing needs the shuffle files that led to it. And a join need not sort
+# where one side has turned out small enough, in every task, for a hash table.
+_WORKING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 # One Arrow array, NumPy array or list per output column, in the order of the schema.
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -62,7 +66,7 @@ def _ship_library(spark: SparkSession) -> None:
 @contextmanager
 def working_stages(spark: SparkSession) -> Iterator[StageScope]:
     """Like ``temporary_stages``, and shuffle files go as soon as their result is staged."""
-    with default_settings(spark, _FREE_SHUFFLE_FILES), temporary_stages() as stages:
+    with default_settings(spark, _WORKING_SETTINGS), temporary_stages() as stages:
         yield stages
 
 
