@@ -89,9 +89,9 @@ def remove_repeated_passages(
 
     marked = join_by_document(boxed(documents), repeats, "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
-    schema = ", ".join(["shortened string", *map(" ".join, _ADDED.items())])
+    schema = ", ".join(["shortened binary", *map(" ".join, _ADDED.items())])
     cut = with_computed(marked, _cut_spans, schema, text=affected, spans=F.col("spans"))
-    row = F.col("row").withField("text", F.coalesce("shortened", "row.text"))
+    row = F.col("row").withField("text", F.coalesce(F.col("shortened").cast("string"), "row.text"))
     for name in _ADDED:
         row = row.withField(name, F.col(name))
     return cut.select(row.alias("row")).select("row.*")
