@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.llm.support import assert_matches_definition, with_clashing_columns
-from tests.support import physical_plan, values
+from tests.support import AS_IF_LARGE, physical_plan, settings, values
 from tillweek.llm.queries import URL_RULES, url_verdicts
 from tillweek.llm.url_filter import RULE_SCHEMA, judge_urls
 
@@ -35,7 +35,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 @pytest.mark.parametrize("prefix_bytes", [1, 4])
-def test_colliding_hash_prefixes_change_nothing(spark, large_plans, prefix_bytes):
+@pytest.mark.parametrize("joins_in_place", [0, 24])
+def test_colliding_hash_prefixes_change_nothing(spark, monkeypatch, prefix_bytes, joins_in_place):
+    monkeypatch.setattr("tillweek.llm.url_filter.MOST_JOINS_IN_PLACE", joins_in_place)
     chance = random.Random(1)
 
     def place():
@@ -58,7 +60,16 @@ def test_colliding_hash_prefixes_change_nothing(spark, large_plans, prefix_bytes
     found = judge(spark, urls, rules, default="block", prefix_bytes=prefix_bytes)
     expected = [(number, *tried(*each)) for number, each in enumerate(places)]
     assert values(found, "page_id", "rule", "verdict") == expected
-    assert "Broadcast" not in physical_plan(found)
+
+
+def test_a_short_list_moves_no_page_and_a_long_one_is_not_broadcast(spark):
+    urls = ["http://a.net/es/", "http://a.org"]
+    in_place = judge(spark, urls)
+    assert "hashpartitioning(host" not in physical_plan(in_place)
+    with settings(spark, AS_IF_LARGE):
+        shuffled = judge(spark, urls)
+        assert "Broadcast" not in physical_plan(shuffled)
+        assert values(shuffled) == values(in_place)
 
 
 def test_incomplete_rules(spark):

@@ -4,6 +4,10 @@ A rule names a host and the start of a path. A URL expands into the few expressi
 could equal: each host suffix with each path prefix. These are joined to the rules on four bytes of
 their SHA-256, and a hit counts once the whole digests agree. No URL is ever tried against a rule
 that cannot fit, so the list may have many millions of rules.
+
+A short list with few *shapes* (labels in the host, characters in the path) is broadcast and joined
+once per shape, so that no page moves. Otherwise the expressions become rows, and the winning rule
+of each URL is joined back to the pages. The result is the same.
 """
 
 from __future__ import annotations
@@ -13,12 +17,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillweek.operators.joins import lookup
-from tillweek.sources.scratch import stage, temporary_stages
+from tillweek.functions.columns import or_else
+from tillweek.operators.joins import fits_broadcast, lookup
+from tillweek.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
 HASH_PREFIX_BYTES = 4
+MOST_JOINS_IN_PLACE = 16
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -46,14 +52,17 @@ def judge_urls(
         _lower(_url_part(1)).alias("host"),
         _url_part(2).alias("path"),
     )
-    with temporary_stages() as stages:
-        index = stage(_rule_index(rules, prefix_bytes))
-        winners = stages.keep(stage(_winning_rules(located, index, prefix_bytes)))
+    index = stage(_rule_index(rules, prefix_bytes))
+    shapes = index.select("labels", "path_length").distinct().take(MOST_JOINS_IN_PLACE + 1)
+    if len(shapes) <= MOST_JOINS_IN_PLACE and fits_broadcast(index):
+        judged = _match_in_place(located, index, shapes, prefix_bytes)
+    else:
+        judged = _match_by_shuffle(located, index, prefix_bytes)
+    added = {name: F.col(name) for name in ("host", "path")} | {"rule": F.col("best.rule")}
     row = F.col("row")
-    for name in ("host", "path", "rule"):
-        row = row.withField(name, F.col(name))
-    row = row.withField("verdict", F.coalesce("verdict", F.lit(default)))
-    return lookup(located, winners, ["host", "path"]).select(row.alias("row")).select("row.*")
+    for name, value in (added | {"verdict": or_else("best.verdict", default)}).items():
+        row = row.withField(name, value)
+    return judged.select(row.alias("row")).select("row.*")
 
 
 def _url_part(group: int) -> Column:
@@ -64,61 +73,83 @@ def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _digest(expression: Column) -> Column:
-    return F.unhex(F.sha2(expression, 256))
+def _with_hashes(rows: DataFrame, expression: Column, prefix_bytes: int) -> DataFrame:
+    hashed = rows.withColumn("digest", F.unhex(F.sha2(expression, 256)))
+    return hashed.withColumn("hash_prefix", F.substring("digest", 1, prefix_bytes))
+
+
+def _expression(labels: Column, path_length: Column) -> Column:
+    """The last so many labels of the host, and the first so many characters of the path."""
+    suffix = F.slice(F.split("host", r"\."), -labels, labels)
+    return F.concat(F.array_join(suffix, "."), F.left("path", path_length))
 
 
 def _rule_index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
-    host, path = F.col("host"), F.col("path")
-    cleaned = rules.select(
-        "verdict", _lower(host).alias("host"), F.coalesce(path, F.lit("")).alias("path")
-    )
+    """One row per rule text with its hashes and shape, and its ``claim``: the greatest one wins."""
+    host, path, rule = F.col("host"), F.col("path"), F.concat("host", "path")
     can_fit = (host != "") & ~host.contains("/") & ((path == "") | path.startswith("/"))
-    return (
-        cleaned.where(can_fit & F.col("verdict").isin(ALLOW, BLOCK))
-        .distinct()
-        .withColumn("rule", F.concat(host, path))
-        .withColumn("rule_digest", _digest(F.col("rule")))
-        .withColumn("hash_prefix", F.substring("rule_digest", 1, prefix_bytes))
+    claim = F.struct(F.length(rule), "verdict", F.length(host), rule.alias("rule"))
+    distinct = (
+        rules.select("verdict", _lower(host).alias("host"), or_else(path, "").alias("path"))
+        .where(can_fit & F.col("verdict").isin(ALLOW, BLOCK))
+        .groupBy(host, path)
+        .agg(F.max("verdict").alias("verdict"))
+    )
+    return _with_hashes(distinct, rule, prefix_bytes).select(
+        "hash_prefix",
+        F.col("digest").alias("rule_digest"),
+        claim.alias("claim"),
+        F.size(F.split(host, r"\.")).alias("labels"),
+        F.length(path).alias("path_length"),
+        path.endswith("/").alias("ends_at_slash"),
+    )
+
+
+def _match_in_place(
+    located: DataFrame, index: DataFrame, shapes: list[tuple[int, int]], prefix_bytes: int
+) -> DataFrame:
+    """Add ``best``, the winning claim, without a shuffle."""
+    entry = F.struct("rule_digest", "claim")
+    hits = F.broadcast(index.groupBy("hash_prefix").agg(F.collect_list(entry).alias("hits")))
+    confirmed = F.filter("hits", lambda hit: hit.rule_digest == F.col("digest"))
+    rows = located.withColumn("best", F.lit(None).cast(index.schema["claim"].dataType))
+    for shape in shapes:
+        probes = _with_hashes(rows, _expression(*map(F.lit, shape)), prefix_bytes)
+        best = F.greatest("best", F.get(confirmed, 0)["claim"]).alias("best")
+        rows = probes.join(hits, "hash_prefix", "left").select(*located.columns, best)
+    return rows
+
+
+def _match_by_shuffle(located: DataFrame, index: DataFrame, prefix_bytes: int) -> DataFrame:
+    """Add ``best``, the winning claim, for a rule list of any size."""
+    expression = _expression(F.col("labels"), F.col("path_length"))
+    probes = _with_hashes(_shapes_of_urls(located, index), expression, prefix_bytes)
+    winners = (
+        lookup(probes, index.select("hash_prefix", "rule_digest", "claim"), "hash_prefix", "inner")
+        .where(F.col("digest") == F.col("rule_digest"))
+        .groupBy("host", "path")
+        .agg(F.max("claim").alias("best"))
     )
+    return lookup(located, winners, ["host", "path"])
 
 
-def _expressions(located: DataFrame, index: DataFrame) -> DataFrame:
-    """Each URL's suffixes and prefixes, but only of the sizes that some rule has."""
-    labels, path_length = F.split("host", r"\."), F.length("path")
-    shapes = index.agg(
-        F.collect_set(F.size(labels)),
-        F.collect_set(path_length),
-        F.collect_set(F.when(~F.col("path").endswith("/"), path_length)),
+def _shapes_of_urls(located: DataFrame, index: DataFrame) -> DataFrame:
+    """Each URL once for every number of ``labels`` and ``path_length`` that a rule could match."""
+    length = F.col("path_length")
+    sizes = index.agg(
+        F.collect_set("labels"),
+        F.collect_set(length),
+        F.collect_set(F.when(~F.col("ends_at_slash"), length)),
     ).first()
-    label_counts, lengths, mid_segment = (F.lit(sizes).cast("array<int>") for sizes in shapes)
+    label_counts, lengths, mid_segment = (F.lit(each).cast("array<int>") for each in sizes)
 
     def could_end_rule(length: Column) -> Column:
         at_slash = F.substr("path", length, F.lit(1)) == "/"
-        return (length <= path_length) & (at_slash | F.array_contains(mid_segment, length))
-
-    suffix = F.array_join(F.slice("labels", -F.col("count"), F.col("count")), ".")
-    prefix = F.left("path", F.col("length"))
-    return (
-        located.select("host", "path", labels.alias("labels"))
-        .withColumn("length", F.explode(F.filter(lengths, could_end_rule)))
-        .withColumn("count", F.explode(F.filter(label_counts, lambda n: n <= F.size("labels"))))
-        .select("host", "path", _digest(F.concat(suffix, prefix)).alias("digest"))
-    )
+        return (length <= F.length("path")) & (at_slash | F.array_contains(mid_segment, length))
 
-
-def _winning_rules(located: DataFrame, index: DataFrame, prefix_bytes: int) -> DataFrame:
-    precedence = F.struct(
-        F.length("rule").alias("length"), "verdict", F.length("host").alias("host_length"), "rule"
-    )
-    probes = _expressions(located, index).withColumn(
-        "hash_prefix", F.substring("digest", 1, prefix_bytes)
-    )
-    ranked = index.select("hash_prefix", "rule_digest", precedence.alias("precedence"))
+    own_labels = F.filter(label_counts, lambda count: count <= F.size(F.split("host", r"\.")))
     return (
-        lookup(probes, ranked, "hash_prefix", "inner")
-        .where(F.col("digest") == F.col("rule_digest"))
-        .groupBy("host", "path")
-        .agg(F.max("precedence").alias("best"))
-        .select("host", "path", "best.rule", "best.verdict")
+        located.select("host", "path")
+        .withColumn("path_length", F.explode(F.filter(lengths, could_end_rule)))
+        .withColumn("labels", F.explode(own_labels))
     )
