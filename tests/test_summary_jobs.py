@@ -247,6 +247,15 @@ def test_saved_days_are_compacted_and_expire(spark, tmp_path, new_job):
         new_job().absorb("0", frame(spark, "pos", [CURRENT_SALE]), replace=True)
 
 
+def test_a_day_leaves_the_summary_although_loads_went_unpublished(spark, new_job):
+    pos, later = [*POS, sale("2022-04-18")], sale("2024-07-07", src_nm="pos_feed_b")
+    new_job().update("monday", example_inputs(spark, pos=pos))
+    new_job().absorb("tuesday", frame(spark, "pos", [later]))
+    updated = new_job().update("wednesday", example_inputs(spark, pos=[]))
+    everything = example_inputs(spark, pos=[*pos, later])
+    assert_same_rows(updated.drop(*AUDIT_COLUMNS), rebuilt(everything))
+
+
 def test_state_saved_under_other_rules_is_refused(spark, new_job):
     new_job().absorb("monday", frame(spark, "pos", POS))
     with pytest.raises(ValueError, match="other rules"):

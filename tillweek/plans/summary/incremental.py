@@ -63,7 +63,7 @@ class IncrementalSummary:
 
     def absorb(self, load_name: str, load: DataFrame, replace: bool = False) -> None:
         """Save a load without publishing. The next update brings the target up to it."""
-        self._days.save(load_name, load, replace)
+        self._days.save(load_name, load, replace, self._paired_at())
 
     def loads(self) -> list[str]:
         """The names of the loads taken in so far."""
@@ -75,13 +75,17 @@ class IncrementalSummary:
         weeks, stores = self._refresh_weeks(cutoff), reported_stores(inputs.accounts, rules)
         return label_paired_weeks(weeks, stores, inputs.products, inputs.calendar, cutoff, rules)
 
+    def _paired_at(self) -> date | None:
+        """The cut-off that the saved year-over-year rows were made for."""
+        cutoff = self._weeks.latest().notes.get("cutoff")
+        return cutoff and date.fromisoformat(cutoff)
+
     def _refresh_weeks(self, cutoff: date | None) -> DataFrame:
         """Bring the saved year-over-year rows up to all saved loads, and return them."""
-        notes = self._weeks.latest().notes
-        done, latest = notes.get("load_nbr", 0), self._days.last_number()
+        done, latest = self._weeks.latest().notes.get("load_nbr", 0), self._days.last_number()
         if done == latest:
             return self._weeks.read()
-        moved = self._days.days_moved(notes.get("cutoff") and date.fromisoformat(notes["cutoff"]))
+        moved = self._days.days_moved(self._paired_at())
         replaced = self._days.weeks_replaced_after(done)
         touched = {*moved, *replaced, *self._days.weeks_loaded_after(done)}
         days = self._days.read(touched)

@@ -23,7 +23,7 @@ from tillweek.functions.columns import not_null
 from tillweek.functions.fiscal import date_literal, week_number
 from tillweek.plans.summary.cutoff import FeedDates, common_cutoff, find_feed_dates
 from tillweek.plans.summary.enrichment import is_credited_by_store
-from tillweek.plans.summary.outline import check_years, has_unreadable_year
+from tillweek.plans.summary.outline import check_years
 from tillweek.sources.batches import due_for_compaction, group_of, part_name, parts_in
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.schemas import SALE_LABELS, SALE_MEASURES
@@ -45,7 +45,8 @@ class _Notes:
     """What a commit says about its rows. Dates are ISO text.
 
     Attributes:
-        loads: For each name, the ``number`` on its rows, its ``weeks`` and its ``feed_dates``.
+        loads: For each name, the ``number`` on its rows, its ``weeks``, its ``feed_dates`` and the
+            date that it was ``saved_from``.
         dates: For each part, the sale dates in it.
         replaced: For each week, the number of the last load that took rows out of it.
         kept_from: Days before this one could no longer count, and may have been dropped.
@@ -61,6 +62,24 @@ class _Notes:
         reached = sorted(chain(*(load["feed_dates"].items() for load in self.loads.values())))
         return {feed: date.fromisoformat(day) for feed, day in reached}
 
+    def complete_from(self) -> str:
+        """The date from which no load lacks a day."""
+        return max([self.kept_from, *(load["saved_from"] for load in self.loads.values())])
+
+    def expire(self, before: date) -> list[str]:
+        """Forget the days before this one, and return the parts that have no others."""
+        self.kept_from = max(self.kept_from, before.isoformat())
+        left = {part: [d for d in days if d >= self.kept_from] for part, days in self.dates.items()}
+        self.dates = {part: days for part, days in left.items() if days}
+        return [part for part, days in left.items() if not days]
+
+    def add_parts(self, number: int, new_dates: dict[str, set[str]], rewritten: set[str]) -> None:
+        """Note a load's parts, which also take in the rows of the ``rewritten`` ones."""
+        dates = defaultdict(set, new_dates)
+        for part in rewritten:
+            dates[group_of(part)].update(self.dates.pop(part))
+        self.dates |= {f"{week}.{number}": sorted(days) for week, days in dates.items()}
+
 
 class SavedDays:
     """Daily totals with the ``load_nbr`` that brought them. Loads are numbered from 1."""
@@ -85,9 +104,12 @@ class SavedDays:
         """The saved days of these week groups. No other file is opened."""
         return self._table.read_parts(parts_in(weeks, self._table.parts()))
 
-    def save(self, name: str, load: DataFrame, replace: bool = False) -> None:
+    def save(self, name: str, load: DataFrame, replace: bool, paired_at: date | None) -> None:
         """Add a load. One whose name is taken is skipped, unless it is to ``replace`` the other.
 
+        ``paired_at`` is the cut-off of the saved weeks, if any. No day that they count expires, for
+        they must still learn that it has left the windows.
+
         Raises:
             UnreadableYearError: For a sale that counts now or may count later. Nothing is saved.
             ValueError: If a replacement moves the cut-off back to days that have been dropped.
@@ -98,34 +120,30 @@ class SavedDays:
             return
         outdated = notes.loads.pop(name, {"number": 0, "weeks": []})
         # Days expire by the cut-off without this load, so the latest load can always be replaced.
-        expires_before = self._oldest_needed(notes)
+        still_paired = self._window_start(paired_at) if paired_at else date.max
+        expired = notes.expire(min(self._oldest_needed(notes), still_paired))
+        complete_from = notes.complete_from()
         reached = find_feed_dates(load, self._rules)
         feed_dates = {feed: day.isoformat() for feed, day in reached.items() if day}
         notes.loads[name] = {"number": number, "feed_dates": feed_dates}
-        if self._oldest_needed(notes).isoformat() < notes.kept_from:
-            raise ValueError(f"Days before {notes.kept_from} are gone; start a new state")
-        notes.kept_from = max(notes.kept_from, expires_before.isoformat())
-
-        can_count = F.col("fisc_dt") >= date_literal(date.fromisoformat(notes.kept_from))
-        is_shown = can_count & not_null("sold_to_nbr") & is_credited_by_store(self._rules)
-        check_years(load.where(F.col("fisc_dt") >= date_literal(self._oldest_needed(notes))))
-        shown = load.where(is_shown & ~has_unreadable_year())
-        dates = _dates_by_week(shown)
-        notes.loads[name]["weeks"] = sorted(dates)
-        notes.replaced |= dict.fromkeys(outdated["weeks"], number)
+        oldest = self._oldest_needed(notes)
+        if oldest.isoformat() < complete_from:
+            raise ValueError(f"Days before {complete_from} are gone; start a new state")
 
-        expired = [part for part, days in notes.dates.items() if max(days) < notes.kept_from]
-        notes.dates = {part: days for part, days in notes.dates.items() if part not in expired}
+        may_count = load.where(F.col("fisc_dt") >= date_literal(oldest))
+        check_years(may_count)
+        shown = may_count.where(not_null("sold_to_nbr") & is_credited_by_store(self._rules))
+        dates = _dates_by_week(shown)
         crowded = due_for_compaction(parts_in(dates, notes.dates))
         rewritten = {*crowded, *parts_in(outdated["weeks"], notes.dates)}
-        for part in rewritten:
-            dates[group_of(part)] |= {d for d in notes.dates.pop(part) if d >= notes.kept_from}
-        notes.dates |= {f"{week}.{number}": sorted(days) for week, days in dates.items()}
+        notes.loads[name] |= {"weeks": sorted(dates), "saved_from": oldest.isoformat()}
+        notes.replaced |= dict.fromkeys(outdated["weeks"], number)
+        notes.add_parts(number, dates, rewritten)
 
         rows = shown.groupBy(*SALE_LABELS).agg(*measure_sums(*SALE_MEASURES))
         rows = rows.withColumn("load_nbr", F.lit(number))
         if rewritten:
-            carried = self._table.read_parts(rewritten).where(can_count)
+            carried = self._table.read_parts(rewritten).where(F.col("fisc_dt") >= notes.kept_from)
             rows = rows.unionByName(carried.where(F.col("load_nbr") != outdated["number"]))
         part = part_name(week_group("fisc_yr_wk"), number)
         self._table.put(rows, part, [*expired, *rewritten], asdict(notes), gather=True)
@@ -159,7 +177,10 @@ class SavedDays:
         reached = notes.feed_dates()
         if set(reached) != set(self._rules.required_feeds):
             return date.min
-        return common_cutoff(reached) - timedelta(weeks=self._rules.history_weeks)
+        return self._window_start(common_cutoff(reached))
+
+    def _window_start(self, cutoff: date) -> date:
+        return cutoff - timedelta(weeks=self._rules.history_weeks)
 
     def _notes(self) -> _Notes:
         scope = {name: sorted(getattr(self._rules, name)) for name in _SCOPE}
