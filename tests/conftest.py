@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": SHORT_JOB_JVM_OPTIONS,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

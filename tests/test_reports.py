@@ -21,8 +21,8 @@ SETTINGS = {"awkward": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los
 
 # Another made-up company's words, in each spelling that the rules, the rows and the SQL use.
 OTHER_NAMES = {
-    "feed_a": "line_a",
-    "feed_b": "line_b",
+    "feed_": "line_",
+    "pos_line_lines": "pos_feed_lines",
     "K1": "Z1",
     "Q&V": "R&W",
     "TORVEK": "NORVIK",

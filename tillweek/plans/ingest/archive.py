@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillweek.functions.columns import or_else
 from tillweek.functions.text import BARCODE_WIDTH, STORE_NUMBER_WIDTH, trim_to_null, zero_pad
 from tillweek.plans.dimensions import with_week_of_date
-from tillweek.sources.inputs import read_tables
+from tillweek.sources.inputs import read_checked_tables
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.scratch import scratch_folder
 
@@ -69,5 +69,5 @@ def pos_conformed_archive(
 ) -> DataFrame:
     """Repair point-of-sale keys and archive the rows by period, for reading or reloading singly."""
     archive = PeriodArchive(spark, target or scratch_folder(spark, "archive"))
-    archive.load(repair_keys(*read_tables(spark, data_dir, "pos", "calendar")))
+    archive.load(repair_keys(*read_checked_tables(spark, data_dir, "pos", "calendar")))
     return archive.read()

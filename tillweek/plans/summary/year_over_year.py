@@ -72,10 +72,12 @@ def match_weeks(
         sales = sales.where(~placement.is_hot).unionByName(days)
     sales = _under_reported_week(placement.shuffle(sales, "gtin"), cutoff, rules)
     match = [*_MATCH, *placement.part_columns]
+    types = sales.groupBy(*match, "window_cd", "gtin_type_cd").agg(*measure_sums(*SALE_MEASURES))
+    entry = F.struct("gtin_type_cd", *SALE_MEASURES)
+    lists = (F.collect_list(F.when(_is_from(w), entry)).alias(side) for w, side in _SIDES.items())
     # Store numbers and barcodes share long prefixes. A leading hash spares the sort comparing them.
-    types = _sum_types(sales, match).withColumn("match_hash", F.hash(*match))
-    lists = (F.collect_list(side).alias(side) for side in _SIDES.values())
-    return types.groupBy("match_hash", *match).agg(*lists).drop("match_hash", "unpaired_in")
+    matches = types.groupBy(F.hash(*match).alias("match_hash"), *match).agg(*lists)
+    return matches.drop("match_hash", "unpaired_in")
 
 
 def _under_reported_week(pos: DataFrame, cutoff: date | None, rules: ReportingRules) -> DataFrame:
@@ -102,27 +104,6 @@ def _is_from(window: str) -> Column:
     return F.col("window_cd") == window
 
 
-def _sum_types(sales: DataFrame, match: list[str]) -> DataFrame:
-    """For each match and product type, each side's sums as a struct; null if it has no sales."""
-    values = {
-        f"{side}_{name}": F.when(_is_from(window), F.col(name))
-        for window, side in _SIDES.items()
-        for name in SALE_MEASURES
-    }
-    flags = (F.bool_or(_is_from(window)).alias(side) for window, side in _SIDES.items())
-
-    def entry(side: str) -> Column:
-        sums = (F.col(f"{side}_{name}").alias(name) for name in SALE_MEASURES)
-        return F.when(F.col(side), F.struct("gtin_type_cd", *sums)).alias(side)
-
-    return (
-        sales.withColumns(values)
-        .groupBy(*match, "gtin_type_cd")
-        .agg(*flags, *measure_sums(*values))
-        .select(*match, *map(entry, _SIDES.values()))
-    )
-
-
 def compare_years(
     pos: DataFrame,
     cutoff: date | None,
