@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import with_clashing_columns, words
+from tests.llm.support import corpus, with_clashing_columns, words
 from tests.support import values
 from tillweek.llm.fingerprints import (
     DEFAULT_WIDTH,
     compare_fingerprints,
+    compare_snapshots,
     compare_versions,
     fingerprint_texts,
     paragraph_digests,
@@ -67,6 +68,21 @@ def test_stored_fingerprints_compare_without_their_texts(spark):
     assert values(found, "doc_id", "likeness") == [(0, 0.5), (1, None), (2, 0)]
 
 
+def test_snapshots_retry_only_the_documents_that_changed_much(spark):
+    long = "\n".join(words(600, 0))
+    old = corpus(spark, ["a\nb", "a\nb", long, "gone", None, "no id"], [1, 1, 2, 3, 5, None])
+    new = corpus(spark, ["a", "\n".join(words(300, 0)), "new", ""], [1, 2, 4, 5])
+    found = compare_snapshots(with_clashing_columns(old, "old", "width"), new)
+    assert values(found, "doc_id", F.size("removed"), F.size("added"), "likeness", "width") == [
+        (1, 1, 0, 0.5, 8),
+        (2, 300, 0, 0.5, 512),
+        (3, 1, 0, 0, 8),
+        (4, 0, 1, 0, 8),
+        (5, 0, 0, 1, 8),
+    ]
+    assert compare_snapshots(old.limit(0), new.limit(0)).isEmpty()
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = versions(spark, [("a\nb", "a")] * 2).withColumn("doc_id", F.lit(None))
     rows = with_clashing_columns(rows, "fingerprint", "new_change", "text_0")

@@ -3,7 +3,7 @@
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011) of the digests
 of a text's paragraphs. Its size does not depend on the text. Subtracting two of them cancels the
 common paragraphs, and peeling the rest gives back the digests that only one version has. If too
-many differ for the table's size, peeling stalls, and is tried again with tables twice as large.
+many differ for the table's size, peeling stalls, and is tried again with larger tables.
 
 A paragraph is a line without its outer white space. Blank lines do not count, and nor do the order
 of paragraphs or their repeats. A null text counts as empty.
@@ -22,8 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillweek.llm.arrays import as_lists, as_structs, bounds_of, owners_of
-from tillweek.llm.tasks import Columns, with_computed
+from tillweek.llm.tasks import Columns, with_computed, working_stages
 from tillweek.llm.words import GOLDEN, mix
+from tillweek.operators.joins import keep_listed
+from tillweek.operators.layout import stack
+from tillweek.sources.scratch import stage
 
 # Each digest goes into one cell of each of three rows. Eight columns peel about twelve differences.
 HASH_FUNCTIONS = 3
@@ -118,6 +121,32 @@ def compare_versions(
     return with_computed(rows, compute, schema, **inputs)
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """For each ``doc_id`` of two corpora: ``removed``, ``added``, ``likeness`` and ``width``.
+
+    The two sides meet as fingerprints, not as texts. Only documents that do not peel are fetched
+    and fingerprinted again, eight times as wide. A document that one side lacks counts as empty
+    there. Rows with a null id are ignored, and among rows of one id a hash of the text chooses.
+    """
+    sides, peeled = {"old": old.select("doc_id", "text"), "new": new.select("doc_id", "text")}, []
+    with working_stages(old.sparkSession) as stages:
+        while True:
+            before, after = (_one_per_id(rows, name, width) for name, rows in sides.items())
+            pairs = compare_fingerprints(before.join(after, "doc_id", "full"), *sides, width)
+            compared = stage(pairs.drop(*sides).withColumn("width", F.lit(width)))
+            peeled.append(compared.where(F.col("likeness").isNotNull()))
+            stalled = compared.where(F.col("likeness").isNull())
+            if stalled.isEmpty():
+                return stages.keep(stage(stack(peeled)))
+            sides = {n: stage(keep_listed(rows, stalled, "doc_id")) for n, rows in sides.items()}
+            width *= 8
+
+
+def _one_per_id(documents: DataFrame, name: str, width: int) -> DataFrame:
+    rows = fingerprint_texts(documents.where(F.col("doc_id").isNotNull()), width=width)
+    return rows.groupBy("doc_id").agg(F.max_by("fingerprint", F.xxhash64("text")).alias(name))
+
+
 def _digests_of(texts: pa.Array) -> _Digests:
     sets = [paragraph_digests(text) for text in texts.cast(pa.large_binary()).to_pylist()]
     digests = np.array([digest for each in sets for digest in each], np.uint64)
