@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, settings, values
 from tillweek.operators.graph import connected_components, follow_chains
-from tillweek.operators.hot_keys import find_hot_keys
+from tillweek.operators.hot_keys import (
+    HASH_BUCKETS,
+    MAX_ROWS_PER_KEY,
+    crowded_buckets,
+    find_hot_keys,
+)
 from tillweek.operators.joins import fits_broadcast, lookup, measured
 from tillweek.operators.layout import tag_copies
 from tillweek.operators.quantiles import histogram, percentile_of
@@ -166,3 +172,11 @@ def test_chains_equal_a_walk(spark):
 
     ends = follow_chains(pairs(spark, successor.items()), "one", "other")
     assert values(ends) == [walk(node) for node in sorted(successor)]
+
+
+def test_among_a_trillion_rows_only_the_bucket_of_a_hot_key_is_crowded():
+    keys = np.random.default_rng(0).multinomial(10**9, [1 / HASH_BUCKETS] * HASH_BUCKETS)
+    counts = dict(enumerate((keys * 1000).tolist()))
+    assert crowded_buckets(counts, MAX_ROWS_PER_KEY) == []
+    counts[7] += 10**7
+    assert crowded_buckets(counts, MAX_ROWS_PER_KEY) == [7]

@@ -16,18 +16,31 @@ MAX_ROWS_PER_KEY = 200_000
 HOT_KEY_PARTS = 32
 KEY_PART = "key_part"
 
+# Chance leaves a bucket within this many median deviations, about five standard ones, of the usual.
+_CHANCE_DEVIATIONS = 7.5
+
 
 def key_bucket(key: Sequence[str]) -> Column:
     """One of a fixed number of buckets, which fill evenly unless one holds a hot key."""
     return F.pmod(F.xxhash64(*key), F.lit(HASH_BUCKETS))
 
 
+def crowded_buckets(counts: Mapping[int, int], max_rows: int) -> list[int]:
+    """The buckets that exceed the usual one by over ``max_rows``, and by more than chance would.
+
+    In a very large table, buckets of ordinary keys alone differ by millions of rows.
+    """
+    sizes = [counts.get(number, 0) for number in range(HASH_BUCKETS)]
+    usual = median(sizes)
+    chance = _CHANCE_DEVIATIONS * median(abs(size - usual) for size in sizes)
+    return [number for number, count in counts.items() if count - usual > max(max_rows, chance)]
+
+
 def in_crowded_bucket(
     key: Sequence[str], counts: Mapping[int, int], max_rows: int
 ) -> Column | None:
     """Like ``find_hot_keys``, given the rows in each ``key_bucket``."""
-    usual = median(counts.get(number, 0) for number in range(HASH_BUCKETS))
-    crowded = [number for number, count in counts.items() if count - usual > max_rows]
+    crowded = crowded_buckets(counts, max_rows)
     return key_bucket(key).isin(crowded) if crowded else None
 
 
