@@ -68,6 +68,13 @@ def test_movers_are_limited_before_they_are_brought_together(spark, data_root):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
+@pytest.mark.parametrize("name", ["out_of_stock_gaps", "distribution_and_velocity"])
+def test_joins_on_the_store_are_salted(spark, awkward_dir, large_plans, name):
+    plan = physical_plan(REPORTS[name](spark, awkward_dir))
+    (keys,) = re.findall(r"Join \[(sold_to_nbr[^\]]*)", plan)
+    assert "_salt" in keys
+
+
 @pytest.mark.parametrize(
     "name",
     [

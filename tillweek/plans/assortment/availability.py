@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillweek.functions.columns import positive
 from tillweek.functions.fiscal import weeks_after, weeks_between
+from tillweek.operators.joins import lookup
 from tillweek.plans.selections import LISTING, calendar_sales, weekly_units
 from tillweek.sources.inputs import read_tables
 
@@ -44,7 +45,7 @@ def find_stock_gaps(
     last_sold, back = (F.array_position("open_dts", day) for day in (week, F.col("back_dt")))
     open_weeks = (back - last_sold - 1).cast("int")
     return (
-        gaps.join(stores, "sold_to_nbr")
+        lookup(gaps, stores, "sold_to_nbr", "inner")
         .where(open_weeks > 0)
         .select(
             *LISTING,

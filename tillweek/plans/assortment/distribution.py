@@ -28,7 +28,7 @@ def measure_distribution(pos: DataFrame, calendar: DataFrame) -> DataFrame:
         F.count("*").alias("active_stores"), amount_sum("store_val").alias("market_val")
     )
     products = (
-        listings.join(stores, store_period)
+        lookup(listings, stores, store_period, "inner")
         .groupBy("gtin", "fisc_yr_pd")
         .agg(
             F.count("*").alias("selling_stores"),

@@ -62,46 +62,38 @@ def estimate_price_levels(pos: DataFrame, calendar: DataFrame, iterations: int =
     their levels, and sets a retailer's level to what it charged over what its quantities cost at
     those prices. Scaling all levels scales the next ones alike, so they are normalised once, last.
 
-    Sales stay partitioned by retailer, none of which has more items than catalogue and calendar
-    allow. An iteration shuffles and stages only sums per item, however many retailers there are.
+    Both steps are sums that each task starts on its own rows, so no retailer's sales are ever
+    brought together. An iteration shuffles and stages only sums per item and per retailer.
     """
     sales = sum_priced_sales(pos, calendar, ["retlr_nm", "gtin"], per="fisc_yr_pd")
-    offers = (
-        sales.withColumn("value", F.col("sale_val").cast("double"))
-        .repartition("retlr_nm")
-        .sortWithinPartitions("retlr_nm")
-        .persist()
-    )
-    try:
-        with temporary_stages() as stages:
-            prices = stage(_price_items(offers.withColumn("level", F.lit(1.0))))
-            for _ in range(iterations - 1):
-                prices = restage(prices, lambda last: _price_items(_with_levels(offers, last)))
-            totals = [
-                amount_total("sale_val").alias("sale_val"),
-                F.count("*").alias("item_count"),
-                F.max("level").alias("level"),
-            ]
-            levelled = _with_levels(offers, prices)
-            retailers = stages.keep(stage(levelled.groupBy("retlr_nm").agg(*totals)))
-    finally:
-        offers.unpersist()
+    with temporary_stages() as stages:
+        offers = stage(sales.withColumn("value", F.col("sale_val").cast("double")))
+
+        def relevel(retailers: DataFrame) -> DataFrame:
+            levels = retailers.select("retlr_nm", "level")
+            return _level_retailers(offers, lookup(offers, levels, "retlr_nm", "inner"))
+
+        retailers = stage(_level_retailers(offers, offers.withColumn("level", F.lit(1.0))))
+        for _ in range(iterations - 1):
+            retailers = restage(retailers, relevel)
+        stages.keep(retailers)
     mean = retailers.agg(ratio(F.sum(F.col("level") * F.col("sale_val")), F.sum("sale_val")))
     return retailers.withColumn("price_level", F.col("level") / mean.scalar()).drop("level")
 
 
-def _price_items(levelled: DataFrame) -> DataFrame:
-    """Each item's price over all retailers, net of their levels."""
+def _level_retailers(offers: DataFrame, levelled: DataFrame) -> DataFrame:
+    """Price the items net of the old levels; then each retailer's totals and new ``level``."""
     price = F.sum(F.col("value") / F.col("level")) / F.sum("sale_qty")
-    return levelled.groupBy(*_ITEM).agg(price.alias("common_price"))
-
-
-def _with_levels(offers: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``level``: what the retailer charged over what its quantities cost at these prices."""
-    retailer = Window.partitionBy("retlr_nm")
-    common_value = F.sum(F.col("sale_qty") * F.col("common_price")).over(retailer)
-    level = F.sum("value").over(retailer) / common_value
-    return lookup(offers, prices, _ITEM, "inner").withColumn("level", level)
+    prices = levelled.groupBy(*_ITEM).agg(price.alias("common_price"))
+    return (
+        lookup(offers, prices, _ITEM, "inner")
+        .groupBy("retlr_nm")
+        .agg(
+            amount_total("sale_val").alias("sale_val"),
+            F.count("*").alias("item_count"),
+            (F.sum("value") / F.sum(F.col("sale_qty") * F.col("common_price"))).alias("level"),
+        )
+    )
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
