@@ -1,10 +1,12 @@
 """Held-out accuracy, and what the codes correct."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import corpus, speak, with_clashing_columns
+from tests.llm.support import AWKWARD_TEXTS, corpus, speak, with_clashing_columns
 from tests.support import values
 from tillweek.llm import language_id
 from tillweek.llm.corpus import read_corpus_table
@@ -73,6 +75,26 @@ def test_a_score_depends_on_the_text_alone(spark, model):
     assert same == [("cc", alone.score)] * 3
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 3, 7, 100])
+def test_cutting_texts_into_pieces_changes_no_n_gram(monkeypatch, piece_bytes):
+    texts = pa.array(AWKWARD_TEXTS)
+    weights = np.random.default_rng(8).integers(0, 10**6, (2, 2**language_id.FEATURE_BITS))
+    whole = language_id._mean_evidence(texts, weights)
+    monkeypatch.setattr(language_id, "_PIECE_BYTES", piece_bytes)
+    np.testing.assert_equal(language_id._mean_evidence(texts, weights), whole)
+
+
+def test_a_very_long_text_takes_a_few_times_its_size(model):
+    texts = pa.array([speak("aa", 1000) * 2000])
+    tracemalloc.start()
+    try:
+        language_id._mean_evidence(texts, model.log_ratios)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+
+
 def test_models_of_one_language_and_of_none(spark):
     unusable = corpus(spark, [None, "42", "words"], lang=["bb", "cc", None])
     one = train_language_model(labelled(spark, ["aa"]).union(unusable))

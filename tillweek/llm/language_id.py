@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillweek.llm.arrays import as_lists, flat_bytes, owners_of
+from tillweek.llm.arrays import as_lists, bounds_of, flat_bytes, owners_of, run_starts
 from tillweek.llm.tasks import Columns, map_slices, with_computed, working_stages
 from tillweek.llm.words import is_ascii_letter, lower_ascii
 from tillweek.sources.scratch import stage
@@ -42,6 +43,9 @@ _LARGEST_MARGIN = 2.0
 # The margins of a text of this many bytes count half, so that very short texts get low scores.
 _HALF_TRUSTED_BYTES = 12
 
+# Features take some fifty times the memory of their text, so a long one is read in such pieces.
+_PIECE_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -167,34 +171,47 @@ def _sample(labelled: DataFrame, most: int) -> DataFrame:
     return distinct.join(F.broadcast(last_lots), "lang").where(F.col("lot") <= F.col("last"))
 
 
-def _features(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each n-gram length, the feature that starts at each byte of the texts, and the bounds.
-
-    A to Z are lower-cased, and each run of other ASCII characters becomes one gap.
-    """
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with A to Z in lower case and one gap for each run of other ASCII, and bounds."""
     data, bounds = flat_bytes(texts)
     in_word = is_ascii_letter(data) | (data > 127)
     after_word = np.concatenate([[False], in_word])
     after_word[bounds] = False
-    kept = np.flatnonzero(in_word | after_word[:-1])
-    letters, bounds = (lower_ascii(data) * in_word)[kept], np.searchsorted(kept, bounds)
+    kept = in_word | after_word[:-1]
+    dropped_before = np.searchsorted(np.flatnonzero(~kept), bounds)
+    return (lower_ascii(data) * in_word)[kept], bounds - dropped_before
+
+
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """A few pieces at a time: their texts, their bounds, and the features that start at each byte.
+
+    A long text is cut at fixed distances from its own start, so its sums do not depend on the texts
+    around it, and no two of its pieces come together. N-grams run on across such a cut.
+    """
+    letters, bounds = _letters(texts)
     padded = np.concatenate([letters, np.zeros(_LONGEST_GRAM, np.uint8)])
-    grams = np.ndarray(len(letters), "<u4", padded, strides=(1,)).copy()
-    for left in range(1, _LONGEST_GRAM):
-        grams[bounds[1:][np.diff(bounds) >= left] - left] &= 256**left - 1
-    hashed = ((grams & 256**size - 1) * np.uint32(odd) for size, odd in _GRAM_MULTIPLIERS.items())
-    return [(each >> 32 - FEATURE_BITS).astype(np.intp) for each in hashed], bounds
+    pieces = bounds_of(-(-np.diff(bounds) // _PIECE_BYTES))
+    owners = owners_of(pieces)
+    starts = bounds[owners] + _PIECE_BYTES * (np.arange(len(owners)) - pieces[owners])
+    all_edges = np.append(starts, len(letters))
+    for first, stop in pairwise([*run_starts(starts // _PIECE_BYTES), len(starts)]):
+        rows, edges = owners[first:stop], all_edges[first : stop + 1] - starts[first]
+        grams = np.ndarray(edges[-1], "<u4", padded, starts[first], strides=(1,)).copy()
+        for left in range(1, _LONGEST_GRAM):
+            near_end = bounds[rows + 1] - starts[first] - left
+            grams[near_end[(near_end >= edges[:-1]) & (near_end < edges[1:])]] &= 256**left - 1
+        hashed = ((grams & 256**n - 1) * np.uint32(odd) for n, odd in _GRAM_MULTIPLIERS.items())
+        yield rows, edges, [(each >> 32 - FEATURE_BITS).astype(np.intp) for each in hashed]
 
 
 def _mean_evidence(texts: pa.Array, log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text and bit the evidence per byte, and each text's number of bytes."""
-    features, bounds = _features(texts)
-    sizes = np.diff(bounds)
-    filled = np.flatnonzero(sizes)
-    sums = np.zeros((len(texts), len(log_ratios)))
-    for bit, ratios in enumerate(log_ratios):
-        for grams in features:
-            sums[filled, bit] += np.add.reduceat(ratios.take(grams, mode="wrap"), bounds[filled])
+    sums, sizes = np.zeros((len(texts), len(log_ratios))), np.zeros(len(texts), np.int64)
+    for rows, edges, features in _features(texts):
+        sizes[rows] += np.diff(edges)
+        for bit, ratios in enumerate(log_ratios):
+            for grams in features:
+                sums[rows, bit] += np.add.reduceat(ratios.take(grams, mode="wrap"), edges[:-1])
     return sums / np.maximum(sizes, 1)[:, None], sizes
 
 
@@ -202,9 +219,9 @@ def _feature_shares(sample: DataFrame, languages: int) -> np.ndarray:
     """For each language, each feature's share of its n-grams."""
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        features, bounds = _features(batch["text"])
-        rows = batch["language"].to_numpy()[owners_of(bounds)] << FEATURE_BITS
-        yield np.unique(np.concatenate([rows + grams for grams in features]), return_counts=True)
+        first_cells = batch["language"].to_numpy() << FEATURE_BITS
+        for rows, edges, features in _features(batch["text"]):
+            yield np.unique(first_cells[rows].repeat(np.diff(edges)) + features, return_counts=True)
 
     partial = map_slices(sample, count, "cell long, grams long")
     cells = partial.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
