@@ -69,6 +69,14 @@ def test_very_long_texts_fill_several_shards_that_map_into_memory(spark, tokeniz
     assert np.memmap(tmp_path / manifest.first().file, "<u2", "r", shape=length).tolist() == ids
 
 
+def test_very_many_empty_texts_fill_several_shards(spark, tokenizer, tmp_path):
+    rows = spark.range(200_000).selectExpr("id doc_id", "'' text")
+    manifest = write_token_files(rows, tmp_path, tokenizer, 1, shard_documents=100)
+    batch_rows = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert max(values(manifest, "n_tokens")) < 100 + batch_rows
+    assert read_token_files(spark, tmp_path).where("start = doc_id").count() == 200_000
+
+
 def test_null_and_repeated_ids_wide_ids_and_clashing_columns(spark, tokenizer, tmp_path):
     rows = with_clashing_columns(corpus(spark, [None] * 4, [None, 5, 5, 2]), "start", "origin")
     write_token_files(rows, tmp_path, tokenizer, 70_000)

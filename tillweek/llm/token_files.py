@@ -42,6 +42,9 @@ from tillweek.sources.storage import StoragePath
 MAGIC = b"TOKENEF1"
 SHARD_TOKENS = 2**28
 
+# Building or opening a shard's indexes takes about a hundred bytes for each of its documents.
+SHARD_DOCUMENTS = 2**19
+
 _TOKENS_PER_READ = 2**20
 
 # Number of ids, first doc_id, bytes per id, bytes of the boundaries and of the doc ids, magic.
@@ -55,19 +58,24 @@ def write_token_files(
     tokenizer: TokenizerFile,
     end_id: int | None,
     shard_tokens: int = SHARD_TOKENS,
+    shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
     """Replace the token files in ``folder`` by those of ``documents``, and return the manifest.
 
     Each whole ``text`` is encoded and followed by ``end_id``; a null text counts as empty. Every
     row is written, repeats included. Rows of the same ``doc_id`` are ordered by a hash of their
     text, and those with a null id come last. Other columns are ignored. A shard ends with its task,
-    or soon after it has ``shard_tokens`` ids.
+    or soon after it has ``shard_tokens`` ids or ``shard_documents`` documents. An empty table gives
+    an empty manifest.
     """
     spark = documents.sparkSession
     home = StoragePath(spark, folder)
     root, batch_name = home.qualified(), f"shards-{uuid4().hex}"
     id_type = tokenizer.id_type(end_id or 0)
 
+    def has_room(writer: _ShardWriter) -> bool:
+        return writer.n_tokens < shard_tokens and writer.n_documents < shard_documents
+
     def write_shards(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder, task = encoder_for(tokenizer.content.value), TaskContext.get().partitionId()
         encoded = ((part["doc_id"], *encoder.ids(part["text"], end_id)) for part in parts)
@@ -75,7 +83,7 @@ def write_token_files(
             name = f"{batch_name}/{task:06d}-{shard:04d}-{uuid4().hex}.tokens"
             with _ShardWriter(f"{root}/{name}", id_type) as writer:
                 writer.add(*first)
-                while writer.n_tokens < shard_tokens and (more := next(encoded, None)):
+                while has_room(writer) and (more := next(encoded, None)):
                     writer.add(*more)
                 id_range = writer.finish()
             yield [[value] for value in (task, shard, name, writer.n_tokens, *id_range)]
@@ -141,7 +149,7 @@ class _ShardWriter:
         self._id_type = id_type
         self._doc_ids: list[np.ndarray] = []
         self._lengths: list[np.ndarray] = []
-        self.n_tokens = 0
+        self.n_tokens = self.n_documents = 0
 
     def __enter__(self) -> _ShardWriter:
         return self
@@ -154,6 +162,7 @@ class _ShardWriter:
         self._doc_ids.append(doc_ids.drop_null().to_numpy().copy())
         self._lengths.append(np.diff(bounds))
         self.n_tokens += len(ids)
+        self.n_documents += len(doc_ids)
 
     def finish(self) -> tuple[int | None, int | None]:
         """Write the indexes and the footer, and return the first and last ``doc_id``."""
