@@ -2,6 +2,7 @@
 
 import json
 import random
+from base64 import b64encode
 from itertools import pairwise
 
 import pyarrow as pa
@@ -14,9 +15,10 @@ from tests.llm.support import AWKWARD_TEXTS, library_encoding, tokenizer_text
 from tillweek.llm.memo import Memo
 from tillweek.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillweek.llm.streaming_bpe import Codec
-from tillweek.llm.tokenizing import Encoder, allows_cuts
+from tillweek.llm.tokenizing import Encoder, FragmentCache, allows_cuts
 
 PARTS = [*"aZs'.,!) \n\t\x0b\x1c\x85\xa0\u2003\u0301\u00e9\u00df\u03a31", "<|endoftext|>", "'ll"]
+PARTS += "+/7\u3001\u3002\uff0c\u3041\u304b\u3094\u3099\u4e00\u9fa5\u4dff"
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8")).map("".join)
 
 
@@ -40,6 +42,34 @@ def test_any_texts_give_the_ids_of_the_library(encoders, texts):
         assert rows_of(*encode(pa.array(texts, pa.string()))) == expected
 
 
+def texts_without_spaces():
+    """Made-up Base64 and Chinese."""
+    chance = random.Random(9)
+    characters = [*map(chr, range(0x4E00, 0x9FA5, 400)), *"\u3001\u3002\uff0c"]
+    return [b64encode(chance.randbytes(9000)).decode(), "".join(chance.choices(characters, k=9000))]
+
+
+def test_texts_without_spaces_are_encoded_in_short_fragments():
+    lengths = []
+
+    def encode(fragments):
+        lengths.extend(map(len, fragments))
+        return [b""] * len(fragments)
+
+    cache = FragmentCache(json.loads(tokenizer_text(BYTE_TOKENIZER)), encode)
+    cache.ids(pa.array(texts_without_spaces()))
+    assert max(lengths) < 300
+
+
+def test_fragments_that_are_looked_up_in_turns_give_the_same_ids(encoders, monkeypatch):
+    monkeypatch.setattr("tillweek.llm.tokenizing._FRAGMENTS_PER_LOOKUP", 100)
+    name, *encodes = encoders
+    texts = [*texts_without_spaces(), "".join(random.Random(9).choices(PARTS, k=50_000))]
+    expected = [library_encoding(name, text).ids for text in texts]
+    for encode in encodes:
+        assert rows_of(*encode(pa.array(texts))) == expected
+
+
 def test_a_memo_stays_right_through_collisions_and_fresh_starts():
     chance, computed = random.Random(7), []
     memo = Memo(lambda keys: [computed.append(key) or key[1:] * 3 for key in keys], entries=64)

@@ -27,9 +27,15 @@ from tillweek.sources.storage import StoragePath
 MAX_TOKENIZER_BYTES = 64 * 1024**2
 
 _FRAGMENTS_PER_CALL = 256
+_FRAGMENTS_PER_LOOKUP = 2**19
 
-# Marks that commonly follow a word.
-_CLOSING_MARKS = b'!"),.:;?'
+# What commonly ends a run of letters: in prose, and in data that has no spaces, such as Base64.
+_CLOSING_MARKS = b'!"),.:;?+/0123456789'
+
+# Chinese and Japanese have no spaces either. These are their commas and full stop, and the first
+# and last of the hiragana and of the ideographs that every version of Unicode counts as letters.
+_WIDE_CLOSING_MARKS = "\u3001\u3002\uff0c"
+_WIDE_LETTERS = ("\u3041\u3094", "\u4e00\u9fa5")
 
 # Normalisers and word patterns that are known never to look across a cut.
 _LOCAL_NORMALISERS = (
@@ -108,10 +114,21 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut[1:-1] = _IS_CLOSING_MARK.take(data[1:]) & is_ascii_letter(data[:-1])
     spaces = np.flatnonzero(is_space(data[2:])) + 2
     cut[spaces] = ~_ENDS_WHITE_SPACE[data[spaces - 2], data[spaces - 1]]
+    cut[_wide_cuts(data)] = True
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
+def _wide_cuts(data: np.ndarray) -> np.ndarray:
+    """Where a closing mark of three bytes follows a letter of three bytes."""
+    starts = np.flatnonzero(data[:-2] >> 4 == 0b1110)
+    high, middle, low = (data[starts + place].astype(np.uint16) for place in range(3))
+    points = high << 12 | (middle & 63) << 6 | low & 63
+    is_letter = np.any([(points >= ord(a)) & (points <= ord(z)) for a, z in _WIDE_LETTERS], axis=0)
+    is_mark = np.isin(points, list(map(ord, _WIDE_CLOSING_MARKS)))
+    return starts[1:][is_mark[1:] & is_letter[:-1] & (np.diff(starts) == 3)]
+
+
 class FragmentCache:
     """Applies ``encode``, which gives bytes for each fragment, to the fragments of many texts.
 
@@ -125,8 +142,11 @@ class FragmentCache:
     def apply(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The bounds of the fragments in ``data``, all their results, and the bounds of those."""
         cuts = _cuts(data, bounds) if self._cut else np.unique(bounds)
-        fragments = as_binaries(data, cuts).dictionary_encode()
-        return cuts, *flat_bytes(self._memo.apply(fragments.dictionary).take(fragments.indices))
+        fragments, results = as_binaries(data, cuts), []
+        for first in range(0, len(fragments), _FRAGMENTS_PER_LOOKUP):
+            some = fragments.slice(first, _FRAGMENTS_PER_LOOKUP).dictionary_encode()
+            results.append(self._memo.apply(some.dictionary).take(some.indices))
+        return cuts, *flat_bytes(pa.chunked_array(results, pa.large_binary()).combine_chunks())
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where the results are 32-bit ids: those of all texts, and the bounds of each text's."""
