@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result
 is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor repeats part
 of one stage at most. All stages but the last return the columns that they were given.
+
+Every stage reads texts of any length whole, and turns an empty table into an empty one. Extra
+columns reach the last stage unchanged, even under names that an operator uses, and end there.
 """
 
 from __future__ import annotations

@@ -60,7 +60,12 @@ def paragraph_digests(text: bytes | None) -> set[int]:
 
 
 def fingerprint_texts(rows: DataFrame, text: str = "text", width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``fingerprint``: the table of 3 x ``width`` cells of the column ``text``, in Base64."""
+    """Add ``fingerprint``: the table of 3 x ``width`` cells of the column ``text``, in Base64.
+
+    Null, empty and blank texts get the empty table. Every row stays, repeats included, and another
+    column of the name is replaced. A text of any length is read whole, and an empty table gives no
+    rows.
+    """
 
     def compute(batch: pa.RecordBatch) -> Columns:
         return [_spelled(_sketch(_digests_of(batch["text"]), batch.num_rows, width))]
@@ -101,7 +106,8 @@ def compare_versions(
     ``fingerprint``, the sorted digests of the paragraphs ``removed`` and ``added``, ``likeness``
     (common paragraphs over all paragraphs; 1 if neither has any) and the ``width`` that sufficed.
 
-    Every row stays, repeats included, and other columns of these names are replaced.
+    Every row stays, repeats included, and other columns of these names are replaced. A null text
+    counts as empty. A text of any length is read whole, and an empty table gives no rows.
     """
 
     def compute(batch: pa.RecordBatch) -> Columns:

@@ -67,7 +67,8 @@ def link_near_duplicates(
 
     A null text or one without words has no shingles and links with nothing. Every row is returned,
     repeats included. A null id counts as the largest, so ``component_id`` is null only if the whole
-    component has none. Other columns are ignored.
+    component has none. Other columns are ignored. A text of any length is read whole, and an empty
+    table gives no rows.
     """
     grouped = _components(documents, shingle_words, min_percent, sets_per_tile)
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))

@@ -117,7 +117,8 @@ def identify_languages(
 
     A model of one language gives that language and score 1. One of no language gives ``und`` and
     score 0, and rejects only texts without a letter. Every row stays, repeats included, and other
-    columns of the four names are replaced.
+    columns of the four names are replaced. A text of any length is read whole, and an empty table
+    gives no rows.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 

@@ -44,7 +44,9 @@ def pack_documents(
     ``sequence_id`` and ``offset``. ``with_ids`` adds ``ids``, as bytes of the tokenizer's id type.
 
     A null text counts as empty, and so is one piece of one id. Repeated rows and rows with a null
-    id are packed like any other. Other columns are ignored.
+    id are packed like any other. Other columns are ignored. Pieces of equal length take their
+    places in no promised order. A text of any length is read whole, and an empty table gives no
+    rows.
     """
     id_type = tokenizer.id_type(end_id)
 

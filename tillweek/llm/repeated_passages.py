@@ -73,7 +73,8 @@ def remove_repeated_passages(
     Adds ``repeated_words`` (in such runs of any other document, earlier or later),
     ``removed_words`` and ``removed_spans``, in code points of the original text. A null text stays
     null. Every row stays, and rows equal in id and text count as one document and get the same
-    result. Other columns are kept, unless they have one of the three new names.
+    result. Other columns are kept, unless they have one of the three new names. An empty text stays
+    empty. A text of any length is read whole, and an empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

@@ -39,7 +39,8 @@ def encode_texts(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add ``ids`` for each whole ``text``; a null text counts as empty.
 
     No special tokens are added, but their spelling in a text gives their id. Every row stays,
-    repeats included, and another column of the name is replaced.
+    repeats included, and another column of the name is replaced. A text of any length is read
+    whole, and an empty table gives no rows.
     """
 
     def compute(batch: pa.RecordBatch) -> Columns:

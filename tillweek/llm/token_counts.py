@@ -55,7 +55,7 @@ def count_section_tokens(
 
     A null text counts as empty, and a null list as no sections. Sections are cut to their text, and
     a null start or end is the text's. Every row stays, repeats included, and other columns of the
-    two names are replaced.
+    two names are replaced. A text of any length is read whole, and an empty table gives no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {sorted(RULES)}, not {rule!r}")

@@ -64,7 +64,8 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
     zeros. Each of repeated candidates counts. Repeated queries count once, and different queries
-    with one id share a result. Other columns are ignored.
+    with one id share a result. Other columns are ignored. Without queries or without candidates
+    there are no rows.
     """
     spark = candidates.sparkSession
     with working_stages(spark) as stages:

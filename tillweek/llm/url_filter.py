@@ -45,7 +45,8 @@ def judge_urls(
     null and the verdict is ``default``. A rule with a null path fits every path. One without a host
     or with an unknown verdict is ignored.
 
-    Every row stays, repeats included, and other columns of the four names are replaced.
+    Every row stays, repeats included, and other columns of the four names are replaced. A URL of
+    any length is read whole, and an empty table gives no rows.
     """
     located = pages.select(
         F.struct("*").alias("row"),
