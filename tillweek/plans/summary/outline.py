@@ -9,9 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
-from tillweek.functions.columns import any_of, not_null
-from tillweek.functions.fiscal import in_week_window, week_year
-from tillweek.operators.hot_keys import MAX_ROWS_PER_KEY, Placement, in_crowded_bucket, key_bucket
+from tillweek.functions.columns import any_of, not_null, or_else
+from tillweek.functions.fiscal import in_week_window, week_number, week_year
+from tillweek.operators.hot_keys import (
+    BANDS,
+    MAX_ROWS_PER_KEY,
+    BandedPlacement,
+    Placement,
+    in_crowded_bucket,
+    key_bucket,
+)
+from tillweek.operators.sizing import tasks_for, usual_tasks
 from tillweek.plans.summary.cutoff import common_cutoff, last_date_of
 from tillweek.session import shuffle_partitions
 
@@ -54,14 +62,18 @@ def outline_sales(
 ) -> SalesOutline:
     """Find the cut-off, unless it is given, and the stores with more than a task's share of rows.
 
+    Sales too many for the session's usual tasks get as many as they need, in bands of week numbers.
+
     Raises:
         UnreadableYearError: For any sale inside the windows, also one that a report leaves out. So
             whether a job fails never depends on which rows its plan happens to skip.
     """
     store, feeds = [BY_STORE.key], rules.required_feeds
     figures = [F.count("*"), F.bool_or(has_unreadable_year()), F.array(*map(last_date_of, feeds))]
-    by_bucket = pos.groupBy(key_bucket(store)).agg(*figures)
-    buckets = by_bucket.toDF("number", "rows", "is_suspect", "last_dates").collect()
+    band = or_else(F.pmod(week_number("fisc_yr_wk").try_cast("int"), F.lit(BANDS)), 0)
+    band_rows = F.array(*(F.count_if(F.col("band") == number) for number in range(BANDS)))
+    by_bucket = pos.withColumn("band", band).groupBy(key_bucket(store)).agg(*figures, band_rows)
+    buckets = by_bucket.toDF("number", "rows", "is_suspect", "last_dates", "band_rows").collect()
     reached = {
         feed: max(filter(None, (bucket.last_dates[place] for bucket in buckets)), default=None)
         for place, feed in enumerate(feeds)
@@ -69,6 +81,11 @@ def outline_sales(
     cutoff = cutoff or common_cutoff(reached)
     if any(bucket.is_suspect for bucket in buckets):
         check_years(pos.where(in_either_window(cutoff, rules)))
-    counts = {bucket.number: bucket.rows for bucket in buckets}
-    share = max(sum(counts.values()) // shuffle_partitions(pos.sparkSession), MAX_ROWS_PER_KEY)
-    return SalesOutline(cutoff, Placement(BY_STORE.key, in_crowded_bucket(store, counts, share)))
+    spark, counts = pos.sparkSession, {bucket.number: bucket.rows for bucket in buckets}
+    tasks = tasks_for(spark, sum(counts.values()))
+    share = max(sum(counts.values()) // max(shuffle_partitions(spark), tasks), MAX_ROWS_PER_KEY)
+    is_hot = in_crowded_bucket(store, counts, share)
+    if tasks <= usual_tasks(spark):
+        return SalesOutline(cutoff, Placement(BY_STORE.key, is_hot))
+    width = tasks_for(spark, max(map(sum, zip(*(bucket.band_rows for bucket in buckets)))))
+    return SalesOutline(cutoff, BandedPlacement(BY_STORE.key, is_hot, band=band, width=width))

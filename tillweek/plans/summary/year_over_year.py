@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules, WeekWindow
@@ -74,10 +74,27 @@ def match_weeks(
     match = [*_MATCH, *placement.part_columns]
     types = sales.groupBy(*match, "window_cd", "gtin_type_cd").agg(*measure_sums(*SALE_MEASURES))
     entry = F.struct("gtin_type_cd", *SALE_MEASURES)
-    lists = (F.collect_list(F.when(_is_from(w), entry)).alias(side) for w, side in _SIDES.items())
-    # Store numbers and barcodes share long prefixes. A leading hash spares the sort comparing them.
-    matches = types.groupBy(F.hash(*match).alias("match_hash"), *match).agg(*lists)
-    return matches.drop("match_hash", "unpaired_in")
+    # A window sorts the rows once, where grouping them into lists would sort them twice.
+    by_type = Window.partitionBy("sort_key", *match).orderBy("gtin_type_cd")
+    whole = by_type.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lists = {s: F.collect_list(F.when(_is_from(w), entry)).over(whole) for w, s in _SIDES.items()}
+    return (
+        types.withColumn("sort_key", _sort_key())
+        .withColumns({**lists, "entry_nbr": F.row_number().over(by_type)})
+        .where(F.col("entry_nbr") == 1)
+        .select(*match, *lists)
+        .drop("unpaired_in")
+    )
+
+
+def _sort_key() -> Column:
+    """Hashes of store, series and week in one number, which spares a sort comparing long texts.
+
+    It keeps the rows of a store and of a series together, so they are small once stored.
+    """
+    store = F.shiftleft(F.hash("sold_to_nbr").cast("long"), 32)
+    series = F.shiftleft(F.hash(*_SERIES).bitwiseAND(0xFFFF).cast("long"), 16)
+    return store.bitwiseOR(series).bitwiseOR(F.hash("fisc_yr", "fisc_wk").bitwiseAND(0xFFFF))
 
 
 def _under_reported_week(pos: DataFrame, cutoff: date | None, rules: ReportingRules) -> DataFrame:

@@ -17,6 +17,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tillweek.session import WRITE_SETTINGS, default_settings
 from tillweek.sources.storage import StoragePath
 
 _VERSIONS = "-versions"
@@ -77,7 +78,8 @@ def replace_catalog_table(rows: DataFrame, name: str, partition_by: Sequence[str
     folder = StoragePath(spark, home).new_folder("data")
     spark.sql(f"CREATE TABLE {draft} LIKE {name} LOCATION {{folder}}", folder=str(folder))
     try:
-        rows.select(*columns).write.insertInto(draft)
+        with default_settings(spark, WRITE_SETTINGS):
+            rows.select(*columns).write.insertInto(draft)
         after = _Entry(spark, draft).files()
     except Exception:
         folder.remove()
@@ -96,7 +98,8 @@ def _create(rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     folder = StoragePath(spark, f"{home}/{table.lower()}{_VERSIONS}").new_folder("data")
     try:
-        rows.write.saveAsTable(name, "parquet", partitionBy=list(partition_by), path=str(folder))
+        with default_settings(spark, WRITE_SETTINGS):
+            rows.write.saveAsTable(name, "parquet", partitionBy=[*partition_by], path=str(folder))
     except Exception:
         folder.remove()
         raise

@@ -15,6 +15,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillweek.session import WRITE_SETTINGS, default_settings
 from tillweek.sources.storage import StoragePath
 
 # Keeps the columns and the partitioning known while there are no rows.
@@ -51,7 +52,8 @@ class PartitionedFolder:
         draft, superseded = root.new_folder("_draft"), root.new_folder("_superseded")
         layout = {"partition_by": list(partition_by), "schema": rows.schema.jsonValue()}
         try:
-            rows.write.parquet(str(draft), partitionBy=list(partition_by))
+            with default_settings(rows.sparkSession, WRITE_SETTINGS):
+                rows.write.parquet(str(draft), partitionBy=list(partition_by))
             (draft / _LAYOUT).create_text(json.dumps(layout))
             with ExitStack() as undo:
                 for source, destination in ((root, superseded), (draft, root)):
