@@ -10,6 +10,7 @@ from tests.builders import add_files, fiscal_calendar, posting, product, sale, s
 from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
 from tests.work import recorded_work
 from tillweek.definitions import sql_definition
+from tillweek.plans.summary.incremental import IncrementalSummary
 from tillweek.plans.summary.refresh import SummaryInputs, refresh_summary
 from tillweek.reports import REPORTS
 
@@ -76,3 +77,19 @@ def test_banded_sales_meet_a_large_store_master_where_they_lie(outgrown, sales_d
 def test_awkward_rows_pair_up_in_bands(spark, awkward_dir, large_plans, monkeypatch, name):
     monkeypatch.setattr("tillweek.plans.summary.outline.usual_tasks", lambda _: 0)
     assert_matches_sql(REPORTS[name](spark, awkward_dir), sql_definition(name), awkward_dir)
+
+
+def test_a_first_load_is_shuffled_only_twice(outgrown, sales_dir, tmp_path):
+    job = IncrementalSummary(outgrown, str(tmp_path / "state"), str(tmp_path / "summary"))
+    with recorded_work(outgrown, tmp_path) as work:
+        summary = job.update("first", SummaryInputs.read(outgrown, sales_dir))
+    assert work.shuffled_rows < 2.2 * SALES
+    assert work.most_rows_fetched < SALES / 5
+    assert_has_the_sales_section(summary, sales_dir)
+
+
+def work_of(name, spark, data_dir, folder):
+    """The work of a report, whose rows must be those of its SQL."""
+    with recorded_work(spark, folder) as work:
+        assert_matches_sql(REPORTS[name](spark, data_dir), sql_definition(name), data_dir)
+    return work

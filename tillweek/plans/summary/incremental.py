@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
-from tillweek.operators.hot_keys import key_bucket
+from tillweek.operators.hot_keys import KEY_PART, BandedPlacement, key_bucket
+from tillweek.plans.summary.outline import outline_sales
 from tillweek.plans.summary.refresh import SummaryInputs, assemble_summary, ledger_section
 from tillweek.plans.summary.saved_days import SavedDays, week_group
 from tillweek.plans.summary.sections import label_paired_weeks, reported_stores
@@ -93,11 +94,13 @@ class IncrementalSummary:
             is_new = (F.col("load_nbr") > done) | week_group("fisc_yr_wk").isin(replaced)
             has_moved = F.col("fisc_dt").isin(set(chain(*moved.values())))
             saved = self._weeks.read_parts(touched - replaced)
-            weeks = self._patch(saved, days, days.where(is_new | has_moved), cutoff)
+            weeks, gather = self._patch(saved, days, days.where(is_new | has_moved), cutoff), True
         else:
-            weeks = compare_years(days, cutoff, self._rules)
+            placement = outline_sales(days, cutoff, self._rules).placement
+            weeks = compare_years(days, cutoff, self._rules, placement).drop(KEY_PART)
+            gather = not isinstance(placement, BandedPlacement)
         progress = {"load_nbr": latest, "cutoff": cutoff and cutoff.isoformat()}
-        self._weeks.put(weeks, week_group("fisc_wk"), touched, progress, gather=True)
+        self._weeks.put(weeks, week_group("fisc_wk"), touched, progress, gather)
         return self._weeks.read()
 
     def _patch(
@@ -110,7 +113,9 @@ class IncrementalSummary:
         cells = F.broadcast(stage(_with_cell(changed_days, "fisc_yr_wk").select(_CELL).distinct()))
         affected = _with_cell(days, "fisc_yr_wk").join(cells, _CELL, "left_semi")
         kept = _with_cell(saved, "fisc_wk").join(cells, _CELL, "left_anti").drop(*_CELL)
-        return compare_years(affected, cutoff, self._rules).unionByName(kept)
+        placement = outline_sales(affected, cutoff, self._rules).placement
+        paired = compare_years(affected, cutoff, self._rules, placement).drop(KEY_PART)
+        return paired.unionByName(kept)
 
 
 def _with_cell(rows: DataFrame, week: str) -> DataFrame:

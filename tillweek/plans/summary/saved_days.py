@@ -21,6 +21,7 @@ from tillweek.config import ReportingRules
 from tillweek.functions.amounts import measure_sums
 from tillweek.functions.columns import not_null
 from tillweek.functions.fiscal import date_literal, week_number
+from tillweek.operators.grouping import group_finely
 from tillweek.plans.summary.cutoff import FeedDates, common_cutoff, find_feed_dates
 from tillweek.plans.summary.enrichment import is_credited_by_store
 from tillweek.plans.summary.outline import check_years
@@ -140,13 +141,12 @@ class SavedDays:
         notes.replaced |= dict.fromkeys(outdated["weeks"], number)
         notes.add_parts(number, dates, rewritten)
 
-        rows = shown.groupBy(*SALE_LABELS).agg(*measure_sums(*SALE_MEASURES))
-        rows = rows.withColumn("load_nbr", F.lit(number))
+        rows = _sum_days(shown).withColumn("load_nbr", F.lit(number))
         if rewritten:
             carried = self._table.read_parts(rewritten).where(F.col("fisc_dt") >= notes.kept_from)
             rows = rows.unionByName(carried.where(F.col("load_nbr") != outdated["number"]))
         part = part_name(week_group("fisc_yr_wk"), number)
-        self._table.put(rows, part, [*expired, *rewritten], asdict(notes), gather=True)
+        self._table.put(rows, part, [*expired, *rewritten], asdict(notes), gather=bool(rewritten))
 
     def weeks_loaded_after(self, number: int) -> set[str]:
         """The week groups that later loads added rows to."""
@@ -190,6 +190,18 @@ class SavedDays:
         return _Notes(**saved)
 
 
+def _sum_days(sales: DataFrame) -> DataFrame:
+    """The daily totals, in tasks that each hold a range of week groups and stores.
+
+    They are sorted, which makes them smaller both as files and in every later shuffle.
+    """
+    key = list(dict.fromkeys(["week_group", "sold_to_nbr", *SALE_LABELS]))
+    keyed = sales.select(week_group("fisc_yr_wk").alias("week_group"), *SALE_LABELS, *SALE_MEASURES)
+    days = group_finely(keyed, key, measure_sums(*SALE_MEASURES), in_order=True)
+    by_series = days.sortWithinPartitions("week_group", "sold_to_nbr", "gtin")
+    return by_series.select(*SALE_LABELS, *SALE_MEASURES)
+
+
 def _dates_by_week(sales: DataFrame) -> dict[str, set[str]]:
     """At most one entry for each week group and date, however many sales there are."""
     dates = defaultdict(set)
