@@ -93,3 +93,8 @@ def work_of(name, spark, data_dir, folder):
     with recorded_work(spark, folder) as work:
         assert_matches_sql(REPORTS[name](spark, data_dir), sql_definition(name), data_dir)
     return work
+
+
+def test_snapshots_are_built_in_small_tasks(outgrown, sales_dir, tmp_path):
+    work = work_of("sales_value_backfill", outgrown, sales_dir, tmp_path)
+    assert work.most_rows_fetched < FEW_ROWS
