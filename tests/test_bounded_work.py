@@ -98,3 +98,10 @@ def work_of(name, spark, data_dir, folder):
 def test_snapshots_are_built_in_small_tasks(outgrown, sales_dir, tmp_path):
     work = work_of("sales_value_backfill", outgrown, sales_dir, tmp_path)
     assert work.most_rows_fetched < FEW_ROWS
+
+
+def test_a_summary_is_published_from_small_tasks(outgrown, sales_dir, tmp_path):
+    with recorded_work(outgrown, tmp_path) as work:
+        summary = REPORTS["weekly_summary"](outgrown, sales_dir)
+    assert work.most_rows_fetched < FEW_ROWS
+    assert_has_the_sales_section(summary, sales_dir)
