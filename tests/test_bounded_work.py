@@ -105,3 +105,8 @@ def test_a_summary_is_published_from_small_tasks(outgrown, sales_dir, tmp_path):
         summary = REPORTS["weekly_summary"](outgrown, sales_dir)
     assert work.most_rows_fetched < FEW_ROWS
     assert_has_the_sales_section(summary, sales_dir)
+
+
+def test_the_export_is_built_in_small_tasks(outgrown, sales_dir, tmp_path):
+    work = work_of("summary_csv_export", outgrown, sales_dir, tmp_path)
+    assert work.most_rows_fetched < FEW_ROWS
