@@ -10,6 +10,7 @@ from tests.builders import add_files, fiscal_calendar, posting, product, sale, s
 from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
 from tests.work import recorded_work
 from tillweek.definitions import sql_definition
+from tillweek.operators.changes import ChangeLog, apply_changes
 from tillweek.plans.summary.incremental import IncrementalSummary
 from tillweek.plans.summary.refresh import SummaryInputs, refresh_summary
 from tillweek.reports import REPORTS
@@ -110,3 +111,16 @@ def test_a_summary_is_published_from_small_tasks(outgrown, sales_dir, tmp_path):
 def test_the_export_is_built_in_small_tasks(outgrown, sales_dir, tmp_path):
     work = work_of("summary_csv_export", outgrown, sales_dir, tmp_path)
     assert work.most_rows_fetched < FEW_ROWS
+
+
+@pytest.mark.parametrize("words", [None, 1])
+def test_a_large_change_log_moves_few_other_records(spark, tmp_path, monkeypatch, words):
+    if words:
+        monkeypatch.setattr("tillweek.operators.joins.MAX_FILTER_WORDS", words)
+    records = spark.range(SALES).select(F.nullif("id", F.lit(1)).alias("key"))
+    changes = spark.range(0, SALES, 100).selectExpr("id AS key", "'D' AS op_cd", "0 AS at", "id")
+    with settings(spark, AS_IF_LARGE), recorded_work(spark, tmp_path) as work:
+        left = apply_changes(records, changes, ChangeLog(("key",), ("key",), "at", "id")).collect()
+    expected = [None, *(number for number in range(2, SALES) if number % 100)]
+    assert Counter(row.key for row in left) == Counter(expected)
+    assert (work.shuffled_rows < SALES / 10) == (words is None)

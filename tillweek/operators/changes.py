@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillweek.functions.columns import not_null
-from tillweek.operators.joins import lookup
+from tillweek.operators.joins import drop_few
 from tillweek.operators.layout import stack_with_nulls
 
 UPSERT = "U"
@@ -58,6 +58,6 @@ def apply_changes(records: DataFrame, changes: DataFrame, log: ChangeLog) -> Dat
     columns = [*log.columns, log.entry_id]
     current = records.select([name for name in columns if name in records.columns])
     changed_keys = usable_changes(changes, log).select(*log.key).distinct()
-    untouched = lookup(current, changed_keys, log.key, "left_anti")
+    untouched = drop_few(current, changed_keys)
     written = winning_changes(changes, log).where(F.col("op_cd") == UPSERT).select(columns)
     return stack_with_nulls([untouched, written]).select(columns)
