@@ -12,6 +12,7 @@ from tests.work import recorded_work
 from tillweek.definitions import sql_definition
 from tillweek.operators.changes import ChangeLog, apply_changes
 from tillweek.plans.summary.incremental import IncrementalSummary
+from tillweek.plans.summary.keyed_totals import sum_by_hash_key
 from tillweek.plans.summary.refresh import SummaryInputs, refresh_summary
 from tillweek.reports import REPORTS
 
@@ -124,3 +125,12 @@ def test_a_large_change_log_moves_few_other_records(spark, tmp_path, monkeypatch
     expected = [None, *(number for number in range(2, SALES) if number % 100)]
     assert Counter(row.key for row in left) == Counter(expected)
     assert (work.shuffled_rows < SALES / 10) == (words is None)
+
+
+def test_keyed_totals_are_paired_in_many_tasks(outgrown, sales_dir, tmp_path):
+    _, pos, accounts, products, calendar = SummaryInputs.read(outgrown, sales_dir)
+    alike = products.withColumn("comrcl_catg_cd", F.lit("C"))
+    with recorded_work(outgrown, tmp_path) as work:
+        totals = sum_by_hash_key(pos, accounts, alike, calendar).collect()
+    assert work.most_rows_fetched < FEW_ROWS
+    assert {row.row_count for row in totals} == {200}
