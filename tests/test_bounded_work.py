@@ -134,3 +134,19 @@ def test_keyed_totals_are_paired_in_many_tasks(outgrown, sales_dir, tmp_path):
         totals = sum_by_hash_key(pos, accounts, alike, calendar).collect()
     assert work.most_rows_fetched < FEW_ROWS
     assert {row.row_count for row in totals} == {200}
+
+
+@pytest.fixture(scope="module")
+def restated_dir(tmp_path_factory):
+    sales = [made_up_sale(number) for number in range(SALES)]
+    corrections = [
+        row | {"restate_id": n, "op_cd": "UD"[n % 2], "issued_ts": row["load_ts"], "sale_qty": 7}
+        for n, row in enumerate(sales[::101])
+    ]
+    tables = {"pos": sales, "pos_restatements": corrections, "calendar": fiscal_calendar()}
+    return add_files(tmp_path_factory.mktemp("restated"), **tables)
+
+
+def test_a_merge_leaves_uncorrected_sales_unshuffled(spark, restated_dir, tmp_path, large_plans):
+    work = work_of("pos_restatement_merge", spark, restated_dir, tmp_path)
+    assert work.shuffled_rows < SALES / 5
