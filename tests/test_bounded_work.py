@@ -150,3 +150,11 @@ def restated_dir(tmp_path_factory):
 def test_a_merge_leaves_uncorrected_sales_unshuffled(spark, restated_dir, tmp_path, large_plans):
     work = work_of("pos_restatement_merge", spark, restated_dir, tmp_path)
     assert work.shuffled_rows < SALES / 5
+
+
+def test_subtotals_of_a_store_are_made_in_its_own_task(outgrown, sales_dir):
+    rows = REPORTS["sales_value_subtotals"](outgrown, sales_dir)
+    last, by_store, *_ = (line for line in physical_plan(rows).splitlines() if "Exchange" in line)
+    assert "sold_to_nbr" not in last
+    assert "hashpartitioning(sold_to_nbr" in by_store and "REPARTITION_BY_NUM" in by_store
+    assert_matches_sql(rows, sql_definition("sales_value_subtotals"), sales_dir)

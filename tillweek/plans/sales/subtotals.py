@@ -7,24 +7,43 @@ from pyspark.sql import functions as F
 
 from tillweek.config import DEFAULT_RULES, ReportingRules
 from tillweek.functions.amounts import grand_totals, ratio
+from tillweek.operators.grouping import group_finely
+from tillweek.operators.sizing import tasks_for, usual_tasks
 from tillweek.plans.summary.refresh import has_account
 from tillweek.plans.summary.sections import section_sales_value
+from tillweek.sources.scratch import stage
 
 DIMENSIONS = ("plan_to_nbr", "comrcl_catg_cd", "fisc_wk_end_dt")
+LEVELS = 2 ** len(DIMENSIONS)
+
+# A store has about one account, so two of its levels are as long as its rows and the others short.
+_TOTALS_PER_ROW = 3
 
 
 def sum_all_levels(section: DataFrame) -> DataFrame:
     """Sales and exact store counts for every subset of account, commercial category and week.
 
     ``level_id`` has a bit for each column that is summed away, the account's being the highest.
-    Rows are first added up per store, so the cube multiplies only those totals by eight.
+    Rows are first added up per store, so only those totals are multiplied by eight. That happens in
+    tasks of a few stores each, which count their stores before anything is shuffled again.
     """
-    sums = grand_totals("sale_val", "yr_ago_sale_val")
-    stores = section.where(has_account()).groupBy(*DIMENSIONS, "sold_to_nbr").agg(*sums)
-    levels = stores.cube(*DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("level_id"),
-        F.count_distinct("sold_to_nbr").alias("store_count"),
-        *sums,
+    spark, amounts = section.sparkSession, ("sale_val", "yr_ago_sale_val")
+    key, sums = [*DIMENSIONS, "sold_to_nbr"], grand_totals(*amounts)
+    rows = stage(section.where(has_account()).select(*key, *amounts))
+    tasks = max(tasks_for(spark, rows.count() * _TOTALS_PER_ROW), usual_tasks(spark))
+    shown = {
+        name: F.when(F.col("level_id").bitwiseAND(1 << bit) == 0, F.col(name))
+        for bit, name in enumerate(reversed(DIMENSIONS))
+    }
+    levels = (
+        group_finely(rows, key, sums)
+        .repartition(tasks, "sold_to_nbr")
+        .withColumn("level_id", F.explode(F.lit(list(range(LEVELS)))))
+        .withColumns(shown)
+        .groupBy("level_id", *key)
+        .agg(*sums)
+        .groupBy("level_id", *DIMENSIONS)
+        .agg(F.count("sold_to_nbr").alias("store_count"), *sums)
     )
     return levels.select(
         "level_id",
