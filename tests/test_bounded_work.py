@@ -158,3 +158,10 @@ def test_subtotals_of_a_store_are_made_in_its_own_task(outgrown, sales_dir):
     assert "sold_to_nbr" not in last
     assert "hashpartitioning(sold_to_nbr" in by_store and "REPARTITION_BY_NUM" in by_store
     assert_matches_sql(rows, sql_definition("sales_value_subtotals"), sales_dir)
+
+
+def test_the_archive_is_written_without_sorting_its_rows(spark, sales_dir, tmp_path):
+    with recorded_work(spark, tmp_path) as work:
+        rows = REPORTS["pos_conformed_archive"](spark, sales_dir)
+    assert work.most_memory < 100 * SALES
+    assert_matches_sql(rows, sql_definition("pos_conformed_archive"), sales_dir)
