@@ -165,3 +165,9 @@ def test_the_archive_is_written_without_sorting_its_rows(spark, sales_dir, tmp_p
         rows = REPORTS["pos_conformed_archive"](spark, sales_dir)
     assert work.most_memory < 100 * SALES
     assert_matches_sql(rows, sql_definition("pos_conformed_archive"), sales_dir)
+
+
+def test_resends_are_dropped_in_one_shuffle_into_small_tasks(outgrown, sales_dir, tmp_path):
+    work = work_of("stream_drop_resends", outgrown, sales_dir, tmp_path)
+    assert work.shuffled_rows < 1.5 * SALES
+    assert work.most_rows_fetched < SALES / 5

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillweek.functions.columns import all_of, not_null, or_else, positive
+from tillweek.functions.columns import not_null, or_else, positive
 from tillweek.operators.changes import DELETE, UPSERT, winning_changes
+from tillweek.operators.grouping import group_finely
 from tillweek.plans.ingest.restatements import RESTATEMENTS
 from tillweek.plans.selections import LISTING
 from tillweek.sources.batches import COMPACT_AFTER_BATCHES, due_for_compaction, part_name, parts_in
@@ -40,15 +41,20 @@ class DistinctRecords(LiveTable):
         self._compact_after = compact_after
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        group, records, crowded = part_by_date("fisc_dt"), rows.distinct(), []
+        group, crowded = part_by_date("fisc_dt"), []
+        seen = rows.withColumn("is_new", F.lit(True))
         if self._table.exists():
             touched = parts_in(parts_of(rows, group), self._table.parts())
             known = _in_cells_of(rows, self._table.read_parts(touched))
-            same = all_of(records[column].eqNullSafe(known[column]) for column in SALE_COLUMNS)
             crowded = due_for_compaction(touched, self._compact_after)
-            records = records.join(known, same, "left_anti").union(self._table.read_parts(crowded))
+            seen = seen.unionByName(known.select(*SALE_COLUMNS, F.lit(False).alias("is_new")))
+        key = list(dict.fromkeys(["fisc_dt", "sold_to_nbr", *SALE_COLUMNS]))
+        distinct = group_finely(seen, key, [F.bool_and("is_new").alias("is_new")], in_order=True)
+        records = distinct.where("is_new").select(*SALE_COLUMNS)
+        if crowded:
+            records = records.unionByName(self._table.read_parts(crowded))
         part = part_name(group, batch_id)
-        self._table.put(records, part, crowded, {"batch": batch_id}, gather=True)
+        self._table.put(records, part, crowded, {"batch": batch_id}, gather=bool(crowded))
 
 
 def _in_cells_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
