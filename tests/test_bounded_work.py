@@ -171,3 +171,8 @@ def test_resends_are_dropped_in_one_shuffle_into_small_tasks(outgrown, sales_dir
     work = work_of("stream_drop_resends", outgrown, sales_dir, tmp_path)
     assert work.shuffled_rows < 1.5 * SALES
     assert work.most_rows_fetched < SALES / 5
+
+
+def test_a_preview_leaves_uncorrected_sales_unshuffled(spark, restated_dir, tmp_path, large_plans):
+    work = work_of("restatement_impact", spark, restated_dir, tmp_path)
+    assert work.shuffled_rows < SALES / 5

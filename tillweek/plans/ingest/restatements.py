@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillweek.functions.amounts import TOTAL, amount_total
 from tillweek.functions.columns import not_null
 from tillweek.operators.changes import UPSERT, ChangeLog, apply_changes, winning_changes
-from tillweek.operators.joins import lookup
+from tillweek.operators.joins import keep_few
 from tillweek.plans.dimensions import with_week_of_date
 from tillweek.sources.inputs import read_checked_tables, read_tables
 from tillweek.sources.schemas import SALE_COLUMNS, SALE_KEY
@@ -28,7 +28,7 @@ def preview_restatements(pos: DataFrame, restatements: DataFrame, calendar: Data
     """What a merge would do to the records and the sales value of each feed and fiscal period."""
     winners = winning_changes(restatements, RESTATEMENTS)
     affected = (
-        lookup(pos.select(*SALE_KEY, "sale_val"), winners.select(*SALE_KEY), SALE_KEY, "left_semi")
+        keep_few(pos.select(*SALE_KEY, "sale_val"), winners.select(*SALE_KEY))
         .groupBy(*SALE_KEY)
         .agg(amount_total("sale_val").alias("old_val"))
     )
