@@ -11,6 +11,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settin
 from tests.work import recorded_work
 from tillweek.definitions import sql_definition
 from tillweek.operators.changes import ChangeLog, apply_changes
+from tillweek.plans.ingest.quarantine import QUARANTINE, publish_checked
 from tillweek.plans.summary.incremental import IncrementalSummary
 from tillweek.plans.summary.keyed_totals import sum_by_hash_key
 from tillweek.plans.summary.refresh import SummaryInputs, refresh_summary
@@ -176,3 +177,13 @@ def test_resends_are_dropped_in_one_shuffle_into_small_tasks(outgrown, sales_dir
 def test_a_preview_leaves_uncorrected_sales_unshuffled(spark, restated_dir, tmp_path, large_plans):
     work = work_of("restatement_impact", spark, restated_dir, tmp_path)
     assert work.shuffled_rows < SALES / 5
+
+
+def test_a_quarantine_is_split_off_without_sorting_in_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    with recorded_work(spark, tmp_path) as work:
+        table = publish_checked(plain.range(SALES), F.col("id") % 10 > 0, str(tmp_path / "rows"))
+    assert work.most_memory == 0
+    assert (table.read().count(), table.read(QUARANTINE).count()) == (SALES, SALES // 10)
+    assert plain.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
