@@ -187,3 +187,8 @@ def test_a_quarantine_is_split_off_without_sorting_in_any_session(spark, tmp_pat
     assert work.most_memory == 0
     assert (table.read().count(), table.read(QUARANTINE).count()) == (SALES, SALES // 10)
     assert plain.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_weeks_are_paired_in_small_tasks(outgrown, sales_dir, tmp_path):
+    work = work_of("paired_weeks", outgrown, sales_dir, tmp_path)
+    assert work.most_rows_fetched < FEW_ROWS
