@@ -192,3 +192,8 @@ def test_a_quarantine_is_split_off_without_sorting_in_any_session(spark, tmp_pat
 def test_weeks_are_paired_in_small_tasks(outgrown, sales_dir, tmp_path):
     work = work_of("paired_weeks", outgrown, sales_dir, tmp_path)
     assert work.most_rows_fetched < FEW_ROWS
+
+
+def test_equal_windows_are_summed_in_small_tasks(outgrown, sales_dir, tmp_path):
+    work = work_of("pos_year_over_year_balanced", outgrown, sales_dir, tmp_path)
+    assert work.most_rows_fetched < SALES / 5

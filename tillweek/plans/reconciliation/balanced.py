@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillweek.config import DEFAULT_RULES, ReportingRules, WeekWindow
 from tillweek.functions.amounts import measure_sums
 from tillweek.functions.fiscal import WEEKS_PER_YEAR, in_week_window, weeks_after
+from tillweek.operators.grouping import group_finely
 from tillweek.operators.layout import tag_copies
 from tillweek.operators.year_ago import split_by_year
 from tillweek.plans.dimensions import with_week_of_date
@@ -44,11 +45,9 @@ def compare_equal_windows(
     sales = tag_copies(pos, "window_cd", covers).withColumns(
         {"fisc_dt": weeks_after("fisc_dt", weeks_ahead), **split_by_year(is_current, SALE_MEASURES)}
     )
-    return zero_missing_sales(
-        with_week_of_date(sales, calendar)
-        .groupBy(*series, "fisc_wk_end_dt")
-        .agg(*measure_sums(*PAIRED_MEASURES))
-    )
+    key = [*series, "fisc_wk_end_dt"]
+    dated = with_week_of_date(sales, calendar).select(*key, *PAIRED_MEASURES)
+    return zero_missing_sales(group_finely(dated, key, measure_sums(*PAIRED_MEASURES)))
 
 
 def pos_year_over_year_balanced(
