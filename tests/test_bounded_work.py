@@ -202,3 +202,8 @@ def test_equal_windows_are_summed_in_small_tasks(outgrown, sales_dir, tmp_path):
 def test_sales_are_enriched_in_small_tasks(outgrown, sales_dir, tmp_path):
     work = work_of("pos_enriched", outgrown, sales_dir, tmp_path)
     assert work.most_rows_fetched < FEW_ROWS
+
+
+def test_weeks_are_labelled_in_small_tasks(outgrown, sales_dir, tmp_path):
+    work = work_of("week_availability", outgrown, sales_dir, tmp_path)
+    assert work.most_rows_fetched < FEW_ROWS
