@@ -212,3 +212,8 @@ def test_weeks_are_labelled_in_small_tasks(outgrown, sales_dir, tmp_path):
 def test_years_are_compared_in_small_tasks(outgrown, sales_dir, tmp_path):
     work = work_of("pos_year_over_year", outgrown, sales_dir, tmp_path)
     assert work.most_rows_fetched < FEW_ROWS
+
+
+def test_defaults_are_filled_in_small_tasks(outgrown, sales_dir, tmp_path):
+    work = work_of("weeks_with_defaults", outgrown, sales_dir, tmp_path)
+    assert work.most_rows_fetched < FEW_ROWS
