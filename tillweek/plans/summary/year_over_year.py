@@ -21,6 +21,7 @@ from tillweek.functions.columns import first_label, not_null
 from tillweek.functions.fiscal import in_week_window, parse_year, week_number, week_year
 from tillweek.operators.hot_keys import KEY_PART, Placement
 from tillweek.operators.layout import stack, tag_copies
+from tillweek.operators.packed_measures import shuffle_packed
 from tillweek.plans.summary.cutoff import find_cutoff
 from tillweek.plans.summary.outline import BY_STORE, in_either_window, outline_sales
 from tillweek.sources.inputs import read_table
@@ -41,6 +42,9 @@ _MATCH = (*_SERIES, "fisc_yr", "fisc_wk", "unpaired_in")
 # Each window, and the column that lists its totals by product type.
 _SIDES = {CURRENT: "current", YEAR_AGO: "year_ago"}
 
+# Room for the measures of an ordinary sale while it is shuffled. No result depends on these.
+_MEASURE_BITS = {"sale_qty": 12, "sale_vol_lb_val": 20, "sale_val": 31}
+
 
 def sum_weeks(pos: DataFrame, cutoff: date | None, window: WeekWindow) -> DataFrame:
     """Sales dated inside ``window`` by feed, stated week, retailer, store, barcode and type.
@@ -70,7 +74,7 @@ def match_weeks(
         by_day = sales.where(placement.is_hot).groupBy(*SALE_LABELS)
         days = by_day.agg(*measure_sums(*SALE_MEASURES))
         sales = sales.where(~placement.is_hot).unionByName(days)
-    sales = _under_reported_week(placement.shuffle(sales, "gtin"), cutoff, rules)
+    sales = _under_reported_week(_shuffled(sales, cutoff, rules, placement))
     match = [*_MATCH, *placement.part_columns]
     types = sales.groupBy(*match, "window_cd", "gtin_type_cd").agg(*measure_sums(*SALE_MEASURES))
     entry = F.struct("gtin_type_cd", *SALE_MEASURES)
@@ -97,9 +101,21 @@ def _sort_key() -> Column:
     return store.bitwiseOR(series).bitwiseOR(F.hash("fisc_yr", "fisc_wk").bitwiseAND(0xFFFF))
 
 
-def _under_reported_week(pos: DataFrame, cutoff: date | None, rules: ReportingRules) -> DataFrame:
+def _shuffled(
+    sales: DataFrame, cutoff: date | None, rules: ReportingRules, placement: Placement
+) -> DataFrame:
+    """The sales in their tasks, each with a flag per window in place of its date.
+
+    Little but the barcode and the packed measures then differs between rows, so they compress well.
+    """
+    flags = {f"in_{n}": in_week_window("fisc_dt", cutoff, days) for n, days in _windows(rules)}
+    flagged = sales.withColumns(flags).drop("fisc_dt")
+    return shuffle_packed(flagged, _MEASURE_BITS, lambda rows: placement.shuffle(rows, "gtin"))
+
+
+def _under_reported_week(pos: DataFrame) -> DataFrame:
     """Each sale once per window that it lies in, with the ``_MATCH`` that its partners share."""
-    covers = {name: in_week_window("fisc_dt", cutoff, days) for name, days in _windows(rules)}
+    covers = {name: F.col(f"in_{name}") for name in _SIDES}
     stated_year = week_year("fisc_yr_wk")
     next_year = parse_year(stated_year) + 1
     is_current = _is_from(CURRENT) & not_null(next_year)
