@@ -2,15 +2,18 @@
 
 from datetime import timedelta
 from itertools import product as combinations
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import add_files, fiscal_calendar, product, sale, store, week_end
 from tests.support import assert_matches_sql
 from tests.work import recorded_work
 from tillweek.definitions import sql_definition
 from tillweek.reports import REPORTS
+from tillweek.sources.targets import publish
 
 FEW_BYTES = 18
 
@@ -57,3 +60,24 @@ def bytes_per_shuffled_row(spark, varied_dir, tmp_path):
 
 def test_snapshots_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
     assert bytes_per_shuffled_row("sales_value_backfill") < FEW_BYTES
+
+
+def hashes(spark):
+    numbers = spark.range(50_000, numPartitions=1)
+    return numbers.select(F.md5(F.col("id").cast("string")).alias("hash_key"))
+
+
+def bytes_per_stored_row(rows):
+    files = (Path(file.removeprefix("file:")) for file in rows.inputFiles())
+    return sum(file.stat().st_size for file in files) / rows.count()
+
+
+def test_a_published_hash_takes_little_more_than_its_16_bytes(spark, tmp_path):
+    assert bytes_per_stored_row(publish(hashes(spark), str(tmp_path))) < 20
+
+
+def test_a_table_is_published_with_the_codec_that_the_session_sets(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    (file,) = publish(hashes(other), str(tmp_path)).inputFiles()
+    assert file.endswith(".snappy.parquet")

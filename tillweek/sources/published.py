@@ -23,7 +23,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillweek.session import WRITE_SETTINGS, default_settings
+from tillweek.session import WRITE_SETTINGS, compact_codec, default_settings
 from tillweek.sources.storage import StoragePath
 
 WHOLE_TABLE = "all"
@@ -134,7 +134,7 @@ class PublishedTable:
         return self._spark.read.format("parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        return rows.write.format("parquet").option("compression", compact_codec(rows.sparkSession))
 
     def _commit_file(self, version: int) -> StoragePath:
         return self._root / f"_commits/{version:08d}.json"
