@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql
 from tests.work import recorded_work
 from tillweek.definitions import sql_definition
 from tillweek.reports import REPORTS
+from tillweek.sources.delimited import PublishedCsv
 from tillweek.sources.targets import publish
 
 FEW_BYTES = 18
@@ -81,3 +82,14 @@ def test_a_table_is_published_with_the_codec_that_the_session_sets(spark, tmp_pa
     other.conf.set("spark.sql.parquet.compression.codec", "snappy")
     (file,) = publish(hashes(other), str(tmp_path)).inputFiles()
     assert file.endswith(".snappy.parquet")
+
+
+def test_a_zero_is_exported_as_one_digit_and_read_back_as_it_was(spark, tmp_path):
+    numbers = ["0D", "-0D", "10D", "1e-300", "double(NULL)", "0.00", "10.00", "0L", "'0.0'"]
+    rows = spark.range(1, numPartitions=1).selectExpr(*numbers).toDF(*"abcdefghi")
+    export = PublishedCsv(spark, tmp_path)
+    export.replace(rows)
+    (file,) = tmp_path.rglob("*.csv")
+    assert file.read_text().splitlines()[1] == "0,-0.0,10.0,1.0E-300,,0,10.00,0,0.0"
+    assert export.read().dtypes == rows.dtypes
+    assert repr(export.read().collect()) == repr(rows.collect())

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StructField
 
 from tillweek.sources.published import PublishedTable
 
@@ -22,11 +24,19 @@ _DIALECT = {
 }
 
 
+def _number_text(number: StructField) -> Column:
+    """The number as text, with a bare 0 for zero. A negative zero keeps its sign."""
+    text, zero = F.col(number.name).cast("string"), F.lit(0).cast(number.dataType).cast("string")
+    return F.when(text == zero, "0").otherwise(text)
+
+
 class PublishedCsv(PublishedTable):
     """A published table as text. Null is an empty field and the empty string is ``""``."""
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        numbers = (field for field in rows.schema if isinstance(field.dataType, FractionalType))
+        texts = rows.withColumns({number.name: _number_text(number) for number in numbers})
+        return texts.write.format("csv").options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
     def _reader(self) -> DataFrameReader:
         # Spark reads an empty field as null in any case, but also every value equal to nullValue,
