@@ -12,6 +12,7 @@ from tests.builders import add_files, fiscal_calendar, product, sale, store, wee
 from tests.support import assert_matches_sql
 from tests.work import recorded_work
 from tillweek.definitions import sql_definition
+from tillweek.plans.summary.keyed_totals import TOTALS, merge_totals
 from tillweek.reports import REPORTS
 from tillweek.sources.delimited import PublishedCsv
 from tillweek.sources.targets import publish
@@ -93,3 +94,10 @@ def test_a_zero_is_exported_as_one_digit_and_read_back_as_it_was(spark, tmp_path
     assert file.read_text().splitlines()[1] == "0,-0.0,10.0,1.0E-300,,0,10.00,0,0.0"
     assert export.read().dtypes == rows.dtypes
     assert repr(export.read().collect()) == repr(rows.collect())
+
+
+def test_a_merge_keeps_its_list_of_changes_small(spark, tmp_path):
+    totals = hashes(spark).withColumns(dict.fromkeys(TOTALS, F.lit(1)))
+    changes = merge_totals(totals, tmp_path)
+    assert changes.where(F.col("change_cd") == "insert").count() == totals.count()
+    assert bytes_per_stored_row(changes) < 20

@@ -10,6 +10,7 @@ from tillweek.functions.amounts import grand_totals
 from tillweek.functions.columns import any_of, first_label, not_null
 from tillweek.plans.summary.refresh import HASHED_COLUMNS, with_hash_key
 from tillweek.plans.summary.sections import build_value_section
+from tillweek.session import compact_codec
 from tillweek.sources.published import PublishedTable
 from tillweek.sources.scratch import stage
 
@@ -55,7 +56,8 @@ def merge_totals(totals: DataFrame, target: str) -> DataFrame:
     They become visible together or not at all. A target that does not exist yet counts as empty.
     """
     table = PublishedTable(totals.sparkSession, target)
-    changes = stage(compare_totals(table.read() if table.exists() else totals.limit(0), totals))
+    stored = table.read() if table.exists() else totals.limit(0)
+    changes = stage(compare_totals(stored, totals), compact_codec(totals.sparkSession))
     remaining = changes.where(F.col("change_cd") != "delete")
     table.replace(remaining.select("hash_key", *(F.col(f"new_{n}").alias(n) for n in TOTALS)))
     return changes
