@@ -12,6 +12,7 @@ from tests.work import recorded_work
 from tillweek.definitions import sql_definition
 from tillweek.operators.changes import ChangeLog, apply_changes
 from tillweek.plans.ingest.quarantine import QUARANTINE, publish_checked
+from tillweek.plans.ingest.validation import check_sales
 from tillweek.plans.summary.incremental import IncrementalSummary
 from tillweek.plans.summary.keyed_totals import sum_by_hash_key
 from tillweek.plans.summary.refresh import SummaryInputs, refresh_summary
@@ -217,3 +218,15 @@ def test_years_are_compared_in_small_tasks(outgrown, sales_dir, tmp_path):
 def test_defaults_are_filled_in_small_tasks(outgrown, sales_dir, tmp_path):
     work = work_of("weeks_with_defaults", outgrown, sales_dir, tmp_path)
     assert work.most_rows_fetched < FEW_ROWS
+
+
+@pytest.mark.parametrize("task_size", ["64m", "100b"])
+def test_sales_are_checked_against_large_masters_unsorted(spark, awkward_dir, task_size):
+    sized = AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}
+    with settings(spark, sized):
+        checked = check_sales(*SummaryInputs.read(spark, awkward_dir)[1:])
+        plan, failed = physical_plan(checked), checked.where(F.col("failed_rules") != "")
+        assert_matches_sql(failed, sql_definition("pos_validation"), awkward_dir)
+    assert "Sort" not in plan
+    assert plan.count("ShuffledHashJoin") == 2
+    assert ("REPARTITION_BY_NUM" in plan) == (task_size == "100b")
