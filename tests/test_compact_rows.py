@@ -101,3 +101,7 @@ def test_a_merge_keeps_its_list_of_changes_small(spark, tmp_path):
     changes = merge_totals(totals, tmp_path)
     assert changes.where(F.col("change_cd") == "insert").count() == totals.count()
     assert bytes_per_stored_row(changes) < 20
+
+
+def test_paired_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
+    assert bytes_per_shuffled_row("paired_weeks") < FEW_BYTES
