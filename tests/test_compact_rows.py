@@ -105,3 +105,7 @@ def test_a_merge_keeps_its_list_of_changes_small(spark, tmp_path):
 
 def test_paired_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
     assert bytes_per_shuffled_row("paired_weeks") < FEW_BYTES
+
+
+def test_enriched_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
+    assert bytes_per_shuffled_row("pos_enriched") < FEW_BYTES
