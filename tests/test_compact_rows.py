@@ -109,3 +109,7 @@ def test_paired_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
 
 def test_enriched_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
     assert bytes_per_shuffled_row("pos_enriched") < FEW_BYTES
+
+
+def test_labelled_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
+    assert bytes_per_shuffled_row("week_availability") < FEW_BYTES
