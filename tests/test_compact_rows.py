@@ -113,3 +113,7 @@ def test_enriched_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
 
 def test_labelled_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
     assert bytes_per_shuffled_row("week_availability") < FEW_BYTES
+
+
+def test_weeks_with_defaults_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
+    assert bytes_per_shuffled_row("weeks_with_defaults") < FEW_BYTES
