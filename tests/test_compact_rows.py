@@ -115,5 +115,9 @@ def test_labelled_weeks_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
     assert bytes_per_shuffled_row("week_availability") < FEW_BYTES
 
 
+def test_compared_years_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
+    assert bytes_per_shuffled_row("pos_year_over_year") < FEW_BYTES
+
+
 def test_weeks_with_defaults_shuffle_few_bytes_per_sale(bytes_per_shuffled_row):
     assert bytes_per_shuffled_row("weeks_with_defaults") < FEW_BYTES
